@@ -1,0 +1,128 @@
+"""The tables that jobs start from, derived straight from the inputs.
+
+A job names the columns it needs. Steps that supply none of them are left out, and only those
+columns reach the one intermediate table from which thresholds and thread positions are worked out.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Collection, Iterable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from threadmill.operators import cleaning, dashboard
+from threadmill.operators.combining import COMMENT_KEY, LANDING_ORDER, combine_comments
+from threadmill.operators.embeddings import embedded_comments, is_topic_candidate, usable_vectors
+from threadmill.operators.labelling import WEAK_LABEL_COLUMNS, with_weak_labels
+from threadmill.operators.rules import Rule, load_rules
+from threadmill.operators.sentiment import SENTIMENT_COLUMNS, with_sentiment
+from threadmill.operators.standing_topics import (
+    TOPIC_LABEL_COLUMNS,
+    Centres,
+    assign_topics,
+    load_anchors,
+    with_topic_labels,
+)
+from threadmill.sources.inputs import Inputs
+from threadmill.sources.scratch import materialize
+
+# Column that depends on all clean comments -> the columns it is worked out from.
+WHOLE_TABLE_COLUMNS = {
+    "comment_order_within_post": ("post_id", "created_utc", *LANDING_ORDER),
+    "high_engagement": ("score",),
+}
+
+
+def landed_rows(inputs: Inputs) -> DataFrame:
+    return inputs.read("raw_comments", needs=[*COMMENT_KEY, *LANDING_ORDER])
+
+
+def combined_rows(inputs: Inputs) -> DataFrame:
+    return combine_comments(landed_rows(inputs))
+
+
+def clean_rows(inputs: Inputs) -> DataFrame:
+    """The clean comments, without the ``WHOLE_TABLE_COLUMNS``."""
+    return cleaning.clean_comments(cleaning.readable_comments(combined_rows(inputs)))
+
+
+def rules(inputs: Inputs) -> list[Rule]:
+    return load_rules(inputs.read("label_rules", needs=Rule._fields))
+
+
+def lexicon(inputs: Inputs) -> DataFrame:
+    return inputs.read("sentiment_lexicon", needs=["word", "kind", "weight"])
+
+
+def stop_words(inputs: Inputs) -> DataFrame:
+    return inputs.read("stop_words", needs=["word"])
+
+
+def vectors(inputs: Inputs) -> DataFrame:
+    return inputs.read("comment_vectors", needs=["comment_id", "embedding"])
+
+
+def anchors(inputs: Inputs) -> Centres:
+    return load_anchors(inputs.read("topic_anchors", needs=["topic_id", "anchor"]))
+
+
+def topic_labels(inputs: Inputs) -> DataFrame:
+    return inputs.read("topic_labels", needs=["topic_id", *TOPIC_LABEL_COLUMNS])
+
+
+def embedded_rows(inputs: Inputs) -> DataFrame:
+    """A stored table of ``comment_id`` and ``embedding`` for the comments that topics are made of."""
+    embedded = embedded_comments(clean_rows(inputs), vectors(inputs))
+    return materialize(embedded.select("comment_id", "embedding"), "embedded")
+
+
+def with_standing_topic(inputs: Inputs, comments: DataFrame, embedding: bool = False, keep_all: bool = False) -> DataFrame:
+    """Add ``topic_id``, ``similarity`` and, if asked, the ``embedding``.
+
+    Comments that get no topic are dropped, or with ``keep_all`` stay with a null one.
+    """
+    keep = ["comment_id", "embedding"] if embedding else ["comment_id"]
+    assigned = assign_topics(usable_vectors(vectors(inputs)), anchors(inputs), keep)
+    if not keep_all:
+        return comments.where(is_topic_candidate()).join(assigned, "comment_id")
+    joined = comments.join(assigned, "comment_id", "left")
+    return joined.withColumn("topic_id", F.when(is_topic_candidate(), F.col("topic_id")))
+
+
+def comment_table(inputs: Inputs, columns: Collection[str] | None = None, topics: bool = False) -> DataFrame:
+    """The named clean, sentiment and label columns, or all of them, read from a stored table.
+
+    With ``topics``, only the comments that have a standing topic, and the topic columns too.
+    """
+
+    def wanted(names: Iterable[str]) -> list[str]:
+        return [name for name in names if columns is None or name in columns]
+
+    whole_table = wanted(WHOLE_TABLE_COLUMNS)
+    rows = clean_rows(inputs)
+    if topics:
+        rows = with_standing_topic(inputs, rows, embedding="embedding" in (columns or ()), keep_all=bool(whole_table))
+    if topics and wanted(TOPIC_LABEL_COLUMNS):
+        rows = with_topic_labels(rows, topic_labels(inputs))
+    if wanted(SENTIMENT_COLUMNS):
+        rows = with_sentiment(rows, lexicon(inputs))
+    if wanted(WEAK_LABEL_COLUMNS):
+        rows = with_weak_labels(rows, rules(inputs))
+
+    kept = {"topic_id", *wanted(rows.columns), *(source for name in whole_table for source in WHOLE_TABLE_COLUMNS[name])}
+    rows = materialize(rows.drop(*set(rows.columns) - kept), "comments")
+    if "high_engagement" in whole_table:
+        rows = cleaning.with_engagement_target(rows, cleaning.engagement_cutoff(rows))
+    if "comment_order_within_post" in whole_table:
+        rows = cleaning.with_thread_position(rows)
+    return rows.where("topic_id IS NOT NULL") if topics else rows
+
+
+def dashboard_rows(inputs: Inputs, columns: Collection[str]) -> DataFrame:
+    """The named columns of the dashboard dataset, read from a stored table."""
+    sources = {*columns, "score", "use_in_dashboard"} - {"high_engagement"}
+    labelled = comment_table(inputs, sources, topics=True)
+    cutoff = cleaning.engagement_cutoff(labelled) if "high_engagement" in columns else None
+    shown = dashboard.shown_topics(dashboard.dashboard_dataset(labelled, cutoff))
+    return shown.selectExpr(*[name for name in shown.columns if name in columns])
