@@ -57,7 +57,7 @@ def to_java_regex(pattern: str) -> str:
 
 
 def matching_patterns(text: Column, patterns: Sequence[str]) -> Column:
-    """The distinct positions, from 0, of the valid ``patterns`` that match anywhere in ``text``.
+    """The positions, from 0 and possibly repeated, of the valid ``patterns`` that match anywhere in ``text``.
 
     Null text counts as empty.
     """
@@ -67,11 +67,12 @@ def matching_patterns(text: Column, patterns: Sequence[str]) -> Column:
     for position, pattern in enumerate(patterns):
         words, rest = _split_opening(pattern)
         for word in words:
-            by_opening[word][f"(?<!{WORD}{word})(?=(?{FLAGS}:{_with_plain_words(rest)}))"].append(position)
+            # What must hold just after the word: the rest follows, and no word character came before.
+            by_opening[word][f"(?=(?{FLAGS}:{_with_plain_words(rest)}))(?<!{WORD}{word})"].append(position)
         if not words:
             alone.append(F.when(text.rlike(to_java_regex(pattern)), position))
     hits = _merged_hits(text, by_opening) if by_opening else nested_literal([], "array<int>")
-    return F.array_union(hits, F.array_compact(F.array(*alone))) if alone else F.array_distinct(hits)
+    return F.concat(hits, F.array_compact(F.array(*alone))) if alone else hits
 
 
 def matching_substrings(text: Column, literals: Sequence[str]) -> Column:
@@ -92,7 +93,7 @@ def _merged_hits(text: Column, by_opening: Mapping[str, Mapping[str, list[int]]]
     """
     for twin, letter in ASCII_TWINS.items():
         text = F.replace(text, F.lit(twin), F.lit(letter))
-    folded = F.lower(text)
+    folded = F.concat(F.lit(" "), F.lower(text))
 
     candidates = {}
     for found in by_opening:
@@ -106,7 +107,7 @@ def _merged_hits(text: Column, by_opening: Mapping[str, Mapping[str, list[int]]]
     option_list = "array<struct<positions: array<int>, check: string>>"
 
     tree = _prefix_tree({word: "|".join(endings) for word, endings in by_opening.items()})
-    found_words = F.array_distinct(F.regexp_extract_all(folded, F.lit(f"(?<![a-z]){tree}"), 0))
+    found_words = F.array_distinct(F.regexp_extract_all(folded, F.lit(f"[^a-z]({tree})"), 1))
     tried = F.flatten(F.transform(found_words, lambda word: look_up(candidates, option_list, word)))
     confirmed = F.filter(tried, lambda option: option.check.isNull() | F.regexp_like(folded, option.check))
     return F.flatten(confirmed.positions)

@@ -6,18 +6,26 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.functions.literals import once_per_row
 from threadmill.functions.numbers import ratio_or_zero
 
-DIMENSIONS = 32
+DIMENSIONS_SETTING = "spark.threadmill.embeddingDimensions"
+DEFAULT_DIMENSIONS = 32
 # Scores this close are the same number reached by another order of additions.
 TIE_TOLERANCE = 1e-13
+# Scores that a task holds in memory at a time.
+TILE_SIZE = 2_000_000
 
 
-def is_usable(vector: Column, dimensions: int = DIMENSIONS) -> Column:
+def embedding_dimensions(spark: SparkSession) -> int:
+    """The length of the encoder's vectors, which is a setting of the session."""
+    return int(spark.conf.get(DIMENSIONS_SETTING, str(DEFAULT_DIMENSIONS)))
+
+
+def is_usable(vector: Column, dimensions: int) -> Column:
     """Whether a vector has exactly ``dimensions`` finite, non-null numbers that are not all zero."""
     # array_contains is true with a NaN and null with a null element, so false rules out both.
     complete = ~F.array_contains(vector, F.lit(math.nan).cast("float"))
@@ -32,14 +40,19 @@ def dot(left: Column, right: Column) -> Column:
     return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
 
+def norm(vector: Column) -> Column:
+    """The Euclidean length, in double precision."""
+    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + x.cast("double") * x))
+
+
 def unit(vector: Column) -> Column:
     """The vector scaled to unit length, in double precision; a zero vector stays zero."""
-    return once_per_row(F.sqrt(dot(vector, vector)), lambda length: F.transform(vector, lambda x: ratio_or_zero(x, length)))
+    return once_per_row(norm(vector), lambda length: F.transform(vector, lambda x: ratio_or_zero(x, length)))
 
 
-def vector_sum(column: str, dimensions: int = DIMENSIONS) -> Column:
-    """Aggregate: the element-wise sum of a column of vectors."""
-    return F.expr(f"array({', '.join(f'sum({column}[{index}])' for index in range(dimensions))})")
+def vector_sum(element: str, dimensions: int) -> Column:
+    """Aggregate: the vector of the sums of the SQL ``element``, in which ``{i}`` stands for the position."""
+    return F.expr(f"array({', '.join(f'sum({element.format(i=index)})' for index in range(dimensions))})")
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -61,7 +74,16 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.where(lengths > 0, lengths, 1.0)
 
 
+def tiles(points: np.ndarray, others: int) -> list[np.ndarray]:
+    """The points in pieces small enough to be compared with ``others`` vectors at once."""
+    return np.array_split(points, max(math.ceil(len(points) * others / TILE_SIZE), 1))
+
+
 def nearest_centres(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """For each point the index of the centre at the least Euclidean distance, the first on ties."""
-    closeness = points @ centres.T - 0.5 * (centres * centres).sum(axis=1)
-    return (closeness >= closeness.max(axis=1, keepdims=True) - TIE_TOLERANCE).argmax(axis=1)
+    half_squares = 0.5 * (centres * centres).sum(axis=1)
+    chosen = []
+    for tile in tiles(points, len(centres)):
+        closeness = tile @ centres.T - half_squares
+        chosen.append((closeness >= closeness.max(axis=1, keepdims=True) - TIE_TOLERANCE).argmax(axis=1))
+    return np.concatenate(chosen)

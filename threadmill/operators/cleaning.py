@@ -120,4 +120,4 @@ def dropped_comments(landed: DataFrame, min_words: int = MIN_WORDS) -> DataFrame
 def _with_available(comments: DataFrame, **features: tuple[Column, *tuple[str, ...]]) -> DataFrame:
     """Add each feature, given as its expression followed by its input columns, if those are present."""
     present = set(comments.columns)
-    return comments.withColumns({name: value for name, (value, *needs) in features.items() if present.issuperset(needs)})
+    return comments.withColumns({name: value for name, (value, *needs) in features.items() if present >= set(needs)})

@@ -23,7 +23,8 @@ def combine_comments(landed: DataFrame) -> DataFrame:
 
 def file_headers(records: DataFrame) -> DataFrame:
     """The first record of each physical file of ``read_csv_records``."""
-    return keep_first(records, ["part"], ["position"]).selectExpr("part", "position AS header_position", "cells AS header")
+    first = keep_first(records, ["part"], ["position"])
+    return first.selectExpr("part", "position AS header_position", "cells AS header")
 
 
 def align_records(records: DataFrame, headers: DataFrame) -> tuple[DataFrame, DataFrame]:

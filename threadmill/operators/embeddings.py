@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from threadmill.functions.text import has_words
-from threadmill.functions.vectors import DIMENSIONS, is_usable, to_matrix, to_vectors, unit_rows
+from threadmill.functions.vectors import embedding_dimensions, is_usable, to_matrix, to_vectors, unit_rows
 
 # Shorter comments say too little to be placed in a topic.
 MIN_TOPIC_WORDS = 8
@@ -24,24 +24,24 @@ def is_topic_candidate() -> Column:
     return has_words(F.col("comment_body"), MIN_TOPIC_WORDS)
 
 
-def usable_vectors(vectors: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
+def usable_vectors(vectors: DataFrame) -> DataFrame:
     """The entries of the embedding cache that are fit for use."""
-    return vectors.where(is_usable(F.col("embedding"), dimensions)).select("comment_id", "embedding")
+    usable = is_usable(F.col("embedding"), embedding_dimensions(vectors.sparkSession))
+    return vectors.where(usable).select("comment_id", "embedding")
 
 
-def embedded_comments(comments: DataFrame, vectors: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
-    """The topic candidates that have a usable ``embedding``, with it."""
-    return comments.where(is_topic_candidate()).join(usable_vectors(vectors, dimensions), "comment_id")
-
-
-def cache_gaps(comments: DataFrame, vectors: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
+def cache_gaps(candidates: DataFrame, vectors: DataFrame) -> DataFrame:
     """The ids whose vector is ``missing``, ``unusable`` or ``unneeded``, with the text to encode if any."""
-    cached = vectors.select("comment_id", is_usable(F.col("embedding"), dimensions).alias("usable"))
+    usable = is_usable(F.col("embedding"), embedding_dimensions(vectors.sparkSession))
     status = """CASE WHEN comment_body IS NULL THEN 'unneeded'
                      WHEN usable IS NULL THEN 'missing'
                      WHEN NOT usable THEN 'unusable' END AS status"""
-    needed = comments.where(is_topic_candidate()).select("comment_id", "comment_body")
-    return needed.join(cached, "comment_id", "full").selectExpr("comment_id", status, "comment_body").dropna(subset="status")
+    return (
+        candidates.select("comment_id", "comment_body")
+        .join(vectors.select("comment_id", usable.alias("usable")), "comment_id", "full")
+        .selectExpr("comment_id", status, "comment_body")
+        .dropna(subset="status")
+    )
 
 
 def map_unit_vectors(
@@ -87,14 +87,14 @@ class Projection:
     components: np.ndarray
 
     @classmethod
-    def fit(cls, embedded: DataFrame, dimensions: int = DIMENSIONS, count: int = COMPONENTS) -> Projection:
+    def fit(cls, embedded: DataFrame, count: int = COMPONENTS) -> Projection:
         """Fit in one pass; only the matrix of second moments leaves the executors."""
 
         def moments(points: np.ndarray) -> np.ndarray:
             extended = np.column_stack([points, np.ones(len(points))])
             return extended.T @ extended
 
-        sums = total_matrix(embedded, moments)
+        sums, dimensions = total_matrix(embedded, moments), embedding_dimensions(embedded.sparkSession)
         if sums is None:
             return cls(np.zeros(dimensions), np.eye(count, dimensions))
         means = sums.reshape(dimensions + 1, -1) / sums[-1]

@@ -10,7 +10,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadmill.functions.vectors import DIMENSIONS, dot, to_vectors, unit, unit_rows, vector_sum
+from threadmill.functions.vectors import embedding_dimensions, norm, to_vectors, unit, unit_rows, vector_sum
 from threadmill.operators.joins import join_group_values
 from threadmill.operators.terms import with_tokens
 from threadmill.sources import files
@@ -58,29 +58,29 @@ def encode_with_model(comments: DataFrame, model_dir: str, window_tokens: int =
     return comments.select("comment_id", "comment_body").mapInArrow(encode, "comment_id string, embedding array<float>")
 
 
-def encode_by_example(comments: DataFrame, examples: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
+def encode_by_example(comments: DataFrame, examples: DataFrame) -> DataFrame:
     """Encode without the model, into the space of the ``examples`` that it has already encoded.
 
     A word's vector is the mean embedding of the examples that use it. Words tied to one subject get
     long vectors and words used everywhere short ones, and a comment is the sum of its words weighted
     by that length. A faint hashed vector per word keeps comments of unknown words apart.
     """
+    dimensions = embedding_dimensions(comments.sparkSession)
     words = F.explode_outer(F.array_distinct("tokens")).alias("word")
+    total = vector_sum("embedding[{i}] / length", dimensions)
     usage = (
         with_tokens(examples)
-        .withColumn("direction", unit(F.col("embedding")))
-        .select("direction", words)
+        .withColumn("length", norm(F.col("embedding")))
+        .select("embedding", "length", words)
         .groupBy("word")
-        .agg(vector_sum("direction", dimensions).alias("total"), (F.count("*") + PRIOR_COMMENTS).alias("uses"))
-        .select("word", "total", (dot(F.col("total"), F.col("total")) / F.pow("uses", 3)).alias("scale"))
+        .agg(total.alias("total"), (F.count("*") + PRIOR_COMMENTS).alias("uses"))
+        .select("word", "total", (norm(F.col("total")) ** 2 / F.col("uses") ** 3).alias("scale"))
     )
-    contribution = f"""
-        transform(sequence(0, {dimensions - 1}), i -> coalesce(total[i] * scale, 0) + hash(word, i) * 1e-14D)"""
+    weighted_sum = vector_sum("coalesce(total[{i}] * scale, 0) + hash(word, {i}) * 1e-14D", dimensions)
     return (
         join_group_values(with_tokens(comments).select("comment_id", words), usage, ["word"], "left")
-        .withColumn("contribution", F.expr(contribution))
         .groupBy("comment_id")
-        .agg(vector_sum("contribution", dimensions).alias("embedding"))
+        .agg(weighted_sum.alias("embedding"))
         .withColumn("embedding", unit(F.col("embedding")).cast("array<float>"))
     )
 

@@ -15,6 +15,7 @@ from threadmill.functions.numbers import as_flag
 from threadmill.operators.dictionary import with_entries
 from threadmill.operators.quantiles import group_quantiles
 from threadmill.operators.taxonomy import FINAL_FLAGS, SUMMARY_FLAGS
+from threadmill.session import concurrently
 from threadmill.sources.inputs import collect_settings
 from threadmill.sources.scratch import materialize
 from threadmill.sources.store import Store
@@ -83,7 +84,8 @@ def feature_rows(comments: DataFrame) -> DataFrame:
     if "is_submitter" in comments.columns:
         value = F.col("is_submitter")
         is_boolean = dict(comments.dtypes)["is_submitter"] == "boolean"
-        comments = comments.withColumn("is_submitter", as_flag(value if is_boolean else value.cast("string").isin("True", "1")))
+        is_true = value if is_boolean else value.cast("string").isin("True", "1")
+        comments = comments.withColumn("is_submitter", as_flag(is_true))
     return comments.selectExpr("comment_id", *ALL_FEATURES.present_in(comments).columns, TARGET)
 
 
@@ -94,6 +96,9 @@ class Scale(NamedTuple):
     mean: float
     deviation: float
 
+    def apply(self, column: str) -> Column:
+        return (F.coalesce(column, F.lit(self.median)) - self.mean) / self.deviation if self.deviation else F.lit(0.0)
+
 
 @dataclass(frozen=True)
 class NumericScaler:
@@ -104,7 +109,8 @@ class NumericScaler:
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str]) -> NumericScaler:
         values = _long_form(rows, features, "double")
-        medians = dict.fromkeys(features, 0.0) | dict(group_quantiles(values, ["feature"], "value", 0.5, "median").collect())
+        medians = dict.fromkeys(features, 0.0)
+        medians.update(group_quantiles(values, ["feature"], "value", 0.5, "median").collect())
         filled = F.coalesce("value", look_up(medians, "double", F.col("feature")))
         spread = F.when(F.min(filled) < F.max(filled), F.stddev_pop(filled)).otherwise(0.0)
         moments = {row.feature: row[1:] for row in values.groupBy("feature").agg(F.avg(filled), spread).collect()}
@@ -112,10 +118,7 @@ class NumericScaler:
 
     def columns(self, prefix: str = "") -> dict[str, Column]:
         """The scaled features by name, for ``withColumns``."""
-        return {
-            prefix + name: F.expr(f"(coalesce({name}, {median!r}D) - {mean!r}D) / {deviation!r}D" if deviation else "0D")
-            for name, (median, mean, deviation) in self.scales.items()
-        }
+        return {prefix + name: scale.apply(name) for name, scale in self.scales.items()}
 
     def save(self, store: Store) -> None:
         store.write_json("numeric_scales", {name: scale._asdict() for name, scale in self.scales.items()})
@@ -157,11 +160,15 @@ class SlotEncoder:
         """All slots, feature by feature."""
         found = collect_settings(self.slots.select("feature", "slot").distinct(), "category slots", MAX_SLOTS)
         order = list(self.fills)
-        return list(dict.fromkeys(row.slot for row in sorted(found, key=lambda row: (order.index(row.feature), row.slot))))
+        found.sort(key=lambda row: (order.index(row.feature), row.slot))
+        return list(dict.fromkeys(row.slot for row in found))
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add ``active_slots``, the row's slot for each feature. A value unseen in fitting sets none."""
-        keys = [F.concat(F.lit(f"{name}="), F.coalesce(F.col(name).cast("string"), F.lit(fill))) for name, fill in self.fills.items()]
+        keys = [
+            F.concat(F.lit(f"{name}="), F.coalesce(F.col(name).cast("string"), F.lit(fill)))
+            for name, fill in self.fills.items()
+        ]
         dictionary = self.slots.selectExpr("concat(feature, '=', value) AS word", "slot AS entry")
         keyed = rows.withColumn("_keys", F.array(*keys).cast("array<string>"))
         found = with_entries(keyed, "_keys", dictionary, "active_slots")
@@ -182,13 +189,16 @@ class Preparation:
 
     scaler: NumericScaler
     encoder: SlotEncoder
-    slots: Sequence[str]
+    slots: list[str]
     binary: Sequence[str]
 
     @classmethod
     def fit(cls, rows: DataFrame, features: FeatureSet) -> Preparation:
-        encoder = SlotEncoder.fit(rows, features.categorical)
-        return cls(NumericScaler.fit(rows, features.numeric), encoder, encoder.slot_names(), features.binary)
+        scaler, encoder = concurrently(
+            rows.sparkSession,
+            [lambda: NumericScaler.fit(rows, features.numeric), lambda: SlotEncoder.fit(rows, features.categorical)],
+        )
+        return cls(scaler, encoder, encoder.slot_names(), features.binary)
 
     @property
     def input_names(self) -> list[str]:
@@ -202,7 +212,7 @@ class Preparation:
         prepared, indicators = rows.withColumns(scaled | flags), []
         if self.slots:
             indicators = ["_indicators"]
-            vectoriser = CountVectorizerModel.from_vocabulary(list(self.slots), "active_slots", *indicators, binary=True)
+            vectoriser = CountVectorizerModel.from_vocabulary(self.slots, "active_slots", *indicators, binary=True)
             prepared = vectoriser.transform(self.encoder.transform(prepared))
         assembler = VectorAssembler(inputCols=[*scaled, *indicators, *flags], outputCol="features")
         return assembler.transform(prepared).selectExpr(*rows.columns, "features")

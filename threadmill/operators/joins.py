@@ -1,18 +1,42 @@
-"""Joins that hold up when one key has most of the rows."""
+"""Joining per-group values back to the rows, when one group may hold most of them."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from threadmill.sources.scratch import materialize, materialize_with_size
+
+# Measured as Parquet.
+MAX_BROADCAST_BYTES = 8 * 1024 * 1024
+# A key is hot if it has more rows than this and more than one part in MAX_HOT_KEYS of all rows.
+HOT_KEY_ROWS = 500_000
+MAX_HOT_KEYS = 20_000
 
 
 def join_group_values(rows: DataFrame, per_group: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Append to ``rows`` the columns of an aggregate that has one row per key.
+    """Append to ``rows`` the columns of a table with one row per key; ``how`` is ``inner`` or ``left``.
 
-    Adaptive execution broadcasts the aggregate if it measures it to be small, and otherwise splits
-    the hot keys of ``rows`` over many tasks. It can split only when both sides come straight from a
-    shuffle, which an aggregate does not unless it is rebalanced first.
+    The table is stored and measured first. A small one is broadcast, so that ``rows`` are not
+    shuffled at all. A large one is joined with the hot keys of ``rows`` spread over many tasks.
     """
-    added = [column for column in per_group.columns if column not in keys]
-    return rows.join(per_group.hint("rebalance"), list(keys), how).selectExpr(*rows.columns, *added)
+    values, size = materialize_with_size(per_group, "group-values")
+    if size <= MAX_BROADCAST_BYTES:
+        joined = rows.join(F.broadcast(values), list(keys), how)
+    else:
+        joined = _salted_join(rows, values, list(keys), how)
+    return joined.selectExpr(*rows.columns, *values.drop(*keys).columns)
+
+
+def _salted_join(rows: DataFrame, values: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Divide the rows of each hot key into parts, and repeat that key's values for every part."""
+    sizes = materialize(rows.groupBy(*keys).agg(F.count("*").alias("_rows")), "key-sizes")
+    part_rows = max(HOT_KEY_ROWS, (sizes.agg(F.sum("_rows")).first()[0] or 0) / MAX_HOT_KEYS)
+    # By the choice of part_rows, fewer than MAX_HOT_KEYS keys can exceed it.
+    hot = F.broadcast(sizes.select(*keys, F.ceil(F.col("_rows") / part_rows).alias("_parts")).where("_parts > 1"))
+    parts = F.coalesce("_parts", F.lit(1))
+    spread = rows.join(hot, keys, "left").withColumn("_part", F.pmod(F.xxhash64(*rows.columns), parts))
+    repeated = values.join(hot, keys, "left").withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    return spread.join(repeated, [*keys, "_part"], how)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadmill.operators.labelling import with_keyword_labels, with_weak_labels
-from threadmill.operators.rules import Rule
+from threadmill.operators.rules import Rules
 from threadmill.operators.taxonomy import THEMES
 from threadmill.sources.inputs import collect_settings
 
@@ -57,7 +57,7 @@ def fallback_audit(labelled: DataFrame) -> DataFrame:
     )
 
 
-def pack_comparison(comments: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def pack_comparison(comments: DataFrame, rules: Rules) -> DataFrame:
     """Which label of the substring rules turns into which label of the pattern rules, and how often."""
     by_keywords = with_keyword_labels(comments, rules).withColumnsRenamed(
         {"primary_disruption_category": "keyword_category", "occupation_bucket": "keyword_occupation"}
@@ -66,11 +66,9 @@ def pack_comparison(comments: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         """stack(2, 'category', keyword_category, primary_disruption_category,
                     'occupation', keyword_occupation, occupation_bucket) AS (dimension, keyword_label, weak_label)"""
     )
-    return (
-        pairs.groupBy("dimension", "keyword_label", "weak_label")
-        .agg(F.count("*").alias("comments"))
-        .selectExpr("*", "comments / sum(comments) OVER (PARTITION BY dimension, keyword_label) AS share_of_keyword_label")
-    )
+    counts = pairs.groupBy("dimension", "keyword_label", "weak_label").agg(F.count("*").alias("comments"))
+    with_that_label = F.sum("comments").over(Window.partitionBy("dimension", "keyword_label"))
+    return counts.withColumn("share_of_keyword_label", F.col("comments") / with_that_label)
 
 
 def theme_pairs(labelled: DataFrame) -> DataFrame:
@@ -93,12 +91,9 @@ def theme_pairs(labelled: DataFrame) -> DataFrame:
 
 def sentiment_against_severity(labelled: DataFrame) -> DataFrame:
     """Comments, mean sentiment and engagement for each severity and sentiment label."""
-    return (
-        labelled.groupBy("impact_severity", "sentiment_label")
-        .agg(
-            F.count("*").alias("comments"),
-            F.expr("count(*) / sum(count(*)) OVER (PARTITION BY impact_severity) AS share_of_severity"),
-            F.avg("sentiment_compound").alias("avg_sentiment"),
-            F.avg("high_engagement").alias("high_engagement_rate"),
-        )
+    return labelled.groupBy("impact_severity", "sentiment_label").agg(
+        F.count("*").alias("comments"),
+        F.expr("count(*) / sum(count(*)) OVER (PARTITION BY impact_severity) AS share_of_severity"),
+        F.avg("sentiment_compound").alias("avg_sentiment"),
+        F.avg("high_engagement").alias("high_engagement_rate"),
     )

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.operators import taxonomy
-from threadmill.operators.rules import Rule, keyword_hits, pattern_hits, targets
+from threadmill.operators.rules import Rules
 
 VERDICT_COLUMNS = (
     "label_source",
@@ -28,81 +29,78 @@ WEAK_LABEL_COLUMNS = (
 )
 
 
-def with_weak_labels(comments: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+class _Found(NamedTuple):
+    """SQL about a column that has one bit for each of ``themes``."""
+
+    column: str
+    themes: Sequence[str] = taxonomy.THEMES
+
+    def any_of(self, themes: Iterable[str]) -> str:
+        return f"({self.column} & {self._bits(themes)}) != 0"
+
+    def all_of(self, themes: Sequence[str]) -> str:
+        return f"({self.column} & {self._bits(themes)}) = {self._bits(themes)}"
+
+    def flags(self, names: Sequence[str]) -> dict[str, str]:
+        return {name: f"int({self.any_of([theme])})" for name, theme in zip(names, self.themes, strict=True)}
+
+    def category(self, categories: Mapping[str, str], otherwise: str) -> str:
+        cases = " ".join(f"WHEN {self.any_of([theme])} THEN '{name}'" for theme, name in categories.items())
+        return f"CASE {cases} ELSE '{otherwise}' END"
+
+    def severity(self, levels: Mapping[tuple[str, ...], int]) -> str:
+        return f"greatest({', '.join(f'if({self.all_of(themes)}, {level}, 0)' for themes, level in levels.items())})"
+
+    def _bits(self, themes: Iterable[str]) -> int:
+        return sum(1 << self.themes.index(theme) for theme in themes)
+
+
+def with_weak_labels(comments: DataFrame, rules: Rules) -> DataFrame:
     """Add themes, primary category, occupation, severity and summary flags.
 
     The post's title counts only where the comment says nothing itself; otherwise one dramatic title
     would label its whole thread.
     """
+    pack = rules.patterns
     title = F.col("post_title") if "post_title" in comments.columns else F.lit("")
-    hits = {"_body_hits": pattern_hits(F.col("comment_body"), rules), "_title_hits": pattern_hits(title, rules)}
+    hits = {"_body_hits": pack.hits(F.col("comment_body")), "_title_hits": pack.hits(title)}
     evidence = {
-        "_own": targets("_body_hits", "theme"),
-        "_context": targets("_title_hits", "theme"),
-        "_own_job": F.get(targets("_body_hits", "occupation"), 0),
-        "_context_job": F.get(targets("_title_hits", "occupation"), 0),
+        "_own": pack.theme_bits("_body_hits", taxonomy.THEMES),
+        "_context": pack.theme_bits("_title_hits", taxonomy.THEMES),
+        "_own_job": pack.occupation("_body_hits"),
+        "_context_job": pack.occupation("_title_hits"),
     }
+    own, context, final = _Found("_own"), _Found("_context"), _Found("_final")
+    own_severity, title_severity = own.severity(taxonomy.COMMENT_SEVERITY), context.severity(taxonomy.TITLE_SEVERITY)
     labels = {
-        **_flags("_own", taxonomy.COMMENT_FLAGS, taxonomy.THEMES),
-        **_flags("_context", taxonomy.TITLE_FLAGS, taxonomy.THEMES),
-        **_flags("_themes", taxonomy.FINAL_FLAGS, taxonomy.THEMES),
-        **{flag: _any_of("_themes", themes) for flag, themes in taxonomy.SUMMARY_FLAGS.items()},
-        "comment_has_workforce_signal": F.expr("int(size(_own) > 0)"),
-        "label_source": F.expr("if(size(_own) > 0, 'comment', 'post_title_fallback')"),
-        "primary_disruption_category": _category("_themes", taxonomy.CATEGORIES, taxonomy.GENERAL_CATEGORY),
-        "comment_primary_disruption_category": _category("_own", taxonomy.CATEGORIES, taxonomy.GENERAL_CATEGORY),
-        "occupation_bucket": F.coalesce("_own_job", "_context_job", F.lit(taxonomy.UNKNOWN_OCCUPATION)),
-        "occupation_bucket_source": F.expr("if(_own_job IS NULL AND _context_job IS NOT NULL, 'post_title', 'comment')"),
-        "impact_severity": F.when(F.size("_own") > 0, _severity("_own", taxonomy.COMMENT_SEVERITY)).otherwise(
-            _severity("_context", taxonomy.TITLE_SEVERITY)
-        ),
+        **own.flags(taxonomy.COMMENT_FLAGS),
+        **context.flags(taxonomy.TITLE_FLAGS),
+        **final.flags(taxonomy.FINAL_FLAGS),
+        **{flag: f"int({final.any_of(themes)})" for flag, themes in taxonomy.SUMMARY_FLAGS.items()},
+        "comment_has_workforce_signal": "int(_own != 0)",
+        "label_source": "if(_own != 0, 'comment', 'post_title_fallback')",
+        "primary_disruption_category": final.category(taxonomy.CATEGORIES, taxonomy.GENERAL_CATEGORY),
+        "comment_primary_disruption_category": own.category(taxonomy.CATEGORIES, taxonomy.GENERAL_CATEGORY),
+        "occupation_bucket": f"coalesce(_own_job, _context_job, '{taxonomy.UNKNOWN_OCCUPATION}')",
+        "occupation_bucket_source": "if(_own_job IS NULL AND _context_job IS NOT NULL, 'post_title', 'comment')",
+        "impact_severity": f"if(_own != 0, {own_severity}, {title_severity})",
     }
-    return (
-        comments.withColumns(hits)
-        .withColumns(evidence)
-        .withColumn("_themes", F.expr("if(size(_own) > 0, _own, _context)"))
-        .withColumns(labels)
-        .drop(*hits, *evidence, "_themes")
-    )
+    found = comments.withColumns(hits).withColumns(evidence).selectExpr("*", "if(_own != 0, _own, _context) AS _final")
+    return found.withColumns({name: F.expr(sql) for name, sql in labels.items()}).drop(*hits, *evidence, "_final")
 
 
-def with_keyword_labels(comments: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def with_keyword_labels(comments: DataFrame, rules: Rules) -> DataFrame:
     """Add the first-generation labels: substring mentions, an occupation and one category."""
-    categories, general = taxonomy.KEYWORD_CATEGORIES, taxonomy.GENERAL_KEYWORD_CATEGORY
-    occupation = F.get(targets("_hits", "keyword_occupation"), 0)
+    pack, subjects = rules.keywords, _Found("_subjects", taxonomy.KEYWORD_SUBJECTS)
+    category = subjects.category(taxonomy.KEYWORD_CATEGORIES, taxonomy.GENERAL_KEYWORD_CATEGORY)
     labels = {
-        **_flags("_subjects", taxonomy.MENTION_FLAGS, taxonomy.KEYWORD_SUBJECTS),
-        "occupation_bucket": F.coalesce(occupation, F.lit(taxonomy.UNKNOWN_OCCUPATION)),
-        "primary_disruption_category": _category("_subjects", categories, general),
+        **subjects.flags(taxonomy.MENTION_FLAGS),
+        "occupation_bucket": f"coalesce(_job, '{taxonomy.UNKNOWN_OCCUPATION}')",
+        "primary_disruption_category": category,
     }
     return (
-        comments.withColumn("_hits", keyword_hits(F.col("comment_body"), rules))
-        .withColumn("_subjects", targets("_hits", "keyword_theme"))
-        .withColumns(labels)
-        .drop("_hits", "_subjects")
+        comments.withColumn("_hits", pack.hits(F.col("comment_body")))
+        .withColumns({"_subjects": pack.theme_bits("_hits", subjects.themes), "_job": pack.occupation("_hits")})
+        .withColumns({name: F.expr(sql) for name, sql in labels.items()})
+        .drop("_hits", "_subjects", "_job")
     )
-
-
-def _flags(found: str, names: Sequence[str], themes: Sequence[str]) -> dict[str, Column]:
-    return {name: _any_of(found, [theme]) for name, theme in zip(names, themes, strict=True)}
-
-
-def _any_of(found: str, themes: Sequence[str]) -> Column:
-    return F.expr(f"int({' OR '.join(_has(found, theme) for theme in themes)})")
-
-
-def _category(found: str, categories: Mapping[str, str], otherwise: str) -> Column:
-    cases = " ".join(f"WHEN {_has(found, theme)} THEN '{category}'" for theme, category in categories.items())
-    return F.expr(f"CASE {cases} ELSE '{otherwise}' END")
-
-
-def _severity(found: str, levels: Mapping[tuple[str, ...], int]) -> Column:
-    reached = [
-        f"if({' AND '.join(_has(found, theme) for theme in themes) or 'true'}, {level}, 0)"
-        for themes, level in levels.items()
-    ]
-    return F.expr(f"greatest({', '.join(reached)})")
-
-
-def _has(found: str, theme: str) -> str:
-    return f"array_contains({found}, '{theme}')"

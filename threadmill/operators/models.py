@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml.classification import (
@@ -17,16 +18,17 @@ from pyspark.sql import functions as F
 from threadmill.functions.numbers import as_flag
 from threadmill.operators.features import TARGET, FeatureSet, Preparation
 from threadmill.operators.sampling import SEED, in_stable_layout
+from threadmill.sources.scratch import materialize
 from threadmill.sources.store import Store
 
 LOGISTIC = "logistic_regression"
 FOREST = "random_forest"
 LEARNERS = {LOGISTIC: LogisticRegressionModel, FOREST: RandomForestClassificationModel}
 
-LOGISTIC_SETTINGS = {"maxIter": 1000, "tol": 1e-7}
-FOREST_SETTINGS = {"numTrees": 300, "maxDepth": 12, "minInstancesPerNode": 10, "seed": SEED}
-# Training rows per task. A forest does a few hundred times more work per row.
-PARTITION_ROWS = {LOGISTIC: 100_000, FOREST: 5_000}
+LOGISTIC_SETTINGS = {"maxIter": 1000, "tol": 1e-7, "standardization": False}
+# Remembering each row's node saves walking all trees from the root at every level, and halves the time.
+FOREST_SETTINGS = {"numTrees": 300, "maxDepth": 12, "minInstancesPerNode": 10, "seed": SEED, "cacheNodeIds": True}
+PARTITION_ROWS = 100_000
 
 
 @dataclass(frozen=True)
@@ -38,7 +40,7 @@ class EngagementModel:
     classifier: LogisticRegressionModel | RandomForestClassificationModel
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``predicted_high_engagement`` and ``predicted_probability``; the target becomes ``actual_high_engagement``."""
+        """Add the predicted class and probability; the target becomes ``actual_high_engagement``."""
         scored = self.classifier.transform(self.preparation.transform(rows))
         probability = vector_to_array(F.col("probability"))[1]
         return (
@@ -73,29 +75,40 @@ class EngagementModel:
         return cls(learner, Preparation.load(folder), LEARNERS[learner].load(folder.path("classifier")))
 
 
-class Trainer:
-    """Fits learners on one stored table of training rows, with both classes weighing the same in total."""
+@dataclass(frozen=True)
+class TrainingSet:
+    """Stored input vectors, weighted so that both classes count the same in total."""
 
-    def __init__(self, rows: DataFrame, features: FeatureSet):
-        self.rows = rows
-        self.class_sizes: dict[int, int] = dict(rows.groupBy(TARGET).count().collect())
-        self.preparation = Preparation.fit(rows, features) if self.has_both_classes else None
+    preparation: Preparation
+    vectors: DataFrame
+    size: int
 
-    @property
-    def has_both_classes(self) -> bool:
-        return len(self.class_sizes) == 2
+    @classmethod
+    def prepare(cls, rows: DataFrame, features: FeatureSet) -> TrainingSet | None:
+        """Fit the preparation on a stored table of training rows and apply it; None if a class is absent."""
+        class_sizes = dict(rows.groupBy(TARGET).count().collect())
+        if len(class_sizes) < 2:
+            return None
+        size = sum(class_sizes.values())
+        weight = size / 2 / F.when(F.col(TARGET) == 1, class_sizes[1]).otherwise(class_sizes[0])
+        preparation = Preparation.fit(rows, features)
+        vectors = preparation.transform(rows).select("comment_id", "features", TARGET, weight.alias("weight"))
+        return cls(preparation, materialize(vectors, "training-vectors"), size)
 
     def fit(self, learner: str) -> EngagementModel:
-        if not self.has_both_classes:
-            raise ValueError("A classifier needs training rows of both classes")
-        total = sum(self.class_sizes.values())
-        weight = total / 2 / F.when(F.col(TARGET) == 1, self.class_sizes[1]).otherwise(self.class_sizes[0])
-        prepared = self.preparation.transform(self.rows).select("comment_id", "features", TARGET, weight.alias("weight"))
+        """Fit one of the ``LEARNERS``."""
+        partitions = self.size / PARTITION_ROWS
         if learner == LOGISTIC:
             # Spark averages the losses, so 1/n is a penalty of half the squared coefficients on their sum.
-            estimator = LogisticRegression(**LOGISTIC_SETTINGS, regParam=1 / total, standardization=False)
+            estimator = LogisticRegression(**LOGISTIC_SETTINGS, regParam=1 / self.size)
         else:
+            # A forest does far more work per row, so even a small table is worth many tasks. Each of
+            # them sends statistics for every node, though, so their number must grow slowly.
             estimator = RandomForestClassifier(**FOREST_SETTINGS)
-        estimator.setLabelCol(TARGET).setWeightCol("weight")
-        classifier = estimator.fit(in_stable_layout(prepared, total, PARTITION_ROWS[learner]))
+            partitions = max(partitions, math.sqrt(self.size) / 25)
+        vectors = in_stable_layout(self.vectors, partitions).drop("comment_id").persist()
+        try:
+            classifier = estimator.setLabelCol(TARGET).setWeightCol("weight").fit(vectors)
+        finally:
+            vectors.unpersist()
         return EngagementModel(learner, self.preparation, classifier)

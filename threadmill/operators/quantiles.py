@@ -22,12 +22,12 @@ def exact_quantile(rows: DataFrame, value: str, fraction: float) -> float | None
     )
     if distinct <= MAX_DISTINCT_IN_MEMORY:
         return quantile
-    return _by_rank(counts, [], value, fraction, "quantile").first()[0]
+    return _by_rank(materialize(counts, "value-counts"), [], value, fraction, "quantile").first()[0]
 
 
 def group_quantiles(rows: DataFrame, group: Sequence[str], value: str, fraction: float, name: str) -> DataFrame:
     """One row per group that has non-null values: its keys, and its quantile in the column ``name``."""
-    counts = _value_counts(rows, group, value)
+    counts = materialize(_value_counts(rows, group, value), "value-counts")
     if counts.count() <= MAX_DISTINCT_IN_MEMORY:
         return counts.groupBy(*group).agg(F.percentile(value, fraction, F.col("n")).alias(name))
     return _by_rank(counts, group, value, fraction, name)
@@ -44,7 +44,7 @@ def _value_counts(rows: DataFrame, group: Sequence[str], value: str) -> DataFram
 
 def _by_rank(counts: DataFrame, group: Sequence[str], value: str, fraction: float, name: str) -> DataFrame:
     """Find the one or two values around the wanted rank from distributed running counts."""
-    ranked = with_running_sums(materialize(counts, "value-counts"), group, [value], ["n"])
+    ranked = with_running_sums(counts, group, [value], ["n"])
     rank = (F.col("n_total") - 1) * fraction
     around = ranked.where((F.col("n_running") > F.floor(rank)) & (F.col("n_running") - F.col("n") <= F.ceil(rank)))
     lower, upper, share = F.min(value), F.max(value), F.max(rank - F.floor(rank))

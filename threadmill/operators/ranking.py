@@ -20,11 +20,6 @@ def rising(column: Column) -> list[Column]:
     return [column.isNull(), column]
 
 
-def falling(column: Column) -> list[Column]:
-    """Sort keys for ``with_position``: highest number first, nulls last."""
-    return [column.isNull(), -column]
-
-
 def top_rows(rows: DataFrame, group: Sequence[str], order: Keys, count: int, position: str) -> DataFrame:
     """Each group's first ``count`` rows, numbered from 1 in the column ``position``.
 
@@ -63,15 +58,16 @@ def with_running_sums(rows: DataFrame, group: Sequence[str], order: Keys, column
     about equal size, wherever the cuts fall; sums run within a slice, and a group that was cut gets
     the sums of its other slices added.
 
-    ``order`` holds rising keys (see ``rising`` and ``falling``) that tell all rows of a group
-    apart. The key columns are scanned several times, so ``rows`` should come from a stored table.
+    ``order`` holds rising keys (see ``rising``) that tell all rows of a group apart. The key
+    columns are scanned several times, so ``rows`` should come from a stored table.
     """
-    slices = min(math.ceil(rows.count() / SLICE_ROWS), MAX_SLICES)
+    count = rows.count()
+    slices = min(math.ceil(count / SLICE_ROWS), MAX_SLICES)
     if slices <= 1:
         return _with_window_sums(rows, group or [F.lit(0)], order, columns)
 
     parts = [*group, "_slice"]
-    sliced = rows.withColumn("_slice", _slice_number(rows, [*group, *order], slices))
+    sliced = rows.withColumn("_slice", _slice_number(rows, count, [*group, *order], slices))
     sums = sliced.groupBy(*parts).agg(*[F.sum(column).alias(column) for column in columns])
     cut_groups = (
         _with_window_sums(sums, group or [F.lit(0)], ["_slice"], columns)
@@ -103,7 +99,7 @@ def _with_window_sums(rows: DataFrame, group: Keys, order: Keys, columns: Sequen
     )
 
 
-def _slice_number(rows: DataFrame, keys: Keys, slices: int) -> Column:
+def _slice_number(rows: DataFrame, count: int, keys: Keys, slices: int) -> Column:
     """A number that never falls as the keys rise: a binary search among sampled cut points.
 
     The cuts are constants of the plan, so a retried task puts every row in the same slice again.
@@ -111,7 +107,7 @@ def _slice_number(rows: DataFrame, keys: Keys, slices: int) -> Column:
     """
     key = F.struct(*[(F.col(part) if isinstance(part, str) else part).alias(f"k{i}") for i, part in enumerate(keys)])
     wanted = slices * SAMPLES_PER_SLICE
-    sample = rows.select(key.alias("key")).sample(min(wanted / rows.count(), 1.0), seed=0).limit(2 * wanted)
+    sample = rows.select(key.alias("key")).sample(min(wanted / count, 1.0), seed=0).limit(2 * wanted)
     cuts = sample.agg(
         F.filter(F.sort_array(F.collect_list("key")), lambda _, index: index % SAMPLES_PER_SLICE == 0).alias("cuts")
     )

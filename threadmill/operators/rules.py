@@ -1,9 +1,10 @@
-"""The rule packs: which rules hit a text, and how much each rule contributes."""
+"""The rule packs: which rules hit a text, what the hits say, and how much each rule contributes."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -15,9 +16,6 @@ from threadmill.sources.inputs import collect_settings
 
 log = logging.getLogger("threadmill")
 
-PATTERN_SETS = ("theme", "occupation")
-KEYWORD_SETS = ("keyword_theme", "keyword_occupation")
-
 
 class Rule(NamedTuple):
     """A row of the rule table. Rules sort by precedence."""
@@ -29,48 +27,73 @@ class Rule(NamedTuple):
     pattern: str
 
 
-def load_rules(rule_table: DataFrame) -> list[Rule]:
-    """The rules by precedence, without those whose regular expression is invalid."""
-    rules = sorted(Rule(*row) for row in collect_settings(rule_table.select(*Rule._fields), "label rules"))
-    invalid = invalid_patterns(rule_table.sparkSession, (rule.pattern for rule in rules if rule.rule_set in PATTERN_SETS))
-    if invalid:
-        log.warning("These patterns are invalid and match nothing: %s", sorted(invalid))
-    return [rule for rule in rules if rule.rule_set not in PATTERN_SETS or rule.pattern not in invalid]
+@dataclass(frozen=True)
+class RulePack:
+    """Occupation and theme rules, each by precedence, and the function that matches their patterns."""
+
+    occupations: Sequence[Rule]
+    themes: Sequence[Rule]
+    match: Callable[[Column, Sequence[str]], Column]
+
+    @property
+    def rules(self) -> list[Rule]:
+        return [*self.occupations, *self.themes]
+
+    def hits(self, text: Column) -> Column:
+        """The positions in ``rules`` of those that hit the text, in any order and possibly repeated."""
+        return self.match(text, [rule.pattern for rule in self.rules])
 
+    def occupation(self, hits: str) -> Column:
+        """The target of the first occupation rule in the column ``hits``, or null."""
+        return F.get(nested_literal([rule.target for rule in self.occupations], "array<string>"), F.array_min(hits))
 
-def pattern_hits(text: Column, rules: Sequence[Rule]) -> Column:
-    """The regular-expression rules that match the text, by precedence."""
-    chosen = [rule for rule in rules if rule.rule_set in PATTERN_SETS]
-    return _rules_at(matching_patterns(text, [rule.pattern for rule in chosen]), chosen)
+    def theme_bits(self, hits: str, themes: Sequence[str]) -> Column:
+        """A number whose bit ``i`` is set if the column ``hits`` has a rule for ``themes[i]``."""
+        bit_of = {theme: 1 << place for place, theme in enumerate(themes)}
+        bits = [0] * len(self.occupations) + [bit_of.get(rule.target, 0) for rule in self.themes]
+        table = nested_literal(bits, "array<int>")
+        return F.aggregate(hits, F.lit(0), lambda found, position: found.bitwiseOR(table[position]))
 
 
-def keyword_hits(text: Column, rules: Sequence[Rule]) -> Column:
-    """The substring rules that occur in the text, by precedence."""
-    chosen = [rule for rule in rules if rule.rule_set in KEYWORD_SETS]
-    return _rules_at(matching_substrings(text, [rule.pattern for rule in chosen]), chosen)
+class Rules(NamedTuple):
+    """The current pack of regular expressions, and the first-generation pack of substrings."""
 
+    patterns: RulePack
+    keywords: RulePack
 
-def targets(hits: str, rule_set: str) -> Column:
-    """The targets of one rule set within the column ``hits``, by precedence."""
-    return F.filter(hits, lambda hit: hit.rule_set == rule_set).target
+
+def load_rules(rule_table: DataFrame) -> Rules:
+    """Both packs of a rule table, without the rules whose regular expression is invalid."""
+    rules = sorted(Rule(*row) for row in collect_settings(rule_table.select(*Rule._fields), "label rules"))
+
+    def of_set(name: str) -> list[Rule]:
+        return [rule for rule in rules if rule.rule_set == name]
+
+    regular = [of_set("occupation"), of_set("theme")]
+    invalid = invalid_patterns(rule_table.sparkSession, (rule.pattern for part in regular for rule in part))
+    if invalid:
+        log.warning("These patterns are invalid and match nothing: %s", sorted(invalid))
+    occupations, themes = ([rule for rule in part if rule.pattern not in invalid] for part in regular)
+    return Rules(
+        patterns=RulePack(occupations, themes, matching_patterns),
+        keywords=RulePack(of_set("keyword_occupation"), of_set("keyword_theme"), matching_substrings),
+    )
 
 
 def rule_coverage(comments: DataFrame, rule_table: DataFrame) -> DataFrame:
     """For every rule, the comments it hits and those that no other rule of its target hits."""
-    rules = load_rules(rule_table)
-    body = F.col("comment_body")
+    hits = F.concat(*[_hitting_rules(pack, F.col("comment_body")) for pack in load_rules(rule_table)])
     counts = (
-        comments.select(F.concat(pattern_hits(body, rules), keyword_hits(body, rules)).alias("hits"))
+        comments.select(hits.alias("hits"))
         .select("hits", F.explode_outer("hits").alias("hit"))
         .selectExpr(
-            "hit.rule_id",
+            "hit.rule_id AS hit_id",
             "size(filter(hits, other -> other.rule_set = hit.rule_set AND other.target = hit.target)) = 1 AS alone",
         )
-        .groupBy("rule_id")
+        .groupBy("hit_id")
         .agg(F.count("*").alias("comments_hit"), F.count_if("alone").alias("sole_hits"))
     )
-    # A null-safe join, so that Spark infers no filter on rule_id and matches the texts only once.
-    counts = counts.withColumnRenamed("rule_id", "hit_id")
+    # An outer explode and a null-safe join, so that Spark infers no filter that would match the texts again.
     return (
         rule_table.join(counts, F.col("rule_id").eqNullSafe(F.col("hit_id")), "left")
         .select("rule_id", "rule_set", "target", "comments_hit", "sole_hits")
@@ -78,7 +101,7 @@ def rule_coverage(comments: DataFrame, rule_table: DataFrame) -> DataFrame:
     )
 
 
-def _rules_at(positions: Column, rules: Sequence[Rule]) -> Column:
-    described = [{"rule_id": rule.rule_id, "rule_set": rule.rule_set, "target": rule.target} for rule in rules]
+def _hitting_rules(pack: RulePack, text: Column) -> Column:
+    described = [{"rule_id": rule.rule_id, "rule_set": rule.rule_set, "target": rule.target} for rule in pack.rules]
     table = nested_literal(described, "array<struct<rule_id: bigint, rule_set: string, target: string>>")
-    return F.transform(F.sort_array(positions), lambda position: table[position])
+    return F.transform(F.array_distinct(pack.hits(text)), lambda position: table[position])

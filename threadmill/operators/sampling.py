@@ -40,7 +40,8 @@ def with_split(comments: DataFrame, label: str, test_share: float = 0.2, seed: i
     quota = F.when(F.col(label) == 1, positives).otherwise(test_rows - positives)
 
     draw = F.xxhash64(F.lit(seed), "comment_id")
-    ranked = with_position(comments.select(label, "comment_id", draw.alias("draw")), [label], ["draw", "comment_id"], "rank")
+    draws = comments.select(label, "comment_id", draw.alias("draw"))
+    ranked = with_position(draws, [label], ["draw", "comment_id"], "rank")
     is_test = F.lit(False)
     for last in ranked.where(F.col("rank") == quota).collect():
         not_later = (draw < last.draw) | ((draw == last.draw) & (F.col("comment_id") <= last.comment_id))
@@ -48,10 +49,10 @@ def with_split(comments: DataFrame, label: str, test_share: float = 0.2, seed: i
     return comments.withColumn("split", F.when(is_test, "test").otherwise("train"))
 
 
-def in_stable_layout(comments: DataFrame, count: int, partition_rows: int) -> DataFrame:
-    """The ``count`` comments partitioned and ordered by id alone.
+def in_stable_layout(comments: DataFrame, partitions: float) -> DataFrame:
+    """The comments partitioned and ordered by id alone; ``partitions`` is rounded up.
 
     Spark ML seeds its random draws per partition, so a fit is repeatable only on a fixed layout.
     """
-    partitions = min(max(math.ceil(count / partition_rows), 1), MAX_PARTITIONS)
-    return comments.repartition(partitions, "comment_id").sortWithinPartitions("comment_id")
+    spread = comments.repartition(min(math.ceil(partitions), MAX_PARTITIONS), "comment_id")
+    return spread.sortWithinPartitions("comment_id")

@@ -44,7 +44,9 @@ def with_sentiment(comments: DataFrame, lexicon: DataFrame) -> DataFrame:
         "_pos": "aggregate(_values, 0D, (total, value) -> total + if(value > 0, value + 1, 0))",
     }
     scores = {
-        **{f"sentiment{part}": f"coalesce(try_divide({part}, _neg + _neu + _pos), 0)" for part in ("_neg", "_neu", "_pos")},
+        "sentiment_neg": "coalesce(try_divide(_neg, _neg + _neu + _pos), 0)",
+        "sentiment_neu": "coalesce(try_divide(_neu, _neg + _neu + _pos), 0)",
+        "sentiment_pos": "coalesce(try_divide(_pos, _neg + _neu + _pos), 0)",
         "sentiment_compound": f"round(_sum / sqrt(_sum * _sum + {NORMALISER}), 4)",
     }
     label = f"""

@@ -9,11 +9,11 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadmill.functions.vectors import DIMENSIONS, is_usable, nearest_centres, unit_rows
+from threadmill.functions.vectors import embedding_dimensions, is_usable, nearest_centres, unit_rows
 from threadmill.operators.embeddings import map_unit_vectors, total_matrix
 from threadmill.sources.inputs import collect_settings, local_table
 
-MAX_REFINEMENT_STEPS = 20
+MAX_STEPS = 20
 TOPIC_LABEL_COLUMNS = ("topic_label", "topic_group", "use_in_dashboard")
 
 
@@ -29,8 +29,9 @@ class Centres(NamedTuple):
         return local_table(spark, rows, "topic_id bigint, anchor array<double>")
 
 
-def load_anchors(anchor_table: DataFrame, dimensions: int = DIMENSIONS) -> Centres:
+def load_anchors(anchor_table: DataFrame) -> Centres:
     """The usable anchors, scaled to unit length."""
+    dimensions = embedding_dimensions(anchor_table.sparkSession)
     usable = anchor_table.where(is_usable(F.col("anchor"), dimensions)).select("topic_id", "anchor")
     anchors = sorted(collect_settings(usable, "topic anchors"))
     vectors = np.array([row.anchor for row in anchors], dtype=np.float64).reshape(-1, dimensions)
@@ -73,7 +74,7 @@ def move_centres(embedded: DataFrame, centres: np.ndarray, steps: int) -> np.nda
     return centres
 
 
-def refine_topics(embedded: DataFrame, anchors: Centres, steps: int = MAX_REFINEMENT_STEPS) -> tuple[DataFrame, Centres]:
+def refine_topics(embedded: DataFrame, anchors: Centres, steps: int = MAX_STEPS) -> tuple[DataFrame, Centres]:
     """Run k-means from the anchors, so that topics follow the comments but keep their ids.
 
     Returns each comment's ``start_topic_id`` and final ``topic_id``, and the means of the final topics.

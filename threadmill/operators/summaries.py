@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from threadmill.functions.text import display_name
 from threadmill.operators.quantiles import with_median_score
 from threadmill.operators.ranking import with_position
+from threadmill.sources.scratch import materialize
 
 CATEGORY = "primary_disruption_category"
 OCCUPATION = "occupation_bucket"
@@ -43,7 +44,8 @@ def label_rank(measure: str, label: str, within: Sequence[str] = ()) -> Column:
 
 def with_open_rank(summary: DataFrame, within: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
     """Add a rank among groups that grow in number with the data, such as communities."""
-    return with_position(summary, within, order, name).withColumn(name, F.col(name).cast("int"))
+    ranked = with_position(materialize(summary, "summary"), within, order, name)
+    return ranked.withColumn(name, F.col(name).cast("int"))
 
 
 def by_label(rows: DataFrame, label: str) -> DataFrame:

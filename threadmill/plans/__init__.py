@@ -1,6 +1,8 @@
 """Runnable jobs and reports.
 
-Each takes a session and the folder of the input tables and returns a DataFrame. Jobs that store
-tables also take ``output_dir``; without it they write to the session's shared scratch space.
+Each takes a session and the folder of the input tables and returns a DataFrame. ``output_dir`` is
+where a job stores its tables and looks for those of earlier stages; without it, the job derives what
+it needs from the inputs and writes to the session's shared scratch space.
+
 Beside each module, ``*_sql.py`` states the same results in DuckDB SQL for the tests.
 """

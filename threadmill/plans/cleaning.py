@@ -7,14 +7,10 @@ from pyspark.sql import functions as F
 
 from threadmill.operators import cleaning, profiling, summaries
 from threadmill.operators.cleaning import MIN_WORDS
-from threadmill.plans import derived
-from threadmill.sources.inputs import Inputs
+from threadmill.plans.workspace import CLEAN, MASTER, WHOLE_TABLE_COLUMNS, Workspace
 from threadmill.sources.scratch import materialize
 from threadmill.sources.store import Store
 
-MASTER = "master"
-CLEAN = "clean"
-
 MASTER_COLUMNS = (
     "row_id",
     "post_id",
@@ -64,7 +60,7 @@ def write_master(combined: DataFrame, store: Store) -> DataFrame:
 
 def complete_clean_rows(clean: DataFrame) -> DataFrame:
     """Add thread positions and the target, worked out over the clean comments themselves."""
-    rows = materialize(clean, "clean")
+    rows = materialize(clean.drop(*WHOLE_TABLE_COLUMNS, "engagement_threshold_90p"), "clean")
     return cleaning.with_thread_position(cleaning.with_engagement_target(rows, cleaning.engagement_cutoff(rows)))
 
 
@@ -75,7 +71,8 @@ def write_clean(readable: DataFrame, store: Store, min_words: int = MIN_WORDS) -
 
 def prepare_master_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write ``master``: comments that still have text, with typed values, thread timing and the target."""
-    master = write_master(derived.combined_rows(Inputs(spark, data_dir)), Store(spark, output_dir))
+    work = Workspace(spark, data_dir, output_dir)
+    master = write_master(work.combined(), work.store)
     return master.select(*[column for column in MASTER_COLUMNS if column in master.columns])
 
 
@@ -83,8 +80,8 @@ def clean_comment_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, min_words: int = MIN_WORDS
 ) -> DataFrame:
     """Write ``clean``, where all analysis starts: one row per comment id, with length, timing and target."""
-    readable = cleaning.readable_comments(derived.combined_rows(Inputs(spark, data_dir)))
-    clean = write_clean(readable, Store(spark, output_dir), min_words)
+    work = Workspace(spark, data_dir, output_dir)
+    clean = write_clean(work.readable(), work.store, min_words)
     return clean.select(*[column for column in CLEAN_COLUMNS if column in clean.columns])
 
 
@@ -92,23 +89,23 @@ def quarantine_dropped_comments(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, min_words: int = MIN_WORDS
 ) -> DataFrame:
     """Write ``quarantine``: every landed row that cleaning leaves out, with the reason."""
-    dropped = cleaning.dropped_comments(derived.landed_rows(Inputs(spark, data_dir)), min_words)
-    quarantine = Store(spark, output_dir).write("quarantine", dropped)
+    work = Workspace(spark, data_dir, output_dir)
+    quarantine = work.store.write("quarantine", cleaning.dropped_comments(work.landed(), min_words))
     return quarantine.select("row_id", "source_file", "post_id", "comment_id", "reason")
 
 
-def engagement_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+def engagement_threshold(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Find the exact top-decile score and show how ties and missing scores shape the classes."""
-    scores = derived.comment_table(Inputs(spark, data_dir), ["score"])
+    scores = Workspace(spark, data_dir, output_dir).comments(["score"])
     return profiling.target_balance(scores, cleaning.engagement_cutoff(scores))
 
 
-def approx_engagement_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_engagement_thresholds(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Estimate the median, top-decile and top-percent scores, overall and per community, in one pass."""
-    return profiling.approximate_score_quantiles(derived.clean_rows(Inputs(spark, data_dir)))
+    return profiling.approximate_score_quantiles(Workspace(spark, data_dir, output_dir).clean())
 
 
-def engagement_by_timing(spark: SparkSession, data_dir: str) -> DataFrame:
+def engagement_by_timing(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Show how engagement falls with the delay after the post and with depth in the thread."""
     columns = ["comment_hours_after_post", "depth", "score", "high_engagement"]
-    return summaries.by_timing(derived.comment_table(Inputs(spark, data_dir), columns))
+    return summaries.by_timing(Workspace(spark, data_dir, output_dir).comments(columns))

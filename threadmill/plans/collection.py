@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from threadmill.operators import fetches, tracker
 from threadmill.operators.joins import join_group_values
+from threadmill.session import concurrently
 from threadmill.sources.csv_folder import read_csv_records
 from threadmill.sources.csv_tables import write_csv
-from threadmill.sources.inputs import Inputs
+from threadmill.sources.inputs import COMMENT_FILE_COLUMNS, Inputs
 from threadmill.sources.scratch import materialize
 from threadmill.sources.store import Store
 
@@ -42,6 +43,18 @@ COLLECTED_COLUMNS = (
     "tracker_comments_numeric",
     "comments_saved",
 )
+METADATA_EXTRAS = ("post_created_utc", "post_approx_upvotes", "post_approx_downvotes", "saved_file")
+
+
+def write_post_files(comments: DataFrame, posts: DataFrame, store: Store) -> None:
+    """Write each post's comments as CSV in the order of their listing; a very large post gets several parts."""
+    # One post may be tracked under two addresses; its file then holds the later answer.
+    owners = fetches.latest_attempt(posts.dropna(subset="file_name"), "file_name").select("fetch_id", "file_name")
+    # Tasks by number rather than by bytes, since creating the files costs more than filling them.
+    tasks, order = int(store.spark.conf.get("spark.sql.shuffle.partitions")), ["file_name", "listing_id"]
+    by_file = join_group_values(comments, owners, ["fetch_id"]).repartitionByRange(tasks, *order)
+    in_order = by_file.sortWithinPartitions(*order).select("file_name", *COMMENT_FILE_COLUMNS)
+    write_csv(in_order, store.path(POST_FILES), partition_by=["file_name"])
 
 
 def tracker_cleanup(
@@ -53,7 +66,8 @@ def tracker_cleanup(
     without a url column are listed in ``tracker_errors``.
     """
     if tracker_dir:
-        lines = read_csv_records(spark, tracker_dir).selectExpr("bigint(position) AS line_id", "source_file AS sheet", "cells")
+        records = read_csv_records(spark, tracker_dir)
+        lines = records.selectExpr("bigint(position) AS line_id", "source_file AS sheet", "cells")
     else:
         lines = Inputs(spark, data_dir).read("tracker_rows", needs=["line_id", "sheet", "cells"])
     headers = materialize(tracker.sheet_headers(lines), "sheet-headers")
@@ -79,27 +93,27 @@ def collect_tracked_posts(
     tracked = tracker_cleanup(spark, data_dir, store.root, tracker_dir)
     selected = materialize(fetches.busy_posts(tracked, min_comments), "selected-posts")
     attempts, listings = inputs.read("fetched_posts"), inputs.read("fetched_comments")
-    errors = store.write_unless_empty("fetch_errors", fetches.fetch_errors(selected, attempts))
-
-    lines = selected.withColumnRenamed("url", "post_url")
-    answers = fetches.latest_attempt(fetches.answered_posts(attempts), "post_url").join(lines, "post_url", "left_semi")
     safe_name = F.right(F.regexp_replace("file_name", "[^A-Za-z0-9_.-]", "_"), F.lit(MAX_FILE_NAME))
-    answers = materialize(answers.withColumn("file_name", safe_name), "answers")
-    comments = store.write_unless_empty("collected_comments", fetches.comment_rows(answers, listings, "fetch_id"))
-
-    # One post may be tracked under two addresses; its file then holds the later answer.
-    owners = fetches.latest_attempt(answers.dropna(subset="file_name"), "file_name").select("fetch_id", "file_name")
-    by_file = comments.join(owners, "fetch_id").drop("fetch_id").hint("rebalance", "file_name")
-    write_csv(by_file, store.path(POST_FILES), partition_by=["file_name"])
-
-    saved = comments.groupBy("fetch_id").agg(F.count("*").alias("comments_saved"))
-    location = F.concat(F.lit(store.path(f"{POST_FILES}/file_name=")), "file_name")
-    posts = answers.join(saved, "fetch_id", "left").withColumn("saved_file", F.when(F.col("comments_saved") > 0, location))
-    metadata = join_group_values(lines, posts.fillna({"comments_saved": 0}), ["post_url"]).selectExpr(
-        *COLLECTED_COLUMNS, "post_created_utc", "post_approx_upvotes", "post_approx_downvotes", "saved_file"
-    )
-    metadata = store.write("post_metadata", metadata)
-    store.report("collection", posts=metadata.count(), comments=comments.count(), errors=errors.count())
+    posts = fetches.latest_answers(selected, attempts, listings).withColumn("file_name", safe_name)
+    posts = materialize(posts, "answers")
+
+    def write_comments() -> int:
+        count = posts.agg(F.sum("comments_saved")).first()[0] or 0
+        comments = fetches.comment_rows(posts, listings, "fetch_id", "listing_id")
+        write_post_files(store.write_unless_empty("collected_comments", comments, count), posts, store)
+        return count
+
+    def write_metadata() -> DataFrame:
+        location = F.concat(F.lit(store.path(f"{POST_FILES}/file_name=")), "file_name")
+        located = posts.withColumn("saved_file", F.when(F.col("comments_saved") > 0, location))
+        lines = join_group_values(selected.withColumnRenamed("url", "post_url"), located, ["post_url"])
+        return store.write("post_metadata", lines.selectExpr(*COLLECTED_COLUMNS, *METADATA_EXTRAS))
+
+    def write_errors() -> int:
+        return store.write_unless_empty("fetch_errors", fetches.fetch_errors(selected, attempts)).count()
+
+    comments, metadata, errors = concurrently(spark, [write_comments, write_metadata, write_errors])
+    store.report("collection", posts=metadata.count(), comments=comments, errors=errors)
     return metadata.selectExpr(*COLLECTED_COLUMNS)
 
 

@@ -12,14 +12,13 @@ from threadmill.operators import cleaning, dashboard, summaries
 from threadmill.operators.dashboard import DASHBOARD_COLUMNS, EXCERPT_LENGTH, PRIVATE_COLUMNS
 from threadmill.operators.sampling import repeatable_sample
 from threadmill.operators.summaries import CATEGORY, FACETS, MEASURED_COLUMNS, OCCUPATION, TOPIC_KEYS
-from threadmill.plans import derived
+from threadmill.plans.workspace import DASHBOARD, Workspace
+from threadmill.session import concurrently
 from threadmill.sources import files
 from threadmill.sources.csv_tables import export_csv, read_csv, write_csv
-from threadmill.sources.inputs import Inputs
 from threadmill.sources.scratch import materialize
 from threadmill.sources.store import Store
 
-DASHBOARD = "dashboard"
 PUBLIC_FEATURES = "public/dashboard_features.csv"
 PUBLIC_SAMPLE = "public/dashboard_sample.csv"
 # How the dashboard announces its data -> where that data lies, best first.
@@ -50,6 +49,8 @@ SAMPLE_COLUMNS = (
     OCCUPATION,
     "impact_severity",
 )
+# Written too, so that every page of the dashboard works on the sample.
+SAMPLE_EXTRAS = ("topic_id", "comment_length_words", "comment_hours_after_post")
 
 
 def write_dashboard(topic_labelled: DataFrame, store: Store) -> DataFrame:
@@ -58,9 +59,8 @@ def write_dashboard(topic_labelled: DataFrame, store: Store) -> DataFrame:
     everything = store.write("dashboard_with_hidden_topics", dashboard.dashboard_dataset(topic_labelled, threshold))
     shown = store.write(DASHBOARD, dashboard.shown_topics(everything))
     store.report(DASHBOARD, rows=shown.count(), rows_with_hidden_topics=everything.count(), threshold=threshold)
-    for name, (_, columns) in SUMMARIES.items():
-        if {*columns, *MEASURED_COLUMNS} <= set(shown.columns):
-            write_summary(shown, name, store)
+    possible = [name for name, (_, columns) in SUMMARIES.items() if {*columns, *MEASURED_COLUMNS} <= set(shown.columns)]
+    concurrently(store.spark, [partial(write_summary, shown, name, store) for name in possible])
     return shown
 
 
@@ -84,14 +84,15 @@ def load_dashboard(store: Store, modes: Mapping[str, str] = DATA_MODES) -> DataF
 
 def build_dashboard_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the dashboard dataset with and without hidden topics, and its four summaries."""
-    labelled = derived.comment_table(Inputs(spark, data_dir), DASHBOARD_COLUMNS.keys() - {"high_engagement"}, topics=True)
-    return write_dashboard(labelled, Store(spark, output_dir))
+    work = Workspace(spark, data_dir, output_dir)
+    return write_dashboard(work.topic_members(DASHBOARD_COLUMNS.keys() - {"high_engagement"}), work.store)
 
 
 def export_public_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the dashboard data as CSV without text, titles or user names; returns it as read back."""
-    dataset = derived.dashboard_rows(Inputs(spark, data_dir), DASHBOARD_COLUMNS.keys() - set(PRIVATE_COLUMNS))
-    return export_csv(dashboard.check_public(dataset), Store(spark, output_dir).path(PUBLIC_FEATURES))
+    work = Workspace(spark, data_dir, output_dir)
+    dataset = work.dashboard(DASHBOARD_COLUMNS.keys() - set(PRIVATE_COLUMNS))
+    return export_csv(dashboard.check_public(dataset), work.store.path(PUBLIC_FEATURES))
 
 
 def export_public_sample(
@@ -102,11 +103,12 @@ def export_public_sample(
     excerpt_length: int = EXCERPT_LENGTH,
 ) -> DataFrame:
     """Publish a small repeatable sample of the dashboard data as CSV, with excerpts in place of full text."""
-    dataset = derived.dashboard_rows(Inputs(spark, data_dir), [*SAMPLE_COLUMNS, "comment_body"])
-    public = dataset.select(*SAMPLE_COLUMNS, dashboard.excerpt(excerpt_length))
+    work = Workspace(spark, data_dir, output_dir)
+    dataset = work.dashboard([*SAMPLE_COLUMNS, *SAMPLE_EXTRAS, "comment_body"])
+    public = dataset.select(*SAMPLE_COLUMNS, *SAMPLE_EXTRAS, dashboard.excerpt(excerpt_length))
     sample = materialize(repeatable_sample(public, size), "public-sample")
-    write_csv(dashboard.check_public(sample), Store(spark, output_dir).path(PUBLIC_SAMPLE))
-    return sample
+    write_csv(dashboard.check_public(sample), work.store.path(PUBLIC_SAMPLE))
+    return sample.drop(*SAMPLE_EXTRAS)
 
 
 def dashboard_topic_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -129,24 +131,24 @@ def dashboard_subreddit_summary(spark: SparkSession, data_dir: str, output_dir:
     return _summary(spark, data_dir, output_dir, "subreddit")
 
 
-def dashboard_facet_options(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_facet_options(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """List the choices of the dashboard's four filters, with display names and the severity range."""
-    return summaries.facet_options(derived.dashboard_rows(Inputs(spark, data_dir), [*FACETS, "impact_severity"]))
+    return summaries.facet_options(Workspace(spark, data_dir, output_dir).dashboard([*FACETS, "impact_severity"]))
 
 
-def monthly_category_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_category_trends(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Track month by month how the discussion shifts between disruption categories."""
     columns = ["comment_month", CATEGORY, *MEASURED_COLUMNS]
-    return summaries.monthly_trends(derived.dashboard_rows(Inputs(spark, data_dir), columns))
+    return summaries.monthly_trends(Workspace(spark, data_dir, output_dir).dashboard(columns))
 
 
-def occupation_category_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def occupation_category_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Show which concerns weigh on which occupations."""
     columns = [OCCUPATION, CATEGORY, *MEASURED_COLUMNS]
-    return summaries.occupation_by_category(derived.dashboard_rows(Inputs(spark, data_dir), columns))
+    return summaries.occupation_by_category(Workspace(spark, data_dir, output_dir).dashboard(columns))
 
 
 def _summary(spark: SparkSession, data_dir: str, output_dir: str | None, name: str) -> DataFrame:
     _, columns = SUMMARIES[name]
-    dataset = derived.dashboard_rows(Inputs(spark, data_dir), [*columns, *MEASURED_COLUMNS])
-    return write_summary(dataset, name, Store(spark, output_dir))
+    work = Workspace(spark, data_dir, output_dir)
+    return write_summary(work.dashboard([*columns, *MEASURED_COLUMNS]), name, work.store)

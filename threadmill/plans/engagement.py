@@ -8,7 +8,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import asdict
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,15 +17,21 @@ from pyspark.sql import functions as F
 from threadmill.functions.numbers import as_flag
 from threadmill.operators import cleaning, metrics
 from threadmill.operators.features import ALL_FEATURES, FEATURE_SETS, TARGET, NumericScaler, SlotEncoder, feature_rows
-from threadmill.operators.models import FOREST, LEARNERS, LOGISTIC, EngagementModel, Trainer
+from threadmill.operators.models import FOREST, LEARNERS, LOGISTIC, EngagementModel, TrainingSet
 from threadmill.operators.sampling import with_split
-from threadmill.plans import derived
-from threadmill.sources.inputs import Inputs, local_table
+from threadmill.plans.workspace import Workspace
+from threadmill.session import concurrently
+from threadmill.sources.inputs import local_table
 from threadmill.sources.scratch import materialize
 from threadmill.sources.store import Store
 
-PREDICTION_SCHEMA = "comment_id string, actual_high_engagement int, predicted_high_engagement int, predicted_probability double"
-PREDICTION_COLUMNS = ("comment_id", "actual_high_engagement", "predicted_high_engagement", "predicted_probability")
+PREDICTION_COLUMNS = {
+    "comment_id": "string",
+    "actual_high_engagement": "int",
+    "predicted_high_engagement": "int",
+    "predicted_probability": "double",
+}
+PREDICTION_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in PREDICTION_COLUMNS.items())
 IMPORTANCE_SCHEMA = "feature string, importance double, importance_rank int"
 REPORTED_IMPORTANCES = 30
 DASHBOARD_IMPORTANCES = 25
@@ -44,51 +50,53 @@ EARLY_CUTOFFS = (1, 5, 10, 25, 100)
 
 
 class FeatureTable(NamedTuple):
-    """Stored feature rows, and the score from which their target is 1."""
+    """Feature rows, and the score from which their target is 1."""
 
     rows: DataFrame
     threshold: float | None
 
-    def split(self) -> FeatureTable:
-        """The table with the column ``split``."""
-        return FeatureTable(with_split(self.rows, TARGET), self.threshold)
+    @classmethod
+    def of(cls, topic_labelled: DataFrame) -> FeatureTable:
+        """The features that ``topic_labelled`` has, with the target worked out over its rows."""
+        threshold = cleaning.engagement_cutoff(topic_labelled)
+        return cls(feature_rows(cleaning.with_engagement_target(topic_labelled, threshold)), threshold)
 
+    def split(self) -> FeatureTable:
+        """The table stored, with the column ``split``."""
+        return FeatureTable(with_split(materialize(self.rows, "features"), TARGET), self.threshold)
 
-def feature_table(topic_labelled: DataFrame) -> FeatureTable:
-    """The features that ``topic_labelled`` has, with the target worked out over its rows."""
-    threshold = cleaning.engagement_cutoff(topic_labelled)
-    rows = feature_rows(cleaning.with_engagement_target(topic_labelled, threshold))
-    return FeatureTable(materialize(rows, "features"), threshold)
 
+def train_models(
+    table: FeatureTable, feature_set: str, store: Store, learners: Sequence[str] = tuple(LEARNERS)
+) -> list[EngagementModel]:
+    """Fit the learners on the training rows of a split table and save them; none if a class is absent.
 
-def train_models(table: FeatureTable, feature_set: str, store: Store, learners: Sequence[str] = tuple(LEARNERS)) -> list[EngagementModel]:
-    """Fit the learners on the training rows and save them with ``feature_config.json``; none if a class is absent."""
+    The features used, the target and its threshold are kept in ``feature_config.json``.
+    """
     features = FEATURE_SETS[feature_set].present_in(table.rows)
-    trainer = Trainer(table.rows.where("split = 'train'"), features)
-    models = [trainer.fit(learner) for learner in learners if trainer.has_both_classes]
-    for model in models:
+    lists = {f"{kind}_features": names for kind, names in asdict(features).items()}
+    store.write_json("feature_config", {**lists, "target": TARGET, "high_engagement_threshold": table.threshold})
+    training = TrainingSet.prepare(table.rows.where("split = 'train'"), features)
+
+    def train(learner: str) -> EngagementModel:
+        model = training.fit(learner)
         model.save(store)
-    store.write_json(
-        "feature_config",
-        {
-            **{f"{kind}_features": names for kind, names in asdict(features).items()},
-            "target": TARGET,
-            "high_engagement_threshold": table.threshold,
-        },
-    )
-    return models
+        return model
+
+    return concurrently(store.spark, [partial(train, learner) for learner in learners]) if training else []
 
 
 def write_predictions(models: Sequence[EngagementModel], table: FeatureTable, store: Store) -> DataFrame:
     """Write each model's ``test_predictions`` with the features, and return them all under ``model``."""
     test_rows = table.rows.where("split = 'test'").drop("split")
-    written = [
-        store.write(f"{model.learner}/test_predictions", model.score(test_rows)).select(
-            F.lit(model.learner).alias("model"), *PREDICTION_COLUMNS
-        )
-        for model in models
-    ]
-    return reduce(DataFrame.unionByName, written, local_table(store.spark, [], f"model string, {PREDICTION_SCHEMA}"))
+
+    def predict(model: EngagementModel) -> DataFrame:
+        written = store.write(f"{model.learner}/test_predictions", model.score(test_rows))
+        return written.select(F.lit(model.learner).alias("model"), *PREDICTION_COLUMNS)
+
+    predictions = concurrently(store.spark, [partial(predict, model) for model in models])
+    none = local_table(store.spark, [], f"model string, {PREDICTION_SCHEMA}")
+    return reduce(DataFrame.unionByName, predictions, none)
 
 
 def write_metrics(predictions: DataFrame, store: Store) -> DataFrame:
@@ -108,8 +116,8 @@ def write_metrics(predictions: DataFrame, store: Store) -> DataFrame:
     document: dict[str, dict] = {}
     for row in metrics.classification_report(table).collect():
         matrix = [[row.true_negatives, row.false_positives], [row.false_negatives, row.true_positives]]
-        figures = {"roc_auc": row.roc_auc, "pr_auc": row.pr_auc, "confusion_matrix": matrix, "classification_report": {}}
-        report = document.setdefault(row.model, figures)["classification_report"]
+        figures = {"roc_auc": row.roc_auc, "pr_auc": row.pr_auc, "confusion_matrix": matrix}
+        report = document.setdefault(row.model, figures).setdefault("classification_report", {})
         report[row.report_row] = {measure: row[measure] for measure in metrics.REPORT_MEASURES}
     store.write_json("metrics", document)
     return table
@@ -134,92 +142,107 @@ def top_importances(store: Store, count: int = DASHBOARD_IMPORTANCES) -> DataFra
 def write_scores(rows: DataFrame, store: Store, learner: str = LOGISTIC) -> DataFrame:
     """Score feature rows with the model saved in ``store`` as ``scored_comments``; empty without a model."""
     model = EngagementModel.load(store, learner)
-    return store.write("scored_comments", model.score(rows) if model else local_table(store.spark, [], PREDICTION_SCHEMA))
+    scored = model.score(rows) if model else local_table(store.spark, [], PREDICTION_SCHEMA)
+    return store.write("scored_comments", scored)
 
 
-def engagement_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def engagement_feature_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Assemble the 35 features and the target on which the engagement models train."""
-    return _features(spark, data_dir, ALL_FEATURES.columns).rows
+    return _features(Workspace(spark, data_dir, output_dir), ALL_FEATURES.columns).rows
 
 
-def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def stratified_split(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Split the modelling rows 80/20 at random, with the same share of high engagement on both sides."""
-    return _features(spark, data_dir, []).split().rows.select("comment_id", TARGET, "split")
+    rows = _features(Workspace(spark, data_dir, output_dir), []).rows
+    return with_split(rows.select("comment_id", TARGET), TARGET)
 
 
 def scale_numeric_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fill and standardise the numeric features; keeps the statistics in ``preparation/``."""
-    rows = derived.comment_table(Inputs(spark, data_dir), ["comment_id", *ALL_FEATURES.numeric], topics=True)
-    rows = materialize(rows.select("comment_id", *ALL_FEATURES.present_in(rows).numeric), "numeric-features")
-    scaler = NumericScaler.fit(rows, rows.columns[1:])
-    scaler.save(Store(spark, output_dir).folder("preparation"))
+    work = Workspace(spark, data_dir, output_dir)
+    members = work.topic_members(["comment_id", *ALL_FEATURES.numeric])
+    numeric = ALL_FEATURES.present_in(members).numeric
+    rows = materialize(members.select("comment_id", *numeric), "numeric-features")
+    scaler = NumericScaler.fit(rows, numeric)
+    scaler.save(work.store.folder("preparation"))
     return rows.withColumns(scaler.columns())
 
 
 def encode_categorical_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn the categorical features into indicator slots; keeps fills and slots in ``preparation/``."""
-    rows = derived.comment_table(Inputs(spark, data_dir), ["comment_id", *ALL_FEATURES.categorical], topics=True)
+    work = Workspace(spark, data_dir, output_dir)
+    rows = work.topic_members(["comment_id", *ALL_FEATURES.categorical])
     encoder = SlotEncoder.fit(rows, ALL_FEATURES.present_in(rows).categorical)
-    encoder.save(Store(spark, output_dir).folder("preparation"))
+    encoder.save(work.store.folder("preparation"))
     return encoder.transform(rows).select("comment_id", "active_slots")
 
 
 def train_engagement_full(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train and evaluate a logistic model and a forest on all features; returns their test predictions."""
-    return _train_and_evaluate(spark, data_dir, output_dir, "full")
+    return _train_and_evaluate(Workspace(spark, data_dir, output_dir), "full")
 
 
 def train_engagement_content_only(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train and evaluate both models without timing and thread position, to isolate what content adds."""
-    return _train_and_evaluate(spark, data_dir, output_dir, "content_only")
+    return _train_and_evaluate(Workspace(spark, data_dir, output_dir), "content_only")
 
 
 def engagement_model_comparison(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Evaluate both learners on both feature sets, to show how much of engagement is timing."""
-    table = _features(spark, data_dir, ALL_FEATURES.columns).split()
-    root = Store(spark, output_dir).root
+    work = Workspace(spark, data_dir, output_dir)
+    table = _features(work, ALL_FEATURES.columns).split()
 
     def evaluate(feature_set: str) -> DataFrame:
-        store = _model_store(spark, root, feature_set)
+        store = _model_store(work, feature_set)
         predictions = write_predictions(train_models(table, feature_set, store), table, store)
         return write_metrics(predictions, store).select(F.lit(feature_set).alias("feature_set"), "*")
 
-    return reduce(DataFrame.unionByName, map(evaluate, FEATURE_SETS))
+    return reduce(DataFrame.unionByName, concurrently(spark, [partial(evaluate, name) for name in FEATURE_SETS]))
 
 
 def feature_importance_full(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Rank the inputs of the full-feature forest saved in ``output_dir``; without that, one is trained first."""
+    """Rank the inputs of the full-feature forest saved in ``output_dir``.
+
+    Without ``output_dir``, a forest is trained first.
+    """
     return write_importances(_store_with_forest(spark, data_dir, output_dir, "full"))
 
 
 def feature_importance_content_only(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """List the 25 strongest inputs of the content-only forest in ``output_dir``; without that, one is trained first."""
+    """List the 25 strongest inputs of the content-only forest saved in ``output_dir``.
+
+    Without ``output_dir``, a forest is trained first.
+    """
     store = _store_with_forest(spark, data_dir, output_dir, "content_only")
     write_importances(store)
     return top_importances(store)
 
 
 def score_with_saved_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Score every topic-labelled comment with the logistic model in ``output_dir``; without that, one is trained first."""
-    store = _model_store(spark, output_dir, "full")
-    table = _features(spark, data_dir, ALL_FEATURES.columns)
+    """Score every topic-labelled comment with the logistic model saved in ``output_dir``.
+
+    Without ``output_dir``, a model is trained first.
+    """
+    work = Workspace(spark, data_dir, output_dir)
+    store, table = _model_store(work, "full"), _features(work, ALL_FEATURES.columns)
     if not output_dir:
-        train_models(table.split(), "full", store, [LOGISTIC])
-    return write_scores(table.rows, store).select(*PREDICTION_COLUMNS)
+        table = table.split()
+        train_models(table, "full", store, [LOGISTIC])
+    return write_scores(table.rows.drop("split"), store).select(*PREDICTION_COLUMNS)
 
 
-def engagement_logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+def engagement_logistic_coefficients(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit the logistic model on all rows and show how each input moves the odds of high engagement."""
-    rows = engagement_feature_table(spark, data_dir)
-    trainer = Trainer(rows, ALL_FEATURES.present_in(rows))
-    weights = trainer.fit(LOGISTIC).coefficients() if trainer.has_both_classes else []
+    rows = materialize(engagement_feature_table(spark, data_dir, output_dir), "features")
+    training = TrainingSet.prepare(rows, ALL_FEATURES.present_in(rows))
+    weights = training.fit(LOGISTIC).coefficients() if training else []
     odds = [(feature, weight, math.exp(weight)) for feature, weight in weights]
     return local_table(spark, odds, "feature string, coefficient double, odds_ratio double")
 
 
-def engagement_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def engagement_ranking_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Measure how well each of five single features ranks engagement, as a baseline for the models."""
-    comments = derived.comment_table(Inputs(spark, data_dir), [*BASELINE_RANKINGS, TARGET])
+    comments = Workspace(spark, data_dir, output_dir).comments([*BASELINE_RANKINGS, TARGET])
     scores = comments.selectExpr(TARGET, *[f"{sign}D * {name} AS {name}" for name, sign in BASELINE_RANKINGS.items()])
     stacked = scores.unpivot(TARGET, list(BASELINE_RANKINGS), "feature", "value")
     features = local_table(spark, zip(BASELINE_RANKINGS), "feature string")
@@ -227,16 +250,18 @@ def engagement_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.join(quality, "feature", "left").fillna(0, ["comments", "positives"])
 
 
-def engagement_classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def engagement_classification_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Report precision, recall and F1 of the baseline that a thread's first ten comments do well."""
-    cells = _thread_positions(spark, data_dir).agg(*_early_cells(EARLY_CUTOFF))
+    comments = Workspace(spark, data_dir, output_dir).comments(["comment_order_within_post", TARGET])
+    cells = comments.agg(*_early_cells(EARLY_CUTOFF))
     return metrics.classification_report(cells).select("report_row", *metrics.REPORT_MEASURES)
 
 
-def engagement_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def engagement_confusion_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give the confusion matrix of the early-comment baseline at several cut-offs."""
+    comments = Workspace(spark, data_dir, output_dir).comments(["comment_order_within_post", TARGET])
     matrices = F.array(*[F.struct(F.lit(cutoff).alias("cutoff"), *_early_cells(cutoff)) for cutoff in EARLY_CUTOFFS])
-    cells = _thread_positions(spark, data_dir).agg(matrices.alias("matrices")).select(F.inline_outer("matrices"))
+    cells = comments.agg(matrices.alias("matrices")).select(F.inline_outer("matrices"))
     return cells.selectExpr(
         "cutoff",
         """stack(2, 0, true_negatives, false_positives,
@@ -244,32 +269,28 @@ def engagement_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
-def _features(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> FeatureTable:
-    return feature_table(derived.comment_table(Inputs(spark, data_dir), ["comment_id", "score", *columns], topics=True))
+def _features(work: Workspace, columns: Sequence[str]) -> FeatureTable:
+    return FeatureTable.of(work.topic_members(["comment_id", "score", *columns]))
 
 
-def _model_store(spark: SparkSession, output_dir: str | None, feature_set: str) -> Store:
-    return Store(spark, output_dir).folder(f"engagement/{feature_set}")
+def _model_store(work: Workspace, feature_set: str) -> Store:
+    return work.store.folder(f"engagement/{feature_set}")
 
 
-def _train_and_evaluate(spark: SparkSession, data_dir: str, output_dir: str | None, feature_set: str) -> DataFrame:
-    store = _model_store(spark, output_dir, feature_set)
-    table = _features(spark, data_dir, FEATURE_SETS[feature_set].columns).split()
+def _train_and_evaluate(work: Workspace, feature_set: str) -> DataFrame:
+    store, table = _model_store(work, feature_set), _features(work, FEATURE_SETS[feature_set].columns).split()
     predictions = write_predictions(train_models(table, feature_set, store), table, store)
     write_metrics(predictions, store)
     return predictions
 
 
 def _store_with_forest(spark: SparkSession, data_dir: str, output_dir: str | None, feature_set: str) -> Store:
-    store = _model_store(spark, output_dir, feature_set)
+    work = Workspace(spark, data_dir, output_dir)
+    store = _model_store(work, feature_set)
     if not output_dir:
-        train_models(_features(spark, data_dir, FEATURE_SETS[feature_set].columns).split(), feature_set, store, [FOREST])
+        train_models(_features(work, FEATURE_SETS[feature_set].columns).split(), feature_set, store, [FOREST])
     return store
 
 
-def _thread_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return derived.comment_table(Inputs(spark, data_dir), ["comment_order_within_post", TARGET])
-
-
 def _early_cells(cutoff: int) -> list[Column]:
     return metrics.confusion_cells(F.col(TARGET), as_flag(F.col("comment_order_within_post") <= cutoff))

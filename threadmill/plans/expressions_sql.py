@@ -24,7 +24,7 @@ def instant(seconds: str) -> str:
 
 
 def calendar_text(seconds: str, layout: str = "%Y-%m-%d %H:%M:%S") -> str:
-    whole = f"floor(CASE WHEN abs({seconds}) <= 9e9 THEN {seconds} END)::BIGINT"
+    whole = f"try_cast(floor(CASE WHEN abs({seconds}) <= 9e9 THEN {seconds} END) AS BIGINT)"
     return f"strftime(make_timestamp({whole} * 1000000), '{layout}')"
 
 

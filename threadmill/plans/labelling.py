@@ -2,26 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from threadmill.operators import label_reports, taxonomy
 from threadmill.operators.combining import COMMENT_KEY
 from threadmill.operators.labelling import VERDICT_COLUMNS, WEAK_LABEL_COLUMNS, with_keyword_labels, with_weak_labels
-from threadmill.operators.rules import Rule, rule_coverage
+from threadmill.operators.rules import Rules, rule_coverage
 from threadmill.operators.sentiment import SENTIMENT_COLUMNS, with_sentiment
 from threadmill.operators.summaries import CATEGORY, OCCUPATION
-from threadmill.plans import derived
-from threadmill.plans.cleaning import CLEAN, clean_comment_features, complete_clean_rows
+from threadmill.plans.cleaning import complete_clean_rows, write_clean
 from threadmill.plans.combining import apply_refetch, store_current_comments
-from threadmill.sources.inputs import Inputs
+from threadmill.plans.workspace import CLEAN, LABELS, SENTIMENT, Workspace
 from threadmill.sources.keyed_table import KeyedTable
 from threadmill.sources.store import Store
 
-SENTIMENT = "sentiment"
-LABELS = "labels"
-
 
 def write_sentiment(clean: DataFrame, lexicon: DataFrame, store: Store) -> DataFrame:
     """Write the table ``sentiment`` and report how its labels divide."""
@@ -30,15 +24,14 @@ def write_sentiment(clean: DataFrame, lexicon: DataFrame, store: Store) -> DataF
     return scored
 
 
-def write_labels(store: Store, rules: Sequence[Rule]) -> DataFrame:
-    """Label the stored ``sentiment`` table, or else ``clean``, as the table ``labels``."""
-    comments = store.read(SENTIMENT, CLEAN, needs=["comment_body"])
+def write_labels(comments: DataFrame, rules: Rules, store: Store) -> DataFrame:
+    """Write the table ``labels`` and report how its categories, occupations and severities divide."""
     labelled = store.write(LABELS, with_weak_labels(comments, rules))
     store.report(LABELS, **label_reports.label_counts(labelled, [CATEGORY, OCCUPATION, "impact_severity"]))
     return labelled
 
 
-def renew_labels(labels: KeyedTable, changes: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def renew_labels(labels: KeyedTable, changes: DataFrame, rules: Rules) -> DataFrame:
     """Label those ``changes`` whose text differs, upsert them, and return old and new labels side by side."""
     key = list(COMMENT_KEY)
     edited = changes.where("text_changed")
@@ -51,95 +44,96 @@ def renew_labels(labels: KeyedTable, changes: DataFrame, rules: Sequence[Rule])
 
 def score_comment_sentiment(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write ``sentiment``: the clean comments with lexicon scores and a polarity label."""
-    inputs = Inputs(spark, data_dir)
-    clean = complete_clean_rows(derived.clean_rows(inputs))
-    scored = write_sentiment(clean, derived.lexicon(inputs), Store(spark, output_dir))
-    return scored.select("comment_id", *SENTIMENT_COLUMNS)
+    work = Workspace(spark, data_dir, output_dir)
+    return write_sentiment(_whole_clean_table(work), work.lexicon, work.store).select("comment_id", *SENTIMENT_COLUMNS)
 
 
 def keyword_label_comments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write ``keyword_labels``: the clean comments with sentiment and the first-generation substring labels."""
-    inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
-    scored = with_sentiment(derived.clean_rows(inputs), derived.lexicon(inputs))
-    labelled = store.write("keyword_labels", complete_clean_rows(with_keyword_labels(scored, derived.rules(inputs))))
-    store.report("keyword_labels", **label_reports.label_counts(labelled, ["sentiment_label", CATEGORY, OCCUPATION], top=10))
-    return labelled.select("comment_id", *taxonomy.MENTION_FLAGS, OCCUPATION, CATEGORY, "sentiment_label", "high_engagement")
+    work = Workspace(spark, data_dir, output_dir)
+    scored = work.stored(SENTIMENT) or with_sentiment(_whole_clean_table(work), work.lexicon)
+    labelled = work.store.write("keyword_labels", with_keyword_labels(scored, work.rules))
+    verdicts = [OCCUPATION, CATEGORY, "sentiment_label"]
+    work.store.report("keyword_labels", **label_reports.label_counts(labelled, verdicts, top=10))
+    return labelled.select("comment_id", *taxonomy.MENTION_FLAGS, *verdicts, "high_engagement")
 
 
 def weak_label_comments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write ``labels``: themes with title fallback, category, occupation and severity for every clean comment.
 
-    Labels the table that an earlier job left in ``output_dir``; without that, it cleans the landed rows first.
+    Labels the ``sentiment`` table in ``output_dir``, or else ``clean``, and fails if neither is there.
+    Without ``output_dir``, it cleans the landed rows first.
     """
-    store = Store(spark, output_dir)
+    work = Workspace(spark, data_dir, output_dir)
     if not output_dir:
-        clean_comment_features(spark, data_dir, store.root)
-    return write_labels(store, derived.rules(Inputs(spark, data_dir))).selectExpr(
-        "comment_id", *taxonomy.FINAL_FLAGS, *taxonomy.SUMMARY_FLAGS, *VERDICT_COLUMNS, "high_engagement"
-    )
+        write_clean(work.readable(), work.store)
+    labelled = write_labels(work.require(SENTIMENT, CLEAN, needs=["comment_body"]), work.rules, work.store)
+    flags = [*taxonomy.FINAL_FLAGS, *taxonomy.SUMMARY_FLAGS]
+    return labelled.selectExpr("comment_id", *flags, *VERDICT_COLUMNS, "high_engagement")
 
 
-def theme_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+def theme_flags(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Flag the themes of each comment, of its post's title, and those that finally count."""
-    flags = [*taxonomy.COMMENT_FLAGS, *taxonomy.TITLE_FLAGS, *taxonomy.FINAL_FLAGS]
-    return _labelled(spark, data_dir).selectExpr("comment_id", *flags, "comment_has_workforce_signal", "label_source")
+    flags = [*taxonomy.COMMENT_FLAGS, *taxonomy.TITLE_FLAGS, *taxonomy.FINAL_FLAGS, "comment_has_workforce_signal"]
+    return Workspace(spark, data_dir, output_dir).labelled().selectExpr("comment_id", *flags, "label_source")
 
 
-def occupation_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+def occupation_buckets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Put each comment in the first occupation whose rules match it or, failing that, its title."""
-    return _labelled(spark, data_dir).select("comment_id", OCCUPATION, "occupation_bucket_source")
+    labelled = Workspace(spark, data_dir, output_dir).labelled()
+    return labelled.select("comment_id", OCCUPATION, "occupation_bucket_source")
 
 
-def impact_severity_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+def impact_severity_levels(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Grade the harm that each comment reports from 1 to 5."""
-    return _labelled(spark, data_dir).select("comment_id", "label_source", "impact_severity")
+    return Workspace(spark, data_dir, output_dir).labelled().select("comment_id", "label_source", "impact_severity")
 
 
-def label_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_distributions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Report how the comments divide over categories, occupations, severities and sentiment labels."""
-    scored = with_sentiment(_labelled(spark, data_dir), derived.lexicon(Inputs(spark, data_dir)))
-    return label_reports.distributions(scored, [CATEGORY, OCCUPATION, "impact_severity", "sentiment_label"])
+    work = Workspace(spark, data_dir, output_dir)
+    labelled = work.labelled()
+    if "sentiment_label" not in labelled.columns:
+        labelled = with_sentiment(labelled, work.lexicon)
+    return label_reports.distributions(labelled, [CATEGORY, OCCUPATION, "impact_severity", "sentiment_label"])
 
 
-def title_fallback_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def title_fallback_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Measure how much of each category comes from post titles rather than from the comments."""
-    return label_reports.fallback_audit(_labelled(spark, data_dir))
+    return label_reports.fallback_audit(Workspace(spark, data_dir, output_dir).labelled())
 
 
-def rule_pack_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def rule_pack_comparison(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Compare the labels of the substring rules with those of the pattern rules that replaced them."""
-    inputs = Inputs(spark, data_dir)
-    return label_reports.pack_comparison(derived.clean_rows(inputs), derived.rules(inputs))
+    work = Workspace(spark, data_dir, output_dir)
+    return label_reports.pack_comparison(work.clean(), work.rules)
 
 
-def rule_hit_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def rule_hit_coverage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count what each rule matches, to find dead, redundant and overly broad rules."""
-    inputs = Inputs(spark, data_dir)
-    return rule_coverage(derived.clean_rows(inputs), inputs.read("label_rules"))
+    work = Workspace(spark, data_dir, output_dir)
+    return rule_coverage(work.clean(), work.inputs.read("label_rules"))
 
 
-def theme_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+def theme_cooccurrence(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Show which themes are raised together, which the single primary category hides."""
-    return label_reports.theme_pairs(_labelled(spark, data_dir))
+    return label_reports.theme_pairs(Workspace(spark, data_dir, output_dir).labelled())
 
 
-def sentiment_by_severity(spark: SparkSession, data_dir: str) -> DataFrame:
+def sentiment_by_severity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Cross sentiment with severity, to show where polarity misses serious impact."""
     columns = ["impact_severity", "sentiment_label", "sentiment_compound", "high_engagement"]
-    return label_reports.sentiment_against_severity(derived.comment_table(Inputs(spark, data_dir), columns))
+    return label_reports.sentiment_against_severity(Workspace(spark, data_dir, output_dir).comments(columns))
 
 
 def relabel_changed_comments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """After a re-fetch, relabel only new and edited comments in ``current_labels`` and show what changed."""
-    inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
-    rules = derived.rules(inputs)
-    comments = store_current_comments(inputs, store)
-    labels = KeyedTable(store, "current_labels", COMMENT_KEY)
-    labels.replace(with_weak_labels(comments.read(), rules).selectExpr(*COMMENT_KEY, *WEAK_LABEL_COLUMNS))
-    changes = apply_refetch(comments, inputs.read("fetched_posts"), inputs.read("fetched_comments"))
-    return renew_labels(labels, changes, rules)
-
-
-def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
-    inputs = Inputs(spark, data_dir)
-    return with_weak_labels(derived.clean_rows(inputs), derived.rules(inputs))
+    work = Workspace(spark, data_dir, output_dir)
+    comments = store_current_comments(work)
+    labels = KeyedTable(work.store, "current_labels", COMMENT_KEY)
+    labels.replace(with_weak_labels(comments.read(), work.rules).selectExpr(*COMMENT_KEY, *WEAK_LABEL_COLUMNS))
+    return renew_labels(labels, apply_refetch(comments, work.inputs), work.rules)
+
+
+def _whole_clean_table(work: Workspace) -> DataFrame:
+    return work.stored(CLEAN) or complete_clean_rows(work.clean())

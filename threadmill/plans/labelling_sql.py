@@ -44,7 +44,7 @@ def weakly_labelled(comments: str) -> str:
     return f"""
     WITH unlabelled AS ({comments}),
     found AS (
-        SELECT text, list(target) FILTER (rule_set = 'theme') AS themes,
+        SELECT text, list(target) FILTER (rule_set = 'theme' AND target IN {THEMES}) AS themes,
             first(target ORDER BY priority, rule_id) FILTER (rule_set = 'occupation') AS occupation
         FROM ({_pattern_hits(texts)}) GROUP BY text),
     evidence AS (

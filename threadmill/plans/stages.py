@@ -12,19 +12,17 @@ from pyspark.sql import functions as F
 
 from threadmill.operators.cleaning import MIN_WORDS
 from threadmill.operators.combining import COMMENT_KEY, LANDING_ORDER
-from threadmill.plans import derived
-from threadmill.plans.cleaning import CLEAN, MASTER, write_clean, write_master
-from threadmill.plans.combining import COMBINED, write_combined
-from threadmill.plans.dashboard import DASHBOARD, write_dashboard
-from threadmill.plans.labelling import LABELS, SENTIMENT, write_labels, write_sentiment
-from threadmill.plans.topics import TOPICS, write_topic_labelled
-from threadmill.sources.inputs import Inputs, local_table
+from threadmill.plans.cleaning import write_clean, write_master
+from threadmill.plans.combining import write_combined
+from threadmill.plans.dashboard import write_dashboard
+from threadmill.plans.labelling import write_labels, write_sentiment
+from threadmill.plans.topics import write_topic_labelled
+from threadmill.plans.workspace import CLEAN, COMBINED, DASHBOARD, LABELS, LANDED, MASTER, SENTIMENT, TOPICS, Workspace
+from threadmill.sources.inputs import local_table
 from threadmill.sources.store import Store
 
 log = logging.getLogger("threadmill")
 
-LANDED = "landed"
-
 
 def run_all_stages(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, min_words: int = MIN_WORDS, rebuild: bool = False
@@ -34,19 +32,20 @@ def run_all_stages(
     Started again on the same ``output_dir`` with the same settings, it skips the stages that have
     finished, unless told to ``rebuild``.
     """
-    inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
+    work = Workspace(spark, data_dir, output_dir)
+    store = work.store
     # The landed rows are copied so that a restart sees the same input even if more has landed since.
     stages: dict[str, Callable[[], DataFrame]] = {
-        LANDED: lambda: store.write(LANDED, derived.landed_rows(inputs)),
+        LANDED: lambda: store.write(LANDED, work.landed()),
         COMBINED: lambda: write_combined(store.read(LANDED, needs=[*COMMENT_KEY, *LANDING_ORDER]), store),
         MASTER: lambda: write_master(store.read(COMBINED, needs=LANDING_ORDER), store),
         CLEAN: lambda: write_clean(store.read(MASTER, needs=["comment_id", "comment_body"]), store, min_words),
-        SENTIMENT: lambda: write_sentiment(store.read(CLEAN, needs=["comment_body"]), derived.lexicon(inputs), store),
-        LABELS: lambda: write_labels(store, derived.rules(inputs)),
-        TOPICS: lambda: write_topic_labelled(store.read(LABELS, needs=["comment_id", "comment_body"]), inputs, store),
+        SENTIMENT: lambda: write_sentiment(store.read(CLEAN, needs=["comment_body"]), work.lexicon, store),
+        LABELS: lambda: write_labels(store.read(SENTIMENT, needs=["comment_body"]), work.rules, store),
+        TOPICS: lambda: write_topic_labelled(store.read(LABELS, needs=["comment_id", "comment_body"]), work),
         DASHBOARD: lambda: write_dashboard(store.read(TOPICS, needs=["score"]), store),
     }
-    built_from = f"{inputs.folder} with min_words={min_words}"
+    built_from = f"{data_dir} with min_words={min_words}"
     tables = []
     for name, run in stages.items():
         receipt = None if rebuild else _receipt(store, name)

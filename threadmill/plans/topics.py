@@ -5,58 +5,82 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadmill.functions.vectors import DIMENSIONS
 from threadmill.operators import embeddings, encoding, terms, topic_tables
 from threadmill.operators.density_topics import MIN_TOPIC_SIZE, dense_topics, density_model
 from threadmill.operators.kmeans_topics import TOPIC_COUNT, KMeansTopicModel
-from threadmill.operators.labelling import VERDICT_COLUMNS, with_weak_labels
-from threadmill.operators.neighbours import nearest_neighbours
-from threadmill.operators.standing_topics import refine_topics, with_topic_labels
+from threadmill.operators.labelling import VERDICT_COLUMNS
+from threadmill.operators.neighbours import NEIGHBOURS, nearest_neighbours
+from threadmill.operators.standing_topics import TOPIC_LABEL_COLUMNS, assign_topics, refine_topics, with_topic_labels
+from threadmill.operators.summaries import CATEGORY, OCCUPATION
 from threadmill.operators.topic_tables import NOISE_TOPIC
-from threadmill.plans import derived
-from threadmill.sources.inputs import Inputs
+from threadmill.plans.workspace import TOPICS, Workspace
+from threadmill.session import concurrently
 from threadmill.sources.keyed_table import KeyedTable
 from threadmill.sources.scratch import materialize
 from threadmill.sources.store import Store
 
-TOPICS = "topics"
+KMEANS_FOLDER = "kmeans_topics"
+DENSITY_FOLDER = "density_topics"
 
+TOPIC_LABELLED_COLUMNS = (
+    "comment_id",
+    "post_id",
+    "subreddit",
+    "score",
+    "topic_id",
+    *TOPIC_LABEL_COLUMNS,
+    CATEGORY,
+    OCCUPATION,
+    "impact_severity",
+    "sentiment_compound",
+)
 
-def write_topic_labelled(labelled: DataFrame, inputs: Inputs, store: Store) -> DataFrame:
+
+def write_topic_labelled(labelled: DataFrame, work: Workspace) -> DataFrame:
     """Write the table ``topics``: the labelled comments that have a standing topic, with its names."""
-    return store.write(TOPICS, with_topic_labels(derived.with_standing_topic(inputs, labelled), derived.topic_labels(inputs)))
+    members = _with_standing_topic(labelled.where(embeddings.is_topic_candidate()), work)
+    return work.store.write(TOPICS, with_topic_labels(members, work.topic_labels))
 
 
-def write_topic_tables(assigned: DataFrame, stop_words: DataFrame, store: Store, dimensions: int = DIMENSIONS) -> DataFrame:
-    """Write ``comment_topics``, ``topic_info``, ``topic_summary`` and ``representative_comments``."""
-    members = store.write("comment_topics", assigned)
-    summary = store.write("topic_summary", topic_tables.topic_profiles(members))
-    # With only a few topics, the usual minimum would leave no term to name them by.
-    min_topics = min(terms.MIN_TOPICS_PER_TERM, summary.count())
+def write_topic_info(members: DataFrame, stop_words: DataFrame, store: Store, min_topics: int) -> DataFrame:
+    """Write the table ``topic_info``, naming topics by terms that at least ``min_topics`` of them use."""
     top_terms = terms.top_terms(terms.term_counts(members, stop_words, min_topics))
-    store.write("topic_info", topic_tables.topic_overview(members, top_terms).orderBy("size_rank"))
+    return store.write("topic_info", topic_tables.topic_overview(members, top_terms).orderBy("size_rank"))
+
+
+def write_topic_tables(assigned: DataFrame, stop_words: DataFrame, store: Store) -> DataFrame:
+    """Write newly fitted topics as ``comment_topics``, and the tables by which curators judge and name them.
+
+    These are ``topic_info``, ``topic_summary``, ``representative_comments`` and ``topic_anchors``,
+    which can replace the input table of that name to make the new topics the standing ones.
+    """
+    members = store.write("comment_topics", assigned)
     in_topics = members.where(F.col("topic_id") != NOISE_TOPIC)
-    store.write("representative_comments", topic_tables.representatives(in_topics, dimensions))
+    # With only a few topics, the usual minimum would leave no term to name them by.
+    min_topics = min(terms.MIN_TOPICS_PER_TERM, members.select("topic_id").distinct().count())
+    concurrently(
+        store.spark,
+        [
+            lambda: write_topic_info(members, stop_words, store, min_topics),
+            lambda: store.write("topic_summary", topic_tables.topic_profiles(members)),
+            lambda: store.write("representative_comments", topic_tables.representatives(in_topics)),
+            lambda: store.write("topic_anchors", topic_tables.topic_centres(in_topics)),
+        ],
+    )
     return members
 
 
-def embedding_cache_gaps(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, dimensions: int = DIMENSIONS
-) -> DataFrame:
+def embedding_cache_gaps(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Reconcile the embedding cache with the comments; writes those still to encode as ``to_encode``."""
-    inputs = Inputs(spark, data_dir)
-    gaps = embeddings.cache_gaps(derived.clean_rows(inputs), inputs.read_or_empty("comment_vectors"), dimensions)
+    work = Workspace(spark, data_dir, output_dir)
+    gaps = embeddings.cache_gaps(work.topic_candidates(), work.inputs.read_or_empty("comment_vectors"))
     gaps = materialize(gaps, "cache-gaps")
-    Store(spark, output_dir).write("to_encode", gaps.where("status != 'unneeded'").drop("status"))
+    work.store.write("to_encode", gaps.where("status != 'unneeded'").drop("status"))
     return gaps.select("comment_id", "status")
 
 
 def encode_sentence_embeddings(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    model_dir: str | None = None,
-    dimensions: int = DIMENSIONS,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """Give every comment of at least eight words an embedding, encoding only those not yet cached.
 
@@ -64,158 +88,149 @@ def encode_sentence_embeddings(
     the gaps are ``estimated`` from cached comments with the same words. New vectors are saved in
     ``encoded_vectors`` or ``estimated_vectors``, which a later run reuses.
     """
-    inputs = Inputs(spark, data_dir)
+    work = Workspace(spark, data_dir, output_dir)
     source, table = ("model", "encoded_vectors") if model_dir else ("estimated", "estimated_vectors")
-    saved = KeyedTable(Store(spark, output_dir), table, ["comment_id"])
-    cache = embeddings.usable_vectors(inputs.read_or_empty("comment_vectors"), dimensions)
+    saved = KeyedTable(work.store, table, ["comment_id"])
+    cache = embeddings.usable_vectors(work.inputs.read_or_empty("comment_vectors"))
     if saved.exists():
         cache = cache.unionByName(saved.read().join(cache, "comment_id", "left_anti"))
 
-    needed = derived.clean_rows(inputs).where(embeddings.is_topic_candidate()).select("comment_id", "comment_body")
+    needed = work.topic_candidates().select("comment_id", "comment_body")
     texts = materialize(needed.join(cache, "comment_id", "left"), "texts-to-embed")
     cached, missing = texts.where("embedding IS NOT NULL"), texts.where("embedding IS NULL")
-    if model_dir:
-        encoded = encoding.encode_with_model(missing, model_dir)
-    else:
-        encoded = encoding.encode_by_example(missing, cached, dimensions)
-    new = saved.upsert(encoded).withColumn("source", F.lit(source))
+    new = encoding.encode_with_model(missing, model_dir) if model_dir else encoding.encode_by_example(missing, cached)
+    new = saved.upsert(new).withColumn("source", F.lit(source))
     return cached.select("comment_id", "embedding", F.lit("cache").alias("source")).unionByName(new)
 
 
-def text_term_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+def text_term_vectors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Make TF-IDF vectors from the text alone, for topic modelling where no encoder is at hand."""
-    inputs = Inputs(spark, data_dir)
-    documents = derived.clean_rows(inputs).where(embeddings.is_topic_candidate())
-    return terms.term_vectors(documents, derived.stop_words(inputs))
+    work = Workspace(spark, data_dir, output_dir)
+    return terms.term_vectors(work.topic_candidates(), work.stop_words)
 
 
-def reduce_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+def reduce_embeddings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Reduce the embeddings to the five principal components in which topics are clustered."""
-    embedded = derived.embedded_rows(Inputs(spark, data_dir))
+    embedded = _embedded(Workspace(spark, data_dir, output_dir))
     coordinates = [f"coordinates[{index}] AS c{index + 1}" for index in range(embeddings.COMPONENTS)]
     return embeddings.Projection.fit(embedded).transform(embedded).selectExpr("comment_id", *coordinates)
 
 
-def approx_comment_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each comment's 15 nearest comments by meaning, approximately."""
-    return nearest_neighbours(derived.embedded_rows(Inputs(spark, data_dir)))
+def approx_comment_neighbours(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, neighbours: int = NEIGHBOURS
+) -> DataFrame:
+    """Find each comment's nearest comments by meaning, approximately."""
+    return nearest_neighbours(_embedded(Workspace(spark, data_dir, output_dir)), neighbours)
 
 
 def fit_kmeans_topics(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    topics: int = TOPIC_COUNT,
-    dimensions: int = DIMENSIONS,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, topics: int = TOPIC_COUNT
 ) -> DataFrame:
     """Cluster all comments into topics by k-means; writes the topic tables and model to ``kmeans_topics/``."""
-    inputs, store = Inputs(spark, data_dir), Store(spark, output_dir).folder("kmeans_topics")
-    comments = _comments_to_cluster(inputs, store, dimensions)
-    model = KMeansTopicModel.fit(comments, topics, dimensions=dimensions)
+    work = Workspace(spark, data_dir, output_dir)
+    store = work.store.folder(KMEANS_FOLDER)
+    comments = _comments_to_cluster(work, store)
+    model = KMeansTopicModel.fit(comments, topics)
     model.save(store, "model")
-    assigned = comments.join(model.assign(comments), "comment_id")
-    members = write_topic_tables(assigned, derived.stop_words(inputs), store, dimensions)
+    members = write_topic_tables(model.assign(comments, comments.columns), work.stop_words, store)
     return topic_tables.with_topic_size(members.select("comment_id", "topic_id"))
 
 
+def assign_fitted_topics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Place every cached vector, new ones too, in a topic of the k-means model saved in ``output_dir``.
+
+    Without ``output_dir``, a model is fitted to the clean comments first.
+    """
+    work = Workspace(spark, data_dir, output_dir)
+    store = work.store.folder(KMEANS_FOLDER)
+    if not output_dir:
+        KMeansTopicModel.fit(_embedded(work)).save(store, "model")
+    return KMeansTopicModel.load(store, "model").assign(work.vectors)
+
+
 def fit_density_topics(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    min_size: int = MIN_TOPIC_SIZE,
-    dimensions: int = DIMENSIONS,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, min_size: int = MIN_TOPIC_SIZE
 ) -> DataFrame:
     """Find dense groups of comments and mark the rest as noise (-1); writes to ``density_topics/``."""
-    inputs, store = Inputs(spark, data_dir), Store(spark, output_dir).folder("density_topics")
-    comments = _comments_to_cluster(inputs, store, dimensions)
-    assigned = dense_topics(comments, nearest_neighbours(comments), min_size)
-    members = write_topic_tables(assigned, derived.stop_words(inputs), store, dimensions)
-    store.write("model", density_model(members, dimensions))
+    work = Workspace(spark, data_dir, output_dir)
+    store = work.store.folder(DENSITY_FOLDER)
+    comments = _comments_to_cluster(work, store)
+    members = write_topic_tables(dense_topics(comments, nearest_neighbours(comments), min_size), work.stop_words, store)
+    store.write("model", density_model(members))
     return topic_tables.with_topic_size(members.select("comment_id", "topic_id"))
 
 
-def assign_saved_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+def assign_saved_topics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Assign every comment of at least eight words to the closest standing topic, without refitting."""
-    return _assigned(Inputs(spark, data_dir)).select("comment_id", "topic_id", "similarity")
+    work = Workspace(spark, data_dir, output_dir)
+    return _with_standing_topic(work.topic_candidates(), work).select("comment_id", "topic_id", "similarity")
 
 
 def refine_topic_centres(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Refit the standing topics to the current comments, keeping their ids; writes ``topic_centres``."""
-    inputs = Inputs(spark, data_dir)
-    assignments, centres = refine_topics(derived.embedded_rows(inputs), derived.anchors(inputs))
-    Store(spark, output_dir).write("topic_centres", centres.to_table(spark))
+    work = Workspace(spark, data_dir, output_dir)
+    assignments, centres = refine_topics(_embedded(work), work.anchors)
+    work.store.write("topic_centres", centres.to_table(spark))
     return topic_tables.with_topic_size(materialize(assignments, "refined-topics"))
 
 
 def attach_topic_labels(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write ``topics``, which models and dashboard read: all comment features with the topic's names."""
-    labelled = derived.comment_table(Inputs(spark, data_dir), topics=True)
-    return (
-        Store(spark, output_dir)
-        .write(TOPICS, labelled)
-        .select(
-            "comment_id",
-            "post_id",
-            "subreddit",
-            "score",
-            "topic_id",
-            "topic_label",
-            "topic_group",
-            "use_in_dashboard",
-            "primary_disruption_category",
-            "occupation_bucket",
-            "impact_severity",
-            "sentiment_compound",
-        )
-    )
+    work = Workspace(spark, data_dir, output_dir)
+    return work.store.write(TOPICS, work.assign_members()).select(*TOPIC_LABELLED_COLUMNS)
 
 
-def topic_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_term_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count words and word pairs per standing topic, without stop words and rare terms."""
-    inputs = Inputs(spark, data_dir)
-    return terms.term_counts(_assigned(inputs), derived.stop_words(inputs))
+    work = Workspace(spark, data_dir, output_dir)
+    members = work.stored(TOPICS) or _with_standing_topic(work.topic_candidates(), work)
+    return terms.term_counts(members, work.stop_words)
 
 
-def topic_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_top_terms(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Describe each standing topic by its ten most distinctive terms."""
-    return terms.top_terms(topic_term_counts(spark, data_dir))
+    return terms.top_terms(topic_term_counts(spark, data_dir, output_dir))
 
 
 def topic_info(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write ``topic_info``: each standing topic's size, terms and a name made of them."""
-    inputs = Inputs(spark, data_dir)
-    members = derived.comment_table(inputs, ["comment_id", "comment_body"], topics=True)
-    top_terms = terms.top_terms(terms.term_counts(members, derived.stop_words(inputs)))
-    return Store(spark, output_dir).write("topic_info", topic_tables.topic_overview(members, top_terms).orderBy("size_rank"))
+    work = Workspace(spark, data_dir, output_dir)
+    members = work.topic_members(["comment_id", "comment_body"])
+    return write_topic_info(members, work.stop_words, work.store, terms.MIN_TOPICS_PER_TERM)
 
 
 def topic_representatives(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write ``representative_comments``: the five most typical comments of each standing topic."""
-    members = derived.comment_table(Inputs(spark, data_dir), ["comment_id", "comment_body", "embedding"], topics=True)
-    return Store(spark, output_dir).write("representative_comments", topic_tables.representatives(members))
+    work = Workspace(spark, data_dir, output_dir)
+    members = work.topic_members(["comment_id", "comment_body", "embedding"])
+    return work.store.write("representative_comments", topic_tables.representatives(members))
 
 
-def topic_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_outliers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Mark the comments that fit their standing topic worst as noise (-1)."""
-    members = derived.comment_table(Inputs(spark, data_dir), ["comment_id", "embedding"], topics=True)
-    return topic_tables.mark_outliers(members)
+    return topic_tables.mark_outliers(Workspace(spark, data_dir, output_dir).topic_members(["comment_id", "embedding"]))
 
 
 def topic_profile_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write ``topic_summary``: each standing topic's size, scores, severity and commonest labels."""
-    columns = ["score", "impact_severity", *topic_tables.PROFILE_MODES.values()]
-    members = derived.comment_table(Inputs(spark, data_dir), columns, topics=True)
-    return Store(spark, output_dir).write("topic_summary", topic_tables.topic_profiles(members))
+    work = Workspace(spark, data_dir, output_dir)
+    members = work.topic_members(["score", "impact_severity", *topic_tables.PROFILE_MODES.values()])
+    return work.store.write("topic_summary", topic_tables.topic_profiles(members))
+
+
+def _with_standing_topic(candidates: DataFrame, work: Workspace) -> DataFrame:
+    """Topics are chosen before the join, so that no embedding is shuffled."""
+    return candidates.join(assign_topics(work.vectors, work.anchors), "comment_id")
 
 
-def _assigned(inputs: Inputs) -> DataFrame:
-    return derived.with_standing_topic(inputs, derived.clean_rows(inputs))
+def _embedded(work: Workspace) -> DataFrame:
+    """A stored table of ``comment_id`` and ``embedding`` for the comments that topics are made of."""
+    return materialize(work.topic_candidates().select("comment_id").join(work.vectors, "comment_id"), "embedded")
 
 
-def _comments_to_cluster(inputs: Inputs, store: Store, dimensions: int) -> DataFrame:
+def _comments_to_cluster(work: Workspace, store: Store) -> DataFrame:
     """The labelled comments that are long enough and have an embedding; reports how many of all that is."""
-    labelled = with_weak_labels(derived.clean_rows(inputs), derived.rules(inputs))
-    joined = labelled.join(embeddings.usable_vectors(derived.vectors(inputs), dimensions), "comment_id", "left")
+    joined = work.labelled().join(work.vectors, "comment_id", "left")
     embedding = F.when(embeddings.is_topic_candidate(), F.col("embedding")).alias("embedding")
     columns = ["comment_id", "post_id", "subreddit", "comment_body", "score", *VERDICT_COLUMNS]
     available = materialize(joined.select(*columns, embedding), "topic-input")

@@ -1,88 +1,115 @@
-"""The dashboard's pages, answered for all saved views at once."""
+"""The dashboard's pages, answered for any number of views at once."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from typing import NamedTuple
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.operators import summaries, views
+from threadmill.operators.summaries import TOPIC_KEYS
 from threadmill.operators.views import EXPLORER_COLUMNS, SORT_COLUMNS, TOPIC_LIST_COLUMNS, View
-from threadmill.plans import derived
+from threadmill.plans.workspace import Workspace
+from threadmill.session import concurrently
 from threadmill.sources.csv_tables import write_csv
-from threadmill.sources.inputs import Inputs, local_table
+from threadmill.sources.inputs import local_table
 from threadmill.sources.scratch import materialize
-from threadmill.sources.store import Store
 
 
-class _Page(NamedTuple):
-    views: list[View]
+@dataclass(frozen=True)
+class Pages:
+    """What the dashboard shows of a ``dataset``, private or public, under each of the ``settings``."""
+
     dataset: DataFrame
+    settings: Sequence[View]
+
+    def headline_figures(self) -> DataFrame:
+        ids = local_table(self.dataset.sparkSession, [(view.view_id,) for view in self.settings], "view_id bigint")
+        return views.headline_figures(self._rows(), ids)
+
+    def overview_charts(self) -> DataFrame:
+        return views.overview_charts(self._rows())
+
+    def topic_table(self) -> DataFrame:
+        return summaries.by_topic(self._rows().drop("sentiment_compound"), within=["view_id"])
+
+    def topic_figures(self) -> DataFrame:
+        return views.topic_figures(views.opened_topic(self._rows(), self.settings))
+
+    def topic_comments(self, count: int = views.TOPIC_COMMENTS) -> DataFrame:
+        opened = views.opened_topic(self._rows(), self.settings)
+        return views.first_comments(self.dataset, opened, -F.col("score"), count, TOPIC_LIST_COLUMNS)
 
-    def rows(self, search: bool = False) -> DataFrame:
-        return views.rows_by_view(self.dataset, views.view_ids(self.dataset, self.views, search))
+    def impact_rankings(self) -> DataFrame:
+        return views.impact_rankings(self._rows())
 
+    def search(self, count: int = views.SEARCH_RESULTS) -> DataFrame:
+        key = views.sort_key(self.settings)
+        first = views.first_comments(self.dataset, self._rows(search=True), key, count, EXPLORER_COLUMNS)
+        return first.withColumn("list_position", F.col("list_position").cast("long"))
 
-def view_overview_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    def export(self, path: str) -> DataFrame:
+        """Write all of ``search`` as CSV under ``path/view_id=<id>/``, in files whose names follow the sort order."""
+        matched = self.dataset.withColumn("view_ids", views.view_ids(self.dataset, self.settings, search=True))
+        matched = matched.select(*dict.fromkeys(["view_ids", "comment_id", *EXPLORER_COLUMNS, *SORT_COLUMNS]))
+        rows = views.rows_by_view(materialize(matched, "view-matches"), F.col("view_ids"))
+        key = views.sort_key(self.settings)
+        in_order = rows.orderBy("view_id", key.asc_nulls_last(), "comment_id").select("view_id", *EXPLORER_COLUMNS)
+        numbered, _ = concurrently(
+            self.dataset.sparkSession,
+            [lambda: views.all_comments(rows, key, EXPLORER_COLUMNS), lambda: write_csv(in_order, path, ["view_id"])],
+        )
+        return numbered
+
+    def _rows(self, search: bool = False) -> DataFrame:
+        return views.rows_by_view(self.dataset, views.view_ids(self.dataset, self.settings, search))
+
+
+def view_overview_kpis(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give each saved view its headline figures."""
-    page = _open(spark, data_dir, ["post_id"])
-    all_views = local_table(spark, [(view.view_id,) for view in page.views], "view_id bigint")
-    return views.headline_figures(page.rows(), all_views)
+    return _saved(Workspace(spark, data_dir, output_dir), ["post_id"]).headline_figures()
 
 
-def view_overview_charts(spark: SparkSession, data_dir: str) -> DataFrame:
+def view_overview_charts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give each saved view its charts: all communities, the top 12 categories and top 15 topic groups."""
-    return views.overview_charts(_open(spark, data_dir, ["score"]).rows())
+    return _saved(Workspace(spark, data_dir, output_dir), ["score"]).overview_charts()
 
 
-def view_topic_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def view_topic_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give each saved view its table of topics."""
-    return summaries.by_topic(_open(spark, data_dir, ["score", *summaries.TOPIC_KEYS]).rows(), within=["view_id"])
+    return _saved(Workspace(spark, data_dir, output_dir), ["score", *TOPIC_KEYS]).topic_table()
 
 
-def view_topic_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
+def view_topic_drilldown(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Open one topic in each saved view and give its headline figures."""
-    page = _open(spark, data_dir, ["score", *summaries.TOPIC_KEYS])
-    return views.topic_figures(views.opened_topic(page.rows(), page.views))
+    return _saved(Workspace(spark, data_dir, output_dir), ["score", *TOPIC_KEYS]).topic_figures()
 
 
-def view_topic_top_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+def view_topic_top_comments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Show the 20 highest-scoring comments of the topic opened in each saved view."""
-    page = _open(spark, data_dir, ["comment_id", "topic_id", *TOPIC_LIST_COLUMNS])
-    opened = views.opened_topic(page.rows(), page.views)
-    return views.first_comments(page.dataset, opened, -F.col("score"), views.TOPIC_COMMENTS, TOPIC_LIST_COLUMNS)
+    columns = ["comment_id", "topic_id", *TOPIC_LIST_COLUMNS]
+    return _saved(Workspace(spark, data_dir, output_dir), columns).topic_comments()
 
 
-def view_impact_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+def view_impact_rankings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rank each saved view's categories and occupations by volume and by engagement rate."""
-    return views.impact_rankings(_open(spark, data_dir, ["score"]).rows())
+    return _saved(Workspace(spark, data_dir, output_dir), ["score"]).impact_rankings()
 
 
-def view_comment_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def view_comment_search(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Search and sort the comments of each saved view and show the first 200."""
-    page = _open(spark, data_dir, ["comment_id", *EXPLORER_COLUMNS, *SORT_COLUMNS])
-    key = views.sort_key(page.views)
-    first = views.first_comments(page.dataset, page.rows(search=True), key, views.SEARCH_RESULTS, EXPLORER_COLUMNS)
-    return first.withColumn("list_position", F.col("list_position").cast("long"))
+    return _saved(Workspace(spark, data_dir, output_dir), ["comment_id", *EXPLORER_COLUMNS, *SORT_COLUMNS]).search()
 
 
 def view_filtered_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export all comments that match each saved view as CSV under ``view_exports/view_id=<id>/``.
-
-    A large export is several files, which follow the view's sort order by name.
-    """
-    page = _open(spark, data_dir, ["comment_id", *EXPLORER_COLUMNS, *SORT_COLUMNS])
-    matched = page.dataset.withColumn("view_ids", views.view_ids(page.dataset, page.views, search=True))
-    rows = views.rows_by_view(materialize(matched, "view-matches"), F.col("view_ids"))
-    key = views.sort_key(page.views)
-    in_order = rows.orderBy("view_id", key.asc_nulls_last(), "comment_id").select("view_id", *EXPLORER_COLUMNS)
-    write_csv(in_order, Store(spark, output_dir).path("view_exports"), partition_by=["view_id"])
-    return views.all_comments(rows, key, EXPLORER_COLUMNS)
-
-
-def _open(spark: SparkSession, data_dir: str, columns: Iterable[str]) -> _Page:
-    inputs = Inputs(spark, data_dir)
-    saved = views.load_views(inputs.read("saved_views", needs=["view_id"]))
-    return _Page(saved, derived.dashboard_rows(inputs, {*views.FILTERED_COLUMNS, *columns}))
+    """Export all comments that match each saved view as CSV under ``view_exports/view_id=<id>/``."""
+    work = Workspace(spark, data_dir, output_dir)
+    return _saved(work, ["comment_id", *EXPLORER_COLUMNS, *SORT_COLUMNS]).export(work.store.path("view_exports"))
+
+
+def _saved(work: Workspace, columns: Iterable[str]) -> Pages:
+    """The pages of the saved views, over the columns that their filters need and ``columns``."""
+    settings = views.load_views(work.inputs.read("saved_views", needs=["view_id"]))
+    return Pages(work.dashboard({*views.FILTERED_COLUMNS, *columns}), settings)

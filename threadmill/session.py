@@ -1,9 +1,12 @@
-"""A Spark session for callers that do not bring their own."""
+"""A Spark session for callers that do not bring their own, and running independent actions on one."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Results do not depend on any of these; they only suit unattended batch runs.
@@ -21,3 +24,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Return a session with the library's defaults; without ``master``, ``spark-submit`` decides."""
     builder = SparkSession.builder.appName("threadmill").config(map={**DEFAULT_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list[Any]:
+    """Submit independent actions together, so that one uses the cores another leaves idle.
+
+    Returns their results in order. They stay in the caller's job group and are cancelled with it.
+    """
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [future.result() for future in running]

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 DIALECT = {
@@ -21,7 +22,8 @@ MAX_RECORDS_PER_FILE = 500_000
 
 
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write a folder of CSV files in place of the previous one."""
+    """Write a folder of CSV files in place of the previous one. Arrays are written as JSON."""
+    rows = rows.withColumns({name: F.to_json(name) for name, kind in rows.dtypes if kind.startswith("array")})
     # Without quoteAll a lone carriage return would be written bare and end the record for readers.
     writer = rows.write.mode("overwrite").options(**DIALECT, quoteAll=True, maxRecordsPerFile=MAX_RECORDS_PER_FILE)
     (writer.partitionBy(*partition_by) if partition_by else writer).csv(path)

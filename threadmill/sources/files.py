@@ -26,6 +26,18 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(target)
 
 
+def modified_at(spark: SparkSession, path: str) -> int:
+    """When the file was last written, in epoch milliseconds."""
+    system, target = _open(spark, path)
+    return system.getFileStatus(target).getModificationTime()
+
+
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files below a folder."""
+    system, target = _open(spark, folder)
+    return system.getContentSummary(target).getLength()
+
+
 def arrow_uri(spark: SparkSession, path: str) -> str:
     """The path as the full URI by which ``pyarrow.fs`` can open it on an executor."""
     system, target = _open(spark, path)

@@ -34,7 +34,16 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once and return them read from a scratch table, with their lineage cut."""
+    return _stored_at(rows, new_folder(rows.sparkSession, label))
+
+
+def materialize_with_size(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
+    """``materialize``, and the size of the scratch table in bytes."""
     path = new_folder(rows.sparkSession, label)
+    return _stored_at(rows, path), files.total_bytes(rows.sparkSession, path)
+
+
+def _stored_at(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -9,7 +9,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from threadmill.sources import files
-from threadmill.sources.scratch import new_folder
+from threadmill.sources.scratch import materialize, new_folder
 
 log = logging.getLogger("threadmill")
 
@@ -41,12 +41,15 @@ class Store:
     def has(self, name: str) -> bool:
         return files.exists(self.spark, files.join(self.root, name, SUCCESS_MARKER))
 
-    def read(self, *names: str, needs: Iterable[str] = ()) -> DataFrame:
-        """The first of the named tables that is present, checked for the columns in ``needs``."""
-        for name in names:
-            if self.has(name):
-                return require_columns(self.spark.read.parquet(self.path(name)), needs, self.path(name))
-        raise FileNotFoundError(f"No finished table at {' or '.join(map(self.path, names))}")
+    def finished_at(self, name: str) -> int:
+        """When the write of a table that is present committed, in epoch milliseconds."""
+        return files.modified_at(self.spark, files.join(self.root, name, SUCCESS_MARKER))
+
+    def read(self, name: str, needs: Iterable[str] = ()) -> DataFrame:
+        """The named table, checked for the columns in ``needs``."""
+        if not self.has(name):
+            raise FileNotFoundError(f"No finished table at {self.path(name)}")
+        return require_columns(self.spark.read.parquet(self.path(name)), needs, self.path(name))
 
     def write(self, name: str, rows: DataFrame, **options: Any) -> DataFrame:
         """Write a table in place of the previous one and return it as stored."""
@@ -54,9 +57,15 @@ class Store:
         writer.options(**options).parquet(self.path(name))
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
-    def write_unless_empty(self, name: str, rows: DataFrame) -> DataFrame:
-        """Create a table only if it has rows. One left by an earlier run is replaced either way."""
-        return self.write(name, rows) if self.has(name) or not rows.isEmpty() else rows
+    def write_unless_empty(self, name: str, rows: DataFrame, count: int | None = None) -> DataFrame:
+        """Create a table only if it has rows; one left by an earlier run is replaced either way.
+
+        A caller that knows the ``count`` of rows spares them a detour through a scratch table.
+        """
+        if count is None:
+            rows = materialize(rows, "pending")
+            count = rows.count()
+        return self.write(name, rows) if count or self.has(name) else rows
 
     def write_json(self, name: str, content: Any) -> None:
         files.write_json(self.spark, self.path(f"{name}.json"), content)

@@ -6,8 +6,6 @@ that. Started again on the same ``output_dir``, a job resumes where it stopped.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +14,8 @@ from threadmill.functions.times import SECONDS_PER_DAY, instant, parse_epoch, ut
 from threadmill.operators.cleaning import MIN_WORDS
 from threadmill.operators.combining import COMMENT_KEY, LANDING_ORDER
 from threadmill.operators.labelling import with_weak_labels
-from threadmill.operators.rules import Rule
-from threadmill.plans import derived
+from threadmill.operators.rules import Rules
+from threadmill.plans.workspace import Workspace
 from threadmill.sources.inputs import Inputs
 from threadmill.sources.keyed_table import KeyedTable
 from threadmill.sources.store import Store
@@ -44,10 +42,10 @@ def first_copies(landed: DataFrame) -> DataFrame:
     )
 
 
-def live_labels(landed: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def live_labels(landed: DataFrame, rules: Rules) -> DataFrame:
     """The main labels of each landed row with enough words, once per row however often it is delivered."""
-    fresh = landed.where(has_words(F.col("comment_body"), MIN_WORDS)).select("row_id", *COMMENT_KEY, "comment_body", "post_title")
-    return with_weak_labels(fresh, rules).select("row_id", *COMMENT_KEY, *LIVE_LABELS).dropDuplicates(["row_id"])
+    labelled = with_weak_labels(landed.where(has_words(F.col("comment_body"), MIN_WORDS)), rules)
+    return labelled.select("row_id", *COMMENT_KEY, *LIVE_LABELS).dropDuplicates(["row_id"])
 
 
 def daily_activity(landed: DataFrame) -> DataFrame:
@@ -87,11 +85,11 @@ def stream_combine_comments(spark: SparkSession, data_dir: str, output_dir: str
 
 def stream_weak_labels(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append labels to ``live_labels`` as comments land, so that severe reports show without a batch run."""
-    inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
-    labelled = live_labels(arriving(inputs, "raw_comments", store), derived.rules(inputs))
-    writer = labelled.writeStream.format("parquet").option("path", store.path("live_labels"))
-    catch_up(spark, writer, store.path("checkpoints/live_labels"))
-    return spark.read.schema(labelled.schema).parquet(store.path("live_labels"))
+    work = Workspace(spark, data_dir, output_dir)
+    labelled = live_labels(arriving(work.inputs, "raw_comments", work.store), work.rules)
+    writer = labelled.writeStream.format("parquet").option("path", work.store.path("live_labels"))
+    catch_up(spark, writer, work.store.path("checkpoints/live_labels"))
+    return spark.read.schema(labelled.schema).parquet(work.store.path("live_labels"))
 
 
 def stream_daily_activity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

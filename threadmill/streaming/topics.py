@@ -7,22 +7,22 @@ from pyspark.sql import functions as F
 
 from threadmill.operators.embeddings import usable_vectors
 from threadmill.operators.standing_topics import assign_topics, with_topic_labels
-from threadmill.plans import derived
-from threadmill.sources.inputs import Inputs
+from threadmill.plans.workspace import Workspace
 from threadmill.sources.keyed_table import KeyedTable
-from threadmill.sources.store import Store
 from threadmill.streaming.arrivals import arriving, catch_up
 
 
 def stream_topic_assignment(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append each vector's topic to ``live_assignments`` and keep running sizes and fit in ``live_topics``."""
-    inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
+    work = Workspace(spark, data_dir, output_dir)
+    store = work.store
     totals = KeyedTable(store, "live_topics", ["topic_id"])
 
     def record(batch: DataFrame, number: int) -> None:
         """Both writes are named by the batch and build only on earlier batches, so a replay changes nothing."""
-        assigned = store.write(f"live_assignments/batch={number}", batch)
-        parts = assigned.selectExpr("topic_id", "1L AS comments", "similarity AS similarity_sum", "similarity AS min_similarity")
+        parts = store.write(f"live_assignments/batch={number}", batch).selectExpr(
+            "topic_id", "1L AS comments", "similarity AS similarity_sum", "similarity AS min_similarity"
+        )
         if totals.exists(before=number):
             parts = parts.unionByName(totals.read(before=number))
         running = parts.groupBy("topic_id").agg(
@@ -32,8 +32,8 @@ def stream_topic_assignment(spark: SparkSession, data_dir: str, output_dir: str
         )
         totals.replace(running, number)
 
-    assignments = assign_topics(usable_vectors(arriving(inputs, "comment_vectors", store)), derived.anchors(inputs))
+    assignments = assign_topics(usable_vectors(arriving(work.inputs, "comment_vectors", store)), work.anchors)
     catch_up(spark, assignments.writeStream.foreachBatch(record), store.path("checkpoints/live_topics"))
-    return with_topic_labels(totals.read(), derived.topic_labels(inputs)).selectExpr(
+    return with_topic_labels(totals.read(), work.topic_labels).selectExpr(
         "topic_id", "topic_label", "comments", "similarity_sum / comments AS avg_similarity", "min_similarity"
     )
