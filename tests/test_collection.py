@@ -38,7 +38,7 @@ def test_combined_files_equal_a_plain_reading(spark, medium_dir, store):
         assert {column: cell for column, cell in row.items() if cell} == wanted[row["post_id"], row["comment_id"]]
     report = store.read_json("reports/combined_files")
     assert report["records_set_aside"] == store.read("malformed_records").count() == malformed > 0
-    assert report["files_read"] == sum(name.endswith(".csv") for name in files)
+    assert report["files_read"] == sum(name.endswith(".csv") and "," in content for name, content in files.items())
 
 
 def test_a_folder_without_csv_files_is_an_error(spark, small_dir, tmp_path):

@@ -3,16 +3,17 @@ r"""Matching curators' regular expressions against text, inside the JVM.
 Patterns ignore case throughout Unicode, word characters are letters, digits and the underscore, and
 a dot matches anything but a line feed.
 
-Trying a few hundred patterns in turn scans each text a few hundred times. Nearly all of them open
-with a word (``\blaid\s+off\b``), so ``matching_patterns`` merges these openings into one prefix
-tree and scans each text once.
+Trying a few hundred patterns in turn would scan each text a few hundred times. Nearly all of them
+open with a word (``\blaid\s+off\b``), so one scan first finds the opening words that might be
+completed, and only the patterns that open with those are tried.
 """
 
 from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
 from pyspark.errors import IllegalArgumentException
 from pyspark.sql import Column, SparkSession
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from threadmill.functions.literals import look_up, nested_literal, once_per_row
 
-FLAGS = "iuUd"
+FLAGS = "(?iuUd)"
 # Java's own \w also takes combining marks and joiners. The letter U+10000 adds nothing to the
 # class; its presence makes Java look behind by code point rather than by UTF-16 unit.
 WORD = "[\\p{L}\\p{N}_\U00010000]"
@@ -34,9 +35,20 @@ WORD_ESCAPES = {
 ASCII_TWINS = {"İ": "i", "ı": "i", "ſ": "s"}
 
 _ESCAPE = re.compile(r"\\Q.*?(?:\\E|\Z)|\\.", re.DOTALL)
-_OPENING = re.compile(r"\\b(?:([A-Za-z]+)|\((?:\?:)?([A-Za-z]+(?:\|[A-Za-z]+)*)\))(?![?*+{])")
-# Inline flags, back-references and quoting would change meaning inside a merged expression.
-_UNMERGEABLE = re.compile(r"\(\?[^:=!]|\\[0-9kQGc]")
+_CLASS = r"\[(?:[^\[\]\\]|\\[sSdDwW\W])+\]"
+# A word, or a choice of words, followed by nothing but literals, classes, groups and plain repetition.
+_OPENS_WITH_WORD = re.compile(
+    r"\\b(?:(?P<word>[A-Za-z]+)|\((?:\?:)?(?P<choice>[A-Za-z]+(?:\|[A-Za-z]+)*)\))"
+    rf"(?P<rest>(?:\\b|\||\((?:\?:)?|(?:{_CLASS}|\\[sSdDwW\W]|[^\\\[\](|?*+{{])(?:[?*+]|\{{[0-9,]+\}})?)*)"
+)
+
+
+class _Opening(NamedTuple):
+    """Every match of the pattern at ``position`` starts a word with ``word`` and goes on with ``rest``."""
+
+    word: str
+    rest: str
+    position: int
 
 
 def invalid_patterns(spark: SparkSession, patterns: Iterable[str]) -> set[str]:
@@ -53,7 +65,7 @@ def invalid_patterns(spark: SparkSession, patterns: Iterable[str]) -> set[str]:
 
 def to_java_regex(pattern: str) -> str:
     """The pattern in the form that ``rlike`` needs."""
-    return f"(?{FLAGS}){_with_plain_words(pattern)}"
+    return FLAGS + _ESCAPE.sub(lambda escape: WORD_ESCAPES.get(escape[0], escape[0]), pattern)
 
 
 def matching_patterns(text: Column, patterns: Sequence[str]) -> Column:
@@ -62,17 +74,16 @@ def matching_patterns(text: Column, patterns: Sequence[str]) -> Column:
     Null text counts as empty.
     """
     text = F.coalesce(text, F.lit(""))
-    by_opening: dict[str, dict[str, list[int]]] = defaultdict(lambda: defaultdict(list))
-    alone = []
+    openings, always_tried = [], []
     for position, pattern in enumerate(patterns):
-        words, rest = _split_opening(pattern)
-        for word in words:
-            # What must hold just after the word: the rest follows, and no word character came before.
-            by_opening[word][f"(?=(?{FLAGS}:{_with_plain_words(rest)}))(?<!{WORD}{word})"].append(position)
-        if not words:
-            alone.append(F.when(text.rlike(to_java_regex(pattern)), position))
-    hits = _merged_hits(text, by_opening) if by_opening else nested_literal([], "array<int>")
-    return F.concat(hits, F.array_compact(F.array(*alone))) if alone else hits
+        parts = _OPENS_WITH_WORD.fullmatch(pattern)
+        if parts and not _branches_at_top(parts["rest"]):
+            words = (parts["word"] or parts["choice"]).lower().split("|")
+            openings += [_Opening(word, parts["rest"], position) for word in words]
+        else:
+            always_tried.append(F.when(text.rlike(to_java_regex(pattern)), position))
+    hits = once_per_row(_fold_case(text), lambda folded: _matching_openings(folded, openings))
+    return F.concat(hits, F.array_compact(F.array(*always_tried))) if always_tried else hits
 
 
 def matching_substrings(text: Column, literals: Sequence[str]) -> Column:
@@ -85,64 +96,51 @@ def matching_substrings(text: Column, literals: Sequence[str]) -> Column:
     )
 
 
-def _merged_hits(text: Column, by_opening: Mapping[str, Mapping[str, list[int]]]) -> Column:
-    """Scan once for opening words that some pattern completes, then credit the patterns.
-
-    A word found settles the matter if only one pattern opens that way; otherwise each candidate is
-    tried alone.
-    """
+def _fold_case(text: Column) -> Column:
+    """The text in lower case, behind a space so that every word has a character before it."""
     for twin, letter in ASCII_TWINS.items():
         text = F.replace(text, F.lit(twin), F.lit(letter))
-    folded = F.concat(F.lit(" "), F.lower(text))
-
-    candidates = {}
-    for found in by_opening:
-        options = [
-            {"positions": positions, "check": word + ending}
-            for word, endings in by_opening.items()
-            if found.startswith(word)
-            for ending, positions in endings.items()
-        ]
-        candidates[found] = options if len(options) > 1 else [{**options[0], "check": None}]
-    option_list = "array<struct<positions: array<int>, check: string>>"
-
-    tree = _prefix_tree({word: "|".join(endings) for word, endings in by_opening.items()})
-    found_words = F.array_distinct(F.regexp_extract_all(folded, F.lit(f"[^a-z]({tree})"), 1))
-    tried = F.flatten(F.transform(found_words, lambda word: look_up(candidates, option_list, word)))
-    confirmed = F.filter(tried, lambda option: option.check.isNull() | F.regexp_like(folded, option.check))
-    return F.flatten(confirmed.positions)
-
-
-def _prefix_tree(endings: Mapping[str, str]) -> str:
-    """One expression for 'any word, then its ending', sharing prefixes and preferring longer words."""
-    by_letter: dict[str, dict[str, str]] = defaultdict(dict)
-    for word, ending in endings.items():
-        if word:
-            by_letter[word[0]][word[1:]] = ending
-    branches = [letter + _prefix_tree(rest) for letter, rest in sorted(by_letter.items())]
-    if "" in endings:
-        branches.append(f"(?:{endings['']})")
-    return branches[0] if len(branches) == 1 else f"(?:{'|'.join(branches)})"
+    return F.concat(F.lit(" "), F.lower(text))
+
+
+def _matching_openings(folded: Column, openings: Sequence[_Opening]) -> Column:
+    if not openings:
+        return nested_literal([], "array<int>")
+    exact = defaultdict(list)
+    for word, rest, position in openings:
+        # Spark compiles these for each use. Java's own word classes compile fastest, and are right for ASCII text.
+        for_ascii, for_any = rf"{word}(?<!\w{word}){FLAGS}{rest}", f"{word}(?<!{WORD}{word}){to_java_regex(rest)}"
+        exact[word].append({"position": position, "for_ascii": for_ascii, "for_any": for_any})
+    # The scan reports only the longest word at each place, so that word stands for its prefixes too.
+    to_try = {word: [check for end in range(len(word)) for check in exact.get(word[: end + 1], [])] for word in exact}
+    layout = "array<struct<position: int, for_ascii: string, for_any: string>>"
 
+    def passes(check: Column) -> Column:
+        is_ascii = F.length(folded) == F.octet_length(folded)
+        return F.regexp_like(folded, F.when(is_ascii, check.for_ascii).otherwise(check.for_any))
 
-def _split_opening(pattern: str) -> tuple[list[str], str]:
-    """The lower-case letters with which every match starts a word, and the rest of the pattern."""
-    opening = _OPENING.match(pattern)
-    if not opening or _UNMERGEABLE.search(pattern) or _may_branch_at_top(pattern):
-        return [], pattern
-    return (opening[1] or opening[2]).lower().split("|"), pattern[opening.end() :]
+    found = F.array_distinct(F.regexp_extract_all(folded, F.lit(f"[^a-z]({_any_opening(openings)})"), 1))
+    return F.filter(F.flatten(F.transform(found, lambda word: look_up(to_try, layout, word))), passes).position
 
 
-def _may_branch_at_top(pattern: str) -> bool:
-    """Whether a ``|`` may stand outside all groups, so that the opening is only one alternative."""
-    outline = re.sub(r"\[\^?[^\[\]^][^\[\]]*\]", "", _ESCAPE.sub("x", pattern))
-    if "[" in outline:
-        return True
-    groups = 1
+def _any_opening(openings: Sequence[_Opening]) -> str:
+    """A regex for the longest of the words that is followed by its rest, with shared prefixes written once.
+
+    Word boundaries are left to the exact patterns: Spark pays for the length of a regex on every row.
+    """
+    by_letter = defaultdict(list)
+    for opening in openings:
+        by_letter[opening.word[:1]].append(opening._replace(word=opening.word[1:]))
+    rests = [_ESCAPE.sub(lambda escape: escape[0].removeprefix(r"\b"), ended.rest) for ended in by_letter.pop("", [])]
+    branches = [letter + _any_opening(longer) for letter, longer in by_letter.items()]
+    if rests:
+        branches.append(f"(?={to_java_regex('|'.join(rests))})" if all(rests) else "")
+    return branches[0] if len(branches) == 1 else f"(?:{'|'.join(branches)})"
+
+
+def _branches_at_top(rest: str) -> bool:
+    """Whether a ``|`` stands outside all groups, so that the opening word is only one alternative."""
+    outline, groups = re.sub(rf"{_CLASS}|\\.", "", rest), 1
     while groups:
         outline, groups = re.subn(r"\([^()]*\)", "", outline)
     return "|" in outline
-
-
-def _with_plain_words(pattern: str) -> str:
-    return _ESCAPE.sub(lambda escape: WORD_ESCAPES.get(escape[0], escape[0]), pattern)

@@ -103,10 +103,13 @@ class Projection:
         largest = components[np.arange(len(components)), np.abs(components).round(12).argmax(axis=1)]
         return cls(mean, components * np.sign(largest)[:, None])
 
-    def coordinates(self, points: np.ndarray) -> np.ndarray:
+    def projector(self) -> Callable[[np.ndarray], np.ndarray]:
+        """The function from unit-length points to their coordinates, holding only what a task needs."""
+        mean, components = self.mean, self.components
         # Unlike a matrix product, einsum gives equal points identical results wherever they sit in a batch.
-        return np.einsum("nd,cd->nc", points - self.mean, self.components)
+        return lambda points: np.einsum("nd,cd->nc", points - mean, components)
 
     def transform(self, embedded: DataFrame) -> DataFrame:
         """``comment_id`` and the array ``coordinates``."""
-        return map_unit_vectors(embedded, lambda points: [self.coordinates(points)], "coordinates array<double>")
+        project = self.projector()
+        return map_unit_vectors(embedded, lambda points: [project(points)], "coordinates array<double>")

@@ -82,6 +82,7 @@ class TrainingSet:
     preparation: Preparation
     vectors: DataFrame
     size: int
+    positives: int
 
     @classmethod
     def prepare(cls, rows: DataFrame, features: FeatureSet) -> TrainingSet | None:
@@ -93,7 +94,7 @@ class TrainingSet:
         weight = size / 2 / F.when(F.col(TARGET) == 1, class_sizes[1]).otherwise(class_sizes[0])
         preparation = Preparation.fit(rows, features)
         vectors = preparation.transform(rows).select("comment_id", "features", TARGET, weight.alias("weight"))
-        return cls(preparation, materialize(vectors, "training-vectors"), size)
+        return cls(preparation, materialize(vectors, "training-vectors"), size, class_sizes[1])
 
     def fit(self, learner: str) -> EngagementModel:
         """Fit one of the ``LEARNERS``."""

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 SLICE_ROWS = 100_000
 MAX_SLICES = 20_000
@@ -67,7 +68,7 @@ def with_running_sums(rows: DataFrame, group: Sequence[str], order: Keys, column
         return _with_window_sums(rows, group or [F.lit(0)], order, columns)
 
     parts = [*group, "_slice"]
-    sliced = rows.withColumn("_slice", _slice_number(rows, count, [*group, *order], slices))
+    sliced = _with_slice(rows, count, [*group, *order], slices)
     sums = sliced.groupBy(*parts).agg(*[F.sum(column).alias(column) for column in columns])
     cut_groups = (
         _with_window_sums(sums, group or [F.lit(0)], ["_slice"], columns)
@@ -99,22 +100,27 @@ def _with_window_sums(rows: DataFrame, group: Keys, order: Keys, columns: Sequen
     )
 
 
-def _slice_number(rows: DataFrame, count: int, keys: Keys, slices: int) -> Column:
-    """A number that never falls as the keys rise: a binary search among sampled cut points.
+def _with_slice(rows: DataFrame, count: int, keys: Keys, slices: int) -> DataFrame:
+    """Add ``_slice``, a number that never falls as the keys rise: a binary search among sampled cut points.
 
     The cuts are constants of the plan, so a retried task puts every row in the same slice again.
     They only balance the work; the sums are exact for any cuts.
     """
-    key = F.struct(*[(F.col(part) if isinstance(part, str) else part).alias(f"k{i}") for i, part in enumerate(keys)])
-    wanted = slices * SAMPLES_PER_SLICE
-    sample = rows.select(key.alias("key")).sample(min(wanted / count, 1.0), seed=0).limit(2 * wanted)
-    cuts = sample.agg(
-        F.filter(F.sort_array(F.collect_list("key")), lambda _, index: index % SAMPLES_PER_SLICE == 0).alias("cuts")
-    )
-    constant = F.from_json(F.lit(cuts.select(F.to_json("cuts")).first()[0]), cuts.schema["cuts"].dataType)
+    columns = {f"_key{place}": F.col(key) if isinstance(key, str) else key for place, key in enumerate(keys)}
+    keyed, wanted = rows.withColumns(columns), slices * SAMPLES_PER_SLICE
+    sample = keyed.select(F.struct(*columns).alias("key")).sample(min(wanted / count, 1.0), seed=0).limit(2 * wanted)
+    evenly_spaced = F.filter(F.sort_array(F.collect_list("key")), lambda _, index: index % SAMPLES_PER_SLICE == 0)
+    as_json = sample.agg(F.to_json(evenly_spaced)).first()[0]
+    cuts = F.from_json(F.lit(as_json), ArrayType(sample.schema["key"].dataType))
+
+    def advance(passed: Column, step: Column) -> Column:
+        # Compared key by key, which is many times faster than comparing structs.
+        cut = F.get(cuts, passed + step - 1)
+        is_behind = F.when(cut.isNull(), False)
+        for name in columns:
+            at_cut, in_row = cut[name], F.col(name)
+            is_behind = is_behind.when(~at_cut.eqNullSafe(in_row), at_cut.isNull() | (at_cut < in_row))
+        return F.when(is_behind.otherwise(True), passed + step).otherwise(passed)
+
     steps = [1 << power for power in reversed(range((2 * slices).bit_length()))]
-    return F.aggregate(
-        F.lit(steps),
-        F.lit(0),
-        lambda passed, step: F.when(F.get(constant, passed + step - 1) <= key, passed + step).otherwise(passed),
-    )
+    return keyed.withColumn("_slice", F.aggregate(F.lit(steps), F.lit(0), advance)).drop(*columns)

@@ -77,13 +77,16 @@ def train_models(
     lists = {f"{kind}_features": names for kind, names in asdict(features).items()}
     store.write_json("feature_config", {**lists, "target": TARGET, "high_engagement_threshold": table.threshold})
     training = TrainingSet.prepare(table.rows.where("split = 'train'"), features)
+    if not training:
+        return []
+    store.report("training", rows=training.size, high_engagement_share=training.positives / training.size)
 
     def train(learner: str) -> EngagementModel:
         model = training.fit(learner)
         model.save(store)
         return model
 
-    return concurrently(store.spark, [partial(train, learner) for learner in learners]) if training else []
+    return concurrently(store.spark, [partial(train, learner) for learner in learners])
 
 
 def write_predictions(models: Sequence[EngagementModel], table: FeatureTable, store: Store) -> DataFrame:

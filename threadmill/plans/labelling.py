@@ -7,15 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from threadmill.operators import label_reports, taxonomy
 from threadmill.operators.combining import COMMENT_KEY
 from threadmill.operators.labelling import VERDICT_COLUMNS, WEAK_LABEL_COLUMNS, with_keyword_labels, with_weak_labels
+from threadmill.operators.refetching import with_text_digest
 from threadmill.operators.rules import Rules, rule_coverage
 from threadmill.operators.sentiment import SENTIMENT_COLUMNS, with_sentiment
 from threadmill.operators.summaries import CATEGORY, OCCUPATION
 from threadmill.plans.cleaning import complete_clean_rows, write_clean
-from threadmill.plans.combining import apply_refetch, store_current_comments
+from threadmill.plans.combining import apply_refetch, current_comments
 from threadmill.plans.workspace import CLEAN, LABELS, SENTIMENT, Workspace
 from threadmill.sources.keyed_table import KeyedTable
 from threadmill.sources.store import Store
 
+STORED_LABELS = (*COMMENT_KEY, "text_digest", *WEAK_LABEL_COLUMNS)
+
 
 def write_sentiment(clean: DataFrame, lexicon: DataFrame, store: Store) -> DataFrame:
     """Write the table ``sentiment`` and report how its labels divide."""
@@ -31,15 +34,22 @@ def write_labels(comments: DataFrame, rules: Rules, store: Store) -> DataFrame:
     return labelled
 
 
-def renew_labels(labels: KeyedTable, changes: DataFrame, rules: Rules) -> DataFrame:
-    """Label those ``changes`` whose text differs, upsert them, and return old and new labels side by side."""
-    key = list(COMMENT_KEY)
-    edited = changes.where("text_changed")
-    old = labels.read().selectExpr(*key, f"{CATEGORY} AS old_category", "impact_severity AS old_severity")
-    renewed = labels.upsert(with_weak_labels(edited, rules).selectExpr(*key, *WEAK_LABEL_COLUMNS))
-    new = renewed.selectExpr(*key, f"{CATEGORY} AS new_category", "impact_severity AS new_severity")
-    compared = edited.join(new, key).join(old, key, "left")
-    return compared.select(*key, "action", "old_category", "new_category", "old_severity", "new_severity")
+def renew_labels(labels: KeyedTable, comments: DataFrame, rules: Rules) -> DataFrame:
+    """Upsert labels for those ``comments`` whose text is not the one labelled; returns old and new side by side.
+
+    The labels record their text themselves, so a stop between updating comments and labels loses nothing.
+    """
+    old = labels.read().selectExpr(
+        *COMMENT_KEY, "text_digest AS old_digest", f"{CATEGORY} AS old_category", "impact_severity AS old_severity"
+    )
+    edited = with_text_digest(comments).join(old, list(COMMENT_KEY), "left").where("NOT text_digest <=> old_digest")
+    renewed = with_weak_labels(edited, rules).selectExpr(
+        *STORED_LABELS, "if(old_digest IS NULL, 'inserted', 'updated') AS action", "old_category", "old_severity"
+    )
+    renewed = materialize(renewed, "renewed-labels")
+    labels.upsert(renewed.selectExpr(*STORED_LABELS))
+    compared = renewed.withColumnsRenamed({CATEGORY: "new_category", "impact_severity": "new_severity"})
+    return compared.select(*COMMENT_KEY, "action", "old_category", "new_category", "old_severity", "new_severity")
 
 
 def score_comment_sentiment(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -129,10 +139,12 @@ def sentiment_by_severity(spark: SparkSession, data_dir: str, output_dir: str |
 def relabel_changed_comments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """After a re-fetch, relabel only new and edited comments in ``current_labels`` and show what changed."""
     work = Workspace(spark, data_dir, output_dir)
-    comments = store_current_comments(work)
-    labels = KeyedTable(work.store, "current_labels", COMMENT_KEY)
-    labels.replace(with_weak_labels(comments.read(), work.rules).selectExpr(*COMMENT_KEY, *WEAK_LABEL_COLUMNS))
-    return renew_labels(labels, apply_refetch(comments, work.inputs), work.rules)
+    comments, labels = current_comments(work), KeyedTable(work.store, "current_labels", COMMENT_KEY)
+    if not labels.exists():
+        labels.replace(with_weak_labels(with_text_digest(comments.read()), work.rules).selectExpr(*STORED_LABELS))
+    apply_refetch(comments, work.inputs)
+    fetched_ids = work.inputs.read("fetched_comments").select("comment_id").distinct()
+    return renew_labels(labels, comments.read().join(fetched_ids, "comment_id", "left_semi"), work.rules)
 
 
 def _whole_clean_table(work: Workspace) -> DataFrame:

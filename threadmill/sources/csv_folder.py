@@ -16,7 +16,7 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.operators.ranking import with_running_sums
@@ -33,25 +33,21 @@ _CELL = rf",((?:{_QUOTED})?+[^,]*+)"
 _PLAIN_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
 
 
-def count_csv_files(spark: SparkSession, folder: str) -> int:
-    """The number of physical CSV files in the folder, empty ones included."""
-    return len(_reader(spark).text(folder).inputFiles()) if files.exists(spark, folder) else 0
-
-
 def read_csv_records(spark: SparkSession, folder: str) -> DataFrame:
     """Every non-blank record, headers included, of the folder's files whose names end in ``.csv``.
 
     Columns: ``source_file`` (the file's name), ``part`` (the physical file), ``position`` (rising
     within the part), ``record`` (the unparsed text) and ``cells`` (null for an empty field).
     """
-    if not count_csv_files(spark, folder):
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.csv")
+    lines = reader.text(folder, lineSep="\n") if files.exists(spark, folder) else None
+    if not lines or (lines.isEmpty() and not lines.inputFiles()):
         raise FileNotFoundError(f"No CSV files found in {folder}")
 
     is_small = F.col("_metadata.file_size") <= WHOLE_FILE_BYTES
-    records = _records_of_small_files(_reader(spark).text(folder, wholetext=True).where(is_small))
-    large_lines = _reader(spark).text(folder, lineSep="\n").where(~is_small)
-    if not large_lines.isEmpty():
-        records = records.unionByName(_records_of_large_files(large_lines))
+    records = _records_of_small_files(reader.text(folder, wholetext=True).where(is_small))
+    if not lines.where(~is_small).isEmpty():
+        records = records.unionByName(_records_of_large_files(lines.where(~is_small)))
 
     fields = F.regexp_extract_all(F.concat(F.lit(","), "record"), F.lit(_CELL), 1)
     return (
@@ -85,10 +81,6 @@ def unpack_files(contents: DataFrame, folder: str) -> None:
     contents.select("file_name", "content").mapInArrow(write, "files long").count()
 
 
-def _reader(spark: SparkSession) -> DataFrameReader:
-    return spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.csv")
-
-
 def _file_columns() -> list[Column]:
     path = F.col("_metadata.file_path")
     holder = F.nullif(F.regexp_extract(path, "/file_name=([^/]+)/[^/]+$", 1), F.lit(""))

@@ -6,7 +6,6 @@ They outlive any executor, and unlike an RDD checkpoint they can be read back on
 from __future__ import annotations
 
 import functools
-import re
 import tempfile
 import uuid
 
@@ -22,7 +21,7 @@ def shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
-    if re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+    if spark.sparkContext.master.startswith("local"):
         return f"file://{tempfile.gettempdir()}"
     raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
 
