@@ -21,8 +21,8 @@ def message(*fields: tuple[int, int | bytes]) -> bytes:
         return bytes([number]) if number < 128 else bytes([number & 127 | 128]) + varint(number >> 7)
 
     return b"".join(
-        varint(key << 3) + varint(value) if isinstance(value, int) else varint(key << 3 | 2) + varint(len(value)) + value
-        for key, value in fields
+        varint(key << 3) + varint(data) if isinstance(data, int) else varint(key << 3 | 2) + varint(len(data)) + data
+        for key, data in fields
     )
 
 
@@ -42,6 +42,7 @@ def test_every_token_counts_even_beyond_the_models_window(table, tmp_path):
     tokenizer.save(str(tmp_path / "tokenizer.json"))
     (tmp_path / "model.onnx").write_bytes(lookup_model())
 
-    comments = table("comment_id string, comment_body string", ("long", "early " * 30 + "late " * 40), ("short", "late"))
+    bodies = {"long": "early " * 30 + "late " * 40, "short": "late"}
+    comments = table("comment_id string, comment_body string", *bodies.items())
     encoded = dict(encode_with_model(comments.coalesce(1), str(tmp_path), window_tokens=8).collect())
     assert encoded == {"long": pytest.approx([0, 0.6, 0.8]), "short": [0, 0, 1]}

@@ -10,7 +10,7 @@ import pytest
 from tests import datasets
 from tests.comparing import run_sql
 from threadmill.functions.vectors import DIMENSIONS_SETTING
-from threadmill.operators import neighbours
+from threadmill.operators import neighbours, similarity_search
 from threadmill.operators.density_topics import assign_dense_topics, dense_topics, density_model
 from threadmill.operators.embeddings import usable_vectors
 from threadmill.operators.kmeans_topics import KMeansTopicModel
@@ -112,12 +112,15 @@ def test_kmeans_with_fewer_directions_than_topics(table):
     assert by_id(KMeansTopicModel.fit(embedded).assign(embedded))["topic_id"].tolist() == [0, 0, 1, 1, 2] * 2
 
 
-def test_neighbours_are_mostly_the_true_ones(spark, medium_dir, points):
+@pytest.mark.parametrize(("cell_rows", "children"), [(4000, 1000), (12, 8)], ids=["one level", "three levels"])
+def test_neighbours_are_mostly_the_true_ones(spark, medium_dir, points, monkeypatch, cell_rows, children):
+    monkeypatch.setattr(neighbours, "CELL_ROWS", cell_rows)
+    monkeypatch.setattr(neighbours, "MAX_CHILDREN", children)
     assert share_of_true_neighbours(topics.approx_comment_neighbours(spark, medium_dir).toPandas(), points) >= 0.85
 
 
 def test_neighbours_in_crowded_cells_with_many_copies(table, monkeypatch):
-    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 25)
+    monkeypatch.setattr(similarity_search, "BLOCK_ROWS", 25)
     vectors = np.random.default_rng(1).normal(size=(450, 32)).astype(np.float32)
     vectors[::3] = vectors[0]
     ids = [f"c{number:03}" for number in range(450)]

@@ -87,3 +87,14 @@ def nearest_centres(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
         closeness = tile @ centres.T - half_squares
         chosen.append((closeness >= closeness.max(axis=1, keepdims=True) - TIE_TOLERANCE).argmax(axis=1))
     return np.concatenate(chosen)
+
+
+def most_similar(seekers: np.ndarray, members: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each unit-length seeker, the indices of its ``count`` most similar members and their cosines, unsorted."""
+    count = min(count, len(members))
+    columns = np.ascontiguousarray(-members.T, dtype=np.float32)
+    best, cosines = [], []
+    for tile in tiles(seekers, len(members) + count * members.shape[1]):
+        best.append(np.argpartition(tile.astype(np.float32) @ columns, count - 1, axis=1)[:, :count].copy())
+        cosines.append(np.einsum("nd,nkd->nk", tile, members[best[-1]]))
+    return np.concatenate(best), np.concatenate(cosines)

@@ -25,7 +25,7 @@ LOGISTIC = "logistic_regression"
 FOREST = "random_forest"
 LEARNERS = {LOGISTIC: LogisticRegressionModel, FOREST: RandomForestClassificationModel}
 
-LOGISTIC_SETTINGS = {"maxIter": 1000, "tol": 1e-7, "standardization": False}
+LOGISTIC_SETTINGS = {"maxIter": 1000, "standardization": False}
 # Remembering each row's node saves walking all trees from the root at every level, and halves the time.
 FOREST_SETTINGS = {"numTrees": 300, "maxDepth": 12, "minInstancesPerNode": 10, "seed": SEED, "cacheNodeIds": True}
 PARTITION_ROWS = 100_000

@@ -7,6 +7,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from threadmill.session import is_single_machine
 from threadmill.sources import files
 from threadmill.sources.inputs import SCHEMAS, Inputs
 from threadmill.sources.keyed_table import KeyedTable
@@ -49,11 +50,18 @@ def upserting(changes: DataFrame, table: KeyedTable) -> DataStreamWriter:
 
 
 def catch_up(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:
-    """Process everything that has arrived since the position saved in ``checkpoint``, then stop."""
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+    """Process everything that has arrived since the position saved in ``checkpoint``, then stop.
+
+    Settings that the session has made itself are left alone.
+    """
+    wanted = dict(STATE_SETTINGS)
+    if is_single_machine(spark):
+        # Every state partition costs a commit in every batch, and one machine gains nothing from 200.
+        wanted["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [name for name in wanted if spark.conf.get(name, None) is None]
     try:
         for name in unset:
-            spark.conf.set(name, STATE_SETTINGS[name])
+            spark.conf.set(name, wanted[name])
         query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     finally:
         for name in unset:
