@@ -41,6 +41,18 @@ def test_combined_files_equal_a_plain_reading(spark, medium_dir, store):
     assert report["files_read"] == sum(name.endswith(".csv") and "," in content for name, content in files.items())
 
 
+def test_landed_files_feed_the_stages_with_the_same_comments(spark, small_dir, store):
+    wanted, _ = combine_by_hand(dict(pq.read_table(small_dir / "comment_files.parquet").to_pandas().values))
+    landed = combining.land_comment_files(spark, small_dir, store.root)
+    assert sorted(row.row_id for row in landed.collect()) == list(range(1, landed.count() + 1))
+
+    combined = combining.combine_landed_comments(spark, store.root)
+    assert combined.dtypes == spark.read.parquet(str(small_dir / "raw_comments.parquet")).dtypes
+    assert {(row.post_id, row.comment_id): (row.comment_body, row.score) for row in combined.collect()} == {
+        key: (fields.get("comment_body"), fields.get("score")) for key, fields in wanted.items()
+    }
+
+
 def test_a_folder_without_csv_files_is_an_error(spark, small_dir, tmp_path):
     (tmp_path / "notes.txt").write_text("post_id\n1\n")
     with pytest.raises(FileNotFoundError, match="No CSV files"):

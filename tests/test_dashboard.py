@@ -22,7 +22,7 @@ def output(spark, medium_dir, tmp_path_factory) -> Store:
     return store
 
 
-def csv_records(folder: str | Path) -> list[dict]:
+def csv_records(folder: str) -> list[dict]:
     records = []
     for part in sorted(Path(folder).glob("*.csv")):
         with part.open(newline="") as file:
@@ -63,15 +63,21 @@ def test_public_features_give_the_same_pages_as_the_private_dataset(spark, mediu
     assert_same_table(public.topic_table().toArrow(), private.topic_table().toArrow())
 
 
-def test_exports_hold_every_match_in_order_across_files(spark, output, tmp_path):
+def test_the_filters_of_a_single_view_reach_the_scan(output, capsys):
+    Pages(load_dashboard(output), [View(1, severity_min=4)]).impact_rankings().explain("formatted")
+    plan = capsys.readouterr().out
+    assert "GreaterThanOrEqual(impact_severity,4)" in plan and "comment_body" not in plan
+
+
+def test_exports_hold_every_match_in_order_across_files(spark, output):
     settings = [View(1), View(2, search_term=r"\n|\"", sort_by="comment_hours_after_post", sort_ascending=True)]
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        listed = Pages(output.read("dashboard"), settings).export(str(tmp_path / "exports")).toPandas()
+        listed = Pages(output.read("dashboard"), settings).export(output).toPandas()
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     for view in settings:
-        records = csv_records(tmp_path / f"exports/view_id={view.view_id}")
+        records = csv_records(output.path(f"view_exports/view_id={view.view_id}"))
         wanted = listed[listed["view_id"] == view.view_id].sort_values("list_position")["comment_body"]
         assert len(records) > 200 and tuple(records[0]) == EXPLORER_COLUMNS
         assert [record["comment_body"] for record in records] == wanted.tolist()

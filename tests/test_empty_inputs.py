@@ -22,6 +22,7 @@ FIXED_ROWS = {
     "engagement_confusion_matrix": 10,
     "view_overview_kpis": 12,
 }
+FOLDER_JOBS = (combining.combine_comment_files, combining.land_comment_files)
 
 
 @pytest.fixture(scope="module")
@@ -36,11 +37,17 @@ def without_settings(request, spark, small_dir, tmp_path_factory):
     yield from results_in_background(request, lambda job: job(spark, folder))
 
 
-@pytest.mark.parametrize("job", [job for job in jobs().values() if job is not combining.combine_comment_files])
+@pytest.mark.parametrize("job", [job for job in jobs().values() if job not in FOLDER_JOBS])
 def test_job_without_comments(job, without_comments):
     assert without_comments[job].result().num_rows == FIXED_ROWS.get(job.__name__, 0)
 
 
+@pytest.mark.parametrize("job", FOLDER_JOBS)
+def test_job_without_files(job, without_comments):
+    with pytest.raises(FileNotFoundError, match="No CSV files"):
+        without_comments[job].result()
+
+
 @pytest.mark.parametrize(
     ("job", "column", "values"),
     [

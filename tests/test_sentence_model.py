@@ -5,7 +5,9 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from threadmill.functions.vectors import DIMENSIONS_SETTING
 from threadmill.operators.encoding import encode_with_model
+from threadmill.plans import topics
 
 pytest.importorskip("onnxruntime")
 tokenizers = pytest.importorskip("tokenizers")
@@ -36,13 +38,29 @@ def lookup_model() -> bytes:
     return message((1, 8), (7, graph), (8, message((2, 13))))
 
 
-def test_every_token_counts_even_beyond_the_models_window(table, tmp_path):
+@pytest.fixture
+def model_dir(tmp_path) -> str:
     tokenizer = tokenizers.Tokenizer(tokenizers.models.WordLevel(VOCABULARY, unk_token="[UNK]"))
     tokenizer.pre_tokenizer = tokenizers.pre_tokenizers.Whitespace()
     tokenizer.save(str(tmp_path / "tokenizer.json"))
     (tmp_path / "model.onnx").write_bytes(lookup_model())
+    return str(tmp_path)
 
+
+def test_every_token_counts_even_beyond_the_models_window(table, model_dir):
     bodies = {"long": "early " * 30 + "late " * 40, "short": "late"}
     comments = table("comment_id string, comment_body string", *bodies.items())
-    encoded = dict(encode_with_model(comments.coalesce(1), str(tmp_path), window_tokens=8).collect())
+    encoded = dict(encode_with_model(comments.coalesce(1), model_dir, window_tokens=8).collect())
     assert encoded == {"long": pytest.approx([0, 0.6, 0.8]), "short": [0, 0, 1]}
+
+
+def test_encoded_vectors_are_saved_and_close_the_caches_gaps(spark, small_dir, tmp_path, store, model_dir):
+    (tmp_path / "raw_comments.parquet").write_bytes((small_dir / "raw_comments.parquet").read_bytes())
+    spark.conf.set(DIMENSIONS_SETTING, "3")
+    try:
+        for source in ("model", "cache"):
+            encoded = topics.encode_sentence_embeddings(spark, tmp_path, store.root, model_dir)
+            assert {row.source for row in encoded.collect()} == {source}
+        assert topics.embedding_cache_gaps(spark, tmp_path, store.root).count() == 0
+    finally:
+        spark.conf.unset(DIMENSIONS_SETTING)

@@ -7,9 +7,10 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from threadmill.sources import csv_folder, keyed_table, scratch
-from threadmill.sources.csv_tables import export_csv, read_csv
+from threadmill.sources.csv_tables import read_csv, write_csv
 from threadmill.sources.inputs import Inputs, collect_settings
 from threadmill.sources.keyed_table import KeyedTable
 
@@ -20,10 +21,16 @@ def awkward_texts(count: int) -> list[str]:
     return ["".join(chance.choices('a ,""\\\n\r\t#é🙂\u2028\ufeff', k=1 + size % 6)) for size in range(count)]
 
 
-def test_csv_round_trip_keeps_any_text(table, tmp_path):
+def test_csv_round_trip_keeps_any_text(table, store):
     texts = ["NA", "null", "nan", "007", " padded ", "\0", None, *awkward_texts(1500)]
     rows = table("first string, id int, last string", *zip(texts, range(len(texts)), reversed(texts)))
-    assert export_csv(rows, str(tmp_path / "out")).orderBy("id").collect() == rows.collect()
+    assert store.export_csv("texts.csv", rows).orderBy("id").collect() == rows.collect()
+
+
+def test_a_folder_named_by_the_caller_is_never_replaced(table, tmp_path):
+    (tmp_path / "keep.txt").write_text("mine")
+    with pytest.raises(AnalysisException, match="already exists"):
+        write_csv(table("id int", (1,)), str(tmp_path))
 
 
 def test_csv_reader_accepts_a_byte_order_mark(spark, tmp_path):

@@ -60,6 +60,6 @@ def _parser() -> argparse.ArgumentParser:
             else:
                 kind = str if default is None else type(default)
                 command.add_argument(flag, type=kind, default=default, help="default: %(default)s")
-        command.add_argument("--csv", metavar="FOLDER", help="also write the result there as CSV")
+        command.add_argument("--csv", metavar="FOLDER", help="also write the result as CSV to this new folder")
         command.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print; default: 20")
     return parser

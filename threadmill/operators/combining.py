@@ -6,14 +6,18 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StructType
 
+from threadmill.functions.numbers import parse_number
 from threadmill.operators.joins import join_group_values
-from threadmill.operators.ranking import keep_first
-from threadmill.sources.inputs import COMMENT_FILE_COLUMNS, collect_settings
+from threadmill.operators.ranking import keep_first, with_position
+from threadmill.sources.inputs import COMMENT_FILE_COLUMNS, SCHEMAS, collect_settings
 
 COMMENT_KEY = ("post_id", "comment_id")
 # Of several copies the first in this order is kept, so that the time of arrival does not matter.
 LANDING_ORDER = ("source_file", "row_id")
+# The same order for records that are still in their files.
+RECORD_ORDER = ("source_file", "part", "position")
 
 
 def combine_comments(landed: DataFrame) -> DataFrame:
@@ -36,7 +40,7 @@ def align_records(records: DataFrame, headers: DataFrame) -> tuple[DataFrame, Da
     data = join_group_values(records, headers, ["part"]).where("position > header_position")
     found = headers.select(F.explode("header").alias("name")).dropna().distinct()
     extra = sorted({row.name for row in collect_settings(found, "column names")} - set(COMMENT_FILE_COLUMNS))
-    lineage = ["source_file", "part", "position"]
+    lineage = [*RECORD_ORDER, "landed_at"]
     fields = [
         F.get("cells", (F.array_position("header", name) - 1).cast("int")).alias(column)
         for name, column in _column_names([*COMMENT_FILE_COLUMNS, *extra], lineage).items()
@@ -50,7 +54,19 @@ def align_records(records: DataFrame, headers: DataFrame) -> tuple[DataFrame, Da
 
 def combine_records(well_formed: DataFrame) -> DataFrame:
     """``combine_comments`` for the records of ``align_records``."""
-    return keep_first(well_formed, COMMENT_KEY, ["source_file", "part", "position"]).drop("part", "position")
+    return keep_first(well_formed, COMMENT_KEY, RECORD_ORDER).drop("part", "position", "landed_at")
+
+
+def as_landed_rows(well_formed: DataFrame) -> DataFrame:
+    """The records of ``align_records`` in the layout of the landed rows, numbered in file order; copies stay."""
+    layout = StructType.fromDDL(SCHEMAS["raw_comments"])
+    numbers = {
+        name: parse_number(F.col(name)).try_cast(layout[name].dataType)
+        for name in COMMENT_FILE_COLUMNS
+        if isinstance(layout[name].dataType, NumericType)
+    }
+    records = well_formed.select(*COMMENT_FILE_COLUMNS, *RECORD_ORDER, "landed_at").withColumns(numbers)
+    return with_position(records, [], RECORD_ORDER, "row_id").select(*layout.names)
 
 
 def removal_by_file(landed: DataFrame) -> DataFrame:

@@ -46,6 +46,7 @@ class FeatureSet:
         return self.without(*set(self.columns) - set(rows.columns))
 
 
+# The inputs of the full model. The content-only model lacks those that tell when and where a comment was placed.
 ALL_FEATURES = FeatureSet(
     numeric=(
         "comment_length_words",

@@ -71,7 +71,7 @@ def with_weak_labels(comments: DataFrame, rules: Rules) -> DataFrame:
         "_context_job": pack.occupation("_title_hits"),
     }
     own, context, final = _Found("_own"), _Found("_context"), _Found("_final")
-    own_severity, title_severity = own.severity(taxonomy.COMMENT_SEVERITY), context.severity(taxonomy.TITLE_SEVERITY)
+    own_severity, title_severity = own.severity(taxonomy.COMMENT_SEVERITY), final.severity(taxonomy.TITLE_SEVERITY)
     labels = {
         **own.flags(taxonomy.COMMENT_FLAGS),
         **context.flags(taxonomy.TITLE_FLAGS),

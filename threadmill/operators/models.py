@@ -25,8 +25,8 @@ LOGISTIC = "logistic_regression"
 FOREST = "random_forest"
 LEARNERS = {LOGISTIC: LogisticRegressionModel, FOREST: RandomForestClassificationModel}
 
+# The learners' hyperparameters. cacheNodeIds changes no result; it saves walking every tree again at each level.
 LOGISTIC_SETTINGS = {"maxIter": 1000, "standardization": False}
-# Remembering each row's node saves walking all trees from the root at every level, and halves the time.
 FOREST_SETTINGS = {"numTrees": 300, "maxDepth": 12, "minInstancesPerNode": 10, "seed": SEED, "cacheNodeIds": True}
 PARTITION_ROWS = 100_000
 

@@ -9,6 +9,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from threadmill.sources.scratch import materialize
+
+# A window partition holds about this many rows, until that would take more than MAX_SLICES.
 SLICE_ROWS = 100_000
 MAX_SLICES = 20_000
 SAMPLES_PER_SLICE = 10
@@ -52,6 +55,12 @@ def with_position(
     return renamed.drop("_rows", "_rows_total")
 
 
+def with_summary_rank(summary: DataFrame, group: Sequence[str], order: Keys, name: str) -> DataFrame:
+    """``with_position`` as an int, for an aggregate whose rows grow in number with the data, such as communities."""
+    ranked = with_position(materialize(summary, "summary"), group, order, name)
+    return ranked.withColumn(name, F.col(name).cast("int"))
+
+
 def with_running_sums(rows: DataFrame, group: Sequence[str], order: Keys, columns: Sequence[str]) -> DataFrame:
     """Add ``<column>_running``, the sum up to and including the row, and ``<column>_total`` per group.
 
@@ -65,14 +74,14 @@ def with_running_sums(rows: DataFrame, group: Sequence[str], order: Keys, column
     count = rows.count()
     slices = min(math.ceil(count / SLICE_ROWS), MAX_SLICES)
     if slices <= 1:
-        return _with_window_sums(rows, group or [F.lit(0)], order, columns)
+        return _with_window_sums(rows, group, order, columns)
 
     parts = [*group, "_slice"]
     sliced = _with_slice(rows, count, [*group, *order], slices)
     sums = sliced.groupBy(*parts).agg(*[F.sum(column).alias(column) for column in columns])
     cut_groups = (
-        _with_window_sums(sums, group or [F.lit(0)], ["_slice"], columns)
-        .withColumn("_slices", F.count("*").over(Window.partitionBy(*group or [F.lit(0)])))
+        _with_window_sums(sums, group, ["_slice"], columns)
+        .withColumn("_slices", F.count("*").over(Window.partitionBy(*group)))
         .where("_slices > 1")
         .selectExpr(
             *[f"{part} AS _cut_{part}" for part in parts],
@@ -81,6 +90,7 @@ def with_running_sums(rows: DataFrame, group: Sequence[str], order: Keys, column
         )
     )
     # A cut divides one group at most, so this side has no more than two rows per cut.
+    cut_groups = materialize(cut_groups, "cut-groups")
     joined = _with_window_sums(sliced, parts, order, columns).join(
         F.broadcast(cut_groups), [F.col(part).eqNullSafe(F.col(f"_cut_{part}")) for part in parts], "left"
     )
@@ -89,7 +99,7 @@ def with_running_sums(rows: DataFrame, group: Sequence[str], order: Keys, column
     return joined.withColumns(corrected).drop(*cut_groups.columns)
 
 
-def _with_window_sums(rows: DataFrame, group: Keys, order: Keys, columns: Sequence[str]) -> DataFrame:
+def _with_window_sums(rows: DataFrame, group: Sequence[str], order: Keys, columns: Sequence[str]) -> DataFrame:
     window = Window.partitionBy(*group).orderBy(*order)
     frames = {
         "running": window.rowsBetween(Window.unboundedPreceding, Window.currentRow),

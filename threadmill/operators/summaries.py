@@ -1,6 +1,7 @@
 """Grouped figures of the dashboard dataset.
 
 Where a function takes ``within``, it summarises each value of those columns, such as a view, apart.
+Plain windows run only over summaries by curated label or by month, which stay small at any scale.
 """
 
 from __future__ import annotations
@@ -12,8 +13,7 @@ from pyspark.sql import functions as F
 
 from threadmill.functions.text import display_name
 from threadmill.operators.quantiles import with_median_score
-from threadmill.operators.ranking import with_position
-from threadmill.sources.scratch import materialize
+from threadmill.operators.ranking import with_summary_rank
 
 CATEGORY = "primary_disruption_category"
 OCCUPATION = "occupation_bucket"
@@ -39,13 +39,7 @@ def summarise(rows: DataFrame, keys: Sequence[str], *extra: Column) -> DataFrame
 
 def label_rank(measure: str, label: str, within: Sequence[str] = ()) -> Column:
     """Rank by falling ``measure`` among curated labels, which are few however large the data."""
-    return F.row_number().over(Window.partitionBy(*within or [F.lit(0)]).orderBy(F.desc(measure), label))
-
-
-def with_open_rank(summary: DataFrame, within: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
-    """Add a rank among groups that grow in number with the data, such as communities."""
-    ranked = with_position(materialize(summary, "summary"), within, order, name)
-    return ranked.withColumn(name, F.col(name).cast("int"))
+    return F.row_number().over(Window.partitionBy(*within).orderBy(F.desc(measure), label))
 
 
 def by_label(rows: DataFrame, label: str) -> DataFrame:
@@ -56,7 +50,7 @@ def by_label(rows: DataFrame, label: str) -> DataFrame:
 def by_community(rows: DataFrame) -> DataFrame:
     """The summary by community with its distinct posts, ranked by volume."""
     summary = summarise(rows.dropna(subset="subreddit"), ["subreddit"], F.count_distinct("post_id").alias("posts"))
-    return with_open_rank(summary, [], [-F.col("comments"), "subreddit"], "volume_rank")
+    return with_summary_rank(summary, [], [-F.col("comments"), "subreddit"], "volume_rank")
 
 
 def by_topic(rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -76,7 +70,7 @@ def facet_options(rows: DataFrame) -> DataFrame:
     """The values that each filter offers, in order and with display names, and the range of severities."""
     options = rows.unpivot([], list(FACETS), "facet", "option_value").dropna().distinct()
     value = F.col("option_value")
-    return with_open_rank(options, ["facet"], ["option_value"], "list_position").select(
+    return with_summary_rank(options, ["facet"], ["option_value"], "list_position").select(
         "facet",
         "option_value",
         F.when(F.col("facet").isin(CATEGORY, OCCUPATION), display_name(value)).otherwise(value).alias("display_name"),
@@ -91,7 +85,7 @@ def monthly_trends(rows: DataFrame) -> DataFrame:
     summary = summarise(rows.dropna(subset="comment_month"), ["comment_month", CATEGORY])
     month = F.expr("int(substr(comment_month, 1, 4)) * 12 + int(substr(comment_month, 6, 2))")
     previous = F.sum("comments").over(Window.partitionBy(CATEGORY).orderBy("month").rangeBetween(-1, -1))
-    is_later = F.col("month") > F.min("month").over(Window.partitionBy(F.lit(0)))
+    is_later = F.col("month") > F.min("month").over(Window.partitionBy())
     return summary.withColumn("month", month).select(
         "comment_month",
         CATEGORY,
@@ -106,7 +100,7 @@ def monthly_trends(rows: DataFrame) -> DataFrame:
 def occupation_by_category(rows: DataFrame) -> DataFrame:
     """Each category's share of an occupation's comments, and its lift over the category's overall share."""
     share = f"comments / sum(comments) OVER (PARTITION BY {OCCUPATION})"
-    overall = f"sum(comments) OVER (PARTITION BY {CATEGORY}) / sum(comments) OVER (PARTITION BY 0)"
+    overall = f"sum(comments) OVER (PARTITION BY {CATEGORY}) / sum(comments) OVER ()"
     return summarise(rows, [OCCUPATION, CATEGORY]).selectExpr(
         "*", f"{share} AS share_of_occupation", f"({share}) / ({overall}) AS lift"
     )

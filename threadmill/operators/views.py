@@ -17,9 +17,10 @@ from threadmill.functions.literals import look_up
 from threadmill.functions.patterns import invalid_patterns, to_java_regex
 from threadmill.functions.text import display_name
 from threadmill.operators import summaries
-from threadmill.operators.ranking import keep_first, rising, top_rows, with_position
+from threadmill.operators.ranking import keep_first, rising, top_rows, with_position, with_summary_rank
 from threadmill.operators.summaries import CATEGORY, FACETS, MEASURED_COLUMNS, OCCUPATION
 from threadmill.sources.inputs import collect_settings
+from threadmill.sources.scratch import materialize
 
 SORT_COLUMNS = ("score", "impact_severity", "comment_length_words", "comment_hours_after_post")
 FILTERED_COLUMNS = (*FACETS, "impact_severity", "high_engagement")
@@ -126,7 +127,7 @@ def headline_figures(rows: DataFrame, all_views: DataFrame) -> DataFrame:
 def overview_charts(rows: DataFrame) -> DataFrame:
     """The bars of each view's charts of communities, categories and topic groups."""
     bars = _summarise_by_each(rows, list(CHART_BARS), "chart").drop("avg_score")
-    ranked = summaries.with_open_rank(bars, ["view_id", "chart"], [-F.col("comments"), "label"], "volume_rank")
+    ranked = with_summary_rank(bars, ["view_id", "chart"], [-F.col("comments"), "label"], "volume_rank")
     shown = look_up(CHART_BARS, "int", F.col("chart"))
     return ranked.where(shown.isNull() | (F.col("volume_rank") <= shown))
 
@@ -177,7 +178,9 @@ def first_comments(dataset: DataFrame, rows: DataFrame, key: Column, count: int,
     """
     ids = rows.select("view_id", "comment_id", key.alias("key"))
     first = top_rows(ids, ["view_id"], [F.asc_nulls_last("key"), "comment_id"], count, "list_position")
-    return dataset.join(F.broadcast(first), "comment_id").select("view_id", "list_position", "comment_id", *columns)
+    # Stored first, so that Spark knows how few rows these are and leaves the texts unshuffled.
+    listed = dataset.join(materialize(first, "listed-comments"), "comment_id")
+    return listed.select("view_id", "list_position", "comment_id", *columns)
 
 
 def all_comments(rows: DataFrame, key: Column, columns: Sequence[str]) -> DataFrame:

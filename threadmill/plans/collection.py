@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from threadmill.operators import fetches, tracker
 from threadmill.operators.joins import join_group_values
+from threadmill.operators.tracker import FORUM_HOST
 from threadmill.session import concurrently
 from threadmill.sources.csv_folder import read_csv_records
-from threadmill.sources.csv_tables import write_csv
 from threadmill.sources.inputs import COMMENT_FILE_COLUMNS, Inputs
 from threadmill.sources.scratch import materialize
 from threadmill.sources.store import Store
@@ -54,13 +54,17 @@ def write_post_files(comments: DataFrame, posts: DataFrame, store: Store) -> Non
     tasks, order = int(store.spark.conf.get("spark.sql.shuffle.partitions")), ["file_name", "listing_id"]
     by_file = join_group_values(comments, owners, ["fetch_id"]).repartitionByRange(tasks, *order)
     in_order = by_file.sortWithinPartitions(*order).select("file_name", *COMMENT_FILE_COLUMNS)
-    write_csv(in_order, store.path(POST_FILES), partition_by=["file_name"])
+    store.write_csv(POST_FILES, in_order, partition_by=["file_name"])
 
 
 def tracker_cleanup(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, tracker_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    tracker_dir: str | None = None,
+    host: str = FORUM_HOST,
 ) -> DataFrame:
-    """Turn hand-kept tracker sheets into one list of forum posts with numeric comment counts.
+    """Turn hand-kept tracker sheets into one list of the posts on ``host``, with numeric comment counts.
 
     The sheets are the CSV files in ``tracker_dir`` or, without it, the table ``tracker_rows``. Those
     without a url column are listed in ``tracker_errors``.
@@ -74,7 +78,7 @@ def tracker_cleanup(
     store = Store(spark, output_dir)
     if unusable := store.write_unless_empty("tracker_errors", tracker.sheet_errors(headers)).count():
         log.error("%d tracker sheet(s) have no url column; see %s", unusable, store.path("tracker_errors"))
-    return tracker.tracked_posts(lines, headers)
+    return tracker.tracked_posts(lines, headers, host)
 
 
 def collect_tracked_posts(
@@ -82,6 +86,7 @@ def collect_tracked_posts(
     data_dir: str,
     output_dir: str | None = None,
     tracker_dir: str | None = None,
+    host: str = FORUM_HOST,
     min_comments: int = MIN_COMMENTS,
 ) -> DataFrame:
     """Save the latest answer for each busy tracked post; one row per tracker line that has one.
@@ -90,12 +95,12 @@ def collect_tracked_posts(
     ``post_metadata``, ``collected_comments`` and ``fetch_errors``, the last two only if they have rows.
     """
     inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
-    tracked = tracker_cleanup(spark, data_dir, store.root, tracker_dir)
+    tracked = tracker_cleanup(spark, data_dir, store.root, tracker_dir, host)
     selected = materialize(fetches.busy_posts(tracked, min_comments), "selected-posts")
     attempts, listings = inputs.read("fetched_posts"), inputs.read("fetched_comments")
     safe_name = F.right(F.regexp_replace("file_name", "[^A-Za-z0-9_.-]", "_"), F.lit(MAX_FILE_NAME))
-    posts = fetches.latest_answers(selected, attempts, listings).withColumn("file_name", safe_name)
-    posts = materialize(posts, "answers")
+    answers = fetches.latest_answers(selected, fetches.answered_posts(attempts, host), listings)
+    posts = materialize(answers.withColumn("file_name", safe_name), "answers")
 
     def write_comments() -> int:
         count = posts.agg(F.sum("comments_saved")).first()[0] or 0
@@ -118,11 +123,16 @@ def collect_tracked_posts(
 
 
 def fetch_error_table(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, min_comments: int = MIN_COMMENTS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    tracker_dir: str | None = None,
+    host: str = FORUM_HOST,
+    min_comments: int = MIN_COMMENTS,
 ) -> DataFrame:
     """List the busy tracked posts that were never fetched, for a retry; writes ``fetch_errors`` if any."""
     store = Store(spark, output_dir)
-    selected = fetches.busy_posts(tracker_cleanup(spark, data_dir, store.root), min_comments)
+    selected = fetches.busy_posts(tracker_cleanup(spark, data_dir, store.root, tracker_dir, host), min_comments)
     errors = fetches.fetch_errors(selected, Inputs(spark, data_dir).read("fetched_posts"))
     return store.write_unless_empty("fetch_errors", errors)
 

@@ -15,7 +15,7 @@ from threadmill.operators.summaries import CATEGORY, FACETS, MEASURED_COLUMNS, O
 from threadmill.plans.workspace import DASHBOARD, Workspace
 from threadmill.session import concurrently
 from threadmill.sources import files
-from threadmill.sources.csv_tables import export_csv, read_csv, write_csv
+from threadmill.sources.csv_tables import read_csv
 from threadmill.sources.scratch import materialize
 from threadmill.sources.store import Store
 
@@ -92,7 +92,7 @@ def export_public_features(spark: SparkSession, data_dir: str, output_dir: str |
     """Publish the dashboard data as CSV without text, titles or user names; returns it as read back."""
     work = Workspace(spark, data_dir, output_dir)
     dataset = work.dashboard(DASHBOARD_COLUMNS.keys() - set(PRIVATE_COLUMNS))
-    return export_csv(dashboard.check_public(dataset), work.store.path(PUBLIC_FEATURES))
+    return work.store.export_csv(PUBLIC_FEATURES, dashboard.check_public(dataset))
 
 
 def export_public_sample(
@@ -107,7 +107,7 @@ def export_public_sample(
     dataset = work.dashboard([*SAMPLE_COLUMNS, *SAMPLE_EXTRAS, "comment_body"])
     public = dataset.select(*SAMPLE_COLUMNS, *SAMPLE_EXTRAS, dashboard.excerpt(excerpt_length))
     sample = materialize(repeatable_sample(public, size), "public-sample")
-    write_csv(dashboard.check_public(sample), work.store.path(PUBLIC_SAMPLE))
+    work.store.write_csv(PUBLIC_SAMPLE, dashboard.check_public(sample))
     return sample.drop(*SAMPLE_EXTRAS)
 
 

@@ -73,8 +73,7 @@ def write_topic_tables(assigned: DataFrame, stop_words: DataFrame, store: Store)
 def embedding_cache_gaps(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Reconcile the embedding cache with the comments; writes those still to encode as ``to_encode``."""
     work = Workspace(spark, data_dir, output_dir)
-    gaps = embeddings.cache_gaps(work.topic_candidates(), work.inputs.read_or_empty("comment_vectors"))
-    gaps = materialize(gaps, "cache-gaps")
+    gaps = materialize(embeddings.cache_gaps(work.topic_candidates(), work.vector_cache()), "cache-gaps")
     work.store.write("to_encode", gaps.where("status != 'unneeded'").drop("status"))
     return gaps.select("comment_id", "status")
 
@@ -86,14 +85,12 @@ def encode_sentence_embeddings(
 
     ``source`` is ``cache``, or ``model`` for the pretrained model in ``model_dir``. Without a model,
     the gaps are ``estimated`` from cached comments with the same words. New vectors are saved in
-    ``encoded_vectors`` or ``estimated_vectors``, which a later run reuses.
+    ``encoded_vectors`` or ``estimated_vectors`` for later runs; the topic jobs use only the former.
     """
     work = Workspace(spark, data_dir, output_dir)
-    source, table = ("model", "encoded_vectors") if model_dir else ("estimated", "estimated_vectors")
-    saved = KeyedTable(work.store, table, ["comment_id"])
-    cache = embeddings.usable_vectors(work.inputs.read_or_empty("comment_vectors"))
-    if saved.exists():
-        cache = cache.unionByName(saved.read().join(cache, "comment_id", "left_anti"))
+    estimated = KeyedTable(work.store, "estimated_vectors", ["comment_id"])
+    source, saved = ("model", work.encoded_vectors) if model_dir else ("estimated", estimated)
+    cache = embeddings.usable_vectors(work.vector_cache() if model_dir else estimated.laid_over(work.vector_cache()))
 
     needed = work.topic_candidates().select("comment_id", "comment_body")
     texts = materialize(needed.join(cache, "comment_id", "left"), "texts-to-embed")

@@ -12,10 +12,9 @@ from threadmill.operators import summaries, views
 from threadmill.operators.summaries import TOPIC_KEYS
 from threadmill.operators.views import EXPLORER_COLUMNS, SORT_COLUMNS, TOPIC_LIST_COLUMNS, View
 from threadmill.plans.workspace import Workspace
-from threadmill.session import concurrently
-from threadmill.sources.csv_tables import write_csv
 from threadmill.sources.inputs import local_table
 from threadmill.sources.scratch import materialize
+from threadmill.sources.store import Store
 
 
 @dataclass(frozen=True)
@@ -26,45 +25,53 @@ class Pages:
     settings: Sequence[View]
 
     def headline_figures(self) -> DataFrame:
+        """Comments, posts, communities, engagement rate and mean severity per view."""
         ids = local_table(self.dataset.sparkSession, [(view.view_id,) for view in self.settings], "view_id bigint")
         return views.headline_figures(self._rows(), ids)
 
     def overview_charts(self) -> DataFrame:
+        """The bars of the charts of communities, categories and topic groups."""
         return views.overview_charts(self._rows())
 
     def topic_table(self) -> DataFrame:
+        """The labelled topics by volume."""
         return summaries.by_topic(self._rows().drop("sentiment_compound"), within=["view_id"])
 
     def topic_figures(self) -> DataFrame:
+        """The headline figures of the opened topic."""
         return views.topic_figures(views.opened_topic(self._rows(), self.settings))
 
     def topic_comments(self, count: int = views.TOPIC_COMMENTS) -> DataFrame:
+        """The highest-scoring comments of the opened topic."""
         opened = views.opened_topic(self._rows(), self.settings)
         return views.first_comments(self.dataset, opened, -F.col("score"), count, TOPIC_LIST_COLUMNS)
 
     def impact_rankings(self) -> DataFrame:
+        """Categories and occupations by volume and by engagement rate."""
         return views.impact_rankings(self._rows())
 
     def search(self, count: int = views.SEARCH_RESULTS) -> DataFrame:
+        """The first comments that match the search term, in the view's sort order."""
         key = views.sort_key(self.settings)
         first = views.first_comments(self.dataset, self._rows(search=True), key, count, EXPLORER_COLUMNS)
         return first.withColumn("list_position", F.col("list_position").cast("long"))
 
-    def export(self, path: str) -> DataFrame:
-        """Write all of ``search`` as CSV under ``path/view_id=<id>/``, in files whose names follow the sort order."""
-        matched = self.dataset.withColumn("view_ids", views.view_ids(self.dataset, self.settings, search=True))
+    def export(self, store: Store) -> DataFrame:
+        """``search`` without a limit, also written as CSV to ``view_exports/view_id=<id>/``, in order by file name."""
+        matched = self._scanned().withColumn("view_ids", views.view_ids(self.dataset, self.settings, search=True))
         matched = matched.select(*dict.fromkeys(["view_ids", "comment_id", *EXPLORER_COLUMNS, *SORT_COLUMNS]))
         rows = views.rows_by_view(materialize(matched, "view-matches"), F.col("view_ids"))
         key = views.sort_key(self.settings)
         in_order = rows.orderBy("view_id", key.asc_nulls_last(), "comment_id").select("view_id", *EXPLORER_COLUMNS)
-        numbered, _ = concurrently(
-            self.dataset.sparkSession,
-            [lambda: views.all_comments(rows, key, EXPLORER_COLUMNS), lambda: write_csv(in_order, path, ["view_id"])],
-        )
-        return numbered
+        store.write_csv("view_exports", in_order, partition_by=["view_id"])
+        return views.all_comments(rows, key, EXPLORER_COLUMNS)
 
     def _rows(self, search: bool = False) -> DataFrame:
-        return views.rows_by_view(self.dataset, views.view_ids(self.dataset, self.settings, search))
+        return views.rows_by_view(self._scanned(), views.view_ids(self.dataset, self.settings, search))
+
+    def _scanned(self) -> DataFrame:
+        """For a single view the filters are stated on their own as well, so that they reach the scan."""
+        return self.dataset.where(self.settings[0].condition()) if len(self.settings) == 1 else self.dataset
 
 
 def view_overview_kpis(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -106,7 +113,7 @@ def view_comment_search(spark: SparkSession, data_dir: str, output_dir: str | No
 def view_filtered_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export all comments that match each saved view as CSV under ``view_exports/view_id=<id>/``."""
     work = Workspace(spark, data_dir, output_dir)
-    return _saved(work, ["comment_id", *EXPLORER_COLUMNS, *SORT_COLUMNS]).export(work.store.path("view_exports"))
+    return _saved(work, ["comment_id", *EXPLORER_COLUMNS, *SORT_COLUMNS]).export(work.store)
 
 
 def _saved(work: Workspace, columns: Iterable[str]) -> Pages:

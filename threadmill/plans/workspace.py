@@ -27,6 +27,7 @@ from threadmill.operators.standing_topics import (
 )
 from threadmill.sources import files
 from threadmill.sources.inputs import Inputs
+from threadmill.sources.keyed_table import KeyedTable
 from threadmill.sources.scratch import materialize
 from threadmill.sources.store import Store, require_columns
 
@@ -55,6 +56,7 @@ class Workspace:
         self.spark = spark
         self.inputs = Inputs(spark, data_dir)
         self.store = Store(spark, output_dir)
+        self.encoded_vectors = KeyedTable(self.store, "encoded_vectors", ["comment_id"])
 
     @cached_property
     def rules(self) -> Rules:
@@ -78,9 +80,16 @@ class Workspace:
 
     @cached_property
     def vectors(self) -> DataFrame:
-        """The usable entries of the embedding cache."""
+        """The usable entries of ``vector_cache``, for a job that cannot do without any."""
+        if self.encoded_vectors.exists():
+            return usable_vectors(self.vector_cache())
         return usable_vectors(self.inputs.read("comment_vectors", needs=["comment_id", "embedding"]))
 
+    def vector_cache(self) -> DataFrame:
+        """The input's embeddings, if any, together with those that the sentence model has encoded since."""
+        given = self.inputs.read_or_empty("comment_vectors").select("comment_id", "embedding")
+        return self.encoded_vectors.laid_over(given)
+
     def stored(self, *stages: str) -> DataFrame | None:
         """The table of the first of ``stages`` that is finished and up to date, or None.
 

@@ -26,6 +26,7 @@ from threadmill.sources.scratch import materialize
 # Files up to this size are split into records by the task that reads them, without a shuffle.
 WHOLE_FILE_BYTES = 32 * 1024 * 1024
 
+_FILE = ("source_file", "part", "landed_at")
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = rf"(?:{_QUOTED})?+[^,\n]*+"
 _RECORD = rf"(?=[^\n]){_FIELD}(?:,{_FIELD})*+"
@@ -36,8 +37,9 @@ _PLAIN_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
 def read_csv_records(spark: SparkSession, folder: str) -> DataFrame:
     """Every non-blank record, headers included, of the folder's files whose names end in ``.csv``.
 
-    Columns: ``source_file`` (the file's name), ``part`` (the physical file), ``position`` (rising
-    within the part), ``record`` (the unparsed text) and ``cells`` (null for an empty field).
+    Columns: ``source_file`` (the file's name), ``part`` (the physical file), ``landed_at`` (when that was
+    written), ``position`` (rising within the part), ``record`` (the unparsed text) and ``cells`` (null for an
+    empty field).
     """
     reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.csv")
     lines = reader.text(folder, lineSep="\n") if files.exists(spark, folder) else None
@@ -85,13 +87,13 @@ def _file_columns() -> list[Column]:
     path = F.col("_metadata.file_path")
     holder = F.nullif(F.regexp_extract(path, "/file_name=([^/]+)/[^/]+$", 1), F.lit(""))
     name = F.coalesce(_percent_decode(_percent_decode(holder)), _percent_decode(F.substring_index(path, "/", -1)))
-    return [name.alias("source_file"), path.alias("part")]
+    return [name.alias("source_file"), path.alias("part"), F.col("_metadata.file_modification_time").alias("landed_at")]
 
 
 def _records_of_small_files(texts: DataFrame) -> DataFrame:
     records = F.regexp_extract_all(F.regexp_replace("value", "\\A\ufeff", ""), F.lit(_RECORD), 0)
     return texts.select(*_file_columns(), "value").select(
-        "source_file", "part", F.posexplode(records).alias("position", "record")
+        *_FILE, F.posexplode(records).alias("position", "record")
     )
 
 
@@ -106,11 +108,11 @@ def _records_of_large_files(texts: DataFrame) -> DataFrame:
     )
     order = ["block", "line"]
     marked = with_running_sums(materialize(lines, "csv-lines"), ["part"], order, ["quotes"]).selectExpr(
-        "source_file", "part", *order, "value", "1 - (quotes_running - quotes) % 2 AS starts"
+        *_FILE, *order, "value", "1 - (quotes_running - quotes) % 2 AS starts"
     )
     numbered = with_running_sums(materialize(marked, "csv-record-starts"), ["part"], order, ["starts"])
     text = F.array_join(F.sort_array(F.collect_list(F.struct(*order, "value")))["value"], "\n")
-    return numbered.groupBy("source_file", "part", F.col("starts_running").alias("position")).agg(text.alias("record"))
+    return numbered.groupBy(*_FILE, F.col("starts_running").alias("position")).agg(text.alias("record"))
 
 
 def _unquote(field: Column) -> Column:

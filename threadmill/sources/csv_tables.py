@@ -21,11 +21,11 @@ DIALECT = {
 MAX_RECORDS_PER_FILE = 500_000
 
 
-def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write a folder of CSV files in place of the previous one. Arrays are written as JSON."""
+def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "errorifexists") -> None:
+    """Write a folder of CSV files. Arrays are written as JSON."""
     rows = rows.withColumns({name: F.to_json(name) for name, kind in rows.dtypes if kind.startswith("array")})
     # Without quoteAll a lone carriage return would be written bare and end the record for readers.
-    writer = rows.write.mode("overwrite").options(**DIALECT, quoteAll=True, maxRecordsPerFile=MAX_RECORDS_PER_FILE)
+    writer = rows.write.mode(mode).options(**DIALECT, quoteAll=True, maxRecordsPerFile=MAX_RECORDS_PER_FILE)
     (writer.partitionBy(*partition_by) if partition_by else writer).csv(path)
 
 
@@ -36,9 +36,3 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     """
     reader = spark.read.options(**DIALECT, multiLine=True)
     return (reader if schema is None else reader.schema(schema)).csv(path)
-
-
-def export_csv(rows: DataFrame, path: str) -> DataFrame:
-    """Write ``rows`` as CSV and return what a reader of the files gets."""
-    write_csv(rows, path)
-    return read_csv(rows.sparkSession, path, rows.schema)

@@ -42,6 +42,10 @@ class KeyedTable:
             rows = self._overlay(rows, keep_first(changed, self._keys, [F.desc("_version")]))
         return rows.drop("_version")
 
+    def laid_over(self, rows: DataFrame) -> DataFrame:
+        """``rows`` as they would be after upserting this table, if it exists, into them."""
+        return self._overlay(rows, self.read()) if self.exists() else rows
+
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole table. ``version`` is as for ``upsert``."""
         self._write(rows, self._next_version() if version is None else version, "snapshot")

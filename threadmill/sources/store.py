@@ -1,14 +1,14 @@
-"""A job's output folder: named Parquet tables, JSON documents and run reports."""
+"""A job's output folder: named Parquet and CSV tables, JSON documents and run reports."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threadmill.sources import files
+from threadmill.sources import csv_tables, files
 from threadmill.sources.scratch import materialize, new_folder
 
 log = logging.getLogger("threadmill")
@@ -67,6 +67,15 @@ class Store:
             count = rows.count()
         return self.write(name, rows) if count or self.has(name) else rows
 
+    def write_csv(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        """Write a folder of CSV files in place of the previous one."""
+        csv_tables.write_csv(rows, self.path(name), partition_by, mode="overwrite")
+
+    def export_csv(self, name: str, rows: DataFrame) -> DataFrame:
+        """``write_csv``, returning what a reader of the files gets."""
+        self.write_csv(name, rows)
+        return csv_tables.read_csv(self.spark, self.path(name), rows.schema)
+
     def write_json(self, name: str, content: Any) -> None:
         files.write_json(self.spark, self.path(f"{name}.json"), content)
 

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -44,6 +46,20 @@ def arriving(inputs: Inputs, table: str, store: Store) -> DataFrame:
     return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
+def first_sightings(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The first row of each key over all batches of a stream.
+
+    Spark sends every copy of a key to the task that holds its state, so each task first drops the
+    copies within its own Arrow batches.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(~batch.select(keys).to_pandas().duplicated().to_numpy())
+
+    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates(keys)
+
+
 def upserting(changes: DataFrame, table: KeyedTable) -> DataStreamWriter:
     """A writer that upserts the rows which each batch changed in a streaming aggregate."""
     return changes.writeStream.outputMode("update").foreachBatch(table.upsert)

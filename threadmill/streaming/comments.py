@@ -19,7 +19,7 @@ from threadmill.plans.workspace import Workspace
 from threadmill.sources.inputs import Inputs
 from threadmill.sources.keyed_table import KeyedTable
 from threadmill.sources.store import Store
-from threadmill.streaming.arrivals import arriving, catch_up, upserting
+from threadmill.streaming.arrivals import arriving, catch_up, first_sightings, upserting
 
 LATE_AFTER_SECONDS = 7 * SECONDS_PER_DAY
 LIVE_LABELS = (
@@ -35,7 +35,7 @@ def first_copies(landed: DataFrame) -> DataFrame:
     """Per comment, the first copy in landing order among those seen so far, and the number of ``copies``."""
     first = F.min_by(F.struct(*landed.columns), F.struct(*LANDING_ORDER))
     return (
-        landed.dropDuplicates(["row_id"])
+        first_sightings(landed, ["row_id"])
         .groupBy(*COMMENT_KEY)
         .agg(first.alias("first"), F.count("*").alias("copies"))
         .select("first.*", "copies")
@@ -45,7 +45,7 @@ def first_copies(landed: DataFrame) -> DataFrame:
 def live_labels(landed: DataFrame, rules: Rules) -> DataFrame:
     """The main labels of each landed row with enough words, once per row however often it is delivered."""
     labelled = with_weak_labels(landed.where(has_words(F.col("comment_body"), MIN_WORDS)), rules)
-    return labelled.select("row_id", *COMMENT_KEY, *LIVE_LABELS).dropDuplicates(["row_id"])
+    return first_sightings(labelled.select("row_id", *COMMENT_KEY, *LIVE_LABELS), ["row_id"])
 
 
 def daily_activity(landed: DataFrame) -> DataFrame:
@@ -63,9 +63,9 @@ def daily_activity(landed: DataFrame) -> DataFrame:
         .withColumn("on_time", F.when(delay_micros <= LATE_AFTER_SECONDS * 1_000_000, F.col("comment_id")))
         .unpivot(["activity_date", "subreddit"], ["comment_id", "post_id", "on_time"], "kind", "id")
         .where("id IS NOT NULL")
-        .dropDuplicates()
     )
-    return sightings.groupBy("activity_date", "subreddit").agg(
+    new = first_sightings(sightings, sightings.columns)
+    return new.groupBy("activity_date", "subreddit").agg(
         F.expr("count_if(kind = 'comment_id') AS comments"),
         F.expr("count_if(kind = 'post_id') AS posts"),
         F.expr("count_if(kind = 'comment_id') - count_if(kind = 'on_time') AS late_comments"),
