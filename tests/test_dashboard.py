@@ -50,7 +50,9 @@ def test_the_public_sample_is_representative_and_feeds_the_pages(spark, medium_d
     records = csv_records(output.path(PUBLIC_SAMPLE))
     assert len(records) == 1000 and records[0].keys().isdisjoint(PRIVATE_COLUMNS)
     pages = Pages(load_dashboard(output, {"sample": PUBLIC_SAMPLE}), [View(1, sort_by="comment_length_words")])
-    assert pages.search().count() == 200 and pages.topic_figures().count() == 1
+    listed = pages.search().toPandas().set_index("comment_id")["display_text"]
+    assert len(listed) == 200 and listed.equals(sample["comment_excerpt"][listed.index])
+    assert pages.topic_figures().count() == 1
 
 
 def test_public_features_give_the_same_pages_as_the_private_dataset(spark, medium_dir, output):

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import csv
+import re
 from pathlib import Path
 
 import pandas as pd
@@ -76,6 +77,13 @@ def test_a_report_reads_only_the_columns_it_needs(spark, small_dir, capsys):
     assert "comment_body" not in capsys.readouterr().out
 
 
+@pytest.mark.parametrize("job", [cleaning.approx_engagement_thresholds, combining.post_collection_coverage])
+def test_a_report_that_only_judges_the_text_does_not_shuffle_it(spark, small_dir, capsys, job):
+    job(spark, small_dir).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", capsys.readouterr().out)
+    assert shuffled and not any("comment_body" in columns for columns in shuffled)
+
+
 def test_the_command_line_passes_options_and_exports(spark, small_dir, store, tmp_path, monkeypatch, capsys):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
     options = ["--output-dir", store.root, "--min-words", "40", "--csv", str(tmp_path / "csv"), "--show", "1"]

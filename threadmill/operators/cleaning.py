@@ -33,31 +33,30 @@ def with_parsed_numbers(comments: DataFrame) -> DataFrame:
     )
 
 
+def has_text() -> Column:
+    """Whether the body is real text rather than a stand-in for missing or deleted text."""
+    return ~F.col("comment_body").rlike(f"{NO_TEXT}|{DELETED}")
+
+
 def readable_comments(combined: DataFrame) -> DataFrame:
     """The comments that still have text, with numbers read, instants and the minutes since the post."""
-    if "comment_body" in combined.columns:
-        body = F.col("comment_body")
-        combined = combined.where(~body.rlike(NO_TEXT) & ~body.rlike(DELETED))
-    return _with_available(
-        with_parsed_numbers(combined),
-        post_created_datetime=(instant(F.col("post_created_utc")), "post_created_utc"),
-        comment_created_datetime=(instant(F.col("created_utc")), "created_utc"),
-        comment_minutes_after_post=(F.expr("(created_utc - post_created_utc) / 60"), "created_utc", "post_created_utc"),
-    )
+    return _with_typed_values(combined.where(has_text()) if "comment_body" in combined.columns else combined)
 
 
 def clean_comments(readable: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """One row per comment id with at least ``min_words`` words, with its lengths, delay and months."""
-    body = F.col("comment_body")
-    usable = readable.where(F.col("comment_id").isNotNull() & has_words(body, min_words))
-    return _with_available(
-        keep_first(usable, ["comment_id"], LANDING_ORDER),
-        comment_length_words=(word_count(body), "comment_body"),
-        comment_length_chars=(F.length(body), "comment_body"),
-        comment_hours_after_post=(F.expr("(created_utc - post_created_utc) / 3600"), "created_utc", "post_created_utc"),
-        comment_month=(utc_month(F.col("created_utc")), "created_utc"),
-        post_month=(utc_month(F.col("post_created_utc")), "post_created_utc"),
-    )
+    first = keep_first(readable.where(_is_analysable(min_words)), ["comment_id"], LANDING_ORDER)
+    return _with_timing(_with_lengths(first))
+
+
+def clean_comments_without_text(landed: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """The rows of ``clean_comments`` straight from the landed ones, for jobs that do not read the body.
+
+    It is judged and measured in the scan, so that neither shuffle has to carry it.
+    """
+    judged = _with_lengths(landed).withColumn("_usable", has_text() & _is_analysable(min_words))
+    usable = combine_comments(judged.drop("comment_body")).where("_usable").drop("_usable")
+    return _with_timing(_with_typed_values(keep_first(usable, ["comment_id"], LANDING_ORDER)))
 
 
 def with_thread_position(comments: DataFrame, thread_size: bool = False) -> DataFrame:
@@ -117,6 +116,33 @@ def dropped_comments(landed: DataFrame, min_words: int = MIN_WORDS) -> DataFrame
     )
 
 
+def _is_analysable(min_words: int) -> Column:
+    return F.col("comment_id").isNotNull() & has_words(F.col("comment_body"), min_words)
+
+
+def _with_lengths(comments: DataFrame) -> DataFrame:
+    body = F.col("comment_body")
+    return comments.withColumns({"comment_length_words": word_count(body), "comment_length_chars": F.length(body)})
+
+
+def _with_typed_values(comments: DataFrame) -> DataFrame:
+    return _with_available(
+        with_parsed_numbers(comments),
+        post_created_datetime=(instant(F.col("post_created_utc")), "post_created_utc"),
+        comment_created_datetime=(instant(F.col("created_utc")), "created_utc"),
+        comment_minutes_after_post=(F.expr("(created_utc - post_created_utc) / 60"), "created_utc", "post_created_utc"),
+    )
+
+
+def _with_timing(comments: DataFrame) -> DataFrame:
+    return _with_available(
+        comments,
+        comment_hours_after_post=(F.expr("(created_utc - post_created_utc) / 3600"), "created_utc", "post_created_utc"),
+        comment_month=(utc_month(F.col("created_utc")), "created_utc"),
+        post_month=(utc_month(F.col("post_created_utc")), "post_created_utc"),
+    )
+
+
 def _with_available(comments: DataFrame, **features: tuple[Column, *tuple[str, ...]]) -> DataFrame:
     """Add each feature, given as its expression followed by its input columns, if those are present."""
     present = set(comments.columns)

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from threadmill.functions.text import has_words
 from threadmill.functions.vectors import embedding_dimensions, is_usable, to_matrix, to_vectors, unit_rows
 
 # Shorter comments say too little to be placed in a topic.
@@ -20,8 +19,8 @@ COMPONENTS = 5
 
 
 def is_topic_candidate() -> Column:
-    """Whether a comment is long enough for topic modelling."""
-    return has_words(F.col("comment_body"), MIN_TOPIC_WORDS)
+    """Whether a clean comment is long enough for topic modelling."""
+    return F.col("comment_length_words") >= MIN_TOPIC_WORDS
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.functions.text import is_blank
-from threadmill.operators.cleaning import DELETED, NO_TEXT, NUMBER_PARSERS
+from threadmill.operators.cleaning import NUMBER_PARSERS, has_text
+from threadmill.operators.combining import combine_comments
 from threadmill.operators.fetches import CLOSED_ACCOUNT
 
 # A sketch keeps 2**15 hashes: exact up to that many values, and about 0.6% off beyond.
@@ -47,16 +48,16 @@ def column_quality(landed: DataFrame) -> DataFrame:
     return profile.select(F.inline_outer("columns"))
 
 
-def collection_coverage(combined: DataFrame) -> DataFrame:
+def collection_coverage(landed: DataFrame) -> DataFrame:
     """For each post, the forum's own comment count against what was collected and is still readable."""
-    body = F.col("comment_body")
+    # Judged before combining, so that the text stays out of the shuffle.
     return (
-        combined.where("post_id IS NOT NULL")
+        combine_comments(landed.where("post_id IS NOT NULL").withColumn("has_text", has_text()))
         .groupBy("post_id")
         .agg(
             F.max("post_num_comments_reported").alias("reported_comments"),
             F.count("*").alias("collected_comments"),
-            F.count_if(~body.rlike(NO_TEXT) & ~body.rlike(DELETED)).alias("scraped_comment_count"),
+            F.count_if("has_text").alias("scraped_comment_count"),
         )
         .selectExpr(
             "*",

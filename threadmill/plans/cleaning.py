@@ -102,7 +102,7 @@ def engagement_threshold(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def approx_engagement_thresholds(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Estimate the median, top-decile and top-percent scores, overall and per community, in one pass."""
-    return profiling.approximate_score_quantiles(Workspace(spark, data_dir, output_dir).clean())
+    return profiling.approximate_score_quantiles(Workspace(spark, data_dir, output_dir).clean(text=False))
 
 
 def engagement_by_timing(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.operators import fetches, tracker
+from threadmill.operators.combining import RECORD_ORDER
 from threadmill.operators.joins import join_group_values
+from threadmill.operators.ranking import with_position
 from threadmill.operators.tracker import FORUM_HOST
 from threadmill.session import concurrently
 from threadmill.sources.csv_folder import read_csv_records
@@ -70,8 +72,8 @@ def tracker_cleanup(
     without a url column are listed in ``tracker_errors``.
     """
     if tracker_dir:
-        records = read_csv_records(spark, tracker_dir)
-        lines = records.selectExpr("bigint(position) AS line_id", "source_file AS sheet", "cells")
+        records = materialize(read_csv_records(spark, tracker_dir), "tracker-lines")
+        lines = with_position(records, [], RECORD_ORDER, "line_id").withColumnRenamed("source_file", "sheet")
     else:
         lines = Inputs(spark, data_dir).read("tracker_rows", needs=["line_id", "sheet", "cells"])
     headers = materialize(tracker.sheet_headers(lines), "sheet-headers")

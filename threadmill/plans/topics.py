@@ -160,7 +160,7 @@ def fit_density_topics(
 def assign_saved_topics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Assign every comment of at least eight words to the closest standing topic, without refitting."""
     work = Workspace(spark, data_dir, output_dir)
-    return _with_standing_topic(work.topic_candidates(), work).select("comment_id", "topic_id", "similarity")
+    return _with_standing_topic(work.topic_candidates(text=False), work).select("comment_id", "topic_id", "similarity")
 
 
 def refine_topic_centres(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -222,7 +222,8 @@ def _with_standing_topic(candidates: DataFrame, work: Workspace) -> DataFrame:
 
 def _embedded(work: Workspace) -> DataFrame:
     """A stored table of ``comment_id`` and ``embedding`` for the comments that topics are made of."""
-    return materialize(work.topic_candidates().select("comment_id").join(work.vectors, "comment_id"), "embedded")
+    ids = work.topic_candidates(text=False).select("comment_id")
+    return materialize(ids.join(work.vectors, "comment_id"), "embedded")
 
 
 def _comments_to_cluster(work: Workspace, store: Store) -> DataFrame:

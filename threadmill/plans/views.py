@@ -53,18 +53,24 @@ class Pages:
     def search(self, count: int = views.SEARCH_RESULTS) -> DataFrame:
         """The first comments that match the search term, in the view's sort order."""
         key = views.sort_key(self.settings)
-        first = views.first_comments(self.dataset, self._rows(search=True), key, count, EXPLORER_COLUMNS)
+        first = views.first_comments(self.dataset, self._rows(search=True), key, count, self._explorer_columns())
         return first.withColumn("list_position", F.col("list_position").cast("long"))
 
     def export(self, store: Store) -> DataFrame:
         """``search`` without a limit, also written as CSV to ``view_exports/view_id=<id>/``, in order by file name."""
+        columns = self._explorer_columns()
         matched = self._scanned().withColumn("view_ids", views.view_ids(self.dataset, self.settings, search=True))
-        matched = matched.select(*dict.fromkeys(["view_ids", "comment_id", *EXPLORER_COLUMNS, *SORT_COLUMNS]))
+        matched = matched.select(*dict.fromkeys(["view_ids", "comment_id", *columns, *SORT_COLUMNS]))
         rows = views.rows_by_view(materialize(matched, "view-matches"), F.col("view_ids"))
         key = views.sort_key(self.settings)
-        in_order = rows.orderBy("view_id", key.asc_nulls_last(), "comment_id").select("view_id", *EXPLORER_COLUMNS)
+        in_order = rows.orderBy("view_id", key.asc_nulls_last(), "comment_id").select("view_id", *columns)
         store.write_csv("view_exports", in_order, partition_by=["view_id"])
-        return views.all_comments(rows, key, EXPLORER_COLUMNS)
+        return views.all_comments(rows, key, columns)
+
+    def _explorer_columns(self) -> list[str]:
+        """A loaded dataset lists its ``display_text``, which for the public sample is the excerpt."""
+        text = "display_text" if "display_text" in self.dataset.columns else "comment_body"
+        return [text if name == "comment_body" else name for name in EXPLORER_COLUMNS]
 
     def _rows(self, search: bool = False) -> DataFrame:
         return views.rows_by_view(self._scanned(), views.view_ids(self.dataset, self.settings, search))

@@ -120,22 +120,27 @@ class Workspace:
         """The combined comments that still have text, with typed values."""
         return self.stored(MASTER) or cleaning.readable_comments(self.combined())
 
-    def clean(self) -> DataFrame:
-        """The clean comments for a single scan; the ``WHOLE_TABLE_COLUMNS`` may be absent."""
+    def clean(self, text: bool = True) -> DataFrame:
+        """The clean comments for a single scan.
+
+        The ``WHOLE_TABLE_COLUMNS`` may be absent, and so may the body for a job that needs no ``text``.
+        """
+        if not text:
+            return self.stored(CLEAN) or cleaning.clean_comments_without_text(self.stored(COMBINED) or self.landed())
         return self.stored(CLEAN) or cleaning.clean_comments(self.readable())
 
     def labelled(self) -> DataFrame:
         """``clean`` with the weak labels."""
         return self.stored(LABELS) or with_weak_labels(self.clean(), self.rules)
 
-    def topic_candidates(self) -> DataFrame:
+    def topic_candidates(self, text: bool = True) -> DataFrame:
         """Those of ``clean`` that are long enough to be placed in a topic."""
-        return self.clean().where(is_topic_candidate())
+        return self.clean(text).where(is_topic_candidate())
 
     def comments(self, columns: Collection[str]) -> DataFrame:
         """The clean comments with at least the named clean, sentiment and label columns, cheap to scan again."""
         stored = self.stored(LABELS, SENTIMENT, CLEAN)
-        return stored if _has(stored, columns) else self._completed(stored or self.clean(), columns)
+        return stored if _has(stored, columns) else self._completed(stored or self.clean(_need_text(columns)), columns)
 
     def topic_members(self, columns: Collection[str]) -> DataFrame:
         """Those ``comments`` that have a standing topic, with ``topic_id`` and any named topic columns."""
@@ -146,7 +151,7 @@ class Workspace:
         """``topic_members`` worked out anew; without ``columns``, with all but the embedding."""
         carried = ["comment_id", "embedding"] if "embedding" in (columns or ()) else ["comment_id"]
         assigned = assign_topics(self.vectors, self.anchors, carried)
-        comments = self.stored(LABELS, SENTIMENT) or self.clean()
+        comments = self.stored(LABELS, SENTIMENT) or self.clean(_need_text(columns))
         if not _lacking(comments, WHOLE_TABLE_COLUMNS, columns):
             return self._completed(comments.where(is_topic_candidate()).join(assigned, "comment_id"), columns)
         # Comments without a topic still count towards thread positions and the threshold.
@@ -185,6 +190,10 @@ def _has(table: DataFrame | None, columns: Iterable[str]) -> bool:
     return table is not None and set(columns) <= set(table.columns)
 
 
+def _need_text(columns: Collection[str] | None) -> bool:
+    return columns is None or any(name in columns for name in ("comment_body", *SENTIMENT_COLUMNS, *WEAK_LABEL_COLUMNS))
+
+
 def _lacking(rows: DataFrame, group: Iterable[str], wanted: Collection[str] | None) -> list[str]:
     """The columns of ``group`` that are wanted but absent; None wants all."""
     return [name for name in group if name not in rows.columns and (wanted is None or name in wanted)]
