@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,6 +22,11 @@ def has_words(text: Column, minimum: int) -> Column:
     return text.rlike(rf"(?U)\A(?:\s*+\S++){{{max(minimum, 0)}}}+")
 
 
+def is_one_of(text: Column, options: Iterable[str]) -> Column:
+    """Whether the whole text is one of the ASCII ``options`` in any case, without lower-casing a long text."""
+    return text.rlike(rf"(?i)\A(?:{'|'.join(map(re.escape, options))})\z")
+
+
 def is_blank(text: Column) -> Column:
     """Whether the text is empty or only white space."""
     return ~text.rlike(r"(?U)\S")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.functions.numbers import as_flag, parse_number
-from threadmill.functions.text import has_words, word_count
+from threadmill.functions.text import has_words, is_one_of, word_count
 from threadmill.functions.times import instant, parse_epoch, utc_month
 from threadmill.operators.combining import LANDING_ORDER, combine_comments
 from threadmill.operators.quantiles import exact_quantile
@@ -19,8 +19,8 @@ MIN_WORDS = 3
 ENGAGEMENT_QUANTILE = 0.9
 
 # Bodies that stand in for missing text, and for text the forum took down; case is ignored.
-NO_TEXT = r"(?i)\A(?:nan)?\z"
-DELETED = r"(?i)\A\[(?:deleted|removed)\]\z"
+NO_TEXT = ("", "nan")
+DELETED = ("[deleted]", "[removed]")
 
 # Columns that land as text -> how they are read.
 NUMBER_PARSERS = {"score": parse_number, "created_utc": parse_epoch, "post_created_utc": parse_epoch}
@@ -35,7 +35,7 @@ def with_parsed_numbers(comments: DataFrame) -> DataFrame:
 
 def has_text() -> Column:
     """Whether the body is real text rather than a stand-in for missing or deleted text."""
-    return ~F.col("comment_body").rlike(f"{NO_TEXT}|{DELETED}")
+    return ~is_one_of(F.col("comment_body"), NO_TEXT + DELETED)
 
 
 def readable_comments(combined: DataFrame) -> DataFrame:
@@ -99,8 +99,8 @@ def dropped_comments(landed: DataFrame, min_words: int = MIN_WORDS) -> DataFrame
     """Every distinct landed row that does not become a clean comment, with the first ``reason`` that applies."""
     body = F.col("comment_body")
     fault = (
-        F.when(body.isNull() | body.rlike(NO_TEXT), "no_text")
-        .when(body.rlike(DELETED), "deleted")
+        F.when(body.isNull() | is_one_of(body, NO_TEXT), "no_text")
+        .when(is_one_of(body, DELETED), "deleted")
         .when(F.col("comment_id").isNull(), "no_id")
         .when(~has_words(body, min_words), "too_short")
     )
