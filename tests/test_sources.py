@@ -9,7 +9,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import AnalysisException
 
-from threadmill.sources import csv_folder, keyed_table, scratch
+from threadmill.session import concurrently
+from threadmill.sources import csv_folder, files, keyed_table, scratch
 from threadmill.sources.csv_tables import read_csv, write_csv
 from threadmill.sources.inputs import Inputs, collect_settings
 from threadmill.sources.keyed_table import KeyedTable
@@ -116,6 +117,17 @@ def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
         assert spark.conf.get("spark.checkpoint.dir") in path
 
 
+def test_a_block_releases_its_own_scratch_tables_and_nothing_else(spark, store):
+    def is_there(rows) -> bool:
+        return all(files.exists(spark, path) for path in rows.inputFiles())
+
+    earlier = scratch.materialize(spark.range(3), "earlier")
+    with scratch.releasing_scratch():
+        (inside,) = concurrently(spark, [lambda: scratch.materialize(earlier, "inside")])
+        result = store.write("result", inside)
+    assert [is_there(rows) for rows in (earlier, inside, result)] == [True, False, True]
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

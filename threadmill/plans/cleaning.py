@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from threadmill.operators import cleaning, profiling, summaries
 from threadmill.operators.cleaning import MIN_WORDS
 from threadmill.plans.workspace import CLEAN, MASTER, WHOLE_TABLE_COLUMNS, Workspace
-from threadmill.sources.scratch import materialize
+from threadmill.sources.scratch import materialize, releasing_scratch
 from threadmill.sources.store import Store
 
 MASTER_COLUMNS = (
@@ -44,6 +44,7 @@ CLEAN_COLUMNS = (
 )
 
 
+@releasing_scratch()
 def write_master(combined: DataFrame, store: Store) -> DataFrame:
     """Write the table ``master`` in reading order and report its size."""
     rows = materialize(cleaning.readable_comments(combined), "readable")
@@ -64,6 +65,7 @@ def complete_clean_rows(clean: DataFrame) -> DataFrame:
     return cleaning.with_thread_position(cleaning.with_engagement_target(rows, cleaning.engagement_cutoff(rows)))
 
 
+@releasing_scratch()
 def write_clean(readable: DataFrame, store: Store, min_words: int = MIN_WORDS) -> DataFrame:
     """Write the table ``clean`` with all input columns."""
     return store.write(CLEAN, complete_clean_rows(cleaning.clean_comments(readable, min_words)))

@@ -15,7 +15,7 @@ from threadmill.operators.tracker import FORUM_HOST
 from threadmill.session import concurrently
 from threadmill.sources.csv_folder import read_csv_records
 from threadmill.sources.inputs import COMMENT_FILE_COLUMNS, Inputs
-from threadmill.sources.scratch import materialize
+from threadmill.sources.scratch import materialize, releasing_scratch
 from threadmill.sources.store import Store
 
 log = logging.getLogger("threadmill")
@@ -83,6 +83,7 @@ def tracker_cleanup(
     return tracker.tracked_posts(lines, headers, host)
 
 
+@releasing_scratch()
 def collect_tracked_posts(
     spark: SparkSession,
     data_dir: str,

@@ -16,7 +16,7 @@ from threadmill.plans.workspace import DASHBOARD, Workspace
 from threadmill.session import concurrently
 from threadmill.sources import files
 from threadmill.sources.csv_tables import read_csv
-from threadmill.sources.scratch import materialize
+from threadmill.sources.scratch import materialize, releasing_scratch
 from threadmill.sources.store import Store
 
 PUBLIC_FEATURES = "public/dashboard_features.csv"
@@ -82,12 +82,14 @@ def load_dashboard(store: Store, modes: Mapping[str, str] = DATA_MODES) -> DataF
     raise FileNotFoundError(f"No dashboard dataset at any of: {', '.join(map(store.path, modes.values()))}")
 
 
+@releasing_scratch()
 def build_dashboard_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the dashboard dataset with and without hidden topics, and its four summaries."""
     work = Workspace(spark, data_dir, output_dir)
     return write_dashboard(work.topic_members(DASHBOARD_COLUMNS.keys() - {"high_engagement"}), work.store)
 
 
+@releasing_scratch()
 def export_public_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the dashboard data as CSV without text, titles or user names; returns it as read back."""
     work = Workspace(spark, data_dir, output_dir)
@@ -148,6 +150,7 @@ def occupation_category_matrix(spark: SparkSession, data_dir: str, output_dir: s
     return summaries.occupation_by_category(Workspace(spark, data_dir, output_dir).dashboard(columns))
 
 
+@releasing_scratch()
 def _summary(spark: SparkSession, data_dir: str, output_dir: str | None, name: str) -> DataFrame:
     _, columns = SUMMARIES[name]
     work = Workspace(spark, data_dir, output_dir)

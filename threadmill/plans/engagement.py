@@ -22,7 +22,7 @@ from threadmill.operators.sampling import with_split
 from threadmill.plans.workspace import Workspace
 from threadmill.session import concurrently
 from threadmill.sources.inputs import local_table
-from threadmill.sources.scratch import materialize
+from threadmill.sources.scratch import materialize, releasing_scratch
 from threadmill.sources.store import Store
 
 PREDICTION_COLUMNS = {
@@ -190,6 +190,7 @@ def train_engagement_content_only(spark: SparkSession, data_dir: str, output_dir
     return _train_and_evaluate(Workspace(spark, data_dir, output_dir), "content_only")
 
 
+@releasing_scratch()
 def engagement_model_comparison(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Evaluate both learners on both feature sets, to show how much of engagement is timing."""
     work = Workspace(spark, data_dir, output_dir)
@@ -221,6 +222,7 @@ def feature_importance_content_only(spark: SparkSession, data_dir: str, output_d
     return top_importances(store)
 
 
+@releasing_scratch()
 def score_with_saved_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score every topic-labelled comment with the logistic model saved in ``output_dir``.
 
@@ -234,6 +236,7 @@ def score_with_saved_model(spark: SparkSession, data_dir: str, output_dir: str |
     return write_scores(table.rows.drop("split"), store).select(*PREDICTION_COLUMNS)
 
 
+@releasing_scratch()
 def engagement_logistic_coefficients(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit the logistic model on all rows and show how each input moves the odds of high engagement."""
     rows = materialize(engagement_feature_table(spark, data_dir, output_dir), "features")
@@ -280,6 +283,7 @@ def _model_store(work: Workspace, feature_set: str) -> Store:
     return work.store.folder(f"engagement/{feature_set}")
 
 
+@releasing_scratch()
 def _train_and_evaluate(work: Workspace, feature_set: str) -> DataFrame:
     store, table = _model_store(work, feature_set), _features(work, FEATURE_SETS[feature_set].columns).split()
     predictions = write_predictions(train_models(table, feature_set, store), table, store)
@@ -287,6 +291,7 @@ def _train_and_evaluate(work: Workspace, feature_set: str) -> DataFrame:
     return predictions
 
 
+@releasing_scratch()
 def _store_with_forest(spark: SparkSession, data_dir: str, output_dir: str | None, feature_set: str) -> Store:
     work = Workspace(spark, data_dir, output_dir)
     store = _model_store(work, feature_set)

@@ -15,7 +15,7 @@ from threadmill.plans.cleaning import complete_clean_rows, write_clean
 from threadmill.plans.combining import apply_refetch, current_comments
 from threadmill.plans.workspace import CLEAN, LABELS, SENTIMENT, Workspace
 from threadmill.sources.keyed_table import KeyedTable
-from threadmill.sources.scratch import materialize
+from threadmill.sources.scratch import materialize, releasing_scratch
 from threadmill.sources.store import Store
 
 STORED_LABELS = (*COMMENT_KEY, "text_digest", *WEAK_LABEL_COLUMNS)
@@ -53,12 +53,14 @@ def renew_labels(labels: KeyedTable, comments: DataFrame, rules: Rules) -> DataF
     return compared.select(*COMMENT_KEY, "action", "old_category", "new_category", "old_severity", "new_severity")
 
 
+@releasing_scratch()
 def score_comment_sentiment(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write ``sentiment``: the clean comments with lexicon scores and a polarity label."""
     work = Workspace(spark, data_dir, output_dir)
     return write_sentiment(_whole_clean_table(work), work.lexicon, work.store).select("comment_id", *SENTIMENT_COLUMNS)
 
 
+@releasing_scratch()
 def keyword_label_comments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write ``keyword_labels``: the clean comments with sentiment and the first-generation substring labels."""
     work = Workspace(spark, data_dir, output_dir)

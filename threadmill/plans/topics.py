@@ -16,7 +16,7 @@ from threadmill.operators.topic_tables import NOISE_TOPIC
 from threadmill.plans.workspace import TOPICS, Workspace
 from threadmill.session import concurrently
 from threadmill.sources.keyed_table import KeyedTable
-from threadmill.sources.scratch import materialize
+from threadmill.sources.scratch import materialize, releasing_scratch
 from threadmill.sources.store import Store
 
 KMEANS_FOLDER = "kmeans_topics"
@@ -126,13 +126,15 @@ def fit_kmeans_topics(
     """Cluster all comments into topics by k-means; writes the topic tables and model to ``kmeans_topics/``."""
     work = Workspace(spark, data_dir, output_dir)
     store = work.store.folder(KMEANS_FOLDER)
-    comments = _comments_to_cluster(work, store)
-    model = KMeansTopicModel.fit(comments, topics)
-    model.save(store, "model")
-    members = write_topic_tables(model.assign(comments, comments.columns), work.stop_words, store)
+    with releasing_scratch():
+        comments = _comments_to_cluster(work, store)
+        model = KMeansTopicModel.fit(comments, topics)
+        model.save(store, "model")
+        members = write_topic_tables(model.assign(comments, comments.columns), work.stop_words, store)
     return topic_tables.with_topic_size(members.select("comment_id", "topic_id"))
 
 
+@releasing_scratch()
 def assign_fitted_topics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Place every cached vector, new ones too, in a topic of the k-means model saved in ``output_dir``.
 
@@ -151,9 +153,11 @@ def fit_density_topics(
     """Find dense groups of comments and mark the rest as noise (-1); writes to ``density_topics/``."""
     work = Workspace(spark, data_dir, output_dir)
     store = work.store.folder(DENSITY_FOLDER)
-    comments = _comments_to_cluster(work, store)
-    members = write_topic_tables(dense_topics(comments, nearest_neighbours(comments), min_size), work.stop_words, store)
-    store.write("model", density_model(members))
+    with releasing_scratch():
+        comments = _comments_to_cluster(work, store)
+        assigned = dense_topics(comments, nearest_neighbours(comments), min_size)
+        members = write_topic_tables(assigned, work.stop_words, store)
+        store.write("model", density_model(members))
     return topic_tables.with_topic_size(members.select("comment_id", "topic_id"))
 
 
@@ -171,6 +175,7 @@ def refine_topic_centres(spark: SparkSession, data_dir: str, output_dir: str | N
     return topic_tables.with_topic_size(materialize(assignments, "refined-topics"))
 
 
+@releasing_scratch()
 def attach_topic_labels(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write ``topics``, which models and dashboard read: all comment features with the topic's names."""
     work = Workspace(spark, data_dir, output_dir)
@@ -189,6 +194,7 @@ def topic_top_terms(spark: SparkSession, data_dir: str, output_dir: str | None =
     return terms.top_terms(topic_term_counts(spark, data_dir, output_dir))
 
 
+@releasing_scratch()
 def topic_info(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write ``topic_info``: each standing topic's size, terms and a name made of them."""
     work = Workspace(spark, data_dir, output_dir)
@@ -196,6 +202,7 @@ def topic_info(spark: SparkSession, data_dir: str, output_dir: str | None = None
     return write_topic_info(members, work.stop_words, work.store, terms.MIN_TOPICS_PER_TERM)
 
 
+@releasing_scratch()
 def topic_representatives(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write ``representative_comments``: the five most typical comments of each standing topic."""
     work = Workspace(spark, data_dir, output_dir)
@@ -208,6 +215,7 @@ def topic_outliers(spark: SparkSession, data_dir: str, output_dir: str | None =
     return topic_tables.mark_outliers(Workspace(spark, data_dir, output_dir).topic_members(["comment_id", "embedding"]))
 
 
+@releasing_scratch()
 def topic_profile_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write ``topic_summary``: each standing topic's size, scores, severity and commonest labels."""
     work = Workspace(spark, data_dir, output_dir)

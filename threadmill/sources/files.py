@@ -16,37 +16,37 @@ def join(folder: str, *names: str) -> str:
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
-    system, target = _open(spark, path)
+    system, target = resolve(spark, path)
     return system.exists(target)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether a plain file is there."""
-    system, target = _open(spark, path)
+    system, target = resolve(spark, path)
     return system.isFile(target)
 
 
 def modified_at(spark: SparkSession, path: str) -> int:
     """When the file was last written, in epoch milliseconds."""
-    system, target = _open(spark, path)
+    system, target = resolve(spark, path)
     return system.getFileStatus(target).getModificationTime()
 
 
 def total_bytes(spark: SparkSession, folder: str) -> int:
     """The size of all files below a folder."""
-    system, target = _open(spark, folder)
+    system, target = resolve(spark, folder)
     return system.getContentSummary(target).getLength()
 
 
 def arrow_uri(spark: SparkSession, path: str) -> str:
     """The path as the full URI by which ``pyarrow.fs`` can open it on an executor."""
-    system, target = _open(spark, path)
+    system, target = resolve(spark, path)
     return re.sub("^s3[an]:", "s3:", system.makeQualified(target).toUri().toASCIIString())
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if it is absent."""
-    system, target = _open(spark, folder)
+    system, target = resolve(spark, folder)
     if not system.exists(target):
         return []
     return sorted(status.getPath().getName() for status in system.listStatus(target))
@@ -54,7 +54,7 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 
 def make_temporary_folder(spark: SparkSession, path: str) -> None:
     """Create a new folder that is removed again when the application ends."""
-    system, target = _open(spark, path)
+    system, target = resolve(spark, path)
     if system.exists(target):
         raise FileExistsError(path)
     system.mkdirs(target)
@@ -63,7 +63,7 @@ def make_temporary_folder(spark: SparkSession, path: str) -> None:
 
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
     """Write one small JSON document, replacing an earlier one."""
-    system, target = _open(spark, path)
+    system, target = resolve(spark, path)
     stream = system.create(target, True)
     try:
         stream.write(json.dumps(content, indent=2).encode())
@@ -73,7 +73,7 @@ def write_json(spark: SparkSession, path: str, content: Any) -> None:
 
 def read_json(spark: SparkSession, path: str) -> Any:
     """Read a document written by ``write_json``."""
-    system, target = _open(spark, path)
+    system, target = resolve(spark, path)
     if not system.exists(target):
         raise FileNotFoundError(f"No such file: {path}")
     stream = system.open(target)
@@ -83,6 +83,7 @@ def read_json(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
-def _open(spark: SparkSession, path: str) -> tuple[Any, Any]:
+def resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """Hadoop's file system and path objects for a path."""
     target = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target

@@ -8,6 +8,9 @@ from __future__ import annotations
 import functools
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +19,8 @@ from threadmill.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_made_in_block: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("scratch_tables")
+
 
 def shared_root(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may do without one."""
@@ -43,8 +48,26 @@ def materialize_with_size(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
     return _stored_at(rows, path), files.total_bytes(rows.sparkSession, path)
 
 
+@contextmanager
+def releasing_scratch() -> Iterator[None]:
+    """Remove the tables that ``materialize`` makes within the block, or the decorated function, when it ends.
+
+    For work whose result is stored elsewhere: its intermediate tables can be as large as the data.
+    """
+    made: list[tuple[SparkSession, str]] = []
+    token = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(token)
+        for spark, path in made:
+            system, table = files.resolve(spark, path)
+            system.delete(table, True)
+
+
 def _stored_at(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+    rows.write.mode("errorifexists").parquet(path)
+    _made_in_block.get([]).append((rows.sparkSession, path))
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
