@@ -69,6 +69,15 @@ def empty_copy(source: Path, target: Path, names: tuple[str, ...]) -> Path:
     return altered_copy(source, target, **dict.fromkeys(names, lambda table: table.slice(0, 0)))
 
 
+def blanked_copy(source: Path, target: Path, columns: tuple[str, ...]) -> Path:
+    """A copy in which these columns of the landed rows are null throughout."""
+
+    def blank(table: pa.Table) -> pa.Table:
+        return pa.Table.from_pylist([row | dict.fromkeys(columns) for row in table.to_pylist()], table.schema)
+
+    return altered_copy(source, target, raw_comments=blank)
+
+
 def dirty_copy(source: Path, target: Path) -> Path:
     """A copy with nulls, unreadable values, repeated rows and keys, and unusual rules."""
     chance = random.Random(7)

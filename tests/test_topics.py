@@ -112,6 +112,12 @@ def test_kmeans_with_fewer_directions_than_topics(table):
     assert by_id(KMeansTopicModel.fit(embedded).assign(embedded))["topic_id"].tolist() == [0, 0, 1, 1, 2] * 2
 
 
+def test_copies_of_one_vector_are_a_single_topic(table):
+    copies = table(EMBEDDED, *[(f"c{number}", [0.3] * 32) for number in range(50)])
+    assert set(by_id(KMeansTopicModel.fit(copies).assign(copies))["topic_id"]) == {0}
+    assert set(by_id(dense_topics(copies, neighbours.nearest_neighbours(copies)))["topic_id"]) == {0}
+
+
 @pytest.mark.parametrize(("cell_rows", "children"), [(4000, 1000), (12, 8)], ids=["one level", "three levels"])
 def test_neighbours_are_mostly_the_true_ones(spark, medium_dir, points, monkeypatch, cell_rows, children):
     monkeypatch.setattr(neighbours, "CELL_ROWS", cell_rows)

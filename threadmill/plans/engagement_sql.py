@@ -46,11 +46,14 @@ WITH ranked AS (
             -comment_hours_after_post AS comment_hours_after_post,
             -comment_order_within_post AS comment_order_within_post, -depth AS depth
         FROM ({CLEAN_ROWS})) UNPIVOT (merit FOR feature IN (COLUMNS(* EXCLUDE (high_engagement)))))
-SELECT feature, count(*) AS comments, sum(actual)::BIGINT AS positives,
+SELECT feature, count(actual) AS comments, count(*) FILTER (actual = 1) AS positives,
     (sum(mid_rank * actual) - positives * (positives + 1) / 2) / nullif(positives * (comments - positives), 0)
         AS roc_auc,
     avg(precision_here) FILTER (actual = 1) AS average_precision
-FROM ranked GROUP BY feature
+FROM (
+    SELECT unnest(['comment_length_words', 'comment_length_chars', 'comment_hours_after_post',
+        'comment_order_within_post', 'depth']) AS feature)
+LEFT JOIN ranked USING (feature) GROUP BY feature
 """
 
 CLASSIFICATION_REPORT = f"""
