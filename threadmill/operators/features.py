@@ -43,6 +43,7 @@ class FeatureSet:
         return FeatureSet(*[[name for name in kind if name not in names] for kind in asdict(self).values()])
 
     def present_in(self, rows: DataFrame) -> FeatureSet:
+        """Those of the features that ``rows`` have."""
         return self.without(*set(self.columns) - set(rows.columns))
 
 
@@ -98,6 +99,7 @@ class Scale(NamedTuple):
     deviation: float
 
     def apply(self, column: str) -> Column:
+        """The column filled and standardised."""
         return (F.coalesce(column, F.lit(self.median)) - self.mean) / self.deviation if self.deviation else F.lit(0.0)
 
 
@@ -109,6 +111,7 @@ class NumericScaler:
 
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str]) -> NumericScaler:
+        """Fit on a stored table in two scans, one for the exact medians and one for the moments."""
         values = _long_form(rows, features, "double")
         medians = dict.fromkeys(features, 0.0)
         medians.update(group_quantiles(values, ["feature"], "value", 0.5, "median").collect())
@@ -142,6 +145,7 @@ class SlotEncoder:
 
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str], min_rows: int = MIN_SLOT_ROWS) -> SlotEncoder:
+        """Fit from one count of all values; nulls count towards the commonest value, which fills them."""
         counts = _long_form(rows, features, "string").groupBy("feature", "value").agg(F.count("*").alias("n"))
         counts = materialize(counts, "category-counts")
         summary = counts.groupBy("feature").agg(
@@ -195,6 +199,7 @@ class Preparation:
 
     @classmethod
     def fit(cls, rows: DataFrame, features: FeatureSet) -> Preparation:
+        """Fit the scaler and the encoder on a stored table of training rows."""
         scaler, encoder = concurrently(
             rows.sparkSession,
             [lambda: NumericScaler.fit(rows, features.numeric), lambda: SlotEncoder.fit(rows, features.categorical)],

@@ -12,7 +12,7 @@ from pyspark.sql.types import ArrayType
 from threadmill.sources.scratch import materialize
 
 # A window partition holds about this many rows, until that would take more than MAX_SLICES.
-SLICE_ROWS = 100_000
+SLICE_ROWS = 10_000
 MAX_SLICES = 20_000
 SAMPLES_PER_SLICE = 10
 
@@ -64,18 +64,18 @@ def with_summary_rank(summary: DataFrame, group: Sequence[str], order: Keys, nam
 def with_running_sums(rows: DataFrame, group: Sequence[str], order: Keys, columns: Sequence[str]) -> DataFrame:
     """Add ``<column>_running``, the sum up to and including the row, and ``<column>_total`` per group.
 
-    A plain window would give each group to one task. Here the sorted table is cut into slices of
-    about equal size, wherever the cuts fall; sums run within a slice, and a group that was cut gets
-    the sums of its other slices added.
+    A plain window gives each group to one task, so it is used only if all groups are measured to be
+    small. Otherwise the sorted table is cut into slices of about equal size, wherever the cuts fall;
+    sums run within a slice, and a group that was cut gets the sums of its other slices added.
 
     ``order`` holds rising keys (see ``rising``) that tell all rows of a group apart. The key
     columns are scanned several times, so ``rows`` should come from a stored table.
     """
-    count = rows.count()
-    slices = min(math.ceil(count / SLICE_ROWS), MAX_SLICES)
-    if slices <= 1:
+    count, largest = rows.groupBy(*group).count().agg(F.sum("count"), F.max("count")).first()
+    if not count or largest <= max(SLICE_ROWS, count / MAX_SLICES):
         return _with_window_sums(rows, group, order, columns)
 
+    slices = min(math.ceil(count / SLICE_ROWS), MAX_SLICES)
     parts = [*group, "_slice"]
     sliced = _with_slice(rows, count, [*group, *order], slices)
     sums = sliced.groupBy(*parts).agg(*[F.sum(column).alias(column) for column in columns])
@@ -89,8 +89,8 @@ def with_running_sums(rows: DataFrame, group: Sequence[str], order: Keys, column
             *[f"{column}_total - {column} AS _cut_{column}_total" for column in columns],
         )
     )
-    # A cut divides one group at most, so this side has no more than two rows per cut.
     cut_groups = materialize(cut_groups, "cut-groups")
+    # A cut divides one group at most, so the broadcast has no more than two rows per cut.
     joined = _with_window_sums(sliced, parts, order, columns).join(
         F.broadcast(cut_groups), [F.col(part).eqNullSafe(F.col(f"_cut_{part}")) for part in parts], "left"
     )

@@ -111,9 +111,11 @@ class Workspace:
         return require_columns(table, needs, places)
 
     def landed(self) -> DataFrame:
+        """The rows of the comment files as they arrived, copies included."""
         return self.inputs.read("raw_comments", needs=[*COMMENT_KEY, *LANDING_ORDER])
 
     def combined(self) -> DataFrame:
+        """The landed rows with one copy of each comment per post."""
         return self.stored(COMBINED) or combine_comments(self.landed())
 
     def readable(self) -> DataFrame:

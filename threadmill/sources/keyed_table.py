@@ -28,6 +28,7 @@ class KeyedTable:
         self._keys = list(keys)
 
     def exists(self, before: int | None = None) -> bool:
+        """Whether any write has committed, or any before the version ``before``."""
         return bool(self._live_folders(before))
 
     def read(self, before: int | None = None) -> DataFrame:
