@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from threadmill.sources.scratch import materialize, materialize_with_size
 
-# Measured as Parquet.
-MAX_BROADCAST_BYTES = 8 * 1024 * 1024
+# Measured on the decoded rows.
+MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 # A key is hot if it has more rows than this and more than one part in MAX_HOT_KEYS of all rows.
 HOT_KEY_ROWS = 500_000
 MAX_HOT_KEYS = 20_000
@@ -27,16 +27,20 @@ def join_group_values(rows: DataFrame, per_group: DataFrame, keys: Sequence[str]
         joined = rows.join(F.broadcast(values), list(keys), how)
     else:
         joined = _salted_join(rows, values, list(keys), how)
-    return joined.selectExpr(*rows.columns, *values.drop(*keys).columns)
+    return joined.select(*rows.columns, *values.drop(*keys).columns)
 
 
 def _salted_join(rows: DataFrame, values: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """Divide the rows of each hot key into parts, and repeat that key's values for every part."""
+    """Divide the rows of each hot key into parts, and repeat that key's values for every part.
+
+    Rows with a null key match nothing, so they may go anywhere.
+    """
     sizes = materialize(rows.groupBy(*keys).agg(F.count("*").alias("_rows")), "key-sizes")
     part_rows = max(HOT_KEY_ROWS, (sizes.agg(F.sum("_rows")).first()[0] or 0) / MAX_HOT_KEYS)
     # By the choice of part_rows, fewer than MAX_HOT_KEYS keys can exceed it.
     hot = F.broadcast(sizes.select(*keys, F.ceil(F.col("_rows") / part_rows).alias("_parts")).where("_parts > 1"))
     parts = F.coalesce("_parts", F.lit(1))
-    spread = rows.join(hot, keys, "left").withColumn("_part", F.pmod(F.xxhash64(*rows.columns), parts))
+    salt, keyless = F.xxhash64(*rows.columns), F.expr(" OR ".join(f"`{key}` IS NULL" for key in keys))
+    spread = rows.join(hot, keys, "left").withColumn("_part", F.when(keyless, salt).otherwise(F.pmod(salt, parts)))
     repeated = values.join(hot, keys, "left").withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
     return spread.join(repeated, [*keys, "_part"], how)

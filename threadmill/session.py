@@ -28,8 +28,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def is_single_machine(spark: SparkSession) -> bool:
-    """Whether all tasks run on this machine."""
-    return spark.sparkContext.master.startswith("local")
+    """Whether all tasks run in this session's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def group_count(spark: SparkSession, size: int, group_size: int) -> int:
+    """Into how many groups to deal work of ``size``: enough for every task, and for ``group_size`` in each."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // group_size))
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list[Any]:

@@ -32,12 +32,6 @@ def modified_at(spark: SparkSession, path: str) -> int:
     return system.getFileStatus(target).getModificationTime()
 
 
-def total_bytes(spark: SparkSession, folder: str) -> int:
-    """The size of all files below a folder."""
-    system, target = resolve(spark, folder)
-    return system.getContentSummary(target).getLength()
-
-
 def arrow_uri(spark: SparkSession, path: str) -> str:
     """The path as the full URI by which ``pyarrow.fs`` can open it on an executor."""
     system, target = resolve(spark, path)

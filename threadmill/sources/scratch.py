@@ -12,12 +12,15 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from threadmill.session import is_single_machine
 from threadmill.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _made_in_block: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("scratch_tables")
 
@@ -37,15 +40,36 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return files.join(_application_folder(spark, shared_root(spark)), f"{label}-{uuid.uuid4().hex[:12]}")
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute ``rows`` once and return them read from a scratch table, with their lineage cut."""
-    return _stored_at(rows, new_folder(rows.sparkSession, label))
+def materialize(rows: DataFrame, label: str, **options: object) -> DataFrame:
+    """Compute ``rows`` once and return them read from a scratch table, with their lineage cut.
+
+    ``options`` go to the Parquet writer.
+    """
+    path = new_folder(rows.sparkSession, label)
+    rows.write.mode("errorifexists").options(**options).parquet(path)
+    _made_in_block.get([]).append((rows.sparkSession, path))
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialize_with_size(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
-    """``materialize``, and the size of the scratch table in bytes."""
-    path = new_folder(rows.sparkSession, label)
-    return _stored_at(rows, path), files.total_bytes(rows.sparkSession, path)
+    """``materialize``, and about how many bytes the rows take once they are decoded."""
+    varying = [field.name for field in rows.schema if not isinstance(field.dataType, NumericType)]
+    lengths = [f"coalesce(octet_length(CAST(`{name}` AS string)), 0)" for name in varying]
+    row_bytes = " + ".join([f"{8 * (len(rows.columns) + 1)}L", *lengths])
+    measured = Observation()
+    stored = materialize(rows.observe(measured, F.expr(f"sum({row_bytes}) AS bytes")), label)
+    return stored, measured.get["bytes"] or 0
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of each write in the block as soon as that write has committed."""
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
 
 
 @contextmanager
@@ -65,12 +89,6 @@ def releasing_scratch() -> Iterator[None]:
             system.delete(table, True)
 
 
-def _stored_at(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.mode("errorifexists").parquet(path)
-    _made_in_block.get([]).append((rows.sparkSession, path))
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 @functools.cache
 def _application_folder(spark: SparkSession, root: str) -> str:
     folder = files.join(root, f"threadmill-{uuid.uuid4().hex}")
