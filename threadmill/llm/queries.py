@@ -1,23 +1,71 @@
 """The operators applied, with production settings, to the tables of a corpus folder.
 
-Results carry digests in place of long texts, so that two runs can be compared cheaply.
+Results carry digests in place of long texts and token ids, so that two runs can be compared cheaply.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadmill.llm.decontamination import find_contamination
+from threadmill.llm.html_extraction import extract_main_text
+from threadmill.llm.packing import pack_pieces
+from threadmill.llm.quality import score_quality
+from threadmill.llm.secret_samples import starter_samples
+from threadmill.llm.secret_scan import PATTERNS, fit_secret_model, scan_secrets
+from threadmill.llm.simhash import near_duplicate_groups
 from threadmill.llm.suffix_sort import remove_repeated_bytes
 from threadmill.llm.suffix_trees import remove_repeated_passages
+from threadmill.llm.tokenizing import token_pieces
 from threadmill.sources.inputs import Inputs
 
+TOKENIZER_FILE = "byte_bpe_50k.json"
+SEQUENCE_TOKENS = 1024
+END_OF_DOCUMENT_ID = 2
+FOLDS = 5
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus."""
     return Inputs(spark, data_dir).read("documents", needs=["doc_id", "text"])
 
 
+def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The evaluation items that must not be trained on."""
+    return Inputs(spark, data_dir).read("benchmark", needs=["item_id", "text"])
+
+
+def read_trusted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids that are labelled as good, without the fold that is held out for evaluation."""
+    labels = Inputs(spark, data_dir).read("labels", needs=["doc_id", "quality"])
+    return labels.where((F.col("quality") == 1) & ~_is_held_out()).select("doc_id")
+
+
+def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """``token_pieces`` with the production vocabulary; the folder defaults to the variable ``TOKENIZER_DIR``."""
+    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    return token_pieces(docs, tokenizer_file, SEQUENCE_TOKENS, END_OF_DOCUMENT_ID)
+
+
+def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mark the documents that share 13 words with a benchmark item, two of which may be substituted."""
+    return find_contamination(read_documents(spark, data_dir), read_benchmark(spark, data_dir)).select(
+        "doc_id",
+        "contaminated",
+        F.size(F.array_distinct("overlaps.item_id")).cast("long").alias("n_items"),
+        F.coalesce(F.array_max("overlaps.words"), F.lit(0)).alias("longest_overlap_words"),
+        _listed(F.col("overlaps"), "item_id").alias("spans"),
+    )
+
+
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of every page."""
+    return extract_main_text(Inputs(spark, data_dir).read("pages", needs=["page_id", "url", "html"]))
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the 50-word passages that an earlier document has; count and digest the words per document."""
     remaining = remove_repeated_passages(read_documents(spark, data_dir))
@@ -27,6 +75,39 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def best_fit_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Tokenise all documents and give each piece its place in a sequence of 1,024 tokens."""
+    pieces = training_pieces(read_documents(spark, data_dir), tokenizer_dir)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the secrets in every document; count and digest those that the fixed patterns find."""
+    scanned = scan_secrets(read_documents(spark, data_dir), fit_secret_model(starter_samples(spark)))
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("findings", lambda finding: finding["kind"].isin(*kinds))
+
+    return scanned.select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERNS),
+        F.sha2(_listed(of_kind(*PATTERNS), "kind"), 256).alias("base_sha256"),
+        _listed(F.col("findings"), "kind").alias("spans"),
+    )
+
+
+def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a model that has seen no label of the held-out fold."""
+    scored = score_quality(read_documents(spark, data_dir), read_trusted(spark, data_dir))
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", "predicted")
+
+
+def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its SimHash and the smallest id among its near duplicates."""
+    groups = near_duplicate_groups(read_documents(spark, data_dir))
+    return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
+
+
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the 100-byte strings that start earlier in the corpus; count and digest the bytes per document."""
     return remove_repeated_bytes(read_documents(spark, data_dir)).select(
@@ -38,5 +119,14 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _is_held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % FOLDS).eqNullSafe(0)
+
+
 def _total_length(spans: str) -> Column:
     return F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+
+
+def _listed(spans: Column, label: str) -> Column:
+    """Spans as ``label:start:end``, joined by commas."""
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span[label], span["start"], span["end"])), ",")
