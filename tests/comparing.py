@@ -6,7 +6,11 @@ import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
+import onnxruntime
 import pyarrow as pa
+import pyarrow.parquet as pq
+from tokenizers import Tokenizer
 
 
 def run_sql(statement: str, folder: str | Path) -> pa.Table:
@@ -18,6 +22,16 @@ def run_sql(statement: str, folder: str | Path) -> pa.Table:
         return database.sql(statement).to_arrow_table()
 
 
+def encoded_one_by_one(folder: Path, texts: list[str]) -> np.ndarray:
+    """The embeddings that the folder's sentence model gives to whole texts, without batches or padding."""
+    (model,) = pq.read_table(folder / "sentence_model.parquet").to_pylist()
+    tokenizer, network = Tokenizer.from_str(model["tokenizer"]), onnxruntime.InferenceSession(model["network"])
+    ids = (np.array([tokenizer.encode(text).ids]) for text in texts)
+    states = (network.run(None, {"input_ids": own, "attention_mask": np.ones_like(own)})[0][0] for own in ids)
+    means = np.array([own.mean(axis=0) for own in states])
+    return means / np.linalg.norm(means, axis=1, keepdims=True)
+
+
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Same columns, types and rows; doubles may differ by rounding error."""
     assert _layout(actual) == _layout(expected)

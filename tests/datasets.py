@@ -59,7 +59,7 @@ _ODD_RULES = [
 def altered_copy(source: Path, target: Path, **changes: Callable[[pa.Table], pa.Table]) -> Path:
     """Copy the input tables, passing each named one through its function."""
     target.mkdir(exist_ok=True)
-    for name in (*GROWING_TABLES, *SETTINGS_TABLES):
+    for name in (*GROWING_TABLES, *SETTINGS_TABLES, "sentence_model"):
         table = pq.read_table(source / f"{name}.parquet")
         pq.write_table(changes[name](table) if name in changes else table, target / f"{name}.parquet")
     return target

@@ -5,10 +5,12 @@ import io
 import json
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tests import datasets
 from threadmill.operators.fetches import vote_estimates
 from threadmill.operators.threads import thread_roots
 from threadmill.plans import collection, combining
@@ -53,6 +55,36 @@ def test_landed_files_feed_the_stages_with_the_same_comments(spark, small_dir, s
     }
 
 
+def test_landing_again_keeps_earlier_ids_and_appends_only_what_is_new(spark, small_dir, tmp_path, store):
+    folder = tmp_path / "files"
+    folder.mkdir()
+    for name, records in [("m.csv", "m1\nm2\n"), ("a.csv", "a1\n"), ("m.csv", "m0\nm1\nm2\n"), ("a.csv", "a1\n")]:
+        (folder / name).write_text(f"comment_id\n{records}")
+        landed = combining.land_comment_files(spark, small_dir, store.root, str(folder))
+    assert sorted(landed.select("row_id", "comment_id").collect()) == [(1, "m1"), (2, "m2"), (3, "a1"), (4, "m0")]
+
+
+def test_every_post_with_an_id_gets_a_file_of_its_own(spark, small_dir, tmp_path, store):
+    ids = ["é", "è", "語", "a/b", "a b", "a_b", "x" * 300, "x" * 301, "quiet", None]
+    posts = [{"fetch_id": n, "url": f"forum.example/{n}", "post_id": own, "title": "t"} for n, own in enumerate(ids)]
+    cells = [["URL", "Comments"], *([post["url"], "500"] for post in posts)]
+    made_up = {
+        "tracker_rows": [{"line_id": number, "sheet": "s", "cells": line} for number, line in enumerate(cells)],
+        "fetched_posts": [post | {"fetched_at": 0, "subreddit": "r"} for post in posts],
+        "fetched_comments": [{"listing_id": n, "fetch_id": n, "comment_id": "c"} for n in range(10) if ids[n] != "quiet"],
+    }
+    changes = {name: lambda old, rows=rows: pa.Table.from_pylist(rows, old.schema) for name, rows in made_up.items()}
+    collection.collect_tracked_posts(spark, datasets.altered_copy(small_dir, tmp_path / "input", **changes), store.root)
+
+    saved = dict(store.read("post_metadata").select("post_id", "saved_file").collect())
+    assert saved.pop(None) is None
+    lines = {own: sum(part.read_text().count("\n") for part in Path(path).glob("*.csv")) for own, path in saved.items()}
+    assert lines == {**dict.fromkeys(ids[:8], 2), "quiet": 1}
+    assert store.read_json("reports/collection")["comments_in_no_file"] == 1
+    combined = combining.combine_comment_files(spark, small_dir, files_dir=store.path("post_files"))
+    assert {f"{own}_r_t.csv" for own in ids[:6]} < {row.source_file for row in combined.collect()}
+
+
 def test_a_folder_without_csv_files_is_an_error(spark, small_dir, tmp_path):
     (tmp_path / "notes.txt").write_text("post_id\n1\n")
     with pytest.raises(FileNotFoundError, match="No CSV files"):

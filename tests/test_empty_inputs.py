@@ -7,7 +7,7 @@ import pytest
 from tests import datasets
 from tests.running import results_in_background
 from threadmill.cli import jobs
-from threadmill.plans import combining, dashboard, labelling, topics, views
+from threadmill.plans import combining, dashboard, labelling, publishing, topics, views
 
 # The reports that have a fixed number of rows, whatever the input.
 FIXED_ROWS = {
@@ -21,8 +21,10 @@ FIXED_ROWS = {
     "engagement_classification_report": 5,
     "engagement_confusion_matrix": 10,
     "view_overview_kpis": 12,
+    "run_public_dashboard": 12,
+    "write_dashboard_pages": 12,
 }
-FOLDER_JOBS = (combining.combine_comment_files, combining.land_comment_files)
+FOLDER_JOBS = (combining.combine_comment_files, combining.land_comment_files, publishing.analyse_comment_files)
 
 
 @pytest.fixture(scope="module")

@@ -171,3 +171,12 @@ def test_ranking_quality_of_perfect_tied_and_one_class_rankings(table):
         ("perfect", 2, 1, 1.0, 1.0),
         ("tied", 4, 1, 0.5, 0.25),
     ]
+
+
+def test_a_retrain_without_both_classes_leaves_no_model_to_score_with(spark, small_dir, store):
+    table = engagement.FeatureTable(engagement.engagement_feature_table(spark, small_dir), 1.0).split()
+    engagement.train_models(table, "full", store, [LOGISTIC])
+    assert engagement.write_scores(table.rows, store).count() == table.rows.count()
+    one_class = engagement.FeatureTable(table.rows.where("high_engagement = 0"), 2.0)
+    assert engagement.train_models(one_class, "full", store) == []
+    assert engagement.write_scores(table.rows, store).count() == 0

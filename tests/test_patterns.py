@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -50,6 +51,17 @@ def test_a_match_at_the_end_of_a_very_long_text(assert_matches_like_python):
     assert_matches_like_python([r"\bapplied\s+.*\bno\s+reply\b"], ["applied " + "and waited " * 100_000 + "no reply"])
 
 
+def test_repeated_groups_are_safe_on_long_texts(assert_matches_like_python):
+    patterns = [r"lost(.|\n)*job", r"(\w+\s)+job", r"\blost(?:\s\w+){2,}\sjob", r"\bjob\b"]
+    assert_matches_like_python(patterns, ["lost " + "my\nold " * 15_000 + "job", "lost", None])
+
+
+def test_any_number_of_patterns(assert_matches_like_python):
+    names = ["".join(letters) for letters in product("abcdefghijkl", repeat=4)]
+    patterns = [rf"\b{name}\b" for name in names[:20_001]] + [f"{name}$" for name in names[-400:]]
+    assert_matches_like_python(patterns, [f"{names[0]} {names[20_000]} x{names[-1]}"])
+
+
 def test_substrings_are_literal_and_match_inside_words(table):
     hits = matching_substrings(F.col("text"), ["it", " it ", "a.c", "UP"])
     rows = table("text string", ("WITH abc UP",), ("do it a.c",), (None,))

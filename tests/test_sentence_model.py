@@ -5,9 +5,12 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from tests.comparing import encoded_one_by_one, run_sql
 from threadmill.functions.vectors import DIMENSIONS_SETTING
-from threadmill.operators.encoding import encode_with_model
+from threadmill.operators.encoding import SentenceModel
 from threadmill.plans import topics
+from threadmill.plans.cleaning_sql import CLEAN_FEATURES
+from threadmill.sources.keyed_table import KeyedTable
 
 pytest.importorskip("onnxruntime")
 tokenizers = pytest.importorskip("tokenizers")
@@ -47,20 +50,56 @@ def model_dir(tmp_path) -> str:
     return str(tmp_path)
 
 
-def test_every_token_counts_even_beyond_the_models_window(table, model_dir):
+@pytest.fixture
+def three_dimensions(spark):
+    spark.conf.set(DIMENSIONS_SETTING, "3")
+    yield
+    spark.conf.unset(DIMENSIONS_SETTING)
+
+
+@pytest.fixture
+def only_comments(small_dir, tmp_path):
+    (tmp_path / "raw_comments.parquet").write_bytes((small_dir / "raw_comments.parquet").read_bytes())
+    return tmp_path
+
+
+def test_every_token_counts_even_beyond_the_models_window(spark, table, model_dir, three_dimensions):
     bodies = {"long": "early " * 30 + "late " * 40, "short": "late"}
     comments = table("comment_id string, comment_body string", *bodies.items())
-    encoded = dict(encode_with_model(comments.coalesce(1), model_dir, window_tokens=8).collect())
+    encoded = dict(SentenceModel.from_folder(spark, model_dir, window_tokens=8).encode(comments.coalesce(1)).collect())
     assert encoded == {"long": pytest.approx([0, 0.6, 0.8]), "short": [0, 0, 1]}
 
 
-def test_encoded_vectors_are_saved_and_close_the_caches_gaps(spark, small_dir, tmp_path, store, model_dir):
-    (tmp_path / "raw_comments.parquet").write_bytes((small_dir / "raw_comments.parquet").read_bytes())
-    spark.conf.set(DIMENSIONS_SETTING, "3")
-    try:
-        for source in ("model", "cache"):
-            encoded = topics.encode_sentence_embeddings(spark, tmp_path, store.root, model_dir)
-            assert {row.source for row in encoded.collect()} == {source}
-        assert topics.embedding_cache_gaps(spark, tmp_path, store.root).count() == 0
-    finally:
-        spark.conf.unset(DIMENSIONS_SETTING)
+def test_encoded_vectors_are_saved_and_close_the_caches_gaps(spark, only_comments, store, model_dir, three_dimensions):
+    for source in ("model", "cache"):
+        encoded = topics.encode_sentence_embeddings(spark, only_comments, store.root, model_dir)
+        assert {row.source for row in encoded.collect()} == {source}
+    assert topics.embedding_cache_gaps(spark, only_comments, store.root).count() == 0
+
+
+def test_an_edited_text_is_encoded_again(spark, table, store, model_dir, three_dimensions):
+    model, saved = SentenceModel.from_folder(spark, model_dir), KeyedTable(store, "vectors", ["comment_id"])
+    cache = table("comment_id string, embedding array<float>", ("given", [1.0, 0.0, 0.0]))
+    for body in ("early", "late"):
+        comments = table("comment_id string, comment_body string", ("given", "x"), ("same", "early"), ("edited", body))
+        found = {row.comment_id: row[1:] for row in topics.embed(comments, cache, saved, model).collect()}
+    assert found == {"given": ([1, 0, 0], "cache"), "same": ([0, 1, 0], "cache"), "edited": ([0, 0, 1], "model")}
+
+
+def test_a_model_of_another_width_fails_before_anything_is_saved(spark, small_dir, store, model_dir):
+    with pytest.raises(Exception, match="vectors have 3 numbers"):
+        topics.encode_sentence_embeddings(spark, small_dir, store.root, model_dir)
+    assert not KeyedTable(store, "encoded_vectors", ["comment_id"]).exists()
+
+
+def test_without_a_model_nothing_is_made_up(spark, only_comments):
+    with pytest.raises(FileNotFoundError, match="sentence_model"):
+        topics.encode_sentence_embeddings(spark, only_comments)
+
+
+def test_the_tables_model_gives_each_text_what_it_would_get_alone(spark, small_dir):
+    bodies = dict(run_sql(f"SELECT comment_id, comment_body FROM ({CLEAN_FEATURES})", small_dir).to_pandas().values)
+    encoded = topics.encode_sentence_embeddings(spark, small_dir).where("source = 'model'").collect()
+    assert encoded
+    alone = encoded_one_by_one(small_dir, [bodies[row.comment_id] for row in encoded])
+    np.testing.assert_allclose([row.embedding for row in encoded], alone, atol=1e-5)

@@ -12,7 +12,7 @@ from pyspark.errors import AnalysisException
 from threadmill.session import concurrently
 from threadmill.sources import csv_folder, files, keyed_table, scratch
 from threadmill.sources.csv_tables import read_csv, write_csv
-from threadmill.sources.inputs import Inputs, collect_settings
+from threadmill.sources.inputs import Inputs
 from threadmill.sources.keyed_table import KeyedTable
 
 
@@ -42,28 +42,31 @@ def test_csv_reader_accepts_a_byte_order_mark(spark, tmp_path):
     ]
 
 
-@pytest.mark.parametrize("whole_file_bytes", [10**6, 0], ids=["whole files", "split files"])
-def test_folder_records_equal_those_of_pythons_reader(spark, table, tmp_path, monkeypatch, whole_file_bytes):
-    monkeypatch.setattr(csv_folder, "WHOLE_FILE_BYTES", whole_file_bytes)
+def test_folder_records_equal_those_that_were_written(spark, table, tmp_path):
     texts = awkward_texts(400)
     records = [["a\nb", "c"], *[[*texts[start : start + 1 + start % 3], ""] for start in range(0, 400, 2)]]
     contents = {}
-    for name, ending, mark in [("plain.csv", "\n", ""), ("_a b+%41:é.csv", "\r\n", "\ufeff"), ("notes.txt", "\n", "")]:
+    for name, ending, mark in [("plain.csv", "\n", ""), ("_a b+%41:/é.csv", "\r\n", "\ufeff"), ("notes.txt", "\n", "")]:
         content = io.StringIO()
         for record in records:
             csv.writer(content, lineterminator=ending * 2).writerow(record)
         contents[name] = mark + content.getvalue()
     csv_folder.unpack_files(table("file_name string, content string", *contents.items()), str(tmp_path))
 
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
-    try:
-        found = csv_folder.read_csv_records(spark, str(tmp_path)).orderBy("source_file", "position").collect()
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
-    wanted = [(name, record) for name in ("_a b+%41:é.csv", "plain.csv") for record in records]
+    found = csv_folder.read_csv_records(spark, str(tmp_path)).orderBy("source_file", "position").collect()
+    wanted = [(name, record) for name in ("_a b+%41:/é.csv", "plain.csv") for record in records]
     assert [(row.source_file, [cell or "" for cell in row.cells]) for row in found] == wanted
 
 
+@pytest.mark.parametrize("records", [100, 40_000])
+def test_a_stray_quote_or_return_is_ordinary_text_in_a_file_of_any_size_or_name(spark, tmp_path, records):
+    padding = "x" * 900
+    (tmp_path / "_b.csv").write_text('0,my 27" screen\r!\r\n' + "".join(f"{n},{padding}\n" for n in range(1, records)))
+    found = csv_folder.read_csv_records(spark, str(tmp_path))
+    assert found.groupBy("source_file").count().collect() == [("_b.csv", records)]
+    assert found.where("position = 0").first().cells == ["0", 'my 27" screen\r!']
+
+
 def test_a_table_without_its_commit_marker_is_absent(store, table):
     store.write("half", table("id int", (1,)))
     Path(store.path("half/_SUCCESS")).unlink()
@@ -71,12 +74,12 @@ def test_a_table_without_its_commit_marker_is_absent(store, table):
         store.read("half")
 
 
-def test_an_empty_table_is_not_created_but_replaces_an_old_one(store, table):
+def test_an_empty_table_is_not_created_and_retires_an_old_one(store, table):
     store.write_unless_empty("errors", table("id int"))
     assert not Path(store.path("errors")).exists()
     store.write_unless_empty("errors", table("id int", (1,)))
     store.write_unless_empty("errors", table("id int"))
-    assert store.read("errors").count() == 0
+    assert not store.has("errors") and not any(Path(store.path("errors")).iterdir())
 
 
 def test_missing_inputs_are_named(spark, small_dir):
@@ -86,11 +89,6 @@ def test_missing_inputs_are_named(spark, small_dir):
         Inputs(spark, small_dir).read("stop_words", needs=["word", "weight"])
 
 
-def test_settings_beyond_their_limit_are_refused_not_cut(spark):
-    with pytest.raises(ValueError, match="More than 3 rules"):
-        collect_settings(spark.range(4), "rules", limit=3)
-
-
 def test_upserts_replace_by_key_across_snapshots(store, table, monkeypatch):
     monkeypatch.setattr(keyed_table, "CHANGES_PER_SNAPSHOT", 2)
     stored, wanted = KeyedTable(store, "scores", ["id"]), {}

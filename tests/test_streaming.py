@@ -41,3 +41,11 @@ def test_a_stream_resumes_after_an_uncommitted_batch(spark, dirty_dir, tmp_path,
     pq.write_table(rows.take(pieces[2]), landing / "2.parquet")
 
     assert_same_table(job(spark, folder, store.root).toArrow(), run_sql(statement, dirty_dir))
+
+
+def test_rows_added_to_a_single_input_file_are_picked_up(spark, dirty_dir, tmp_path, store):
+    folder = datasets.altered_copy(dirty_dir, tmp_path / "input", raw_comments=lambda rows: rows.slice(0, 300))
+    comments.stream_weak_labels(spark, folder, store.root)
+    datasets.altered_copy(dirty_dir, folder)
+    resumed = comments.stream_weak_labels(spark, folder, store.root)
+    assert_same_table(resumed.toArrow(), run_sql(final_tables_sql.LIVE_LABELS, dirty_dir))

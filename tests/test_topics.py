@@ -7,7 +7,6 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
-from tests import datasets
 from tests.comparing import run_sql
 from threadmill.functions.vectors import DIMENSIONS_SETTING
 from threadmill.operators import neighbours, similarity_search
@@ -134,6 +133,31 @@ def test_neighbours_in_crowded_cells_with_many_copies(table, monkeypatch):
     assert share_of_true_neighbours(found, pd.DataFrame(unit(vectors), index=ids)) >= 0.85
 
 
+@pytest.mark.parametrize("spread", [100, 1e-4], ids=["no structure", "near copies"])
+def test_neighbours_are_found_from_a_few_cells_by_descent(table, monkeypatch, caplog, spread):
+    monkeypatch.setattr(neighbours, "CELL_ROWS", 40)
+    monkeypatch.setattr(neighbours, "MAX_PROBES", 3)
+    vectors = (1 + spread * np.random.default_rng(3).normal(size=(2_000, 32))).astype(np.float32)
+    ids = [f"c{number:04}" for number in range(len(vectors))]
+    found = neighbours.nearest_neighbours(table(EMBEDDED, *zip(ids, vectors.tolist()))).toPandas()
+    assert share_of_true_neighbours(found, pd.DataFrame(unit(vectors), index=ids)) >= 0.85
+    assert "stalled" not in caplog.text
+
+
+def test_a_few_topics_get_names_of_their_own_and_the_fit_reports_convergence(spark, small_dir, store):
+    topics.fit_kmeans_topics(spark, small_dir, store.root, topics=5)
+    written = store.folder(topics.KMEANS_FOLDER)
+    names = [term for row in written.read("topic_info").collect() for term in row.terms[:4]]
+    assert len(names) == 20 and len(set(names)) >= 15
+    assert written.read_json("reports/fit")["iterations_to_converge"] > 0
+
+
+def test_any_number_of_anchors_is_searched(table):
+    vectors = np.random.default_rng(4).normal(size=(20_001, 32)).tolist()
+    anchors = load_anchors(table("topic_id bigint, anchor array<float>", *enumerate(vectors)))
+    assert assign_topics(table(EMBEDDED, ("last", vectors[-1])), anchors).first().topic_id == 20_000
+
+
 def test_a_lone_comment_has_no_neighbours_and_no_dense_topic(table):
     lone = table(EMBEDDED, ("only", [1.0] * 32))
     assert by_id(dense_topics(lone, neighbours.nearest_neighbours(lone)))["topic_id"].tolist() == [-1]
@@ -147,8 +171,12 @@ def test_dense_topics_recover_planted_groups_and_leave_scatter_as_noise(table):
     members = dense_topics(comments, neighbours.nearest_neighbours(comments))
     found = by_id(members)["topic_id"].to_numpy()
     assert (found == planted)[planted >= 0].all() and (found == planted)[planted < 0].mean() >= 0.8
-    again = by_id(assign_dense_topics(comments, density_model(members)))["topic_id"].to_numpy()
-    assert (again == found).mean() >= 0.98
+    groups = np.repeat([0, 1, 2, -1], 20)
+    new = chance.normal(size=(len(groups), 32)) * 0.04 + np.eye(32)[groups] * (groups >= 0)[:, None]
+    rows = [(f"n{number:03}", vector) for number, vector in enumerate([*new.tolist(), *(2 * vectors).tolist()])]
+    again = by_id(assign_dense_topics(comments.union(table(EMBEDDED, *rows)), density_model(members)))["topic_id"]
+    fitted, fresh, copies = np.split(again.to_numpy(), [len(found), len(found) + len(groups)])
+    assert (fitted == found).all() and (copies == found).all() and (fresh == groups).mean() >= 0.95
 
 
 def test_dense_topics_agree_with_the_standing_ones(spark, medium_dir, points, store):
@@ -159,21 +187,20 @@ def test_dense_topics_agree_with_the_standing_ones(spark, medium_dir, points, st
     assert dense["topic_size"].min() >= 40 and len(dense) > len(found) / 2
     assert pd.crosstab(dense["topic_id"], standing[dense.index]).max(axis=1).sum() >= 0.9 * len(dense)
     written = store.folder(topics.DENSITY_FOLDER)
-    for name in ("representative_comments", "model"):
-        assert {row.topic_id for row in written.read(name).collect()} == set(dense["topic_id"])
-
-
-def test_estimated_embeddings_resemble_held_out_ones_and_are_reused(spark, medium_dir, points, tmp_path, store):
-    def thin(cache):
-        return cache.filter(np.arange(len(cache)) % 10 > 0)
-
-    folder = datasets.altered_copy(medium_dir, tmp_path / "thinned", comment_vectors=thin)
-    found = by_id(topics.encode_sentence_embeddings(spark, folder, store.root))
-    assert found.index.is_unique and set(points.index) <= set(found.index)
-    held_out = found[(found["source"] == "estimated") & found.index.isin(points.index)]
-    truth, estimates = points.loc[held_out.index].to_numpy(), np.stack(held_out["embedding"])
-    assert (truth * estimates).sum(axis=1).mean() > (truth * np.roll(estimates, 100, axis=0)).sum(axis=1).mean() + 0.3
-    assert set(by_id(topics.encode_sentence_embeddings(spark, folder, store.root))["source"]) == {"cache"}
+    assert {row.topic_id for row in written.read("representative_comments").collect()} == set(dense["topic_id"])
+
+    saved_at = written.finished_at("model")
+    assigned = by_id(topics.assign_density_topics(spark, medium_dir, store.root))
+    assert len(assigned) > len(found) and assigned["topic_id"][found.index].equals(found["topic_id"])
+
+    compared = {row.method: row for row in topics.compare_topic_models(spark, medium_dir, store.root).collect()}
+    centres = unit(points.loc[dense.index].groupby(dense["topic_id"]).transform("mean").to_numpy())
+    tightness = (centres * points.loc[dense.index].to_numpy()).sum(axis=1).mean()
+    noise, sizes = len(found) - len(dense), dense["topic_size"]
+    assert compared["density"][1:] == pytest.approx(
+        (len(found), noise, noise / len(found), dense["topic_id"].nunique(), sizes.min(), sizes.max(), tightness)
+    )
+    assert compared["kmeans"][1:5] == (len(found), 0, 0.0, 45) and written.finished_at("model") == saved_at
 
 
 def test_an_absent_cache_counts_as_empty(spark, small_dir, tmp_path, store):

@@ -9,14 +9,25 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from threadmill.plans import cleaning, collection, combining, dashboard, engagement, labelling, stages, topics, views
+from threadmill.plans import (
+    cleaning,
+    collection,
+    combining,
+    dashboard,
+    engagement,
+    labelling,
+    publishing,
+    stages,
+    topics,
+    views,
+)
 from threadmill.session import build_session
 from threadmill.sources.csv_tables import write_csv
 from threadmill.streaming import comments as comment_streams
 from threadmill.streaming import posts as post_streams
 from threadmill.streaming import topics as topic_streams
 
-BATCH_MODULES = (stages, collection, combining, cleaning, labelling, topics, engagement, dashboard, views)
+BATCH_MODULES = (stages, collection, combining, cleaning, labelling, topics, engagement, dashboard, publishing, views)
 STREAM_MODULES = (comment_streams, post_streams, topic_streams)
 
 

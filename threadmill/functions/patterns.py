@@ -1,4 +1,4 @@
-r"""Matching curators' regular expressions against text, inside the JVM.
+r"""Matching curators' regular expressions against text, nearly always inside the JVM.
 
 Patterns ignore case throughout Unicode, word characters are letters, digits and the underscore, and
 a dot matches anything but a line feed.
@@ -6,15 +6,20 @@ a dot matches anything but a line feed.
 Trying a few hundred patterns in turn would scan each text a few hundred times. Nearly all of them
 open with a word (``\blaid\s+off\b``), so one scan first finds the opening words that might be
 completed, and only the patterns that open with those are tried.
+
+The JVM's matcher recurses once for each round of a repeated group, and a long text would overflow its stack.
+Such patterns are therefore matched by Python's, on Arrow batches, as are patterns that arrive as data.
 """
 
 from __future__ import annotations
 
+import functools
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.errors import IllegalArgumentException
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +39,9 @@ WORD_ESCAPES = {
 # The letters that equal an ASCII letter when case is ignored but do not lower-case to it.
 ASCII_TWINS = {"İ": "i", "ı": "i", "ſ": "s"}
 
+# Patterns that must each be tried on every text become expressions of the plan only up to this number.
+MAX_PLANNED_PATTERNS = 200
+
 _ESCAPE = re.compile(r"\\Q.*?(?:\\E|\Z)|\\.", re.DOTALL)
 _CLASS = r"\[(?:[^\[\]\\]|\\[sSdDwW\W])+\]"
 # A word, or a choice of words, followed by nothing but literals, classes, groups and plain repetition.
@@ -52,13 +60,14 @@ class _Opening(NamedTuple):
 
 
 def invalid_patterns(spark: SparkSession, patterns: Iterable[str]) -> set[str]:
-    """Those of ``patterns`` that the JVM, which will run them, cannot compile."""
+    """Those of ``patterns`` that Python or the JVM cannot compile; either may be the one to run them."""
     compile_pattern = getattr(spark._jvm, "java.util.regex.Pattern").compile
     invalid = set()
     for pattern in set(patterns):
         try:
+            re.compile(pattern)
             compile_pattern(to_java_regex(pattern))
-        except IllegalArgumentException:
+        except (re.error, OverflowError, IllegalArgumentException):
             invalid.add(pattern)
     return invalid
 
@@ -74,16 +83,36 @@ def matching_patterns(text: Column, patterns: Sequence[str]) -> Column:
     Null text counts as empty.
     """
     text = F.coalesce(text, F.lit(""))
-    openings, always_tried = [], []
+    openings, planned, batched = [], [], {}
     for position, pattern in enumerate(patterns):
         parts = _OPENS_WITH_WORD.fullmatch(pattern)
-        if parts and not _branches_at_top(parts["rest"]):
+        if re.search(r"\)[*+{]", _outline(pattern)):
+            batched[position] = pattern
+        elif parts and not _branches_at_top(parts["rest"]):
             words = (parts["word"] or parts["choice"]).lower().split("|")
             openings += [_Opening(word, parts["rest"], position) for word in words]
+        elif len(planned) < MAX_PLANNED_PATTERNS:
+            planned.append(F.when(text.rlike(to_java_regex(pattern)), position))
         else:
-            always_tried.append(F.when(text.rlike(to_java_regex(pattern)), position))
-    hits = once_per_row(_fold_case(text), lambda folded: _matching_openings(folded, openings))
-    return F.concat(hits, F.array_compact(F.array(*always_tried))) if always_tried else hits
+            batched[position] = pattern
+    hits = [once_per_row(_fold_case(text), lambda folded: _matching_openings(folded, openings))]
+    if planned:
+        hits.append(F.array_compact(F.array(*planned)))
+    if batched:
+        hits.append(_matching_in_batches(text, batched))
+    return F.concat(*hits)
+
+
+def matches_own_pattern(text: Column, pattern: Column) -> Column:
+    """Whether each row's pattern matches anywhere in its text. A null or an invalid pattern matches nothing."""
+
+    @F.arrow_udf("boolean")
+    def search(texts: pa.Array, patterns: pa.Array) -> pa.Array:
+        compiled = functools.cache(_compile)
+        pairs = zip(texts.to_pylist(), patterns.to_pylist())
+        return pa.array([None not in pair and bool(compiled(pair[1]).search(pair[0])) for pair in pairs], pa.bool_())
+
+    return search(text, pattern)
 
 
 def matching_substrings(text: Column, literals: Sequence[str]) -> Column:
@@ -96,6 +125,28 @@ def matching_substrings(text: Column, literals: Sequence[str]) -> Column:
     )
 
 
+def _compile(pattern: str) -> re.Pattern:
+    try:
+        return re.compile(pattern, re.IGNORECASE)
+    except (re.error, OverflowError):
+        return re.compile("(?!)")
+
+
+def _matching_in_batches(text: Column, patterns: dict[int, str]) -> Column:
+    @F.arrow_udf("array<int>")
+    def match_rules(texts: pa.Array) -> pa.Array:
+        searches = [(position, _compile(pattern).search) for position, pattern in patterns.items()]
+        hits = [[position for position, search in searches if search(text)] for text in texts.to_pylist()]
+        return pa.array(hits, pa.list_(pa.int32()))
+
+    return match_rules(text)
+
+
+def _outline(pattern: str) -> str:
+    """The pattern with a letter in place of each class and escape, so that only its structure is left."""
+    return re.sub(rf"{_CLASS}|\\.", "x", pattern)
+
+
 def _fold_case(text: Column) -> Column:
     """The text in lower case, behind a space so that every word has a character before it."""
     for twin, letter in ASCII_TWINS.items():
@@ -140,7 +191,7 @@ def _any_opening(openings: Sequence[_Opening]) -> str:
 
 def _branches_at_top(rest: str) -> bool:
     """Whether a ``|`` stands outside all groups, so that the opening word is only one alternative."""
-    outline, groups = re.sub(rf"{_CLASS}|\\.", "", rest), 1
+    outline, groups = _outline(rest), 1
     while groups:
         outline, groups = re.subn(r"\([^()]*\)", "", outline)
     return "|" in outline

@@ -49,3 +49,9 @@ def display_name(label: Column) -> Column:
     runs = F.regexp_extract_all(F.replace(label, F.lit("_"), F.lit(" ")), F.lit(r"\p{L}+|\P{L}+"), 0)
     titled = F.transform(runs, lambda run: F.concat(F.upper(F.left(run, F.lit(1))), F.lower(F.substr(run, F.lit(2)))))
     return F.coalesce(F.array_join(titled, ""), F.lit("Unknown"))
+
+
+def row_digest(*columns: Column | str) -> Column:
+    """32 bytes that change whenever any of the values does, also between null and empty."""
+    exact_times = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timeZone": "UTC"}
+    return F.unhex(F.sha2(F.to_json(F.struct(*columns), exact_times), 256))

@@ -92,9 +92,13 @@ def nearest_centres(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
 def most_similar(seekers: np.ndarray, members: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """For each unit-length seeker, the indices of its ``count`` most similar members and their cosines, unsorted."""
     count = min(count, len(members))
-    columns = np.ascontiguousarray(-members.T, dtype=np.float32)
+    # Measured from the members' mean, even near copies differ by more than single precision's rounding.
+    origin = members.mean(axis=0)
+    columns = np.ascontiguousarray((origin - members).T, dtype=np.float32)
+    half_squares = 0.5 * (columns * columns).sum(axis=0)
     best, cosines = [], []
     for tile in tiles(seekers, len(members) + count * members.shape[1]):
-        best.append(np.argpartition(tile.astype(np.float32) @ columns, count - 1, axis=1)[:, :count].copy())
+        distances = (tile - origin).astype(np.float32) @ columns + half_squares
+        best.append(np.argpartition(distances, count - 1, axis=1)[:, :count].copy())
         cosines.append(np.einsum("nd,nkd->nk", tile, members[best[-1]]))
     return np.concatenate(best), np.concatenate(cosines)

@@ -5,6 +5,8 @@ A feature whose input column is absent is skipped, because older exports lack so
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,9 +45,9 @@ def readable_comments(combined: DataFrame) -> DataFrame:
     return _with_typed_values(combined.where(has_text()) if "comment_body" in combined.columns else combined)
 
 
-def clean_comments(readable: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """One row per comment id with at least ``min_words`` words, with its lengths, delay and months."""
-    first = keep_first(readable.where(_is_analysable(min_words)), ["comment_id"], LANDING_ORDER)
+def clean_comments(readable: DataFrame, min_words: int = MIN_WORDS, order: Sequence[str] = LANDING_ORDER) -> DataFrame:
+    """Per comment id the first row in ``order`` with at least ``min_words`` words, with lengths, delay and months."""
+    first = keep_first(readable.where(_is_analysable(min_words)), ["comment_id"], order)
     return _with_timing(_with_lengths(first))
 
 
@@ -59,15 +61,17 @@ def clean_comments_without_text(landed: DataFrame, min_words: int = MIN_WORDS) -
     return _with_timing(_with_typed_values(keep_first(usable, ["comment_id"], LANDING_ORDER)))
 
 
-def with_thread_position(comments: DataFrame, thread_size: bool = False) -> DataFrame:
+def with_thread_position(
+    comments: DataFrame, thread_size: bool = False, order: Sequence[str] = LANDING_ORDER
+) -> DataFrame:
     """Add ``comment_order_within_post`` and, if asked, ``scraped_comment_count``; null without a post.
 
-    Scans ``comments`` more than once, so they should come from a stored table.
+    Equal times go by ``order``. Scans ``comments`` more than once, so they should come from a stored table.
     """
     if "post_id" not in comments.columns:
         return comments
     has_time = "created_utc" in comments.columns
-    order = [*(rising(F.col("created_utc")) if has_time else []), *LANDING_ORDER]
+    order = [*(rising(F.col("created_utc")) if has_time else []), *order]
     added = ["comment_order_within_post", *(["scraped_comment_count"] if thread_size else [])]
     numbered = with_position(comments.drop(*added), ["post_id"], order, *added)
     numbered = numbered.withColumns({name: F.expr(f"if(post_id IS NULL, NULL, {name})") for name in added})

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
 from threadmill.functions.numbers import parse_number
+from threadmill.functions.text import row_digest
 from threadmill.operators.joins import join_group_values
 from threadmill.operators.ranking import keep_first, with_position
-from threadmill.sources.inputs import COMMENT_FILE_COLUMNS, SCHEMAS, collect_settings
+from threadmill.sources.inputs import COMMENT_FILE_COLUMNS, SCHEMAS
+from threadmill.sources.scratch import materialize
 
 COMMENT_KEY = ("post_id", "comment_id")
 # Of several copies the first in this order is kept, so that the time of arrival does not matter.
@@ -39,7 +41,7 @@ def align_records(records: DataFrame, headers: DataFrame) -> tuple[DataFrame, Da
     """
     data = join_group_values(records, headers, ["part"]).where("position > header_position")
     found = headers.select(F.explode("header").alias("name")).dropna().distinct()
-    extra = sorted({row.name for row in collect_settings(found, "column names")} - set(COMMENT_FILE_COLUMNS))
+    extra = sorted({row.name for row in found.collect()} - set(COMMENT_FILE_COLUMNS))
     lineage = [*RECORD_ORDER, "landed_at"]
     fields = [
         F.get("cells", (F.array_position("header", name) - 1).cast("int")).alias(column)
@@ -54,11 +56,11 @@ def align_records(records: DataFrame, headers: DataFrame) -> tuple[DataFrame, Da
 
 def combine_records(well_formed: DataFrame) -> DataFrame:
     """``combine_comments`` for the records of ``align_records``."""
-    return keep_first(well_formed, COMMENT_KEY, RECORD_ORDER).drop("part", "position", "landed_at")
+    return keep_first(well_formed, COMMENT_KEY, RECORD_ORDER)
 
 
 def as_landed_rows(well_formed: DataFrame) -> DataFrame:
-    """The records of ``align_records`` in the layout of the landed rows, numbered in file order; copies stay."""
+    """Records of ``align_records`` in the layout of the landed rows, numbered from 1 in file order."""
     layout = StructType.fromDDL(SCHEMAS["raw_comments"])
     numbers = {
         name: parse_number(F.col(name)).try_cast(layout[name].dataType)
@@ -69,6 +71,15 @@ def as_landed_rows(well_formed: DataFrame) -> DataFrame:
     return with_position(records, [], RECORD_ORDER, "row_id").select(*layout.names)
 
 
+def not_yet_landed(rows: DataFrame, landed: DataFrame) -> DataFrame:
+    """Those of ``as_landed_rows`` that have not landed from the same file before, numbered on from the last id."""
+    digest = row_digest("source_file", *COMMENT_FILE_COLUMNS)
+    new = rows.join(landed.select(digest.alias("_landed")).distinct(), digest == F.col("_landed"), "left_anti")
+    numbered = with_position(materialize(new, "new-rows"), [], ["row_id"], "_number")
+    last_id = landed.agg(F.max("row_id")).first()[0] or 0
+    return numbered.withColumn("row_id", F.col("_number") + last_id).select(*rows.columns)
+
+
 def removal_by_file(landed: DataFrame) -> DataFrame:
     """For each file, how many rows landed and how many were redelivered, duplicate or kept."""
     deliveries = landed.groupBy(*COMMENT_KEY, *LANDING_ORDER).agg(F.count("*").alias("deliveries"))

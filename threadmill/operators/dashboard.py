@@ -75,11 +75,14 @@ def dashboard_dataset(topic_labelled: DataFrame, cutoff: float | None) -> DataFr
     return complete.selectExpr(*[column for column in DASHBOARD_COLUMNS if column in complete.columns])
 
 
+def is_shown() -> Column:
+    """Whether the curators have left a comment's topic visible."""
+    return F.expr("use_in_dashboard IS NULL OR use_in_dashboard = 'yes'")
+
+
 def shown_topics(dataset: DataFrame) -> DataFrame:
     """The comments whose topic the curators have not hidden."""
-    if "use_in_dashboard" not in dataset.columns:
-        return dataset
-    return dataset.where("use_in_dashboard IS NULL OR use_in_dashboard = 'yes'")
+    return dataset.where(is_shown()) if "use_in_dashboard" in dataset.columns else dataset
 
 
 def excerpt(length: int = EXCERPT_LENGTH) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.functions.literals import look_up
+from threadmill.operators.joins import join_group_values
 
 # A table of up to this many words becomes part of the plan, which spares the comments a shuffle.
 MAX_INLINE_WORDS = 20_000
@@ -23,9 +24,9 @@ def with_entries(comments: DataFrame, tokens: str, dictionary: DataFrame, entrie
         entry_type = dictionary.schema["entry"].dataType.simpleString()
         return comments.withColumn(entries, F.transform(tokens, lambda token: look_up(table, entry_type, token)))
 
+    occurrences = comments.select("comment_id", F.posexplode(tokens).alias("position", "word"))
     found = (
-        comments.select("comment_id", F.posexplode(tokens).alias("position", "word"))
-        .join(dictionary, "word")
+        join_group_values(occurrences, dictionary, ["word"])
         .groupBy("comment_id")
         .agg(F.map_from_entries(F.collect_list(F.struct("position", "entry"))).alias("_found"))
     )

@@ -1,95 +1,103 @@
-"""Encoders that turn ``comment_body`` into ``embedding``."""
+"""Turning ``comment_body`` into ``embedding`` with a pretrained sentence model."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import hashlib
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from threadmill.functions.vectors import embedding_dimensions, norm, to_vectors, unit, unit_rows, vector_sum
-from threadmill.operators.joins import join_group_values
-from threadmill.operators.terms import with_tokens
+from threadmill.functions.vectors import DIMENSIONS_SETTING, embedding_dimensions, to_vectors, unit_rows
 from threadmill.sources import files
 
 WINDOW_TOKENS = 256
-BATCH_WINDOWS = 32
-# A word's learnt vector is shrunk as if it had also occurred in this many uninformative comments.
-PRIOR_COMMENTS = 3
+# Tokens, padding included, in one call of the network; a longer text is a call of its own.
+BATCH_TOKENS = 8_192
 
 
-def encode_with_model(comments: DataFrame, model_dir: str, window_tokens: int = WINDOW_TOKENS) -> DataFrame:
-    """Encode with a pretrained sentence model: ``model.onnx`` and ``tokenizer.json`` in a shared folder.
+@dataclass(frozen=True)
+class SentenceModel:
+    """A ``tokenizer.json`` and an ONNX network that takes at most ``window_tokens`` at a time, or any number."""
 
-    An embedding is the mean of the model's token states, at unit length. A text longer than the
-    model's window is read in several windows, so all of it counts.
-    """
-    uri = files.arrow_uri(comments.sparkSession, model_dir)
+    tokenizer: str
+    network: bytes
+    window_tokens: int | None = None
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @classmethod
+    def from_table(cls, models: DataFrame) -> SentenceModel:
+        """The model with the highest ``model_id``, which reads texts of any length whole."""
+        if not (row := models.orderBy(models["model_id"].desc()).first()):
+            raise ValueError("The table of sentence models is empty")
+        return cls(row.tokenizer, bytes(row.network))
+
+    @classmethod
+    def from_folder(cls, spark: SparkSession, folder: str, window_tokens: int = WINDOW_TOKENS) -> SentenceModel:
+        """The model in a folder's ``tokenizer.json`` and ``model.onnx``."""
+        tokenizer = files.read_bytes(spark, files.join(folder, "tokenizer.json")).decode()
+        return cls(tokenizer, files.read_bytes(spark, files.join(folder, "model.onnx")), window_tokens)
+
+    @property
+    def version(self) -> str:
+        """Changes with anything that changes the embeddings."""
+        return hashlib.sha256(f"{self.window_tokens}{self.tokenizer}".encode() + self.network).hexdigest()
+
+    def encode(self, comments: DataFrame, keep: Sequence[str] = ("comment_id",)) -> DataFrame:
+        """The ``keep`` columns and ``embedding``: the mean of the token vectors, at unit length.
+
+        A text longer than the model's window is read in several windows, so all of it counts. A model whose
+        vectors do not have the session's length fails before any vector is returned.
+        """
+        spark, window_tokens = comments.sparkSession, self.window_tokens
+        shipped, dimensions = spark.sparkContext.broadcast((self.tokenizer, self.network)), embedding_dimensions(spark)
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            encoder = _Encoder(*shipped.value, window_tokens, dimensions)
+            for batch in filter(len, batches):
+                vectors = encoder.embed(batch["comment_body"].fill_null("").to_pylist())
+                yield batch.select(keep).append_column("embedding", to_vectors(vectors))
+
+        schema = comments.selectExpr(*keep, "CAST(NULL AS array<float>) AS embedding").schema
+        return comments.select(*dict.fromkeys([*keep, "comment_body"])).mapInArrow(run, schema)
+
+
+class _Encoder:
+    """A model loaded in a task."""
+
+    def __init__(self, tokenizer: str, network: bytes, window_tokens: int | None, dimensions: int):
         import onnxruntime
         from tokenizers import Tokenizer
 
-        system, folder = FileSystem.from_uri(uri)
-        tokenizer = Tokenizer.from_buffer(system.open_input_file(f"{folder}/tokenizer.json").read())
-        tokenizer.no_padding()
-        tokenizer.enable_truncation(window_tokens)
+        self.dimensions = dimensions
+        self.tokenizer = Tokenizer.from_str(tokenizer)
+        self.tokenizer.no_padding()
+        self.tokenizer.no_truncation()
+        if window_tokens:
+            self.tokenizer.enable_truncation(window_tokens)
         options = onnxruntime.SessionOptions()
         options.intra_op_num_threads = 1
-        model = onnxruntime.InferenceSession(system.open_input_file(f"{folder}/model.onnx").read(), options)
-
-        for batch in filter(len, batches):
-            texts = map(tokenizer.encode, batch["comment_body"].to_pylist())
-            windows = [(row, part.ids) for row, text in enumerate(texts) for part in (text, *text.overflowing)]
-            windows.sort(key=lambda window: len(window[1]))
-            sums = np.concatenate(
-                [
-                    _sum_token_states(model, [ids for _, ids in windows[start : start + BATCH_WINDOWS]])
-                    for start in range(0, len(windows), BATCH_WINDOWS)
-                ]
-            )
-            totals = np.zeros((len(batch), sums.shape[1]), dtype=np.float32)
-            np.add.at(totals, [row for row, _ in windows], sums)
-            yield pa.record_batch({"comment_id": batch["comment_id"], "embedding": to_vectors(unit_rows(totals))})
-
-    return comments.select("comment_id", "comment_body").mapInArrow(encode, "comment_id string, embedding array<float>")
-
-
-def encode_by_example(comments: DataFrame, examples: DataFrame) -> DataFrame:
-    """Encode without the model, into the space of the ``examples`` that it has already encoded.
-
-    A word's vector is the mean embedding of the examples that use it. Words tied to one subject get
-    long vectors and words used everywhere short ones, and a comment is the sum of its words weighted
-    by that length. A faint hashed vector per word keeps comments of unknown words apart.
-    """
-    dimensions = embedding_dimensions(comments.sparkSession)
-    words = F.explode_outer(F.array_distinct("tokens")).alias("word")
-    total = vector_sum("embedding[{i}] / length", dimensions)
-    usage = (
-        with_tokens(examples)
-        .withColumn("length", norm(F.col("embedding")))
-        .select("embedding", "length", words)
-        .groupBy("word")
-        .agg(total.alias("total"), (F.count("*") + PRIOR_COMMENTS).alias("uses"))
-        .select("word", "total", (norm(F.col("total")) ** 2 / F.col("uses") ** 3).alias("scale"))
-    )
-    weighted_sum = vector_sum("coalesce(total[{i}] * scale, 0) + hash(word, {i}) * 1e-14D", dimensions)
-    return (
-        join_group_values(with_tokens(comments).select("comment_id", words), usage, ["word"], "left")
-        .groupBy("comment_id")
-        .agg(weighted_sum.alias("embedding"))
-        .withColumn("embedding", unit(F.col("embedding")).cast("array<float>"))
-    )
-
-
-def _sum_token_states(model, windows: list[list[int]]) -> np.ndarray:
-    lengths = np.array([len(window) for window in windows])
-    mask = (np.arange(max(lengths.max(), 1)) < lengths[:, None]).astype(np.int64)
-    ids = np.zeros_like(mask)
-    ids[mask == 1] = np.concatenate(windows)
-    inputs = {"input_ids": ids, "attention_mask": mask, "token_type_ids": np.zeros_like(mask)}
-    states = model.run(None, {wanted.name: inputs[wanted.name] for wanted in model.get_inputs()})[0]
-    return (states * mask[:, :, None]).sum(axis=1)
+        self.network = onnxruntime.InferenceSession(network, options)
+
+    def embed(self, texts: list[str]) -> np.ndarray:
+        encodings = map(self.tokenizer.encode, texts)
+        windows = [(row, part.ids) for row, text in enumerate(encodings) for part in (text, *text.overflowing)]
+        windows.sort(key=lambda window: -len(window[1]))
+        totals, done = np.zeros((len(texts), self.dimensions)), 0
+        while done < len(windows):
+            rows, ids = zip(*windows[done : done + 1 + BATCH_TOKENS // (len(windows[done][1]) + 1)])
+            np.add.at(totals, list(rows), self._sum_token_vectors(ids))
+            done += len(rows)
+        return unit_rows(totals).astype(np.float32)
+
+    def _sum_token_vectors(self, windows: Sequence[list[int]]) -> np.ndarray:
+        lengths = np.array([len(window) for window in windows])
+        mask = (np.arange(max(lengths.max(), 1)) < lengths[:, None]).astype(np.int64)
+        ids = np.zeros_like(mask)
+        ids[mask == 1] = np.concatenate(windows)
+        inputs = {"input_ids": ids, "attention_mask": mask, "token_type_ids": np.zeros_like(mask)}
+        vectors = self.network.run(None, {wanted.name: inputs[wanted.name] for wanted in self.network.get_inputs()})[0]
+        if (width := vectors.shape[-1]) != self.dimensions:
+            raise ValueError(f"The model's vectors have {width} numbers, but {DIMENSIONS_SETTING} is {self.dimensions}")
+        return (vectors * mask[:, :, None]).sum(axis=1)

@@ -16,15 +16,12 @@ from threadmill.operators.dictionary import with_entries
 from threadmill.operators.quantiles import group_quantiles
 from threadmill.operators.taxonomy import FINAL_FLAGS, SUMMARY_FLAGS
 from threadmill.session import concurrently
-from threadmill.sources.inputs import collect_settings
 from threadmill.sources.scratch import materialize
 from threadmill.sources.store import Store
 
 TARGET = "high_engagement"
 # A category value needs this many rows to get a slot of its own.
 MIN_SLOT_ROWS = 20
-# Slots are the width of the model, which Spark ML holds in one piece.
-MAX_SLOTS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -162,8 +159,8 @@ class SlotEncoder:
         )
 
     def slot_names(self) -> list[str]:
-        """All slots, feature by feature."""
-        found = collect_settings(self.slots.select("feature", "slot").distinct(), "category slots", MAX_SLOTS)
+        """All slots, feature by feature. They are the width of the model, which Spark ML holds in one piece."""
+        found = self.slots.select("feature", "slot").distinct().collect()
         order = list(self.fills)
         found.sort(key=lambda row: (order.index(row.feature), row.slot))
         return list(dict.fromkeys(row.slot for row in found))

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from threadmill.operators.labelling import with_keyword_labels, with_weak_labels
 from threadmill.operators.rules import Rules
 from threadmill.operators.taxonomy import THEMES
-from threadmill.sources.inputs import collect_settings
 
 
 def distributions(labelled: DataFrame, dimensions: Sequence[str]) -> DataFrame:
@@ -36,9 +35,9 @@ def label_counts(labelled: DataFrame, dimensions: Sequence[str], top: int | None
     """``distributions`` as figures for a run report, optionally only the ``top`` values of each."""
     table = distributions(labelled, dimensions)
     counts: dict[str, dict[str, int]] = {name: {} for name in dimensions}
-    for row in sorted(collect_settings(table, "labels"), key=lambda row: row.list_position):
-        if top is None or row.list_position <= top:
-            counts[row.dimension][row.label] = row.comments
+    listed = table.where(F.col("list_position") <= top) if top else table
+    for row in sorted(listed.collect(), key=lambda row: row.list_position):
+        counts[row.dimension][row.label] = row.comments
     return counts
 
 

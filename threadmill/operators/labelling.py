@@ -8,8 +8,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadmill.operators import taxonomy
-from threadmill.operators.rules import Rules
+from threadmill.operators import joins, taxonomy
+from threadmill.operators.rules import RulePack, Rules
+from threadmill.sources.scratch import materialize_with_size
 
 VERDICT_COLUMNS = (
     "label_source",
@@ -55,21 +56,13 @@ class _Found(NamedTuple):
         return sum(1 << self.themes.index(theme) for theme in themes)
 
 
-def with_weak_labels(comments: DataFrame, rules: Rules) -> DataFrame:
+def with_weak_labels(comments: DataFrame, rules: Rules, titles: DataFrame | None = None) -> DataFrame:
     """Add themes, primary category, occupation, severity and summary flags.
 
     The post's title counts only where the comment says nothing itself; otherwise one dramatic title
-    would label its whole thread.
+    would label its whole thread. A batch job passes as ``titles`` a cheaply scanned table with every
+    ``post_title`` of the comments, so that each distinct title is matched once.
     """
-    pack = rules.patterns
-    title = F.col("post_title") if "post_title" in comments.columns else F.lit("")
-    hits = {"_body_hits": pack.hits(F.col("comment_body")), "_title_hits": pack.hits(title)}
-    evidence = {
-        "_own": pack.theme_bits("_body_hits", taxonomy.THEMES),
-        "_context": pack.theme_bits("_title_hits", taxonomy.THEMES),
-        "_own_job": pack.occupation("_body_hits"),
-        "_context_job": pack.occupation("_title_hits"),
-    }
     own, context, final = _Found("_own"), _Found("_context"), _Found("_final")
     own_severity, title_severity = own.severity(taxonomy.COMMENT_SEVERITY), final.severity(taxonomy.TITLE_SEVERITY)
     labels = {
@@ -85,8 +78,30 @@ def with_weak_labels(comments: DataFrame, rules: Rules) -> DataFrame:
         "occupation_bucket_source": "if(_own_job IS NULL AND _context_job IS NOT NULL, 'post_title', 'comment')",
         "impact_severity": f"if(_own != 0, {own_severity}, {title_severity})",
     }
-    found = comments.withColumns(hits).withColumns(evidence).selectExpr("*", "if(_own != 0, _own, _context) AS _final")
-    return found.withColumns({name: F.expr(sql) for name, sql in labels.items()}).drop(*hits, *evidence, "_final")
+    found = _with_title_evidence(comments, rules.patterns, titles)
+    found = _with_evidence(found, rules.patterns, F.col("comment_body"), "_own")
+    found = found.selectExpr("*", "if(_own != 0, _own, _context) AS _final")
+    labelled = found.withColumns({name: F.expr(sql) for name, sql in labels.items()})
+    return labelled.drop("_own", "_own_job", "_context", "_context_job", "_final")
+
+
+def _with_evidence(rows: DataFrame, pack: RulePack, text: Column, name: str) -> DataFrame:
+    """Add the text's theme bits as ``name`` and its occupation as ``<name>_job``."""
+    evidence = {name: pack.theme_bits("_hits", taxonomy.THEMES), f"{name}_job": pack.occupation("_hits")}
+    return rows.withColumn("_hits", pack.hits(text)).withColumns(evidence).drop("_hits")
+
+
+def _with_title_evidence(comments: DataFrame, pack: RulePack, titles: DataFrame | None) -> DataFrame:
+    """Titles too many to broadcast are matched row by row, which costs less than shuffling the bodies to them."""
+    if "post_title" not in comments.columns:
+        return _with_evidence(comments, pack, F.lit(""), "_context")
+    title = F.coalesce("post_title", F.lit(""))
+    if titles:
+        distinct, size = materialize_with_size(titles.select(title.alias("_title")).distinct(), "titles")
+        if size <= joins.MAX_BROADCAST_BYTES:
+            evidence = F.broadcast(_with_evidence(distinct, pack, F.col("_title"), "_context"))
+            return comments.join(evidence, title == F.col("_title"), "left").drop("_title")
+    return _with_evidence(comments, pack, title, "_context")
 
 
 def with_keyword_labels(comments: DataFrame, rules: Rules) -> DataFrame:

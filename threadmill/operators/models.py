@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.ml.classification import (
@@ -60,17 +61,24 @@ class EngagementModel:
         shares = zip(self.preparation.input_names, self.classifier.featureImportances.toArray().tolist(), strict=True)
         return sorted(shares, key=lambda share: (-share[1], share[0]))
 
-    def save(self, store: Store) -> None:
-        """Save under ``<learner>/``, the classifier last."""
+    def save(self, store: Store, config: Mapping[str, object]) -> None:
+        """Save under ``<learner>/``. Its ``version``, written last with the ``config``, makes it the current model."""
         folder = store.folder(self.learner)
+        self.retire(store, self.learner)
         self.preparation.save(folder)
         self.classifier.write().overwrite().save(folder.path("classifier"))
+        folder.write_json("version", {"trained": True, **config})
+
+    @staticmethod
+    def retire(store: Store, learner: str) -> None:
+        """Record that there is no current model of that learner, whatever files an earlier one has left."""
+        store.folder(learner).write_json("version", {"trained": False})
 
     @classmethod
     def load(cls, store: Store, learner: str) -> EngagementModel | None:
-        """The saved model of that learner, or None if there is none."""
+        """The current model of that learner, or None if there is none."""
         folder = store.folder(learner)
-        if not folder.has("classifier/data"):
+        if not (folder.has_json("version") and folder.read_json("version")["trained"]):
             return None
         return cls(learner, Preparation.load(folder), LEARNERS[learner].load(folder.path("classifier")))
 

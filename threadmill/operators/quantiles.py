@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +13,18 @@ from threadmill.sources.scratch import materialize
 # Spark's percentile keeps a group's distinct values in one task's memory; beyond this many, it is not used.
 MAX_DISTINCT_IN_MEMORY = 200_000
 
+_WEIGHT = "_occurrences"
+
+
+def tally(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """One row per combination of values in ``columns``, which summaries and quantiles count as often as it occurs."""
+    return rows.groupBy(*dict.fromkeys(columns)).agg(F.count("*").alias(_WEIGHT))
+
+
+def row_weight(rows: DataFrame) -> Column:
+    """How many rows each of ``rows`` stands for: more than one only in a ``tally``."""
+    return F.col(_WEIGHT) if _WEIGHT in rows.columns else F.lit(1)
+
 
 def exact_quantile(rows: DataFrame, value: str, fraction: float) -> float | None:
     """The quantile of all non-null values, or None if there are none."""
@@ -39,7 +51,7 @@ def with_median_score(summary: DataFrame, rows: DataFrame, group: Sequence[str])
 
 
 def _value_counts(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
-    return rows.where(F.col(value).isNotNull()).groupBy(*group, value).agg(F.count("*").alias("n"))
+    return rows.where(F.col(value).isNotNull()).groupBy(*group, value).agg(F.sum(row_weight(rows)).alias("n"))
 
 
 def _by_rank(counts: DataFrame, group: Sequence[str], value: str, fraction: float, name: str) -> DataFrame:

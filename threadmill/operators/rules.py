@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -12,7 +13,6 @@ from pyspark.sql import functions as F
 
 from threadmill.functions.literals import nested_literal
 from threadmill.functions.patterns import invalid_patterns, matching_patterns, matching_substrings
-from threadmill.sources.inputs import collect_settings
 
 log = logging.getLogger("threadmill")
 
@@ -39,6 +39,11 @@ class RulePack:
     def rules(self) -> list[Rule]:
         return [*self.occupations, *self.themes]
 
+    @property
+    def version(self) -> str:
+        """Changes whenever a rule does."""
+        return hashlib.sha256(repr(self.rules).encode()).hexdigest()
+
     def hits(self, text: Column) -> Column:
         """The positions in ``rules`` of those that hit the text, in any order and possibly repeated."""
         return self.match(text, [rule.pattern for rule in self.rules])
@@ -64,7 +69,7 @@ class Rules(NamedTuple):
 
 def load_rules(rule_table: DataFrame) -> Rules:
     """Both packs of a rule table, without the rules whose regular expression is invalid."""
-    rules = sorted(Rule(*row) for row in collect_settings(rule_table.select(*Rule._fields), "label rules"))
+    rules = sorted(Rule(*row) for row in rule_table.select(*Rule._fields).collect())
 
     def of_set(name: str) -> list[Rule]:
         return [rule for rule in rules if rule.rule_set == name]

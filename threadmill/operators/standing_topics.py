@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from threadmill.functions.vectors import embedding_dimensions, is_usable, nearest_centres, unit_rows
 from threadmill.operators.embeddings import map_unit_vectors, total_matrix
-from threadmill.sources.inputs import collect_settings, local_table
+from threadmill.operators.joins import join_group_values
+from threadmill.sources.inputs import local_table
 
 MAX_STEPS = 20
 TOPIC_LABEL_COLUMNS = ("topic_label", "topic_group", "use_in_dashboard")
@@ -33,7 +34,7 @@ def load_anchors(anchor_table: DataFrame) -> Centres:
     """The usable anchors, scaled to unit length."""
     dimensions = embedding_dimensions(anchor_table.sparkSession)
     usable = anchor_table.where(is_usable(F.col("anchor"), dimensions)).select("topic_id", "anchor")
-    anchors = sorted(collect_settings(usable, "topic anchors"))
+    anchors = sorted(usable.collect())
     vectors = np.array([row.anchor for row in anchors], dtype=np.float64).reshape(-1, dimensions)
     return Centres(np.array([row.topic_id for row in anchors], dtype=np.int64), unit_rows(vectors))
 
@@ -90,4 +91,4 @@ def refine_topics(embedded: DataFrame, anchors: Centres, steps: int = MAX_STEPS)
 
 def with_topic_labels(comments: DataFrame, topic_labels: DataFrame) -> DataFrame:
     """Add the curators' label, group and dashboard flag; null for a topic they have not named."""
-    return comments.join(topic_labels.select("topic_id", *TOPIC_LABEL_COLUMNS), "topic_id", "left")
+    return join_group_values(comments, topic_labels.select("topic_id", *TOPIC_LABEL_COLUMNS), ["topic_id"], "left")

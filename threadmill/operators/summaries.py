@@ -1,7 +1,8 @@
 """Grouped figures of the dashboard dataset.
 
 Where a function takes ``within``, it summarises each value of those columns, such as a view, apart.
-Plain windows run only over summaries by curated label or by month, which stay small at any scale.
+Rows may be comments, or ``tally`` rows that each stand for many. Plain windows run only over summaries
+by curated label or by month, which stay small at any scale.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadmill.functions.text import display_name
-from threadmill.operators.quantiles import with_median_score
+from threadmill.operators.quantiles import row_weight, with_median_score
 from threadmill.operators.ranking import with_summary_rank
 
 CATEGORY = "primary_disruption_category"
@@ -29,14 +30,20 @@ DEPTH_BANDS = {"3+": 3, "2": 2, "1": 1, "0": 0}
 def summarise(rows: DataFrame, keys: Sequence[str], *extra: Column) -> DataFrame:
     """Per group: comments, mean score, engagement rate, mean severity, and the ``extra`` aggregates."""
     return rows.groupBy(*keys).agg(
-        F.expr("count(*) AS comments"),
-        F.expr("avg(score) AS avg_score"),
-        F.expr("avg(high_engagement) AS high_engagement_rate"),
-        F.expr("avg(impact_severity) AS avg_severity"),
+        F.sum(row_weight(rows)).alias("comments"),
+        mean(rows, "score").alias("avg_score"),
+        mean(rows, "high_engagement").alias("high_engagement_rate"),
+        mean(rows, "impact_severity").alias("avg_severity"),
         *extra,
     )
 
 
+def mean(rows: DataFrame, column: str) -> Column:
+    """Aggregate: the mean of a column's non-null values over the comments that ``rows`` stand for."""
+    weight = row_weight(rows)
+    return F.sum(F.col(column) * weight) / F.sum(F.when(F.col(column).isNotNull(), weight))
+
+
 def label_rank(measure: str, label: str, within: Sequence[str] = ()) -> Column:
     """Rank by falling ``measure`` among curated labels, which are few however large the data."""
     return F.row_number().over(Window.partitionBy(*within).orderBy(F.desc(measure), label))
@@ -56,7 +63,7 @@ def by_community(rows: DataFrame) -> DataFrame:
 def by_topic(rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The summary of each labelled topic with its median score and, if known, mean sentiment, ranked by volume."""
     labelled = rows.dropna(subset=list(TOPIC_KEYS))
-    sentiment = {"avg_sentiment": F.avg("sentiment_compound")} if "sentiment_compound" in rows.columns else {}
+    sentiment = {"avg_sentiment": mean(rows, "sentiment_compound")} if "sentiment_compound" in rows.columns else {}
     summary = summarise(labelled, [*within, *TOPIC_KEYS], *[value.alias(name) for name, value in sentiment.items()])
     return with_median_score(summary, labelled, [*within, "topic_id"]).select(
         *summary.drop(*sentiment).columns,

@@ -1,27 +1,36 @@
 """Settings of the dashboard's controls, and what each page shows under them.
 
-Any number of views is answered in one scan: a row is tested against all of them and passed on once
-for each view that it belongs to.
+Views are data: they are joined to the rows, so the plan is the same for any number of them. Pages that only
+aggregate join a tally of the dataset rather than its comments.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass, fields
+from dataclasses import astuple, dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from threadmill.functions.literals import look_up
-from threadmill.functions.patterns import invalid_patterns, to_java_regex
+from threadmill.functions.patterns import matches_own_pattern
 from threadmill.functions.text import display_name
 from threadmill.operators import summaries
+from threadmill.operators.joins import join_group_values
+from threadmill.operators.quantiles import row_weight
 from threadmill.operators.ranking import keep_first, rising, top_rows, with_position, with_summary_rank
-from threadmill.operators.summaries import CATEGORY, FACETS, MEASURED_COLUMNS, OCCUPATION
-from threadmill.sources.inputs import collect_settings
+from threadmill.operators.summaries import CATEGORY, FACETS, OCCUPATION
+from threadmill.sources.inputs import local_table
 from threadmill.sources.scratch import materialize
 
+VIEW_SCHEMA = """
+    view_id bigint, subreddits array<string>, topic_groups array<string>, categories array<string>,
+    occupations array<string>, severity_min int, severity_max int, high_engagement_only boolean,
+    topic_label string, search_term string, sort_by string, sort_ascending boolean
+"""
+# Facet -> the setting that lists its chosen values.
+FACET_SETTINGS = dict(zip(FACETS, ("subreddits", "topic_groups", "categories", "occupations")))
 SORT_COLUMNS = ("score", "impact_severity", "comment_length_words", "comment_hours_after_post")
 FILTERED_COLUMNS = (*FACETS, "impact_severity", "high_engagement")
 # Column that an overview chart groups by -> how many bars it shows; None is all.
@@ -62,57 +71,66 @@ class View:
     sort_by: str | None = None
     sort_ascending: bool | None = None
 
-    def condition(self) -> Column:
-        """Whether a dashboard row passes the view's filters. A null facet never does."""
-        passes = F.expr(" AND ".join(f"{facet} IS NOT NULL" for facet in FACETS))
-        for facet, chosen in zip(FACETS, (self.subreddits, self.topic_groups, self.categories, self.occupations)):
-            if chosen is not None:
-                passes &= F.col(facet).isin([value for value in chosen if value is not None])
-        if self.severity_min is not None:
-            passes &= F.col("impact_severity") >= self.severity_min
-        if self.severity_max is not None:
-            passes &= F.col("impact_severity") <= self.severity_max
-        return passes & (F.col("high_engagement") == 1) if self.high_engagement_only else passes
-
-    @property
-    def sort_expression(self) -> str:
-        """SQL for a number that rises in the view's sort order."""
-        column = self.sort_by if self.sort_by in SORT_COLUMNS else SORT_COLUMNS[0]
-        return f"{'' if self.sort_ascending else '-'}double({column})"
 
+def view_table(spark: SparkSession, views: DataFrame | Sequence[View]) -> DataFrame:
+    """The views as a table of ``VIEW_SCHEMA``; a setting that a table lacks has its default."""
+    if not isinstance(views, DataFrame):
+        return local_table(spark, map(astuple, views), VIEW_SCHEMA)
+    layout = StructType.fromDDL(VIEW_SCHEMA)
+    absent = {field.name: F.lit(None).cast(field.dataType) for field in layout if field.name not in views.columns}
+    return views.withColumns(absent).select(*layout.names)
 
-def load_views(saved_views: DataFrame) -> list[View]:
-    """The rows of a table of saved settings."""
-    settings = saved_views.select(*[field.name for field in fields(View) if field.name in saved_views.columns])
-    return [View(**row.asDict()) for row in collect_settings(settings, "saved views")]
 
+def view_literal(view: View) -> Column:
+    """One view as a constant, for which ``passes`` simplifies to filters that reach the scan."""
+    settings = zip(astuple(view), StructType.fromDDL(VIEW_SCHEMA))
+    listed = ((list(value) if isinstance(value, tuple) else value, field) for value, field in settings)
+    return F.struct(*[F.lit(value).cast(field.dataType).alias(field.name) for value, field in listed])
 
-def view_ids(dataset: DataFrame, views: Sequence[View], search: bool = False) -> Column:
-    """An array with the id of each view that a row belongs to, and null for the others.
 
-    With ``search`` the row must match the view's search term too; an invalid term matches nothing.
-    """
-    terms = {view.view_id: view.search_term for view in views if search and view.search_term}
-    invalid = invalid_patterns(dataset.sparkSession, terms.values())
+def passes(view: Column) -> Column:
+    """Whether a dashboard row passes a view's filters. A null facet never does."""
+    severity = F.col("impact_severity")
+    condition = view["severity_min"].isNull() | (severity >= view["severity_min"])
+    condition &= view["severity_max"].isNull() | (severity <= view["severity_max"])
+    condition &= ~view["high_engagement_only"].eqNullSafe(True) | (F.col("high_engagement") == 1)
+    for facet, setting in FACET_SETTINGS.items():
+        condition &= F.col(facet).isNotNull() & (view[setting].isNull() | F.array_contains(view[setting], F.col(facet)))
+    return condition
 
-    def belongs(view: View) -> Column:
-        if view.view_id not in terms:
-            return view.condition()
-        term = terms[view.view_id]
-        return F.lit(False) if term in invalid else view.condition() & F.col("comment_body").rlike(to_java_regex(term))
 
-    return F.array(*[F.when(belongs(view), view.view_id) for view in views]).cast("array<bigint>")
+def rows_by_view(rows: DataFrame, views: DataFrame, search: bool = False) -> DataFrame:
+    """Each row once for every view that it belongs to, with that ``view`` and its ``view_id``.
 
-
-def rows_by_view(dataset: DataFrame, ids: Column) -> DataFrame:
-    """Each row once for every view in its ``view_ids``, with that ``view_id``."""
-    return dataset.withColumn("view_id", F.explode(ids)).where("view_id IS NOT NULL")
+    A view is filed under the values chosen for the first facet that it restricts, and a row meets only the views
+    filed under its own values or under none. With ``search`` the row must match the view's term too; views filed
+    together share one evaluation of a common term, and an invalid term matches nothing.
+    """
+    chosen = [
+        f"transform(array_distinct(array_compact({setting})), value -> concat('{facet}=', value))"
+        for facet, setting in FACET_SETTINGS.items()
+    ]
+    term = "nullif(search_term, '')" if search else "string(NULL)"
+    key = f"explode(coalesce({', '.join(chosen)}, array(''))) AS _key"
+    filed = views.selectExpr(key, f"{term} AS _term", "struct(*) AS view")
+    filed = filed.groupBy("_key", "_term").agg(F.collect_list("view").alias("_views"))
+
+    keys = F.array(F.lit(""), *[F.concat(F.lit(f"{facet}="), facet) for facet in FACETS])
+    met = join_group_values(rows.dropna(subset=list(FACETS)).withColumn("_key", F.explode(keys)), filed, ["_key"])
+    met = met.withColumn("_views", F.filter("_views", passes))
+    if search:
+        text = F.when(F.col("_term").isNotNull() & (F.size("_views") > 0), F.col("comment_body"))
+        met = met.where(F.col("_term").isNull() | matches_own_pattern(text, F.col("_term")))
+    return met.select(*rows.columns, F.explode("_views").alias("view")).withColumn("view_id", F.col("view.view_id"))
 
 
 def headline_figures(rows: DataFrame, all_views: DataFrame) -> DataFrame:
     """Comments, posts, communities, engagement and severity per view; all 0 for a view without rows."""
+    weight = row_weight(rows)
     per_post = rows.groupBy("view_id", "post_id", "subreddit").agg(
-        F.expr("count(*) AS n"), F.expr("sum(high_engagement) AS high"), F.expr("sum(impact_severity) AS severity")
+        F.sum(weight).alias("n"),
+        F.sum(F.col("high_engagement") * weight).alias("high"),
+        F.sum(F.col("impact_severity") * weight).alias("severity"),
     )
     figures = per_post.groupBy("view_id").agg(
         F.expr("sum(n) AS comments"),
@@ -146,14 +164,13 @@ def impact_rankings(rows: DataFrame) -> DataFrame:
     )
 
 
-def opened_topic(rows: DataFrame, views: Sequence[View]) -> DataFrame:
+def opened_topic(rows: DataFrame) -> DataFrame:
     """Each view's rows under the label it asks for, or else under the label of its largest topic."""
-    view_key = F.col("view_id").cast("string")
-    asked_for = look_up({str(view.view_id): view.topic_label for view in views}, "string", view_key)
-    topics = rows.dropna(subset="topic_label").groupBy("view_id", "topic_id", "topic_label").count()
-    preference = [F.col("topic_label").eqNullSafe(asked_for).desc(), F.desc("count"), "topic_id"]
-    opened = {str(row.view_id): row.topic_label for row in keep_first(topics, ["view_id"], preference).collect()}
-    return rows.where(F.col("topic_label") == look_up(opened, "string", view_key))
+    asked_for = F.col("topic_label").eqNullSafe(F.col("view.topic_label")).alias("asked_for")
+    topics = rows.dropna(subset="topic_label").groupBy("view_id", "topic_id", "topic_label", asked_for)
+    sized = topics.agg(F.sum(row_weight(rows)).alias("comments"))
+    opened = keep_first(sized, ["view_id"], [F.desc("asked_for"), F.desc("comments"), "topic_id"])
+    return join_group_values(rows, opened.select("view_id", "topic_label"), ["view_id", "topic_label"])
 
 
 def topic_figures(opened: DataFrame) -> DataFrame:
@@ -162,13 +179,10 @@ def topic_figures(opened: DataFrame) -> DataFrame:
     return summary.select(*summary.columns[:2], "topics", *summary.columns[2:-1])
 
 
-def sort_key(views: Sequence[View]) -> Column:
+def sort_key() -> Column:
     """For ``rows_by_view``, a number that rises in the sort order of the row's view."""
-    ids_by_order = defaultdict(list)
-    for view in views:
-        ids_by_order[view.sort_expression].append(view.view_id)
-    keys = [F.when(F.col("view_id").isin(ids), F.expr(order)) for order, ids in ids_by_order.items()]
-    return F.coalesce(*keys, F.lit(None).cast("double"))
+    cases = " ".join(f"WHEN '{column}' THEN double({column})" for column in SORT_COLUMNS)
+    return F.expr(f"if(view.sort_ascending, 1, -1) * CASE view.sort_by {cases} ELSE double({SORT_COLUMNS[0]}) END")
 
 
 def first_comments(dataset: DataFrame, rows: DataFrame, key: Column, count: int, columns: Sequence[str]) -> DataFrame:
@@ -191,5 +205,5 @@ def all_comments(rows: DataFrame, key: Column, columns: Sequence[str]) -> DataFr
 
 def _summarise_by_each(rows: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
     """One summary per view and value of each of ``columns``; ``name`` tells which column a ``label`` is from."""
-    stacked = rows.unpivot(["view_id", *MEASURED_COLUMNS], list(columns), name, "label")
+    stacked = rows.unpivot(rows.drop(*columns).columns, list(columns), name, "label")
     return summaries.summarise(stacked, ["view_id", name, "label"])

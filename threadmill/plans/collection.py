@@ -13,7 +13,7 @@ from threadmill.operators.joins import join_group_values
 from threadmill.operators.ranking import with_position
 from threadmill.operators.tracker import FORUM_HOST
 from threadmill.session import concurrently
-from threadmill.sources.csv_folder import read_csv_records
+from threadmill.sources.csv_folder import holder_folder, holder_value, read_csv_records, write_files
 from threadmill.sources.inputs import COMMENT_FILE_COLUMNS, Inputs
 from threadmill.sources.scratch import materialize, releasing_scratch
 from threadmill.sources.store import Store
@@ -22,8 +22,6 @@ log = logging.getLogger("threadmill")
 
 MIN_COMMENTS = 100
 POST_FILES = "post_files"
-# Leaves room for the folder's prefix within the 255 bytes that file systems allow.
-MAX_FILE_NAME = 240
 
 COLLECTED_COLUMNS = (
     "line_id",
@@ -48,16 +46,27 @@ COLLECTED_COLUMNS = (
 METADATA_EXTRAS = ("post_created_utc", "post_approx_upvotes", "post_approx_downvotes", "saved_file")
 
 
-def write_post_files(comments: DataFrame, posts: DataFrame, store: Store) -> None:
-    """Write each post's comments as CSV in the order of their listing; a very large post gets several parts."""
+def write_post_files(comments: DataFrame, posts: DataFrame, store: Store) -> int:
+    """Write each post's comments as CSV in the order of their listing, and return how many that are.
+
+    A very large post gets several parts, and one without comments only the header. A post without an id has no name.
+    """
     # One post may be tracked under two addresses; its file then holds the later answer.
-    owners = fetches.latest_attempt(posts.dropna(subset="file_name"), "file_name").select("fetch_id", "file_name")
+    owners = fetches.latest_attempt(posts.dropna(subset="file_name"), "post_id", "file_name")
+    names = owners.select("fetch_id", holder_value(F.col("file_name")).alias("file_name"))
     # Tasks by number rather than by bytes, since creating the files costs more than filling them.
     tasks, order = int(store.spark.conf.get("spark.sql.shuffle.partitions")), ["file_name", "listing_id"]
-    by_file = join_group_values(comments, owners, ["fetch_id"]).repartitionByRange(tasks, *order)
+    by_file = join_group_values(comments, names, ["fetch_id"]).repartitionByRange(tasks, *order)
     in_order = by_file.sortWithinPartitions(*order).select("file_name", *COMMENT_FILE_COLUMNS)
     store.write_csv(POST_FILES, in_order, partition_by=["file_name"])
 
+    filed, fewest = owners.agg(F.sum("comments_saved"), F.min("comments_saved")).first()
+    if fewest == 0:
+        path = F.concat(holder_folder(F.col("file_name")), F.lit("/header.csv")).alias("path")
+        header = F.lit(",".join(COMMENT_FILE_COLUMNS) + "\n").alias("content")
+        write_files(owners.where("comments_saved = 0").select(path, header), store.path(POST_FILES))
+    return filed or 0
+
 
 def tracker_cleanup(
     spark: SparkSession,
@@ -96,32 +105,32 @@ def collect_tracked_posts(
 
     Writes each post's comments as CSV under ``post_files/file_name=<name>/``, and the tables
     ``post_metadata``, ``collected_comments`` and ``fetch_errors``, the last two only if they have rows.
+    Comments of an answer that has no post id, or was superseded under another address, are only in
+    ``collected_comments``; the run report counts them.
     """
     inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
     tracked = tracker_cleanup(spark, data_dir, store.root, tracker_dir, host)
     selected = materialize(fetches.busy_posts(tracked, min_comments), "selected-posts")
     attempts, listings = inputs.read("fetched_posts"), inputs.read("fetched_comments")
-    safe_name = F.right(F.regexp_replace("file_name", "[^A-Za-z0-9_.-]", "_"), F.lit(MAX_FILE_NAME))
-    answers = fetches.latest_answers(selected, fetches.answered_posts(attempts, host), listings)
-    posts = materialize(answers.withColumn("file_name", safe_name), "answers")
+    posts = materialize(fetches.latest_answers(selected, fetches.answered_posts(attempts, host), listings), "answers")
 
-    def write_comments() -> int:
+    def write_comments() -> dict[str, int]:
         count = posts.agg(F.sum("comments_saved")).first()[0] or 0
         comments = fetches.comment_rows(posts, listings, "fetch_id", "listing_id")
-        write_post_files(store.write_unless_empty("collected_comments", comments, count), posts, store)
-        return count
+        filed = write_post_files(store.write_unless_empty("collected_comments", comments, count), posts, store)
+        return {"comments": count, "comments_in_files": filed, "comments_in_no_file": count - filed}
 
-    def write_metadata() -> DataFrame:
-        location = F.concat(F.lit(store.path(f"{POST_FILES}/file_name=")), "file_name")
-        located = posts.withColumn("saved_file", F.when(F.col("comments_saved") > 0, location))
+    def write_metadata() -> tuple[DataFrame, int]:
+        location = F.concat(F.lit(f"{store.path(POST_FILES)}/"), holder_folder(F.col("file_name")))
+        located = posts.withColumn("saved_file", location)
         lines = join_group_values(selected.withColumnRenamed("url", "post_url"), located, ["post_url"])
-        return store.write("post_metadata", lines.selectExpr(*COLLECTED_COLUMNS, *METADATA_EXTRAS))
+        return store.write_counted("post_metadata", lines.selectExpr(*COLLECTED_COLUMNS, *METADATA_EXTRAS))
 
     def write_errors() -> int:
         return store.write_unless_empty("fetch_errors", fetches.fetch_errors(selected, attempts)).count()
 
-    comments, metadata, errors = concurrently(spark, [write_comments, write_metadata, write_errors])
-    store.report("collection", posts=metadata.count(), comments=comments, errors=errors)
+    comments, (metadata, lines), errors = concurrently(spark, [write_comments, write_metadata, write_errors])
+    store.report("collection", posts=lines, **comments, errors=errors)
     return metadata.selectExpr(*COLLECTED_COLUMNS)
 
 

@@ -19,6 +19,7 @@ from threadmill.sources.csv_tables import read_csv
 from threadmill.sources.scratch import materialize, releasing_scratch
 from threadmill.sources.store import Store
 
+WITH_HIDDEN_TOPICS = "dashboard_with_hidden_topics"
 PUBLIC_FEATURES = "public/dashboard_features.csv"
 PUBLIC_SAMPLE = "public/dashboard_sample.csv"
 # How the dashboard announces its data -> where that data lies, best first.
@@ -56,9 +57,11 @@ SAMPLE_EXTRAS = ("topic_id", "comment_length_words", "comment_hours_after_post")
 def write_dashboard(topic_labelled: DataFrame, store: Store) -> DataFrame:
     """Write ``dashboard``, ``dashboard_with_hidden_topics`` and, last, each summary whose columns are there."""
     threshold = cleaning.engagement_cutoff(topic_labelled)
-    everything = store.write("dashboard_with_hidden_topics", dashboard.dashboard_dataset(topic_labelled, threshold))
-    shown = store.write(DASHBOARD, dashboard.shown_topics(everything))
-    store.report(DASHBOARD, rows=shown.count(), rows_with_hidden_topics=everything.count(), threshold=threshold)
+    everything = dashboard.dashboard_dataset(topic_labelled, threshold)
+    datasets = {WITH_HIDDEN_TOPICS: everything, DASHBOARD: dashboard.shown_topics(everything)}
+    writes = [partial(store.write_counted, name, rows) for name, rows in datasets.items()]
+    (_, all_rows), (shown, shown_rows) = concurrently(store.spark, writes)
+    store.report(DASHBOARD, rows=shown_rows, rows_with_hidden_topics=all_rows, threshold=threshold)
     possible = [name for name, (_, columns) in SUMMARIES.items() if {*columns, *MEASURED_COLUMNS} <= set(shown.columns)]
     concurrently(store.spark, [partial(write_summary, shown, name, store) for name in possible])
     return shown
@@ -70,16 +73,22 @@ def write_summary(dataset: DataFrame, name: str, store: Store) -> DataFrame:
     return store.write(f"summaries/{name}", summarise(dataset).orderBy("volume_rank"))
 
 
+def best_dataset(store: Store, modes: Mapping[str, str] = DATA_MODES) -> str:
+    """The first of the ``modes`` whose dataset ``store`` holds."""
+    for mode, name in modes.items():
+        if store.has(name) or files.is_file(store.spark, store.path(name)):
+            return mode
+    raise FileNotFoundError(f"No dashboard dataset at any of: {', '.join(map(store.path, modes.values()))}")
+
+
 def load_dashboard(store: Store, modes: Mapping[str, str] = DATA_MODES) -> DataFrame:
-    """The best dataset that ``store`` holds, ready for display and with its ``data_mode``.
+    """The ``best_dataset``, ready for display and with its ``data_mode``.
 
     A name that ends in ``.csv`` is a CSV file or a folder of them; any other is a Parquet table.
     """
-    for mode, name in modes.items():
-        if store.has(name) or files.is_file(store.spark, store.path(name)):
-            loaded = read_csv(store.spark, store.path(name)) if name.endswith(".csv") else store.read(name)
-            return dashboard.ready_for_display(loaded).withColumn("data_mode", F.lit(mode))
-    raise FileNotFoundError(f"No dashboard dataset at any of: {', '.join(map(store.path, modes.values()))}")
+    name = modes[mode := best_dataset(store, modes)]
+    loaded = read_csv(store.spark, store.path(name)) if name.endswith(".csv") else store.read(name)
+    return dashboard.ready_for_display(loaded).withColumn("data_mode", F.lit(mode))
 
 
 @releasing_scratch()

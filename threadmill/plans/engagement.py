@@ -19,7 +19,7 @@ from threadmill.operators import cleaning, metrics
 from threadmill.operators.features import ALL_FEATURES, FEATURE_SETS, TARGET, NumericScaler, SlotEncoder, feature_rows
 from threadmill.operators.models import FOREST, LEARNERS, LOGISTIC, EngagementModel, TrainingSet
 from threadmill.operators.sampling import with_split
-from threadmill.plans.workspace import Workspace
+from threadmill.plans.workspace import FEATURES, Workspace
 from threadmill.session import concurrently
 from threadmill.sources.inputs import local_table
 from threadmill.sources.scratch import materialize, releasing_scratch
@@ -61,6 +61,11 @@ class FeatureTable(NamedTuple):
         threshold = cleaning.engagement_cutoff(topic_labelled)
         return cls(feature_rows(cleaning.with_engagement_target(topic_labelled, threshold)), threshold)
 
+    def save(self, store: Store) -> None:
+        """Write the table from which training starts when ``store`` is its output folder."""
+        store.report(FEATURES, threshold=self.threshold)
+        store.write(FEATURES, self.rows)
+
     def split(self) -> FeatureTable:
         """The table stored, with the column ``split``."""
         return FeatureTable(with_split(materialize(self.rows, "features"), TARGET), self.threshold)
@@ -71,11 +76,15 @@ def train_models(
 ) -> list[EngagementModel]:
     """Fit the learners on the training rows of a split table and save them; none if a class is absent.
 
-    The features used, the target and its threshold are kept in ``feature_config.json``.
+    The features used, the target and its threshold are kept in ``feature_config.json``. Earlier models are
+    retired first, so that none outlives the configuration it was trained with.
     """
     features = FEATURE_SETS[feature_set].present_in(table.rows)
     lists = {f"{kind}_features": names for kind, names in asdict(features).items()}
-    store.write_json("feature_config", {**lists, "target": TARGET, "high_engagement_threshold": table.threshold})
+    config = {**lists, "target": TARGET, "high_engagement_threshold": table.threshold}
+    for learner in LEARNERS:
+        EngagementModel.retire(store, learner)
+    store.write_json("feature_config", config)
     training = TrainingSet.prepare(table.rows.where("split = 'train'"), features)
     if not training:
         return []
@@ -83,7 +92,7 @@ def train_models(
 
     def train(learner: str) -> EngagementModel:
         model = training.fit(learner)
-        model.save(store)
+        model.save(store, config)
         return model
 
     return concurrently(store.spark, [partial(train, learner) for learner in learners])
@@ -276,6 +285,8 @@ def engagement_confusion_matrix(spark: SparkSession, data_dir: str, output_dir:
 
 
 def _features(work: Workspace, columns: Sequence[str]) -> FeatureTable:
+    if stored := work.stored(FEATURES):
+        return FeatureTable(stored, work.store.read_json(f"reports/{FEATURES}")["threshold"])
     return FeatureTable.of(work.topic_members(["comment_id", "score", *columns]))
 
 

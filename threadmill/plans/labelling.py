@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from threadmill.functions.text import row_digest
 from threadmill.operators import label_reports, taxonomy
 from threadmill.operators.combining import COMMENT_KEY
 from threadmill.operators.labelling import VERDICT_COLUMNS, WEAK_LABEL_COLUMNS, with_keyword_labels, with_weak_labels
-from threadmill.operators.refetching import with_text_digest
+from threadmill.operators.refetching import landed_copies
 from threadmill.operators.rules import Rules, rule_coverage
 from threadmill.operators.sentiment import SENTIMENT_COLUMNS, with_sentiment
 from threadmill.operators.summaries import CATEGORY, OCCUPATION
 from threadmill.plans.cleaning import complete_clean_rows, write_clean
-from threadmill.plans.combining import apply_refetch, current_comments
+from threadmill.plans.combining import latest_combined, update_current_comments
 from threadmill.plans.workspace import CLEAN, LABELS, SENTIMENT, Workspace
 from threadmill.sources.keyed_table import KeyedTable
 from threadmill.sources.scratch import materialize, releasing_scratch
@@ -30,27 +32,21 @@ def write_sentiment(clean: DataFrame, lexicon: DataFrame, store: Store) -> DataF
 
 def write_labels(comments: DataFrame, rules: Rules, store: Store) -> DataFrame:
     """Write the table ``labels`` and report how its categories, occupations and severities divide."""
-    labelled = store.write(LABELS, with_weak_labels(comments, rules))
+    labelled = store.write(LABELS, with_weak_labels(comments, rules, titles=comments))
     store.report(LABELS, **label_reports.label_counts(labelled, [CATEGORY, OCCUPATION, "impact_severity"]))
     return labelled
 
 
-def renew_labels(labels: KeyedTable, comments: DataFrame, rules: Rules) -> DataFrame:
-    """Upsert labels for those ``comments`` whose text is not the one labelled; returns old and new side by side.
+def renew_labels(labels: KeyedTable, comments: DataFrame, rules: Rules) -> None:
+    """Upsert labels for those ``comments`` whose text, or whose rules, are not the ones labelled.
 
-    The labels record their text themselves, so a stop between updating comments and labels loses nothing.
+    The labels record both themselves, so a stop between updating comments and labels loses nothing.
     """
-    old = labels.read().selectExpr(
-        *COMMENT_KEY, "text_digest AS old_digest", f"{CATEGORY} AS old_category", "impact_severity AS old_severity"
-    )
-    edited = with_text_digest(comments).join(old, list(COMMENT_KEY), "left").where("NOT text_digest <=> old_digest")
-    renewed = with_weak_labels(edited, rules).selectExpr(
-        *STORED_LABELS, "if(old_digest IS NULL, 'inserted', 'updated') AS action", "old_category", "old_severity"
-    )
-    renewed = materialize(renewed, "renewed-labels")
-    labels.upsert(renewed.selectExpr(*STORED_LABELS))
-    compared = renewed.withColumnsRenamed({CATEGORY: "new_category", "impact_severity": "new_severity"})
-    return compared.select(*COMMENT_KEY, "action", "old_category", "new_category", "old_severity", "new_severity")
+    digest = row_digest("comment_body", "post_title", F.lit(rules.patterns.version))
+    pending = comments.withColumn("text_digest", digest)
+    if labels.exists():
+        pending = pending.join(labels.read(), [*COMMENT_KEY, "text_digest"], "left_anti")
+    labels.upsert(with_weak_labels(pending, rules).selectExpr(*STORED_LABELS))
 
 
 @releasing_scratch()
@@ -140,14 +136,28 @@ def sentiment_by_severity(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def relabel_changed_comments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """After a re-fetch, relabel only new and edited comments in ``current_labels`` and show what changed."""
-    work = Workspace(spark, data_dir, output_dir)
-    comments, labels = current_comments(work), KeyedTable(work.store, "current_labels", COMMENT_KEY)
+    """After a re-fetch, relabel only new and edited comments in ``current_labels`` and show what changed.
+
+    Changes are shown against the landed copies, so a rerun returns the same rows.
+    """
+    work, key = Workspace(spark, data_dir, output_dir), list(COMMENT_KEY)
+    labels = KeyedTable(work.store, "current_labels", key)
+    landed = materialize(landed_copies(latest_combined(work)), "landed-copies")
     if not labels.exists():
-        labels.replace(with_weak_labels(with_text_digest(comments.read()), work.rules).selectExpr(*STORED_LABELS))
-    apply_refetch(comments, work.inputs)
-    fetched_ids = work.inputs.read("fetched_comments").select("comment_id").distinct()
-    return renew_labels(labels, comments.read().join(fetched_ids, "comment_id", "left_semi"), work.rules)
+        renew_labels(labels, landed.dropna(subset=key), work.rules)
+    merged = update_current_comments(work, landed)
+    renew_labels(labels, merged, work.rules)
+
+    changed = merged.where("action = 'inserted' OR body_changed OR title_changed").select(*key, "action")
+    old, new = (
+        rows.selectExpr(*key, f"{CATEGORY} AS {age}_category", f"impact_severity AS {age}_severity")
+        for age, rows in {
+            "old": with_weak_labels(landed.join(changed, key, "left_semi"), work.rules),
+            "new": labels.read(),
+        }.items()
+    )
+    compared = changed.join(new, key).join(old, key, "left")
+    return compared.select(*key, "action", "old_category", "new_category", "old_severity", "new_severity")
 
 
 def _whole_clean_table(work: Workspace) -> DataFrame:

@@ -42,7 +42,7 @@ def run_all_stages(
         CLEAN: lambda: write_clean(store.read(MASTER, needs=["comment_id", "comment_body"]), store, min_words),
         SENTIMENT: lambda: write_sentiment(store.read(CLEAN, needs=["comment_body"]), work.lexicon, store),
         LABELS: lambda: write_labels(store.read(SENTIMENT, needs=["comment_body"]), work.rules, store),
-        TOPICS: lambda: write_topic_labelled(store.read(LABELS, needs=["comment_id", "comment_body"]), work),
+        TOPICS: lambda: write_topic_labelled(store.read(LABELS, needs=["comment_id"]), work.vectors, work, store),
         DASHBOARD: lambda: write_dashboard(store.read(TOPICS, needs=["score"]), store),
     }
     built_from = f"{data_dir} with min_words={min_words}"

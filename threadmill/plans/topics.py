@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadmill.operators import embeddings, encoding, terms, topic_tables
-from threadmill.operators.density_topics import MIN_TOPIC_SIZE, dense_topics, density_model
+from threadmill.functions.text import row_digest
+from threadmill.operators import embeddings, terms, topic_tables
+from threadmill.operators.density_topics import MIN_TOPIC_SIZE, assign_dense_topics, dense_topics, density_model
+from threadmill.operators.encoding import SentenceModel
 from threadmill.operators.kmeans_topics import TOPIC_COUNT, KMeansTopicModel
 from threadmill.operators.labelling import VERDICT_COLUMNS
 from threadmill.operators.neighbours import NEIGHBOURS, nearest_neighbours
 from threadmill.operators.standing_topics import TOPIC_LABEL_COLUMNS, assign_topics, refine_topics, with_topic_labels
 from threadmill.operators.summaries import CATEGORY, OCCUPATION
 from threadmill.operators.topic_tables import NOISE_TOPIC
-from threadmill.plans.workspace import TOPICS, Workspace
+from threadmill.plans.workspace import LABELS, TOPICS, Workspace
 from threadmill.session import concurrently
 from threadmill.sources.keyed_table import KeyedTable
 from threadmill.sources.scratch import materialize, releasing_scratch
@@ -21,6 +26,8 @@ from threadmill.sources.store import Store
 
 KMEANS_FOLDER = "kmeans_topics"
 DENSITY_FOLDER = "density_topics"
+# A fit may have any number of topics, and the terms that only one of them uses name it best.
+FITTED_TOPICS_PER_TERM = 1
 
 TOPIC_LABELLED_COLUMNS = (
     "comment_id",
@@ -36,10 +43,31 @@ TOPIC_LABELLED_COLUMNS = (
 )
 
 
-def write_topic_labelled(labelled: DataFrame, work: Workspace) -> DataFrame:
-    """Write the table ``topics``: the labelled comments that have a standing topic, with its names."""
-    members = _with_standing_topic(labelled.where(embeddings.is_topic_candidate()), work)
-    return work.store.write(TOPICS, with_topic_labels(members, work.topic_labels))
+def write_topic_labelled(labelled: DataFrame, vectors: DataFrame, work: Workspace, store: Store) -> DataFrame:
+    """Write the table ``topics``: the labelled comments whose vector gives them a standing topic, with its names."""
+    members = labelled.where(embeddings.is_topic_candidate()).join(assign_topics(vectors, work.anchors), "comment_id")
+    return store.write(TOPICS, with_topic_labels(members, work.topic_labels))
+
+
+def embed(comments: DataFrame, cache: DataFrame, saved: KeyedTable, model: SentenceModel) -> DataFrame:
+    """``comment_id``, ``embedding`` and its ``source``: the ``cache``, or else the ``model``.
+
+    What the model encodes is upserted into ``saved``, and counts as cached for as long as text and model stay.
+    """
+    digest = row_digest("comment_body", F.lit(model.version)).alias("digest")
+    texts = comments.select("comment_id", "comment_body", digest).join(cache, "comment_id", "left")
+    if saved.exists():
+        earlier = texts.join(saved.read().withColumnRenamed("embedding", "saved"), ["comment_id", "digest"], "left")
+        texts = earlier.withColumn("embedding", F.coalesce("embedding", "saved")).drop("saved")
+    texts = materialize(texts, "texts-to-embed")
+    new = saved.upsert(model.encode(texts.where("embedding IS NULL"), keep=["comment_id", "digest"]))
+    cached = texts.where("embedding IS NOT NULL").selectExpr("comment_id", "embedding", "'cache' AS source")
+    return cached.union(new.selectExpr("comment_id", "embedding", "'model'"))
+
+
+def kmeans_assignments(work: Workspace) -> DataFrame:
+    """The ``comment_topics`` of the k-means fit in the output folder; without one, it is fitted now."""
+    return _fitted(work, KMEANS_FOLDER, fit_kmeans_topics, "comment_topics")
 
 
 def write_topic_info(members: DataFrame, stop_words: DataFrame, store: Store, min_topics: int) -> DataFrame:
@@ -48,7 +76,7 @@ def write_topic_info(members: DataFrame, stop_words: DataFrame, store: Store, mi
     return store.write("topic_info", topic_tables.topic_overview(members, top_terms).orderBy("size_rank"))
 
 
-def write_topic_tables(assigned: DataFrame, stop_words: DataFrame, store: Store) -> DataFrame:
+def write_topic_tables(assigned: DataFrame, stop_words: DataFrame, store: Store, min_topics: int) -> DataFrame:
     """Write newly fitted topics as ``comment_topics``, and the tables by which curators judge and name them.
 
     These are ``topic_info``, ``topic_summary``, ``representative_comments`` and ``topic_anchors``,
@@ -56,8 +84,6 @@ def write_topic_tables(assigned: DataFrame, stop_words: DataFrame, store: Store)
     """
     members = store.write("comment_topics", assigned)
     in_topics = members.where(F.col("topic_id") != NOISE_TOPIC)
-    # With only a few topics, the usual minimum would leave no term to name them by.
-    min_topics = min(terms.MIN_TOPICS_PER_TERM, members.select("topic_id").distinct().count())
     concurrently(
         store.spark,
         [
@@ -83,21 +109,11 @@ def encode_sentence_embeddings(
 ) -> DataFrame:
     """Give every comment of at least eight words an embedding, encoding only those not yet cached.
 
-    ``source`` is ``cache``, or ``model`` for the pretrained model in ``model_dir``. Without a model,
-    the gaps are ``estimated`` from cached comments with the same words. New vectors are saved in
-    ``encoded_vectors`` or ``estimated_vectors`` for later runs; the topic jobs use only the former.
+    The model is the one in ``model_dir`` or else the table ``sentence_model``; without either the job fails.
+    New vectors are saved in ``encoded_vectors``, where later runs and the topic jobs find them.
     """
     work = Workspace(spark, data_dir, output_dir)
-    estimated = KeyedTable(work.store, "estimated_vectors", ["comment_id"])
-    source, saved = ("model", work.encoded_vectors) if model_dir else ("estimated", estimated)
-    cache = embeddings.usable_vectors(work.vector_cache() if model_dir else estimated.laid_over(work.vector_cache()))
-
-    needed = work.topic_candidates().select("comment_id", "comment_body")
-    texts = materialize(needed.join(cache, "comment_id", "left"), "texts-to-embed")
-    cached, missing = texts.where("embedding IS NOT NULL"), texts.where("embedding IS NULL")
-    new = encoding.encode_with_model(missing, model_dir) if model_dir else encoding.encode_by_example(missing, cached)
-    new = saved.upsert(new).withColumn("source", F.lit(source))
-    return cached.select("comment_id", "embedding", F.lit("cache").alias("source")).unionByName(new)
+    return embed(work.topic_candidates(), work.cached_vectors, work.encoded_vectors, work.sentence_model(model_dir))
 
 
 def text_term_vectors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -121,16 +137,24 @@ def approx_comment_neighbours(
 
 
 def fit_kmeans_topics(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, topics: int = TOPIC_COUNT
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    topics: int = TOPIC_COUNT,
+    min_topics_per_term: int = FITTED_TOPICS_PER_TERM,
 ) -> DataFrame:
-    """Cluster all comments into topics by k-means; writes the topic tables and model to ``kmeans_topics/``."""
+    """Cluster all comments into topics by k-means; writes the topic tables and model to ``kmeans_topics/``.
+
+    The fit runs until it has settled. Topics are named by terms that at least ``min_topics_per_term`` of them use.
+    """
     work = Workspace(spark, data_dir, output_dir)
     store = work.store.folder(KMEANS_FOLDER)
     with releasing_scratch():
         comments = _comments_to_cluster(work, store)
         model = KMeansTopicModel.fit(comments, topics)
         model.save(store, "model")
-        members = write_topic_tables(model.assign(comments, comments.columns), work.stop_words, store)
+        store.report("fit", topics=len(model.centres), iterations_to_converge=model.iterations)
+        members = write_topic_tables(model.assign(comments), work.stop_words, store, min_topics_per_term)
     return topic_tables.with_topic_size(members.select("comment_id", "topic_id"))
 
 
@@ -144,23 +168,53 @@ def assign_fitted_topics(spark: SparkSession, data_dir: str, output_dir: str | N
     store = work.store.folder(KMEANS_FOLDER)
     if not output_dir:
         KMeansTopicModel.fit(_embedded(work)).save(store, "model")
-    return KMeansTopicModel.load(store, "model").assign(work.vectors)
+    return KMeansTopicModel.load(store, "model").assign(work.vectors).drop("embedding")
 
 
 def fit_density_topics(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, min_size: int = MIN_TOPIC_SIZE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    min_size: int = MIN_TOPIC_SIZE,
+    min_topics_per_term: int = FITTED_TOPICS_PER_TERM,
 ) -> DataFrame:
-    """Find dense groups of comments and mark the rest as noise (-1); writes to ``density_topics/``."""
+    """Find dense groups of comments and mark the rest as noise (-1); writes to ``density_topics/``.
+
+    Topics are named by terms that at least ``min_topics_per_term`` of them use.
+    """
     work = Workspace(spark, data_dir, output_dir)
     store = work.store.folder(DENSITY_FOLDER)
     with releasing_scratch():
         comments = _comments_to_cluster(work, store)
         assigned = dense_topics(comments, nearest_neighbours(comments), min_size)
-        members = write_topic_tables(assigned, work.stop_words, store)
+        members = write_topic_tables(assigned, work.stop_words, store, min_topics_per_term)
         store.write("model", density_model(members))
     return topic_tables.with_topic_size(members.select("comment_id", "topic_id"))
 
 
+def assign_density_topics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Place every cached vector, new ones too, in a topic of the saved density model or in noise (-1).
+
+    The model in ``output_dir`` is only read; if there is none, one is fitted first.
+    """
+    work = Workspace(spark, data_dir, output_dir)
+    return assign_dense_topics(work.vectors, _fitted(work, DENSITY_FOLDER, fit_density_topics, "model"))
+
+
+def compare_topic_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Compare the stored k-means and density fits on noise, topic sizes and tightness; a missing fit runs first."""
+    work = Workspace(spark, data_dir, output_dir)
+    fits = {
+        "kmeans": partial(kmeans_assignments, work),
+        "density": partial(_fitted, work, DENSITY_FOLDER, fit_density_topics, "comment_topics"),
+    }
+    kmeans, density = (
+        topic_tables.fit_quality(members).select(F.lit(method).alias("method"), "*")
+        for method, members in zip(fits, concurrently(spark, fits.values()))
+    )
+    return kmeans.union(density)
+
+
 def assign_saved_topics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Assign every comment of at least eight words to the closest standing topic, without refitting."""
     work = Workspace(spark, data_dir, output_dir)
@@ -234,12 +288,19 @@ def _embedded(work: Workspace) -> DataFrame:
     return materialize(ids.join(work.vectors, "comment_id"), "embedded")
 
 
+def _fitted(work: Workspace, folder: str, fit: Callable[..., DataFrame], table: str) -> DataFrame:
+    """A table that a fit has stored in ``folder``; the job ``fit`` runs only if it is not there."""
+    if not work.store.folder(folder).has(table):
+        fit(work.spark, work.inputs.folder, work.store.root)
+    return work.store.folder(folder).read(table)
+
+
 def _comments_to_cluster(work: Workspace, store: Store) -> DataFrame:
     """The labelled comments that are long enough and have an embedding; reports how many of all that is."""
-    joined = work.labelled().join(work.vectors, "comment_id", "left")
-    embedding = F.when(embeddings.is_topic_candidate(), F.col("embedding")).alias("embedding")
-    columns = ["comment_id", "post_id", "subreddit", "comment_body", "score", *VERDICT_COLUMNS]
-    available = materialize(joined.select(*columns, embedding), "topic-input")
-    used = available.where("embedding IS NOT NULL")
-    store.report("input", rows_available=available.count(), rows_used=used.count())
+    stored = work.stored(LABELS)
+    members = (stored or work.clean()).where(embeddings.is_topic_candidate()).join(work.vectors, "comment_id")
+    columns = ["comment_id", "post_id", "subreddit", "comment_body", "score", *VERDICT_COLUMNS, "embedding"]
+    labelled = (members if stored else work.with_labels(members)).select(*columns)
+    used, available = concurrently(work.spark, [partial(materialize, labelled, "topic-input"), work.clean(False).count])
+    store.report("input", rows_available=available, rows_used=used.count())
     return used

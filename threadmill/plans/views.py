@@ -2,82 +2,135 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.operators import summaries, views
+from threadmill.operators.quantiles import tally
 from threadmill.operators.summaries import TOPIC_KEYS
-from threadmill.operators.views import EXPLORER_COLUMNS, SORT_COLUMNS, TOPIC_LIST_COLUMNS, View
-from threadmill.plans.workspace import Workspace
-from threadmill.sources.inputs import local_table
-from threadmill.sources.scratch import materialize
+from threadmill.operators.views import EXPLORER_COLUMNS, FILTERED_COLUMNS, SORT_COLUMNS, TOPIC_LIST_COLUMNS, View
+from threadmill.plans import dashboard
+from threadmill.plans.dashboard import DATA_MODES, PUBLIC_FEATURES, best_dataset, load_dashboard
+from threadmill.plans.workspace import STAGES, Workspace
+from threadmill.session import concurrently
+from threadmill.sources.scratch import materialize, releasing_scratch
 from threadmill.sources.store import Store
 
+PAGES_FOLDER = "pages"
+
+_FIGURES = ("comments", "high_engagement_rate", "avg_severity", "string(NULL)")
+_TEXT = ("NULL", "NULL", "NULL", "display_text")
+_DIGEST_COLUMNS = ("panel", "list_position", "label", "comments", "high_engagement_rate", "avg_severity", "display_text")
+# Table of a page -> SQL for the _DIGEST_COLUMNS of its rows. The chart of categories repeats their ranking.
+_DIGESTS = {
+    "overview": ("'overview'", "1L", "string(NULL)", *_FIGURES),
+    "charts": (f"nullif(chart, '{summaries.CATEGORY}')", "volume_rank", "label", *_FIGURES),
+    "rankings": ("dimension", "volume_rank", "label", *_FIGURES),
+    "topics": ("'topic'", "volume_rank", "topic_label", *_FIGURES),
+    "opened_topic": ("'opened_topic'", "1", "topic_label", *_FIGURES),
+    "top_comments": ("'top_comments'", "list_position", "comment_id", *_TEXT),
+    "explorer": ("'explorer'", "list_position", "comment_id", *_TEXT),
+}
+
 
-@dataclass(frozen=True)
 class Pages:
-    """What the dashboard shows of a ``dataset``, private or public, under each of the ``settings``."""
+    """What the dashboard shows of a ``dataset``, private or public, under each view in a table or list."""
 
-    dataset: DataFrame
-    settings: Sequence[View]
+    def __init__(self, dataset: DataFrame, settings: DataFrame | Sequence[View]):
+        self.dataset = dataset
+        self.views = views.view_table(dataset.sparkSession, settings)
+        if not isinstance(settings, DataFrame) and len(settings) == 1:
+            # Stated on their own as well, the filters of a single view reach the scan.
+            self.dataset = dataset.where(views.passes(views.view_literal(settings[0])))
 
     def headline_figures(self) -> DataFrame:
         """Comments, posts, communities, engagement rate and mean severity per view."""
-        ids = local_table(self.dataset.sparkSession, [(view.view_id,) for view in self.settings], "view_id bigint")
-        return views.headline_figures(self._rows(), ids)
+        return views.headline_figures(self._tallies("post_id"), self.views)
 
     def overview_charts(self) -> DataFrame:
         """The bars of the charts of communities, categories and topic groups."""
-        return views.overview_charts(self._rows())
+        return views.overview_charts(self._tallies("score"))
 
     def topic_table(self) -> DataFrame:
         """The labelled topics by volume."""
-        return summaries.by_topic(self._rows().drop("sentiment_compound"), within=["view_id"])
+        return summaries.by_topic(self._tallies("score", *TOPIC_KEYS), within=["view_id"])
 
     def topic_figures(self) -> DataFrame:
         """The headline figures of the opened topic."""
-        return views.topic_figures(views.opened_topic(self._rows(), self.settings))
+        return views.topic_figures(views.opened_topic(self._tallies("score", *TOPIC_KEYS)))
 
     def topic_comments(self, count: int = views.TOPIC_COMMENTS) -> DataFrame:
         """The highest-scoring comments of the opened topic."""
-        opened = views.opened_topic(self._rows(), self.settings)
-        return views.first_comments(self.dataset, opened, -F.col("score"), count, TOPIC_LIST_COLUMNS)
+        opened = views.opened_topic(self._rows(["comment_id", "score", *TOPIC_KEYS]))
+        return views.first_comments(self.dataset, opened, -F.col("score"), count, self._listed(TOPIC_LIST_COLUMNS))
 
     def impact_rankings(self) -> DataFrame:
         """Categories and occupations by volume and by engagement rate."""
-        return views.impact_rankings(self._rows())
+        return views.impact_rankings(self._tallies("score"))
 
     def search(self, count: int = views.SEARCH_RESULTS) -> DataFrame:
         """The first comments that match the search term, in the view's sort order."""
-        key = views.sort_key(self.settings)
-        first = views.first_comments(self.dataset, self._rows(search=True), key, count, self._explorer_columns())
+        matches = self._rows(["comment_id", "comment_body", *SORT_COLUMNS], search=True)
+        first = views.first_comments(self.dataset, matches, views.sort_key(), count, self._listed(EXPLORER_COLUMNS))
         return first.withColumn("list_position", F.col("list_position").cast("long"))
 
     def export(self, store: Store) -> DataFrame:
         """``search`` without a limit, also written as CSV to ``view_exports/view_id=<id>/``, in order by file name."""
-        columns = self._explorer_columns()
-        matched = self._scanned().withColumn("view_ids", views.view_ids(self.dataset, self.settings, search=True))
-        matched = matched.select(*dict.fromkeys(["view_ids", "comment_id", *columns, *SORT_COLUMNS]))
-        rows = views.rows_by_view(materialize(matched, "view-matches"), F.col("view_ids"))
-        key = views.sort_key(self.settings)
-        in_order = rows.orderBy("view_id", key.asc_nulls_last(), "comment_id").select("view_id", *columns)
+        columns = self._listed(EXPLORER_COLUMNS)
+        matches = self._rows(["comment_id", "comment_body", *columns, *SORT_COLUMNS], search=True)
+        rows = materialize(matches.select("view_id", "comment_id", *columns, views.sort_key().alias("key")), "matches")
+        in_order = rows.orderBy("view_id", F.asc_nulls_last("key"), "comment_id").select("view_id", *columns)
         store.write_csv("view_exports", in_order, partition_by=["view_id"])
-        return views.all_comments(rows, key, columns)
-
-    def _explorer_columns(self) -> list[str]:
+        return views.all_comments(rows, F.col("key"), columns)
+
+    def write_all(self, store: Store) -> dict[str, DataFrame]:
+        """Write the filters' choices, every page's table and the exports; returns the tables as stored."""
+        pages = {
+            "filter_options": lambda: summaries.facet_options(self.dataset),
+            "overview": self.headline_figures,
+            "charts": self.overview_charts,
+            "rankings": self.impact_rankings,
+            "topics": self.topic_table,
+            "opened_topic": self.topic_figures,
+            "top_comments": self.topic_comments,
+            "explorer": self.search,
+        }
+        writes = [lambda name=name: store.write(name, pages[name]()) for name in pages]
+        return dict(zip(pages, concurrently(store.spark, [*writes, partial(self.export, store)])))
+
+    def _listed(self, columns: Sequence[str]) -> list[str]:
         """A loaded dataset lists its ``display_text``, which for the public sample is the excerpt."""
         text = "display_text" if "display_text" in self.dataset.columns else "comment_body"
-        return [text if name == "comment_body" else name for name in EXPLORER_COLUMNS]
+        return [text if name == "comment_body" else name for name in columns]
+
+    def _rows(self, columns: Sequence[str], search: bool = False) -> DataFrame:
+        return views.rows_by_view(self.dataset.select(*dict.fromkeys([*FILTERED_COLUMNS, *columns])), self.views, search)
+
+    def _tallies(self, *columns: str) -> DataFrame:
+        return views.rows_by_view(tally(self.dataset, [*FILTERED_COLUMNS, *columns]), self.views)
+
 
-    def _rows(self, search: bool = False) -> DataFrame:
-        return views.rows_by_view(self._scanned(), views.view_ids(self.dataset, self.settings, search))
+def write_dashboard_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write every page of every saved view to ``pages/``, from the best dataset in ``output_dir``, private or public.
 
-    def _scanned(self) -> DataFrame:
-        """For a single view the filters are stated on their own as well, so that they reach the scan."""
-        return self.dataset.where(self.settings[0].condition()) if len(self.settings) == 1 else self.dataset
+    Reads only that dataset and ``saved_views``, and fails if there is none. Without ``output_dir``, the private
+    dataset is built first. Returns one row per entry of each panel.
+    """
+    work = Workspace(spark, data_dir, output_dir)
+    if not output_dir:
+        dashboard.build_dashboard_dataset(spark, data_dir, work.store.root)
+    return _write_pages(work, DATA_MODES, work.store.folder(PAGES_FOLDER))
+
+
+def run_public_dashboard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the feature-only dataset, then write to ``public/pages/`` what a reader of only those files sees."""
+    work = Workspace(spark, data_dir, output_dir)
+    dashboard.export_public_features(spark, data_dir, work.store.root)
+    public = {mode: name for mode, name in DATA_MODES.items() if name == PUBLIC_FEATURES}
+    return _write_pages(work, public, work.store.folder(f"public/{PAGES_FOLDER}"))
 
 
 def view_overview_kpis(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -122,7 +175,18 @@ def view_filtered_export(spark: SparkSession, data_dir: str, output_dir: str | N
     return _saved(work, ["comment_id", *EXPLORER_COLUMNS, *SORT_COLUMNS]).export(work.store)
 
 
+@releasing_scratch()
+def _write_pages(work: Workspace, modes: Mapping[str, str], store: Store) -> DataFrame:
+    # Every page scans the dataset, and a public one would have to be parsed from CSV each time.
+    dataset = materialize(load_dashboard(work.store, modes), "dashboard")
+    tables = Pages(dataset, work.inputs.read("saved_views", needs=["view_id"])).write_all(store)
+    store.report(PAGES_FOLDER, data_mode=best_dataset(work.store, modes), comments=dataset.count())
+    digests = [tables[name].selectExpr("view_id", *sql).toDF("view_id", *_DIGEST_COLUMNS) for name, sql in _DIGESTS.items()]
+    return reduce(DataFrame.union, digests).dropna(subset="panel")
+
+
 def _saved(work: Workspace, columns: Iterable[str]) -> Pages:
-    """The pages of the saved views, over the columns that their filters need and ``columns``."""
-    settings = views.load_views(work.inputs.read("saved_views", needs=["view_id"]))
-    return Pages(work.dashboard({*views.FILTERED_COLUMNS, *columns}), settings)
+    """The pages of the saved views: over the private data where any is at hand, else over a public export."""
+    settings = work.inputs.read("saved_views", needs=["view_id"])
+    is_private = work.inputs.has("raw_comments") or work.stored(*STAGES)
+    return Pages(work.dashboard({*FILTERED_COLUMNS, *columns}) if is_private else load_dashboard(work.store), settings)

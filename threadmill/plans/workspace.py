@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from threadmill.operators import cleaning, dashboard
 from threadmill.operators.combining import COMMENT_KEY, LANDING_ORDER, combine_comments
 from threadmill.operators.embeddings import is_topic_candidate, usable_vectors
+from threadmill.operators.encoding import SentenceModel
 from threadmill.operators.labelling import WEAK_LABEL_COLUMNS, with_weak_labels
 from threadmill.operators.rules import Rule, Rules, load_rules
 from threadmill.operators.sentiment import SENTIMENT_COLUMNS, with_sentiment
@@ -41,6 +42,8 @@ LABELS = "labels"
 TOPICS = "topics"
 DASHBOARD = "dashboard"
 STAGES = (LANDED, COMBINED, MASTER, CLEAN, SENTIMENT, LABELS, TOPICS, DASHBOARD)
+# The engagement models' input, which is stored only by jobs that publish it.
+FEATURES = "engagement_features"
 
 # Column that depends on all clean comments -> the columns it is worked out from.
 WHOLE_TABLE_COLUMNS = {
@@ -85,6 +88,17 @@ class Workspace:
             return usable_vectors(self.vector_cache())
         return usable_vectors(self.inputs.read("comment_vectors", needs=["comment_id", "embedding"]))
 
+    @cached_property
+    def cached_vectors(self) -> DataFrame:
+        """The input's usable embeddings, if it has any."""
+        return usable_vectors(self.inputs.read_or_empty("comment_vectors"))
+
+    def sentence_model(self, model_dir: str | None = None) -> SentenceModel:
+        """The model in ``model_dir`` or, without it, that of the input table ``sentence_model``."""
+        if model_dir:
+            return SentenceModel.from_folder(self.spark, model_dir)
+        return SentenceModel.from_table(self.inputs.read("sentence_model", needs=["model_id", "tokenizer", "network"]))
+
     def vector_cache(self) -> DataFrame:
         """The input's embeddings, if any, together with those that the sentence model has encoded since."""
         given = self.inputs.read_or_empty("comment_vectors").select("comment_id", "embedding")
@@ -97,7 +111,7 @@ class Workspace:
         """
         present = files.child_names(self.spark, self.store.root)
         current, newest = set(), 0
-        for stage in STAGES:
+        for stage in (*STAGES, FEATURES):
             if stage in present and self.store.has(stage) and (finished := self.store.finished_at(stage)) >= newest:
                 current.add(stage)
                 newest = finished
@@ -133,14 +147,19 @@ class Workspace:
 
     def labelled(self) -> DataFrame:
         """``clean`` with the weak labels."""
-        return self.stored(LABELS) or with_weak_labels(self.clean(), self.rules)
+        return self.stored(LABELS) or self.with_labels(self.clean())
+
+    def with_labels(self, comments: DataFrame) -> DataFrame:
+        """Add the weak labels to any of the ``clean`` comments."""
+        titles = self.stored(SENTIMENT, CLEAN, MASTER, COMBINED) or self.landed()
+        return with_weak_labels(comments, self.rules, titles)
 
     def topic_candidates(self, text: bool = True) -> DataFrame:
         """Those of ``clean`` that are long enough to be placed in a topic."""
         return self.clean(text).where(is_topic_candidate())
 
-    def comments(self, columns: Collection[str]) -> DataFrame:
-        """The clean comments with at least the named clean, sentiment and label columns, cheap to scan again."""
+    def comments(self, columns: Collection[str] | None = None) -> DataFrame:
+        """The clean comments with the named clean, sentiment and label columns, or all, cheap to scan again."""
         stored = self.stored(LABELS, SENTIMENT, CLEAN)
         return stored if _has(stored, columns) else self._completed(stored or self.clean(_need_text(columns)), columns)
 
@@ -177,7 +196,7 @@ class Workspace:
         if _lacking(rows, SENTIMENT_COLUMNS, columns):
             rows = with_sentiment(rows, self.lexicon)
         if _lacking(rows, WEAK_LABEL_COLUMNS, columns):
-            rows = with_weak_labels(rows, self.rules)
+            rows = self.with_labels(rows)
         whole_table = _lacking(rows, WHOLE_TABLE_COLUMNS, columns)
         if columns is not None:
             kept = {"topic_id", *columns, *(source for name in whole_table for source in WHOLE_TABLE_COLUMNS[name])}
@@ -188,8 +207,8 @@ class Workspace:
         return cleaning.with_thread_position(rows) if "comment_order_within_post" in whole_table else rows
 
 
-def _has(table: DataFrame | None, columns: Iterable[str]) -> bool:
-    return table is not None and set(columns) <= set(table.columns)
+def _has(table: DataFrame | None, columns: Iterable[str] | None) -> bool:
+    return table is not None and columns is not None and set(columns) <= set(table.columns)
 
 
 def _need_text(columns: Collection[str] | None) -> bool:

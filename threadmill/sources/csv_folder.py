@@ -1,8 +1,8 @@
 """Folders of hand-made or drifting CSV files, read record by record.
 
-Spark's CSV source applies one schema to all files, loses the order of records and cannot tell a
-short record from empty fields. Per-post files and tracker sheets need all three, so they are read
-as text and split with regular expressions.
+Spark's CSV source applies one schema to all files, loses the order of records, cannot tell a short record from
+empty fields, and hides names that start with an underscore. Per-post files and tracker sheets need none of that,
+so the files are dealt to tasks, which stream each through Python's CSV reader, whatever its size.
 
 A file is either a plain file of the folder or a subfolder ``file_name=<name>`` of part files, which
 is how the collection job stores a post.
@@ -10,28 +10,33 @@ is how the collection job stores a post.
 
 from __future__ import annotations
 
+import csv
+import io
 import re
-from collections.abc import Iterator
-from urllib.parse import quote
+from collections.abc import Iterable, Iterator
+from itertools import islice
+from urllib.parse import unquote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from threadmill.operators.ranking import with_running_sums
 from threadmill.sources import files
-from threadmill.sources.scratch import materialize
+from threadmill.sources.inputs import local_table
 
-# Files up to this size are split into records by the task that reads them, without a shuffle.
-WHOLE_FILE_BYTES = 32 * 1024 * 1024
+HOLDER_PREFIX = "file_name="
+TASK_BYTES = 64 * 1024 * 1024
 
-_FILE = ("source_file", "part", "landed_at")
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_FIELD = rf"(?:{_QUOTED})?+[^,\n]*+"
-_RECORD = rf"(?=[^\n]){_FIELD}(?:,{_FIELD})*+"
-_CELL = rf",((?:{_QUOTED})?+[^,]*+)"
-_PLAIN_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
+_FILE = "source_file string, part string, landed_at timestamp"
+_RECORD = f"{_FILE}, position bigint, record string, cells array<string>"
+_RECORDS_PER_BATCH = 5_000
+# File systems allow 255 bytes in a name.
+_MAX_HOLDER_NAME = 255 - len(HOLDER_PREFIX)
+# Only LF and CRLF end a line. The reader would also stop at a lone CR, so it sees a surrogate in its place.
+_LONE_RETURN, _RETURN_STAND_IN = re.compile(r"\r(?!\n?\Z)"), "\ud800"
 
 
 def read_csv_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,28 +44,62 @@ def read_csv_records(spark: SparkSession, folder: str) -> DataFrame:
 
     Columns: ``source_file`` (the file's name), ``part`` (the physical file), ``landed_at`` (when that was
     written), ``position`` (rising within the part), ``record`` (the unparsed text) and ``cells`` (null for an
-    empty field).
+    empty field). A quote is special only at the start of a field.
     """
-    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.csv")
-    lines = reader.text(folder, lineSep="\n") if files.exists(spark, folder) else None
-    if not lines or (lines.isEmpty() and not lines.inputFiles()):
+    uri = files.arrow_uri(spark, folder)
+    system, root = FileSystem.from_uri(uri)
+    listed = system.get_file_info(FileSelector(root, allow_not_found=True, recursive=True))
+    parts = [part for part in listed if part.is_file and part.base_name.endswith(".csv")]
+    # What a Spark job has left in its _temporary folder was never committed.
+    parts = [part for part in parts if "/_temporary/" not in part.path.removeprefix(root)]
+    if not parts:
         raise FileNotFoundError(f"No CSV files found in {folder}")
+    layout = to_arrow_schema(StructType.fromDDL(_RECORD))
 
-    is_small = F.col("_metadata.file_size") <= WHOLE_FILE_BYTES
-    records = _records_of_small_files(reader.text(folder, wholetext=True).where(is_small))
-    if not lines.where(~is_small).isEmpty():
-        records = records.unionByName(_records_of_large_files(lines.where(~is_small)))
+    def records_of(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        system, _ = FileSystem.from_uri(uri)
+        for file in (file for batch in batches for file in batch.to_pylist()):
+            with system.open_input_stream(file["part"], compression=None) as stream:
+                lines = io.TextIOWrapper(stream, "utf-8-sig", errors="replace", newline="\n")
+                for position, (record, cells) in enumerate(_parse(lines)):
+                    yield file | {"position": position, "record": record, "cells": cells}
 
-    fields = F.regexp_extract_all(F.concat(F.lit(","), "record"), F.lit(_CELL), 1)
-    return (
-        records.withColumn("record", F.regexp_replace("record", r"\r\z", ""))
-        .where(F.col("record") != "")
-        .withColumn("cells", F.transform(fields, _unquote))
-    )
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        records = records_of(batches)
+        while rows := list(islice(records, _RECORDS_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(rows, layout)
+
+    tasks = max(spark.sparkContext.defaultParallelism, sum(part.size for part in parts) // TASK_BYTES)
+    listing = local_table(spark, [(_file_name(part.path), part.path, part.mtime) for part in parts], _FILE)
+    return listing.repartition(min(tasks, len(parts))).mapInArrow(read, _RECORD)
+
+
+def holder_value(file_name: Column) -> Column:
+    """The partition value under which a file is stored: its name, percent-encoded without loss.
+
+    A name that no file system could hold keeps its start and ends in a digest of the whole.
+    """
+    encoded = F.replace(F.replace(F.url_encode(file_name), F.lit("+"), F.lit("%20")), F.lit("*"), F.lit("%2A"))
+    shortened = F.concat(F.left(encoded, F.lit(90)), F.lit("-"), F.sha2(file_name, 256), F.lit(".csv"))
+    return F.when(F.length(_as_folder_name(encoded)) <= _MAX_HOLDER_NAME, encoded).otherwise(shortened)
+
+
+def holder_folder(file_name: Column) -> Column:
+    """The subfolder that Spark makes for a ``holder_value``."""
+    return F.concat(F.lit(HOLDER_PREFIX), _as_folder_name(holder_value(file_name)))
 
 
 def unpack_files(contents: DataFrame, folder: str) -> None:
-    """Lay a table of ``file_name`` and ``content`` out as files in a shared folder, from the executors.
+    """Lay a table of ``file_name`` and ``content`` out in a shared folder; an unusable name gets a subfolder."""
+    name = F.col("file_name")
+    is_usable = ~name.rlike(r"[/\x00]|\A\.{0,2}\z") & (F.octet_length(name) <= _MAX_HOLDER_NAME)
+    part = F.when(name.endswith(".csv"), "/part-0.csv").otherwise("/part-0")
+    path = F.when(is_usable, name).otherwise(F.concat(holder_folder(name), part))
+    write_files(contents.select(path.alias("path"), "content"), folder)
+
+
+def write_files(contents: DataFrame, folder: str) -> None:
+    """Write each ``content`` to its ``path`` below a shared folder, from the executors.
 
     A retried task writes the same bytes to the same names.
     """
@@ -68,58 +107,37 @@ def unpack_files(contents: DataFrame, folder: str) -> None:
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = FileSystem.from_uri(uri)
-        system.create_dir(root)
         for batch in batches:
-            for name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
-                path = f"{root}/{name}"
-                if not _PLAIN_NAME.fullmatch(name):
-                    holder = f"{root}/file_name={quote(name, safe='')}"
-                    system.create_dir(holder)
-                    path = f"{holder}/part-0{'.csv' if name.endswith('.csv') else ''}"
-                with system.open_output_stream(path, compression=None) as stream:
-                    stream.write(content.as_py().encode())
+            for path, content in zip(batch["path"].to_pylist(), batch["content"]):
+                system.create_dir(f"{root}/{path}".rpartition("/")[0])
+                with system.open_output_stream(f"{root}/{path}", compression=None) as stream:
+                    stream.write(content.as_buffer())
             yield pa.record_batch({"files": [batch.num_rows]})
 
-    contents.select("file_name", "content").mapInArrow(write, "files long").count()
-
-
-def _file_columns() -> list[Column]:
-    path = F.col("_metadata.file_path")
-    holder = F.nullif(F.regexp_extract(path, "/file_name=([^/]+)/[^/]+$", 1), F.lit(""))
-    name = F.coalesce(_percent_decode(_percent_decode(holder)), _percent_decode(F.substring_index(path, "/", -1)))
-    return [name.alias("source_file"), path.alias("part"), F.col("_metadata.file_modification_time").alias("landed_at")]
+    contents.select("path", "content").mapInArrow(write, "files long").write.format("noop").mode("append").save()
 
 
-def _records_of_small_files(texts: DataFrame) -> DataFrame:
-    records = F.regexp_extract_all(F.regexp_replace("value", "\\A\ufeff", ""), F.lit(_RECORD), 0)
-    return texts.select(*_file_columns(), "value").select(
-        *_FILE, F.posexplode(records).alias("position", "record")
-    )
+def _parse(lines: Iterable[str]) -> Iterator[tuple[str, list[str | None]]]:
+    """The text and the cells of each record."""
+    csv.field_size_limit(2**31 - 1)
+    consumed: list[str] = []
 
+    def feed() -> Iterator[str]:
+        for line in lines:
+            consumed.append(line)
+            yield _LONE_RETURN.sub(_RETURN_STAND_IN, line)
 
-def _records_of_large_files(texts: DataFrame) -> DataFrame:
-    """Read lines in parallel, then join those that an odd number of quotes so far leaves open."""
-    lines = texts.select(
-        *_file_columns(),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line"),
-        "value",
-        F.regexp_count("value", F.lit('"')).alias("quotes"),
-    )
-    order = ["block", "line"]
-    marked = with_running_sums(materialize(lines, "csv-lines"), ["part"], order, ["quotes"]).selectExpr(
-        *_FILE, *order, "value", "1 - (quotes_running - quotes) % 2 AS starts"
-    )
-    numbered = with_running_sums(materialize(marked, "csv-record-starts"), ["part"], order, ["starts"])
-    text = F.array_join(F.sort_array(F.collect_list(F.struct(*order, "value")))["value"], "\n")
-    return numbered.groupBy(*_FILE, F.col("starts_running").alias("position")).agg(text.alias("record"))
+    for cells in csv.reader(feed()):
+        if cells:
+            record = "".join(consumed).removesuffix("\n").removesuffix("\r")
+            yield record, [cell.replace(_RETURN_STAND_IN, "\r") or None for cell in cells]
+        consumed.clear()
 
 
-def _unquote(field: Column) -> Column:
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    is_quoted = field.startswith('"') & field.endswith('"')
-    return F.when(field.isin("", '""'), None).when(is_quoted, inner).otherwise(field)
+def _file_name(path: str) -> str:
+    *_, parent, name = path.split("/")
+    return unquote(unquote(parent.removeprefix(HOLDER_PREFIX))) if parent.startswith(HOLDER_PREFIX) else name
 
 
-def _percent_decode(text: Column) -> Column:
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+def _as_folder_name(value: Column) -> Column:
+    return F.replace(value, F.lit("%"), F.lit("%25"))

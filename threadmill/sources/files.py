@@ -67,12 +67,17 @@ def write_json(spark: SparkSession, path: str, content: Any) -> None:
 
 def read_json(spark: SparkSession, path: str) -> Any:
     """Read a document written by ``write_json``."""
+    return json.loads(read_bytes(spark, path))
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The whole content of a file."""
     system, target = resolve(spark, path)
     if not system.exists(target):
         raise FileNotFoundError(f"No such file: {path}")
     stream = system.open(target)
     try:
-        return json.loads(bytes(stream.readAllBytes()))
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 

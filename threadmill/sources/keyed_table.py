@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threadmill.functions.text import row_digest
 from threadmill.operators.ranking import keep_first
 from threadmill.sources import files
 from threadmill.sources.store import Store
@@ -45,7 +46,7 @@ class KeyedTable:
 
     def laid_over(self, rows: DataFrame) -> DataFrame:
         """``rows`` as they would be after upserting this table, if it exists, into them."""
-        return self._overlay(rows, self.read()) if self.exists() else rows
+        return self._overlay(rows, self.read().select(*rows.columns)) if self.exists() else rows
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole table. ``version`` is as for ``upsert``."""
@@ -64,6 +65,12 @@ class KeyedTable:
             self._write(self._overlay(self.read(version), stored), version, "snapshot")
         return stored
 
+    def upsert_changed(self, rows: DataFrame) -> None:
+        """``upsert`` only those of ``rows`` that the table does not hold with the same values already."""
+        digest = row_digest(*rows.columns)
+        stored = self.read().select(digest.alias("_stored"))
+        self.upsert(rows.join(stored, digest == F.col("_stored"), "left_anti"))
+
     def _write(self, rows: DataFrame, version: int, kind: str) -> DataFrame:
         versioned = rows.withColumn("_version", F.lit(version).cast("long"))
         return self._store.write(f"{version:012d}-{kind}", versioned).drop("_version")

@@ -6,7 +6,8 @@ import logging
 from collections.abc import Iterable, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from threadmill.sources import csv_tables, files
 from threadmill.sources.scratch import materialize, new_folder
@@ -14,6 +15,7 @@ from threadmill.sources.scratch import materialize, new_folder
 log = logging.getLogger("threadmill")
 
 SUCCESS_MARKER = "_SUCCESS"
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 def require_columns(rows: DataFrame, columns: Iterable[str], table: str) -> DataFrame:
@@ -53,19 +55,34 @@ class Store:
 
     def write(self, name: str, rows: DataFrame, **options: Any) -> DataFrame:
         """Write a table in place of the previous one and return it as stored."""
-        writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer = rows.write.mode("overwrite").option(_MARK_SUCCESS, True)
         writer.options(**options).parquet(self.path(name))
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
+    def write_counted(self, name: str, rows: DataFrame) -> tuple[DataFrame, int]:
+        """``write``, and the number of rows, counted as they pass."""
+        counted = Observation()
+        return self.write(name, rows.observe(counted, F.count("*").alias("rows"))), counted.get["rows"]
+
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add rows to a table as new files."""
+        rows.write.mode("append").parquet(self.path(name))
+
     def write_unless_empty(self, name: str, rows: DataFrame, count: int | None = None) -> DataFrame:
-        """Create a table only if it has rows; one left by an earlier run is replaced either way.
+        """Write a table only if it has rows; otherwise one that an earlier run wrote is retired.
 
         A caller that knows the ``count`` of rows spares them a detour through a scratch table.
         """
         if count is None:
             rows = materialize(rows, "pending")
             count = rows.count()
-        return self.write(name, rows) if count or self.has(name) else rows
+        if count:
+            return self.write(name, rows)
+        if self.has(name):
+            # A partitioned write of no rows makes no file, so this leaves an empty folder without a marker.
+            nothing = self.spark.range(0).selectExpr("id", "id AS part").write.partitionBy("part")
+            nothing.mode("overwrite").option(_MARK_SUCCESS, False).parquet(self.path(name))
+        return rows
 
     def write_csv(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Write a folder of CSV files in place of the previous one."""
@@ -79,6 +96,9 @@ class Store:
     def write_json(self, name: str, content: Any) -> None:
         files.write_json(self.spark, self.path(f"{name}.json"), content)
 
+    def has_json(self, name: str) -> bool:
+        return files.exists(self.spark, self.path(f"{name}.json"))
+
     def read_json(self, name: str) -> Any:
         return files.read_json(self.spark, self.path(f"{name}.json"))
 

@@ -13,6 +13,7 @@ from threadmill.session import is_single_machine
 from threadmill.sources import files
 from threadmill.sources.inputs import SCHEMAS, Inputs
 from threadmill.sources.keyed_table import KeyedTable
+from threadmill.sources.scratch import materialize
 from threadmill.sources.store import Store
 
 # A backlog is worked off in at least this many batches, each of a bounded number of files.
@@ -31,16 +32,19 @@ STATE_SETTINGS = {
 def arriving(inputs: Inputs, table: str, store: Store) -> DataFrame:
     """An input table as a stream with its declared schema.
 
-    A folder is watched for new files. A table in a single file is first cut into several in ``store``.
+    A folder is watched for new files. A table in a single file is first cut into several in ``store``, and on
+    later runs the rows that it has gained are added there.
     """
     spark, folder = inputs.spark, inputs.path(table)
     if files.is_file(spark, folder):
         pieces = f"arrivals/{table}"
         folder = store.path(pieces)
+        rows = inputs.read(table)
         if not store.has(pieces):
-            rows = inputs.read(table)
             rows_per_file = math.ceil(rows.count() / (MIN_BATCHES * spark.sparkContext.defaultParallelism))
             store.write(pieces, rows, maxRecordsPerFile=rows_per_file)
+        elif not (gained := materialize(rows.exceptAll(store.read(pieces)), "arrivals")).isEmpty():
+            store.append(pieces, gained)
     backlog = len(spark.read.schema(SCHEMAS[table]).parquet(folder).inputFiles())
     files_per_batch = min(max(math.ceil(backlog / MIN_BATCHES), 1), MAX_FILES_PER_BATCH)
     return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
