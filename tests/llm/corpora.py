@@ -10,7 +10,7 @@ SYLLABLES = ("ka", "lo", "mi", "ter", "un", "sé", "ba", "rü", "ting", "do", "v
 
 def words(count: int, seed: int) -> list[str]:
     """Nonsense words, the same for the same seed."""
-    chance = random.Random(seed)
+    chance = random.Random(str(seed))
     return ["".join(chance.choices(SYLLABLES, k=chance.randint(1, 4))) for _ in range(count)]
 
 
