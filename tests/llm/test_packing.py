@@ -36,6 +36,7 @@ def sequence_fills(rows):
 def test_pieces_hold_the_tokenizers_own_ids(table, name):
     chance = random.Random(1)
     fragments = [*" \n\t\r\x0b\x1c\xa0\x85\u2003\u3000", " ", " ", "a", "é", "'s", "1", ".", "語", "<|endoftext|>", "<"]
+    fragments += ["it", "'", "ll", "!", "|>"]
     texts = [None, "", prose(30_000, 1), *("".join(chance.choices(fragments, k=40)) for _ in range(400))]
     pieces = token_pieces(table(DOCUMENTS, *enumerate(texts)), vocabulary(name), 16, end_id=2).sort("piece").collect()
     tokenizer, found = Tokenizer.from_file(vocabulary(name)), defaultdict(list)

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import json
 import os
-from array import array
-from collections.abc import Iterator
+import string
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +21,7 @@ from threadmill.llm.arrays import Sequences
 _PIECE = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _CACHED_WORDS = 500_000
 _CACHED_WORD_BYTES = 40
+_WORDS_PER_STRING = 64
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id: int) -> DataFrame:
@@ -34,12 +37,13 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id:
     definition = docs.sparkSession.sparkContext.broadcast(tokenizers.Tokenizer.from_file(tokenizer_file).to_str())
 
     def cut_into_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _WordCachingEncoder(definition.value)
+        encode = _encoder(definition.value)
         for batch in batches:
             for rows in arrays.slices_by_size(batch["text"]):
-                yield _pieces(batch["doc_id"][rows], encoder.encode(batch["text"][rows]), max_tokens, end_id)
+                yield _pieces(batch["doc_id"][rows], encode(batch["text"][rows]), max_tokens, end_id)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut_into_pieces, _PIECE)
+    texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
+    return texts.mapInArrow(cut_into_pieces, _PIECE)
 
 
 def _pieces(doc_ids: pa.Array, ids: Sequences, max_tokens: int, end_id: int) -> pa.RecordBatch:
@@ -60,56 +64,88 @@ def _pieces(doc_ids: pa.Array, ids: Sequences, max_tokens: int, end_id: int) ->
     )
 
 
-class _WordCachingEncoder:
-    """Gives the tokenizer's own ids, but asks it only once for most words.
+def _encoder(definition: str) -> Callable[[pa.Array], Sequences]:
+    """A task's function from texts to their token ids."""
+    # Spark has given this task one core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer, settings = tokenizers.Tokenizer.from_str(definition), json.loads(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    if _splits_at_words(settings):
+        return _WordCache(tokenizer, [token["content"] for token in settings["added_tokens"]]).encode
+    return partial(_encode_whole, tokenizer)
+
+
+def _splits_at_words(settings: dict) -> bool:
+    """Whether this is a plain byte-level tokenizer, whose tokens spell the text and never span words."""
+    splitter, model, added = settings["pre_tokenizer"] or {}, settings["model"], settings["added_tokens"]
+    return (
+        [splitter.get(name) for name in ("type", "use_regex", "add_prefix_space")] == ["ByteLevel", True, False]
+        and not settings["normalizer"]
+        and model["type"] == "BPE"
+        and not any(model.get(name) for name in ("dropout", "end_of_word_suffix", "continuing_subword_prefix"))
+        and set(tokenizers.pre_tokenizers.ByteLevel.alphabet()) <= set(model["vocab"])
+        and not any(own["lstrip"] or own["rstrip"] or own["single_word"] for own in added)
+        and all(own["content"].split() == [own["content"]] and own["content"].isascii() for own in added)
+    )
+
+
+def _encode_whole(tokenizer: tokenizers.Tokenizer, texts: pa.Array) -> Sequences:
+    strings = texts.cast(pa.large_string()).fill_null("").to_pylist()
+    ids = [tokens.ids for tokens in tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
+    return Sequences(np.fromiter(chain.from_iterable(ids), np.uint32), arrays.offsets_of(list(map(len, ids))))
+
 
-    A byte-level pre-tokenizer always opens a token at the last white space before a word, so a text may be cut
-    there and its parts encoded separately. With any other kind of tokenizer, texts are encoded whole.
+class _WordCache:
+    """Gives a byte-level tokenizer's own ids, but asks it only once for most words.
+
+    Such a tokenizer always opens a token at the last white space before a word, and at punctuation after a letter,
+    so a text may be cut there and its parts encoded separately.
     """
 
-    def __init__(self, definition: str):
-        # Spark has given this task one core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.tokenizer = tokenizers.Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.opens_word = _bytes_that_open_a_word(json.loads(definition))
+    def __init__(self, tokenizer: tokenizers.Tokenizer, added_tokens: list[str]):
+        self.tokenizer = tokenizer
+        self.token_bytes = np.array([len(tokenizer.id_to_token(id_)) for id_ in range(tokenizer.get_vocab_size())])
+        self.opens_word = np.arange(256) > 0x20
+        # The first bytes of Unicode's other white space, and of the tokens that are matched before splitting.
+        self.opens_word[[0xC2, 0xE1, 0xE2, 0xE3, *(ord(token[0]) for token in added_tokens)]] = False
+        self.is_mark = _byte_flags(set(string.punctuation).difference(*added_tokens))
+        self.is_letter = _byte_flags(string.ascii_letters)
         self.known: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> Sequences:
         data, offsets = arrays.text_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[:-2] = arrays.is_space(data[:-1]) & self.opens_word[data[1:]]
-        # The byte after a text's last belongs to the next text and opens no word of this one.
-        is_cut[offsets - 1] = False
+        is_cut = self._safe_cuts(data, offsets)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         parts = arrays.binary_array(Sequences(data, cuts)).dictionary_encode()
-        encoded = self._encode_parts(parts.dictionary.to_numpy(zero_copy_only=False).tolist())
+        words = parts.dictionary.to_numpy(zero_copy_only=False)
+        encoded = np.fromiter(map(self.known.get, words), object, len(words))
+        if len(new := np.flatnonzero(np.equal(encoded, None))):
+            encoded[new] = self._encode_new(arrays.text_bytes(parts.dictionary.take(new)))
+            if len(self.known) < _CACHED_WORDS:
+                self.known.update(pair for pair in zip(words[new], encoded[new]) if len(pair[0]) <= _CACHED_WORD_BYTES)
         ids = arrays.text_bytes(pa.array(encoded, pa.large_binary()).take(parts.indices))
         return Sequences(ids.values.view(np.uint32), ids.offsets[np.searchsorted(cuts, offsets)] // 4)
 
-    def _encode_parts(self, parts: list[bytes]) -> list[bytes]:
-        encoded = list(map(self.known.get, parts))
-        new = [number for number, ids in enumerate(encoded) if ids is None]
-        texts = [parts[number].decode(errors="replace") for number in new]
-        for number, tokens in zip(new, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-            encoded[number] = array("I", tokens.ids).tobytes()
-        if len(self.known) < _CACHED_WORDS:
-            self.known.update((parts[at], encoded[at]) for at in new if len(parts[at]) <= _CACHED_WORD_BYTES)
-        return encoded
-
-
-def _bytes_that_open_a_word(definition: dict) -> np.ndarray:
-    """For each byte value, whether it is safe to cut before a white space that it follows."""
-    splitter, added = definition["pre_tokenizer"] or {}, definition["added_tokens"]
-    separable = (
-        (splitter.get("type"), splitter.get("use_regex"), splitter.get("add_prefix_space")) == ("ByteLevel", True, False)
-        and not definition["normalizer"]
-        and not definition["model"].get("dropout")
-        and not any(token["rstrip"] or token["content"].split() != [token["content"]] for token in added)
-    )
-    safe = (np.arange(256) > 0x20) & separable
-    # The first bytes of Unicode's other white space, and of the tokens that are matched before splitting.
-    safe[[0xC2, 0xE1, 0xE2, 0xE3, *(token["content"].encode()[0] for token in added)]] = False
-    return safe
+    def _safe_cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[:-2] = arrays.is_space(data[:-1]) & self.opens_word[data[1:]]
+        # The byte after a text's last belongs to the next text and opens no word of this one.
+        is_cut[offsets - 1] = False
+        marks = np.flatnonzero(self.is_mark[data])
+        is_cut[marks[self.is_letter[data[marks - 1]]]] = True
+        return is_cut
+
+    def _encode_new(self, words: Sequences) -> np.ndarray:
+        """The ids of each word, as bytes. A call has a fixed cost, so words are strung together where that is safe."""
+        data, offsets = words
+        is_break = ~self._safe_cuts(data, offsets)[offsets]
+        is_break[::_WORDS_PER_STRING] = True
+        ids = _encode_whole(self.tokenizer, arrays.binary_array(Sequences(data, offsets[is_break]))).values
+        bounds = np.searchsorted(arrays.offsets_of(self.token_bytes[ids]), offsets)
+        return arrays.binary_array(Sequences(ids.view(np.uint8), 4 * bounds)).to_numpy(zero_copy_only=False)
+
+
+def _byte_flags(characters: Iterable[str]) -> np.ndarray:
+    return np.isin(np.arange(256), list(map(ord, characters)))
