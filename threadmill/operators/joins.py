@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from threadmill.sources.scratch import materialize, materialize_with_size
 
-# Measured on the decoded rows.
+# Measured without compression or dictionary encoding.
 MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 # A key is hot if it has more rows than this and more than one part in MAX_HOT_KEYS of all rows.
 HOT_KEY_ROWS = 500_000

@@ -8,13 +8,11 @@ from __future__ import annotations
 import functools
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql import DataFrame, SparkSession
 
 from threadmill.session import is_single_machine
 from threadmill.sources import files
@@ -45,20 +43,14 @@ def materialize(rows: DataFrame, label: str, **options: object) -> DataFrame:
 
     ``options`` go to the Parquet writer.
     """
-    path = new_folder(rows.sparkSession, label)
-    rows.write.mode("errorifexists").options(**options).parquet(path)
-    _made_in_block.get([]).append((rows.sparkSession, path))
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _stored_at(rows, new_folder(rows.sparkSession, label), options)
 
 
 def materialize_with_size(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
-    """``materialize``, and about how many bytes the rows take once they are decoded."""
-    varying = [field.name for field in rows.schema if not isinstance(field.dataType, NumericType)]
-    lengths = [f"coalesce(octet_length(CAST(`{name}` AS string)), 0)" for name in varying]
-    row_bytes = " + ".join([f"{8 * (len(rows.columns) + 1)}L", *lengths])
-    measured = Observation()
-    stored = materialize(rows.observe(measured, F.expr(f"sum({row_bytes}) AS bytes")), label)
-    return stored, measured.get["bytes"] or 0
+    """``materialize``, and the rows' size in bytes. They are stored plainly, so that repetition hides none of it."""
+    path = new_folder(rows.sparkSession, label)
+    stored = _stored_at(rows, path, {"compression": "none", "parquet.enable.dictionary": False})
+    return stored, files.total_bytes(rows.sparkSession, path)
 
 
 @contextmanager
@@ -89,6 +81,12 @@ def releasing_scratch() -> Iterator[None]:
             system.delete(table, True)
 
 
+def _stored_at(rows: DataFrame, path: str, options: Mapping[str, object]) -> DataFrame:
+    rows.write.mode("errorifexists").options(**options).parquet(path)
+    _made_in_block.get([]).append((rows.sparkSession, path))
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @functools.cache
 def _application_folder(spark: SparkSession, root: str) -> str:
     folder = files.join(root, f"threadmill-{uuid.uuid4().hex}")

@@ -6,8 +6,7 @@ import logging
 from collections.abc import Iterable, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from threadmill.sources import csv_tables, files
 from threadmill.sources.scratch import materialize, new_folder
@@ -60,9 +59,9 @@ class Store:
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
     def write_counted(self, name: str, rows: DataFrame) -> tuple[DataFrame, int]:
-        """``write``, and the number of rows, counted as they pass."""
-        counted = Observation()
-        return self.write(name, rows.observe(counted, F.count("*").alias("rows"))), counted.get["rows"]
+        """``write``, and the number of rows."""
+        stored = self.write(name, rows)
+        return stored, stored.count()
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table as new files."""
