@@ -6,6 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -29,13 +30,14 @@ from threadmill.streaming import topics as topic_streams
 
 BATCH_MODULES = (stages, collection, combining, cleaning, labelling, topics, engagement, dashboard, publishing, views)
 STREAM_MODULES = (comment_streams, post_streams, topic_streams)
+MODULES = (*BATCH_MODULES, *STREAM_MODULES)
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every job by name: the public functions that start with a session and the input folder."""
     return {
         name: function
-        for module in (*BATCH_MODULES, *STREAM_MODULES)
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and not name.startswith("_")
@@ -43,23 +45,26 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job and print the first rows of its result."""
-    options = vars(_parser().parse_args(arguments))
-    job, rows_shown, csv_dir = options.pop("job"), options.pop("show"), options.pop("csv")
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = MODULES) -> None:
+    """Run one job of the ``modules`` and print the first rows of its result."""
+    options = vars(_parser(modules).parse_args(arguments))
+    job, rows_shown, csv_dir, parquet_dir = (options.pop(name) for name in ("job", "show", "csv", "parquet"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("threadmill").setLevel(logging.INFO)
     result = job(build_session(), **options)
+    if parquet_dir:
+        result.write.parquet(parquet_dir)
+        result = result.sparkSession.read.parquet(parquet_dir)
     if csv_dir:
         write_csv(result, csv_dir)
     if rows_shown:
         result.show(rows_shown, truncate=40)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="threadmill", description="Forum-comment analytics on Spark.")
+def _parser(modules: Sequence[ModuleType]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="threadmill", description="Text analytics on Spark.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
@@ -71,6 +76,7 @@ def _parser() -> argparse.ArgumentParser:
             else:
                 kind = str if default is None else type(default)
                 command.add_argument(flag, type=kind, default=default, help="default: %(default)s")
+        command.add_argument("--parquet", metavar="FOLDER", help="also write the result to this new folder")
         command.add_argument("--csv", metavar="FOLDER", help="also write the result as CSV to this new folder")
         command.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print; default: 20")
     return parser
