@@ -23,6 +23,10 @@ LAYOUTS = {
         <div>{BODY}</div></div><div><h3>About</h3><p>We write things.</p></div><div>© Nobody</div>""",
     "table layout": f"""<table><tr><td>Home<br>Archive<br>Contact<td><h1>Title</h1>{BODY}<td>Weather<br>Fine</table>""",
     "page inside a form": f"""<form><div class="menu">{MENU}</div><div><h1>Title</h1>{BODY}</div>Imprint</form>""",
+    "sections": f"""<div><h1>Title</h1><section>{BODY.replace("<h2>", "</section><section><h2>")}</section>
+        <section><h3>12 comments</h3>{f"<p>{CHATTER}" * 12}</section></div>""",
+    "long nameless chatter": f"""<div><h1>Title</h1>{BODY}</div>
+        <div>{f"<div><p>Someone</p><p>{CHATTER}</p></div>" * 9}</div>""",
     "paragraphs as boxes": f"<div><h1>Title</h1>{BODY.replace('p>', 'div>')}</div><div>Imprint</div>",
 }
 

@@ -9,6 +9,7 @@ block of text is one line, furniture and link lists are blank, and boxes outside
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import accumulate
 
@@ -21,6 +22,13 @@ from threadmill.llm.html_lines import Element, Line, Page, strip_markup
 WINDOW_LINES = 3
 SURGE_SHARE = 0.5
 
+# Headings that announce furniture in a box which has no telling name.
+_FURNITURE_HEADING = re.compile(
+    r"(\d+ |reader )?(comments?|replies)( \(\d+\))?|leave a (comment|reply)|related( articles| posts| stories)?"
+    r"|advertisement|sponsored",
+    re.IGNORECASE,
+)
+
 
 def main_text(html: Column | str, window: int = WINDOW_LINES, surge_share: float = SURGE_SHARE) -> Column:
     """The article in a page, one block per line; empty if the page is null or has none.
@@ -48,13 +56,17 @@ def article_text(source: str, window: int = WINDOW_LINES, surge_share: float = S
     """``main_text`` for one page."""
     column = _lay_out(strip_markup(source), margin=window)
     lengths = [max(1, len(line.text) - line.linked) if line else 0 for line in column]
+    # The headline weighs as much as the fullest window, so that a short article stands out against long chatter.
+    headline = next((number for number, line in enumerate(column) if line and line.heading == 1), None)
+    if headline is not None and any(column[headline + 1 : headline + window]):
+        lengths[headline] += max(_window_sums(lengths, window))
     kept = (line for start, end in surges_to_dives(lengths, window, surge_share) for line in column[start:end])
     return "\n".join(line.text for line in kept if line)
 
 
 def surges_to_dives(lengths: Sequence[int], window: int, surge_share: float) -> Iterator[tuple[int, int]]:
     """Ranges of lines from the foot of each surge, where the curve leaves zero, to its dive back to zero."""
-    curve = [sum(lengths[start : start + window]) for start in range(len(lengths) + 1)]
+    curve = _window_sums(lengths, window)
     threshold = surge_share * max(curve)
     foot, has_surged = 0, False
     for position, height in enumerate(curve):
@@ -66,6 +78,10 @@ def surges_to_dives(lengths: Sequence[int], window: int, surge_share: float) ->
             has_surged = True
 
 
+def _window_sums(lengths: Sequence[int], window: int) -> list[int]:
+    return [sum(lengths[start : start + window]) for start in range(len(lengths) + 1)]
+
+
 def _lay_out(page: Page, margin: int) -> list[Line | None]:
     """The column of lines, with None for a blank one."""
     lines = page.lines
@@ -102,7 +118,9 @@ def _furniture(page: Page) -> Iterator[Element]:
     headlines = [0, *accumulate(line.heading == 1 or number in openings for number, line in enumerate(page.lines))]
     for box in page.boxes:
         has_headline = headlines[box.end] > headlines[box.first] and box.name not in ("header", "aside", "footer")
-        if box.is_furniture and not (has_headline and 2 * (prose[box.end] - prose[box.first]) > prose[-1]):
+        opening = page.lines[box.first]
+        is_marked = box.is_furniture or (opening.heading > 1 and _FURNITURE_HEADING.fullmatch(opening.text))
+        if is_marked and not (has_headline and 2 * (prose[box.end] - prose[box.first]) > prose[-1]):
             yield box
 
 
@@ -115,12 +133,12 @@ def _marked_article(page: Page, blank: Sequence[bool]) -> Element | None:
         return headlines[box.end] > headlines[box.first], box.name == "article", text[box.end] - text[box.first]
 
     marked = (box for box in page.boxes if box.name in ("article", "main"))
-    credible = (box for box in marked if claim(box)[0] and box.end - box.first > 1 or 3 * claim(box)[2] > text[-1])
+    credible = (box for box in marked if (claim(box)[0] and box.end - box.first > 1) or 3 * claim(box)[2] > text[-1])
     return max(credible, key=claim, default=None)
 
 
 def _has_margins(box: Element, blank: Sequence[bool]) -> bool:
-    return box.end - box.first > 1 and not (blank[box.first] and blank[box.end - 1])
+    return box.name != "section" and box.end - box.first > 1 and not (blank[box.first] and blank[box.end - 1])
 
 
 def _is_link(line: Line) -> bool:

@@ -118,7 +118,8 @@ class _Reader:
         if name in VOID or is_bookmark or (attributes.endswith("/") and name != "a"):
             return
         words, is_hidden = _read_attributes(attributes) if name not in ("html", "body") else (set(), False)
-        marks = (words & FURNITURE_WORDS) | ({name} & FURNITURE)
+        # A heading is often named after its own words.
+        marks = set() if name in HEADINGS else (words & FURNITURE_WORDS) | ({name} & FURNITURE)
         if self.open_names["article"] or self.open_names["main"] or words & {"article", "entry", "post"}:
             marks.discard("header")
         is_hidden = is_hidden or name in UNSHOWN or (bool(marks) and name not in BLOCKS and not self.open_names["pre"])
