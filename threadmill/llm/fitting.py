@@ -12,10 +12,10 @@ _LOTS = 1 << 40
 
 
 def bounded_sample(rows: DataFrame, limit: int) -> DataFrame:
-    """All ``rows`` if there are at most ``limit``; otherwise nearly that many, drawn by a hash of their values."""
-    share = limit / max(rows.count(), 1)
+    """All ``rows`` if there are at most ``limit``; otherwise about that many, and never more, drawn by their hash."""
     lot = F.pmod(F.xxhash64(*rows.columns), _LOTS)
-    return rows.where(lot < share * _LOTS).orderBy(lot).limit(limit)
+    count, lowest = rows.agg(F.count("*"), F.min(lot)).first()
+    return rows.where(lot <= max(limit / max(count, 1) * _LOTS, lowest or 0)).orderBy(lot).limit(limit)
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:

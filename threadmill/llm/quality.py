@@ -6,18 +6,23 @@ The corpus is a mixture of good and bad documents, and some good ones are truste
 2. The class prior, the corpus's share of good documents, is estimated from that ranking over all documents, by
    best-bin estimation (Garg et al. 2021).
 3. Starting from the ranking, a linear classifier minimises the non-negative risk of Kiryo et al. (2017).
+
+Gradient steps are taken on a bounded sample. The risk's unlabelled term is nevertheless the whole corpus's: between
+runs of steps Spark measures it on all documents, and the sample's error is taken out (Johnson and Zhang 2013).
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadmill.functions.literals import once_per_row
+from threadmill.functions.literals import nested_literal
+from threadmill.functions.vectors import to_matrix
 from threadmill.llm.fitting import bounded_sample, descend, sigmoid
 from threadmill.llm.text_features import FEATURES, text_features
 from threadmill.sources.scratch import materialize
@@ -29,16 +34,18 @@ KEEP_SCORE = 0.3
 _MAX_DEVIATIONS = 6.0
 _SCORE_BINS = 1_000
 _WEIGHT_DECAY = 3e-4
+_CORPUS_PASSES = 2
+# Sums over the corpus are rounded, so that the order in which tasks finish cannot change the model.
+_DECIMALS = 9
 
 
 @dataclass(frozen=True)
 class QualityModel:
     """A linear model on standardised ``FEATURES``, and the class ``prior`` that it was fitted with."""
 
-    centres: tuple[float, ...] = ()
-    scales: tuple[float, ...] = ()
-    weights: tuple[float, ...] = ()
-    bias: float = 0.0
+    centres: tuple[float, ...] = (0.0,) * len(FEATURES)
+    scales: tuple[float, ...] = (1.0,) * len(FEATURES)
+    weights: tuple[float, ...] = (0.0,) * (len(FEATURES) + 1)
     prior: float = 1.0
 
     def score(self, text: Column | str) -> Column:
@@ -47,22 +54,24 @@ class QualityModel:
 
     def score_features(self, features: Column) -> Column:
         """``score``, from the text's features."""
+        return _score(self.inputs(features), self.weights)
+
+    def inputs(self, features: Column) -> Column:
+        """The standardised features, followed by a 1 for the bias."""
+        centres, scales = (nested_literal(values, "array<double>") for values in (self.centres, self.scales))
 
-        def margin(values: Column) -> Column:
-            total = F.lit(self.bias)
-            for place, (centre, scale, weight) in enumerate(zip(self.centres, self.scales, self.weights)):
-                deviations = (values[place] - centre) / scale
-                total += weight * F.greatest(F.least(deviations, F.lit(_MAX_DEVIATIONS)), F.lit(-_MAX_DEVIATIONS))
-            return total
+        def standardised(value: Column, place: Column) -> Column:
+            deviations = (value - centres[place]) / scales[place]
+            return F.greatest(F.least(deviations, F.lit(_MAX_DEVIATIONS)), F.lit(-_MAX_DEVIATIONS))
 
-        return 0.5 + 0.5 * F.tanh(0.5 * once_per_row(features, margin))
+        return F.concat(F.transform(features, standardised), F.array(F.lit(1.0)))
 
 
 def fit_quality_model(docs: DataFrame, trusted: DataFrame, max_training_rows: int = MAX_TRAINING_ROWS) -> QualityModel:
     """Learn from ``docs`` as unlabelled text, and from those of them whose ``doc_id`` is in ``trusted``.
 
-    Reads ``doc_id`` and ``text``; only the text enters a score. The weights are fitted on at most
-    ``max_training_rows`` trusted rows and as many unlabelled ones, and the prior is estimated on all rows.
+    Reads ``doc_id`` and ``text``; only the text enters a score. The sample holds at most
+    ``max_training_rows`` trusted rows and as many unlabelled ones; scaling, prior and unlabelled risk cover all rows.
 
     A null text is empty. A null id is never trusted, and an id listed twice is trusted once. Without any trusted
     document nothing is known to be bad, and the model scores every text 0.5.
@@ -90,24 +99,24 @@ def _described(docs: DataFrame) -> DataFrame:
 
 def _fit(described: DataFrame, trusted: DataFrame, max_training_rows: int) -> QualityModel:
     trusted = materialize(described.join(trusted.select("doc_id").distinct(), "doc_id", "left_semi"), "trusted")
-    positive, unlabelled = (_matrix(bounded_sample(rows, max_training_rows)) for rows in (trusted, described))
-    if not len(positive) or not len(unlabelled):
+    if trusted.isEmpty():
         return QualityModel()
-    centres, scales = unlabelled.mean(axis=0), unlabelled.std(axis=0) + 0.01
-    scaling = QualityModel(tuple(centres.tolist()), tuple(scales.tolist()))
-    positive, unlabelled = (
-        np.column_stack([np.clip((rows - centres) / scales, -_MAX_DEVIATIONS, _MAX_DEVIATIONS), np.ones(len(rows))])
-        for rows in (positive, unlabelled)
-    )
-
-    def as_model(weights: np.ndarray) -> QualityModel:
-        return replace(scaling, weights=tuple(weights[:-1].tolist()), bias=float(weights[-1]))
+    columns = [F.col("features")[place] for place in range(len(FEATURES))]
+    moments = [F.array(*map(F.avg, columns)), F.array(*[F.stddev_pop(column) + 0.01 for column in columns])]
+    scaling = QualityModel(*map(tuple, np.round(described.agg(*moments).first(), _DECIMALS).tolist()))
+    inputs = scaling.inputs(F.col("features")).alias("inputs")
+    trusted, corpus = trusted.select("doc_id", inputs), described.select("doc_id", inputs)
+    positive, unlabelled = (_matrix(bounded_sample(rows, max_training_rows)) for rows in (trusted, corpus))
 
     ranking = _rank_trusted_first(positive, unlabelled)
-    prior = estimate_prior(*(_score_counts(rows, as_model(ranking)) for rows in (trusted, described)))
+    prior = estimate_prior(_score_counts(trusted, ranking), _score_counts(corpus, ranking))
     # Start with the boundary where it accepts the prior's share of the corpus.
     ranking[-1] -= np.quantile(unlabelled @ ranking, 1 - prior)
-    return replace(as_model(_minimise_risk(positive, unlabelled, prior, ranking)), prior=prior)
+    weights = _minimise_risk(positive, unlabelled, np.zeros(len(ranking) + 1), prior, ranking)
+    for _ in range(_CORPUS_PASSES):
+        sample_error = _mean_score_and_slope(unlabelled, weights) - _corpus_score_and_slope(corpus, weights)
+        weights = _minimise_risk(positive, unlabelled, sample_error, prior, weights, rate=0.005)
+    return replace(scaling, weights=tuple(weights.tolist()), prior=prior)
 
 
 def estimate_prior(trusted_counts: np.ndarray, corpus_counts: np.ndarray, doubt: float = 0.1) -> float:
@@ -132,26 +141,43 @@ def _rank_trusted_first(positive: np.ndarray, unlabelled: np.ndarray) -> np.ndar
     return descend(gradient, np.zeros(positive.shape[1]), steps=200, rate=0.05)
 
 
-def _minimise_risk(positive: np.ndarray, unlabelled: np.ndarray, prior: float, start: np.ndarray) -> np.ndarray:
+def _minimise_risk(
+    positive: np.ndarray,
+    unlabelled: np.ndarray,
+    sample_error: np.ndarray,
+    prior: float,
+    start: np.ndarray,
+    rate: float = 0.1,
+) -> np.ndarray:
     """Minimise ``prior * E_p[1 - score] + max(0, E_u[score] - prior * E_p[score])``.
 
     The second term is an unbiased estimate of the loss on bad documents. It can only be negative through
     overfitting, and then the step goes back up that term instead.
     """
 
-    def mean_score_and_slope(rows: np.ndarray, weights: np.ndarray) -> tuple[float, np.ndarray]:
-        scores = sigmoid(rows @ weights)
-        return scores.mean(), (scores * (1 - scores)) @ rows / len(rows)
-
     def gradient(weights: np.ndarray) -> np.ndarray:
-        trusted_score, trusted_slope = mean_score_and_slope(positive, weights)
-        corpus_score, corpus_slope = mean_score_and_slope(unlabelled, weights)
-        bad_slope = corpus_slope - prior * trusted_slope
-        if corpus_score < prior * trusted_score:
-            return _decay(weights, len(positive)) - bad_slope
-        return _decay(weights, len(positive)) + bad_slope - prior * trusted_slope
+        good = prior * _mean_score_and_slope(positive, weights)
+        bad = _mean_score_and_slope(unlabelled, weights) - sample_error - good
+        return _decay(weights, len(positive)) + (bad[1:] - good[1:] if bad[0] >= 0 else -bad[1:])
+
+    return descend(gradient, start, steps=400, rate=rate)
+
+
+def _mean_score_and_slope(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The rows' mean score, followed by its gradient."""
+    scores = sigmoid(rows @ weights)
+    return np.append(scores.mean(), (scores * (1 - scores)) @ rows / len(rows))
+
+
+def _corpus_score_and_slope(rows: DataFrame, weights: np.ndarray) -> np.ndarray:
+    scored = rows.withColumn("score", _score(F.col("inputs"), weights.tolist()))
+    slopes = [f"avg(score * (1 - score) * inputs[{place}])" for place in range(len(weights))]
+    return np.round(scored.selectExpr("avg(score)", *slopes).first(), _DECIMALS)
+
 
-    return descend(gradient, start, steps=400, rate=0.1)
+def _score(inputs: Column, weights: Sequence[float]) -> Column:
+    terms = F.zip_with(inputs, nested_literal(weights, "array<double>"), lambda value, weight: value * weight)
+    return 0.5 + 0.5 * F.tanh(0.5 * F.aggregate(terms, F.lit(0.0), lambda total, term: total + term))
 
 
 def _decay(weights: np.ndarray, examples: int) -> np.ndarray:
@@ -160,12 +186,11 @@ def _decay(weights: np.ndarray, examples: int) -> np.ndarray:
 
 
 def _matrix(sample: DataFrame) -> np.ndarray:
-    values = sample.select("features").toArrow()["features"].combine_chunks().flatten().to_numpy()
-    return values.reshape(-1, len(FEATURES)).astype(np.float64)
+    return to_matrix(sample.select("inputs").toArrow()["inputs"])
 
 
-def _score_counts(rows: DataFrame, model: QualityModel) -> np.ndarray:
-    counts = np.zeros(_SCORE_BINS + 1)
-    for number, count in rows.groupBy(F.floor(model.score_features(F.col("features")) * _SCORE_BINS)).count().collect():
+def _score_counts(rows: DataFrame, weights: np.ndarray) -> np.ndarray:
+    counts, score = np.zeros(_SCORE_BINS + 1), _score(F.col("inputs"), weights.tolist())
+    for number, count in rows.groupBy(F.floor(score * _SCORE_BINS)).count().collect():
         counts[number] = count
     return counts
