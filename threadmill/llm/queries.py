@@ -28,19 +28,19 @@ END_OF_DOCUMENT_ID = 2
 FOLDS = 5
 
 
-def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The corpus."""
-    return Inputs(spark, data_dir).read("documents", needs=["doc_id", "text"])
+    return Inputs(spark, folder).read("documents", needs=["doc_id", "text"])
 
 
-def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_benchmark(spark: SparkSession, folder: str) -> DataFrame:
     """The evaluation items that must not be trained on."""
-    return Inputs(spark, data_dir).read("benchmark", needs=["item_id", "text"])
+    return Inputs(spark, folder).read("benchmark", needs=["item_id", "text"])
 
 
-def read_trusted(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_trusted(spark: SparkSession, folder: str) -> DataFrame:
     """The ids that are labelled as good, without the fold that is held out for evaluation."""
-    labels = Inputs(spark, data_dir).read("labels", needs=["doc_id", "quality"])
+    labels = Inputs(spark, folder).read("labels", needs=["doc_id", "quality"])
     return labels.where((F.col("quality") == 1) & ~_is_held_out()).select("doc_id")
 
 
