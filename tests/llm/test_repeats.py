@@ -12,7 +12,7 @@ from threadmill.llm.suffix_sort import BASES, remove_repeated_bytes, sort_suffix
 from threadmill.llm.suffix_trees import build_tree, remove_repeated_passages
 
 # Production sizes; many blocks with long prefixes; and groups so small that most anchors are hot.
-LAYOUTS = [{}, {"block_bytes": 300, "group_suffixes": 12}, {"block_bytes": 5_000, "group_suffixes": 2}]
+LAYOUTS = [{}, {"block_bytes": 300, "group_suffixes": 200}, {"block_bytes": 5_000, "group_suffixes": 2}]
 
 
 def brute_force(rows, window, on_words):
@@ -80,7 +80,7 @@ def test_bytes_match_brute_force(table, layout):
     assert bytes_left(remove_repeated_bytes(docs, **layout)) == brute_force(rows, 100, on_words=False)
 
 
-@pytest.mark.parametrize("group_suffixes", [40, 20_000])
+@pytest.mark.parametrize("group_suffixes", [40, 6_000, 20_000])
 def test_dense_chance_repeats_match_brute_force(table, group_suffixes):
     spaced, joined = few_symbols(1, " "), few_symbols(2, "")
     found = remove_repeated_passages(table(DOCUMENTS, *spaced), 12, 400, group_suffixes)

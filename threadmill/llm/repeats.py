@@ -8,8 +8,8 @@ need indexing. The windows that share an anchor form a *stretch*.
 1. Documents are packed into compressed blocks, which is all that later steps shuffle of the corpus.
 2. The hashes of the anchored suffixes' prefixes are counted, first per block and then over the corpus.
 3. A stretch whose anchor occurs once repeats nothing. The others are cut out, copies within a block once, and
-   dealt into groups by the shortest of their prefixes whose occurrences fit one group. If even the whole
-   anchor is too frequent, its windows are dealt one by one, so that no group has to hold a hot passage.
+   dealt into groups by the shortest of their prefixes that is rare enough. If even the whole anchor occurs
+   more often than a group can hold, its windows are dealt one by one, which spreads a hot passage out.
 4. The search finds the repeated windows of each group from the text itself.
 5. Its findings go back to the blocks, where the covered symbols are removed.
 
@@ -38,6 +38,9 @@ GROUP_SUFFIXES = 20_000
 # Windows are hashed in slices that fit the processor's cache; a position in a slice fits 16 bits.
 _SLICE_WINDOWS = 1 << 15
 _POSITION_BITS = np.uint64(0xFFFF)
+# Groups come out even if each is made of many prefixes, so a prefix is lengthened until it has such a share.
+_PREFIXES_PER_GROUP = 64
+_TASK_BYTES = 128 << 20
 _STRETCHES_AT_ONCE = 200_000
 _HOT_STRETCHES_AT_ONCE = 2_000
 
@@ -73,13 +76,16 @@ def remove_repeats(docs: DataFrame, search: Search, block_bytes: int, group_suff
     spark, steps = docs.sparkSession, _Steps(search, block_bytes, group_suffixes)
     packed = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(steps.pack, _BLOCK)
     blocks = materialize(packed.withColumn("block", F.monotonically_increasing_id()), "blocks", maxRecordsPerFile=16)
+    text_bytes = blocks.agg(F.sum("size")).first()[0] or 0
+    # A task works through its groups one by one, so larger tasks cost no memory and spare the store small files.
+    tasks = max(2 * spark.sparkContext.defaultParallelism, text_bytes // _TASK_BYTES)
 
     def with_their_blocks(rows: DataFrame, step: Callable[[_Block, pa.Table], pa.Table], schema: str) -> DataFrame:
         paired = blocks.groupBy("block").cogroup(rows.groupBy("block"))
-        return paired.applyInArrow(lambda block, own: step(_Block(block, search.on_words), own), schema)
+        return paired.applyInArrow(lambda block, own: step(_Block(block, search.on_words), own), schema).coalesce(tasks)
 
     with releasing_shuffles(spark):
-        shards = group_count(spark, blocks.agg(F.sum("size")).first()[0] or 0, 4 * block_bytes)
+        shards = group_count(spark, text_bytes, 4 * block_bytes)
         counts = blocks.mapInArrow(lambda batches: steps.count_in_blocks(batches, shards), _COUNTS)
         totals = counts.groupBy("shard").applyInArrow(_repeated_totals, _COUNTS)
         stretches = materialize(with_their_blocks(totals, steps.cut, _STRETCH), "stretches", compression="zstd")
@@ -87,7 +93,7 @@ def remove_repeats(docs: DataFrame, search: Search, block_bytes: int, group_suff
         indexed = stretches.where("lead IS NOT NULL").withColumn("prefix", F.coalesce("prefix", F.xxhash64("text")))
         group = F.pmod("prefix", group_count(spark, indexed.count(), group_suffixes))
         found = indexed.drop("windows", "twin").groupBy(group).applyInArrow(lambda rows: steps.find(rows), _FINDING)
-        found = materialize(found, "repeats")
+        found = materialize(found.coalesce(tasks), "repeats")
     copies = stretches.where("lead IS NULL").select(*found.columns)
     return with_their_blocks(found.union(copies), steps.remove, _RESULT)
 
@@ -170,11 +176,13 @@ class _Steps:
         for stretches in _find_stretches(block.symbols, self.search):
             slot = np.searchsorted(known, stretches.prefixes)
             occurrences = np.where(known[slot] == stretches.prefixes, counts[slot], 1)
-            fits = occurrences <= self.group_suffixes
-            usual = np.flatnonzero(fits[:, -1] & (occurrences[:, -1] > 1))
-            shortest = stretches.prefixes[usual, fits[usual].argmax(axis=1)]
+            is_hot = occurrences[:, -1] > self.group_suffixes
+            usual = np.flatnonzero(~is_hot & (occurrences[:, -1] > 1))
+            fits = occurrences[usual] <= self.group_suffixes // _PREFIXES_PER_GROUP
+            fits[:, -1] = True
+            shortest = stretches.prefixes[usual, fits.argmax(axis=1)]
             parts.append(self._without_copies(block, stretches.take(usual), pa.array(shortest)))
-            for windows in _single_windows(stretches.take(~fits[:, -1])):
+            for windows in _single_windows(stretches.take(is_hot)):
                 parts.append(self._without_copies(block, windows, pa.nulls(len(windows.first), pa.int64())))
         return pa.concat_tables(parts) if parts else pa.table({})
 

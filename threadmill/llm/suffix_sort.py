@@ -40,7 +40,7 @@ def remove_repeated_bytes(
 
     A null text is empty. A null ``doc_id`` comes after all others. Of repeated rows neither is the earlier, so
     each gets what it would get alone. An empty table gives no rows. A task holds about ``block_bytes`` of
-    documents, or one longer document, or ``group_suffixes`` suffixes; neither setting affects the result.
+    documents, one longer document or ``group_suffixes`` suffixes at a time; neither setting affects the result.
     """
     result = repeats.remove_repeats(docs, _SortSearch(window), block_bytes, group_suffixes)
     return result.withColumnRenamed("length", "n_bytes")

@@ -35,7 +35,7 @@ def remove_repeated_passages(
 
     A null text is empty. A null ``doc_id`` comes after all others. Rows with the same id, repeated rows among
     them, take nothing from each other. An empty table gives no rows. A task holds about ``block_bytes`` of
-    documents, or one longer document, or ``group_suffixes`` suffixes; neither setting affects the result.
+    documents, one longer document or ``group_suffixes`` suffixes at a time; neither setting affects the result.
     """
     result = repeats.remove_repeats(docs, _TreeSearch(window), block_bytes, group_suffixes)
     return result.selectExpr("doc_id", "length AS n_words", "removed", "CAST(kept AS string) AS text")
