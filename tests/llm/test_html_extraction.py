@@ -17,10 +17,10 @@ LAYOUTS = {
         <header><h1>Title</h1></header>{BODY}<footer>Filed under misc</footer></article>
         <section id="comments">{f"<article><p>{CHATTER}</p></article>" * 9}</section></main><aside>{CHATTER}</aside>""",
     "named boxes": f"""<div class="cookieNotice">{CHATTER}</div><div class="page has-sidebar"><div class="story">
-        <h1>Title</h1>{BODY.replace("<h2>", '<div class="ad">Buy now</div><h2>')}</div>
+        <h1>Title</h1>{BODY.replace("<h2>", '<div class="ad2">Buy now</div><h2>')}</div>
         <div id="sidebar"><p>{CHATTER}</p></div></div><form><label>Your name</label><input></form>""",
     "nameless boxes": f"""<div><ul>{MENU}</ul></div><div>This site stores cookies.</div><div><h1>Title</h1>
-        <div>{BODY}</div></div><div><h3>About</h3><p>We write things.</p></div><div>© Nobody</div>""",
+        <div class="c4ad9f">{BODY}</div></div><div><h3>About</h3><p>We write things.</p></div><div>© Nobody</div>""",
     "table layout": f"""<table><tr><td>Home<br>Archive<br>Contact<td><h1>Title</h1>{BODY}<td>Weather<br>Fine</table>""",
     "page inside a form": f"""<form><div class="menu">{MENU}</div><div><h1>Title</h1>{BODY}</div>Imprint</form>""",
     "sections": f"""<div><h1>Title</h1><section>{BODY.replace("<h2>", "</section><section><h2>")}</section>

@@ -6,6 +6,7 @@ import html
 import re
 from collections import Counter
 from dataclasses import dataclass, field
+from string import digits
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that lay out a page, and the further ones that only start a new line.
@@ -37,7 +38,7 @@ _MARKUP = re.compile(
 )
 _RAW_END = {name: re.compile(rf"</{name}\b[^>]*>?|\Z", re.IGNORECASE) for name in RAW}
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+")
 # Class names such as has-sidebar or tag-social describe an element's state or subject, not what it is.
 _DESCRIPTIVE_NAME = re.compile(r"\b(?:has|no|with|tag|category)[-_]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -164,4 +165,4 @@ def _read_attributes(attributes: str) -> tuple[set[str], bool]:
     values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
     names = _DESCRIPTIVE_NAME.sub("", " ".join(values.get(name, "") for name in ("class", "id", "role")))
     is_hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
-    return {word.lower() for word in _NAME_WORD.findall(names)}, is_hidden
+    return {word.lower().rstrip(digits) for word in _NAME_WORD.findall(names)}, is_hidden
