@@ -35,7 +35,7 @@ def sequence_fills(rows):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_pieces_hold_the_tokenizers_own_ids(table, name):
     chance = random.Random(1)
-    fragments = [*" \n\t\r\x0b\x1c\xa0\x85\u2003\u3000", " ", " ", "a", "é", "'s", "1", ".", "語", "<|endoftext|>", "<"]
+    fragments = [*"   \n\t\r\x0b\x1c\xa0\x85\u2003\u3000", "a", "é", "'s", "1", ".", "語", "<|endoftext|>", "<"]
     fragments += ["it", "'", "ll", "!", "|>"]
     texts = [None, "", prose(30_000, 1), *("".join(chance.choices(fragments, k=40)) for _ in range(400))]
     pieces = token_pieces(table(DOCUMENTS, *enumerate(texts)), vocabulary(name), 16, end_id=2).sort("piece").collect()
@@ -44,7 +44,7 @@ def test_pieces_hold_the_tokenizers_own_ids(table, name):
         assert row.start == len(found[row.doc_id]) and row.length == len(row.ids) // 4
         assert row.length == 16 or (row.piece == 0 and row.length > 0)
         found[row.doc_id] += unpacked(row.ids)
-    assert found == {n: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2] for n, text in enumerate(texts)}
+    assert found == dict(enumerate([*tokenizer.encode(text or "", add_special_tokens=False).ids, 2] for text in texts))
 
 
 def test_swaps_empty_a_bin_that_best_fit_needs():

@@ -61,7 +61,7 @@ def test_exactly_the_documents_that_quote_an_item_are_contaminated(spark, medium
         return " ".join(re.findall(r"[^\W_]+", text.lower())[:words])
 
     items = [opening(item, 13) for item in column_by_id(medium_dir, "benchmark", "text").values()]
-    quoting = {doc_id for doc_id, text in texts.items() for own in [opening(text)] if any(item in own for item in items)}
+    quoting = {doc_id for doc_id, own in zip(texts, map(opening, texts.values())) if any(item in own for item in items)}
     found = queries.benchmark_decontamination(spark, medium_dir)
     assert quoting and {row.doc_id for row in found.where("contaminated").collect()} == quoting
 
@@ -86,7 +86,8 @@ def test_packed_pieces_are_the_documents_tokens_and_waste_little(spark, small_di
 
 
 def test_quality_is_right_on_the_held_out_fold(spark, medium_dir):
-    labels, scored = column_by_id(medium_dir, "labels", "quality"), queries.quality_classifier(spark, medium_dir).collect()
+    labels = column_by_id(medium_dir, "labels", "quality")
+    scored = queries.quality_classifier(spark, medium_dir).collect()
     held_out = {row.doc_id for row in scored if zlib.crc32(str(row.doc_id).encode()) % 5 == 0}
     assert {row.doc_id for row in scored if row.held_out} == held_out
     assert held_out.isdisjoint(row.doc_id for row in queries.read_trusted(spark, medium_dir).collect())
@@ -97,7 +98,7 @@ def test_quality_is_right_on_the_held_out_fold(spark, medium_dir):
 
 def test_extracted_text_is_the_content_of_the_article_element(spark, medium_dir):
     def article(page):
-        blocks = re.split("</?(?:p|h1|br)>", re.search("<article>(.*)</article>", page, re.DOTALL)[1].replace("<b>", ""))
+        blocks = re.split("</?(?:p|h1|br)>", re.search("(?s)<article>(.*)</article>", page)[1].replace("<b>", ""))
         return "\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
 
     pages = column_by_id(medium_dir, "pages", "html")

@@ -52,7 +52,8 @@ def test_unseen_random_strings_are_told_from_unseen_identifiers(table, model):
 
 
 def test_the_samples_decide_what_is_random(table):
-    samples = table(SAMPLES, ("ab" * 30, True), ("cd" * 30, False), (None, True), ("", False), ("é ü", True), ("x", None))
+    odd = [(None, True), ("", False), ("é ü", True), ("x", None)]
+    samples = table(SAMPLES, ("ab" * 30, True), ("cd" * 30, False), *odd)
     tokens = table("token string", ("ab" * 10,), ("cd" * 10,))
     secret, ordinary = (row[0] for row in tokens.select(fit_secret_model(samples).log_ratio(F.col("token"))).collect())
     assert secret > 10 and ordinary < -10

@@ -93,8 +93,8 @@ class MinHash:
         def append(packed: Column, value: Column) -> Column:
             return F.shiftleft(packed, self.bits).bitwiseOR(value.bitwiseAND((1 << self.bits) - 1))
 
-        starts = F.sequence(F.lit(1), F.lit(self.bins), F.lit(per_number))
-        return F.transform(starts, lambda at: F.aggregate(F.slice(values, at, per_number), F.lit(0).cast("long"), append))
+        starts, nothing = F.sequence(F.lit(1), F.lit(self.bins), F.lit(per_number)), F.lit(0).cast("long")
+        return F.transform(starts, lambda at: F.aggregate(F.slice(values, at, per_number), nothing, append))
 
 
 def as_hex(fingerprint: Column | str) -> Column:

@@ -46,7 +46,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, shard_pieces: int = SHARD_PIEC
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """Per ``sequence_id`` of packed token pieces: its ``length``, ``ids``, and the ``doc_ids`` and ``offsets`` in it."""
+    """Per ``sequence_id`` of packed pieces: its ``length``, ``ids``, and the ``doc_ids`` and ``offsets`` in it."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     sequences = packed.where("sequence_id IS NOT NULL").groupBy("sequence_id")
     return sequences.agg(F.sum("length").alias("length"), in_order.alias("pieces")).select(

@@ -107,11 +107,12 @@ def _deal_into_cells(distinct: DataFrame, blocks: int, cell_rows: int) -> DataFr
     crowd = distinct.select("fingerprint", F.lit(0).alias("cell"), _block_masks("-1L", blocks).alias("masks"))
     settled = []
     while True:
-        dealt = crowd.select("fingerprint", "cell", F.explode("masks").alias("mask"))
-        dealt = materialize(dealt.selectExpr("fingerprint", "xxhash64(cell, mask, fingerprint & mask) AS cell"), "cells")
-        varying = F.expr("bit_or(fingerprint) ^ bit_and(fingerprint)")
-        cells = dealt.groupBy("cell").agg(F.count("*").alias("members"), varying.alias("varying"))
-        crowded = cells.where(F.col("members") > cell_rows).select("cell", _block_masks("varying", blocks).alias("masks"))
+        copies = crowd.select("fingerprint", "cell", F.explode("masks").alias("mask"))
+        cell = F.expr("xxhash64(cell, mask, fingerprint & mask)").alias("cell")
+        dealt = materialize(copies.select("fingerprint", cell), "cells")
+        varying = F.expr("bit_or(fingerprint) ^ bit_and(fingerprint)").alias("varying")
+        crowded = dealt.groupBy("cell").agg(F.count("*").alias("members"), varying).where(F.col("members") > cell_rows)
+        crowded = crowded.select("cell", _block_masks("varying", blocks).alias("masks"))
         if crowded.isEmpty():
             return reduce(DataFrame.union, settled, dealt)
         marked = join_group_values(dealt, crowded, ["cell"], "left")

@@ -75,7 +75,8 @@ def fit_url_model(examples: DataFrame, max_training_rows: int = MAX_TRAINING_ROW
     def gradient(weights: np.ndarray) -> np.ndarray:
         margins = weights[-1] + scale * np.bincount(example, weights[slot], len(rows))
         errors = importance * (sigmoid(margins) - blocked)
-        return np.append(np.bincount(slot, (scale * errors)[example], SLOTS) + _WEIGHT_DECAY * weights[:-1], errors.sum())
+        per_slot = np.bincount(slot, (scale * errors)[example], SLOTS)
+        return np.append(per_slot + _WEIGHT_DECAY * weights[:-1], errors.sum())
 
     *weights, bias = descend(gradient, np.zeros(SLOTS + 1), steps=200, rate=0.2).round(4).tolist()
     return UrlModel(tuple(weights), bias)
@@ -87,6 +88,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, model: UrlModel, block_above:
     Reads ``page_id`` and ``url``. ``rules`` has any number of rows of ``rule``, such as ``example.org/news/``, and
     ``verdict``. A rule fits its host and all subdomains if the path starts with its own. The longest rule wins;
     of equally long ones a block, and then the first in code-point order. Without a rule, the model decides.
+    The rules that can fit one host are held together, so they must fit in memory.
 
     A null or malformed address has an empty host and path, and goes to the model. Rules with a null or an unknown
     verdict are ignored. Null ids and repeated rows are passed on, and an empty table gives no rows.
