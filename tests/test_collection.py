@@ -71,7 +71,7 @@ def test_every_post_with_an_id_gets_a_file_of_its_own(spark, small_dir, tmp_path
     made_up = {
         "tracker_rows": [{"line_id": number, "sheet": "s", "cells": line} for number, line in enumerate(cells)],
         "fetched_posts": [post | {"fetched_at": 0, "subreddit": "r"} for post in posts],
-        "fetched_comments": [{"listing_id": n, "fetch_id": n, "comment_id": "c"} for n in range(10) if ids[n] != "quiet"],
+        "fetched_comments": [{"listing_id": n, "fetch_id": n, "comment_id": "c"} for n in (*range(8), 9)],
     }
     changes = {name: lambda old, rows=rows: pa.Table.from_pylist(rows, old.schema) for name, rows in made_up.items()}
     collection.collect_tracked_posts(spark, datasets.altered_copy(small_dir, tmp_path / "input", **changes), store.root)

@@ -180,3 +180,13 @@ def test_a_retrain_without_both_classes_leaves_no_model_to_score_with(spark, sma
     one_class = engagement.FeatureTable(table.rows.where("high_engagement = 0"), 2.0)
     assert engagement.train_models(one_class, "full", store) == []
     assert engagement.write_scores(table.rows, store).count() == 0
+
+
+def test_the_comparison_trains_again_only_after_its_input_has_changed(spark, small_dir, store, monkeypatch):
+    trained = []
+    monkeypatch.setattr(engagement, "train_models", lambda table, feature_set, store: trained.append(feature_set) or [])
+    for rewrites_input, fits_so_far in [(True, 2), (False, 2), (True, 4)]:
+        if rewrites_input:
+            topics.attach_topic_labels(spark, small_dir, store.root)
+        engagement.engagement_model_comparison(spark, small_dir, store.root)
+        assert len(trained) == fits_so_far

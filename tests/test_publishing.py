@@ -13,9 +13,11 @@ from tests import datasets
 from tests.comparing import assert_same_table, encoded_one_by_one, run_sql
 from tests.test_collection import combine_by_hand
 from threadmill.operators.dashboard import DASHBOARD_COLUMNS, REMOVED_TEXT
-from threadmill.plans import cleaning_sql, combining_sql, dashboard_sql, engagement, publishing, topics, views, views_sql
+from threadmill.plans import cleaning_sql, combining_sql, engagement, publishing, topics, views, views_sql
 from threadmill.plans.dashboard import SUMMARIES
+from threadmill.plans.dashboard_sql import DASHBOARD_DATASET
 from threadmill.plans.topics_sql import TOPIC_LABELLED_COMMENTS
+from threadmill.plans.workspace import Workspace
 
 
 def as_landed(source: Path, target: Path, rows: list[dict], cached: dict[str, list[float]]) -> Path:
@@ -69,12 +71,12 @@ def test_refetched_edits_and_deletions_reach_the_dashboard(spark, medium_dir, tm
     rows = [row | {"source_file": row["source_file"] or "~"} for row in rows]
     rows.sort(key=lambda row: (row["source_file"], row["row_id"] or 0, row["post_id"] or ""))
     edited = {row["comment_id"] for row in merged if row["action"] == "updated" and row["edited"]}
-    cache = dict(topics.Workspace(spark, medium_dir).cached_vectors.collect())
+    cache = dict(Workspace(spark, medium_dir).cached_vectors.collect())
     folder = as_landed(medium_dir, tmp_path / "landed", rows, {key: cache[key] for key in cache.keys() - edited})
 
     first = publishing.refresh_dashboard_after_refetch(spark, medium_dir, store.root).toArrow()
     assert edited and set(first["action"].to_pylist()) == {"kept", "updated", "inserted"}
-    assert_same_shared_columns(first, run_sql(dashboard_sql.DASHBOARD_DATASET, folder))
+    assert_same_shared_columns(first, run_sql(DASHBOARD_DATASET, folder))
     assert_same_table(publishing.refresh_dashboard_after_refetch(spark, medium_dir, store.root).toArrow(), first)
     assert_has_dashboard(store.folder(publishing.REFETCH_FOLDER))
 

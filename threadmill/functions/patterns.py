@@ -7,7 +7,7 @@ Trying a few hundred patterns in turn would scan each text a few hundred times.
 open with a word (``\blaid\s+off\b``), so one scan first finds the opening words that might be
 completed, and only the patterns that open with those are tried.
 
-The JVM's matcher recurses once for each round of a repeated group, and a long text would overflow its stack.
+The JVM's matcher recurses once for each repetition of a group, and a long text would overflow its stack.
 Such patterns are therefore matched by Python's, on Arrow batches, as are patterns that arrive as data.
 """
 

@@ -17,7 +17,7 @@ MAX_HOT_KEYS = 20_000
 
 
 def join_group_values(rows: DataFrame, per_group: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Append to ``rows`` the columns of a table with one row per key; ``how`` is ``inner`` or ``left``.
+    """Append to ``rows`` the columns of a table with one row per key, or few; ``how`` is ``inner`` or ``left``.
 
     The table is stored and measured first. A small one is broadcast, so that ``rows`` are not
     shuffled at all. A large one is joined with the hot keys of ``rows`` spread over many tasks.

@@ -57,13 +57,12 @@ SAMPLE_EXTRAS = ("topic_id", "comment_length_words", "comment_hours_after_post")
 def write_dashboard(topic_labelled: DataFrame, store: Store) -> DataFrame:
     """Write ``dashboard``, ``dashboard_with_hidden_topics`` and, last, each summary whose columns are there."""
     threshold = cleaning.engagement_cutoff(topic_labelled)
-    everything = dashboard.dashboard_dataset(topic_labelled, threshold)
-    datasets = {WITH_HIDDEN_TOPICS: everything, DASHBOARD: dashboard.shown_topics(everything)}
-    writes = [partial(store.write_counted, name, rows) for name, rows in datasets.items()]
-    (_, all_rows), (shown, shown_rows) = concurrently(store.spark, writes)
-    store.report(DASHBOARD, rows=shown_rows, rows_with_hidden_topics=all_rows, threshold=threshold)
+    everything = store.write(WITH_HIDDEN_TOPICS, dashboard.dashboard_dataset(topic_labelled, threshold))
+    shown = store.write(DASHBOARD, dashboard.shown_topics(everything))
     possible = [name for name, (_, columns) in SUMMARIES.items() if {*columns, *MEASURED_COLUMNS} <= set(shown.columns)]
-    concurrently(store.spark, [partial(write_summary, shown, name, store) for name in possible])
+    writes = [partial(write_summary, shown, name, store) for name in possible]
+    rows, all_rows, *_ = concurrently(store.spark, [shown.count, everything.count, *writes])
+    store.report(DASHBOARD, rows=rows, rows_with_hidden_topics=all_rows, threshold=threshold)
     return shown
 
 

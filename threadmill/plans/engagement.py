@@ -19,7 +19,7 @@ from threadmill.operators import cleaning, metrics
 from threadmill.operators.features import ALL_FEATURES, FEATURE_SETS, TARGET, NumericScaler, SlotEncoder, feature_rows
 from threadmill.operators.models import FOREST, LEARNERS, LOGISTIC, EngagementModel, TrainingSet
 from threadmill.operators.sampling import with_split
-from threadmill.plans.workspace import FEATURES, Workspace
+from threadmill.plans.workspace import FEATURES, TOPICS, Workspace
 from threadmill.session import concurrently
 from threadmill.sources.inputs import local_table
 from threadmill.sources.scratch import materialize, releasing_scratch
@@ -201,16 +201,16 @@ def train_engagement_content_only(spark: SparkSession, data_dir: str, output_dir
 
 @releasing_scratch()
 def engagement_model_comparison(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Evaluate both learners on both feature sets, to show how much of engagement is timing."""
-    work = Workspace(spark, data_dir, output_dir)
-    table = _features(work, ALL_FEATURES.columns).split()
-
-    def evaluate(feature_set: str) -> DataFrame:
-        store = _model_store(work, feature_set)
-        predictions = write_predictions(train_models(table, feature_set, store), table, store)
-        return write_metrics(predictions, store).select(F.lit(feature_set).alias("feature_set"), "*")
+    """Evaluate both learners on both feature sets, to show how much of engagement is timing.
 
-    return reduce(DataFrame.unionByName, concurrently(spark, [partial(evaluate, name) for name in FEATURE_SETS]))
+    A feature set that has been evaluated on the stage tables now in ``output_dir`` is not trained again.
+    """
+    work = Workspace(spark, data_dir, output_dir)
+    if outdated := [name for name in FEATURE_SETS if not _has_current_metrics(work, name)]:
+        table = _features(work, ALL_FEATURES.columns).split()
+        concurrently(spark, [partial(_evaluate, table, name, _model_store(work, name)) for name in outdated])
+    tables = {name: _model_store(work, name).read("metrics") for name in FEATURE_SETS}
+    return reduce(DataFrame.union, [tables[name].select(F.lit(name).alias("feature_set"), "*") for name in tables])
 
 
 def feature_importance_full(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -296,7 +296,18 @@ def _model_store(work: Workspace, feature_set: str) -> Store:
 
 @releasing_scratch()
 def _train_and_evaluate(work: Workspace, feature_set: str) -> DataFrame:
-    store, table = _model_store(work, feature_set), _features(work, FEATURE_SETS[feature_set].columns).split()
+    table = _features(work, FEATURE_SETS[feature_set].columns).split()
+    return _evaluate(table, feature_set, _model_store(work, feature_set))
+
+
+def _has_current_metrics(work: Workspace, feature_set: str) -> bool:
+    """Whether the saved models were evaluated after the stored tables that they learn from were written."""
+    store = _model_store(work, feature_set)
+    sources = [work.store.finished_at(stage) for stage in (TOPICS, FEATURES) if work.stored(stage)]
+    return bool(sources) and store.has("metrics") and store.finished_at("metrics") >= max(sources)
+
+
+def _evaluate(table: FeatureTable, feature_set: str, store: Store) -> DataFrame:
     predictions = write_predictions(train_models(table, feature_set, store), table, store)
     write_metrics(predictions, store)
     return predictions

@@ -21,9 +21,10 @@ from threadmill.sources.store import Store
 
 PAGES_FOLDER = "pages"
 
-_FIGURES = ("comments", "high_engagement_rate", "avg_severity", "string(NULL)")
+_MEASURES = ("comments", "high_engagement_rate", "avg_severity")
+_FIGURES = (*_MEASURES, "string(NULL)")
 _TEXT = ("NULL", "NULL", "NULL", "display_text")
-_DIGEST_COLUMNS = ("panel", "list_position", "label", "comments", "high_engagement_rate", "avg_severity", "display_text")
+_DIGEST_COLUMNS = ("panel", "list_position", "label", *_MEASURES, "display_text")
 # Table of a page -> SQL for the _DIGEST_COLUMNS of its rows. The chart of categories repeats their ranking.
 _DIGESTS = {
     "overview": ("'overview'", "1L", "string(NULL)", *_FIGURES),
@@ -107,7 +108,8 @@ class Pages:
         return [text if name == "comment_body" else name for name in columns]
 
     def _rows(self, columns: Sequence[str], search: bool = False) -> DataFrame:
-        return views.rows_by_view(self.dataset.select(*dict.fromkeys([*FILTERED_COLUMNS, *columns])), self.views, search)
+        rows = self.dataset.select(*dict.fromkeys([*FILTERED_COLUMNS, *columns]))
+        return views.rows_by_view(rows, self.views, search)
 
     def _tallies(self, *columns: str) -> DataFrame:
         return views.rows_by_view(tally(self.dataset, [*FILTERED_COLUMNS, *columns]), self.views)
@@ -181,8 +183,8 @@ def _write_pages(work: Workspace, modes: Mapping[str, str], store: Store) -> Dat
     dataset = materialize(load_dashboard(work.store, modes), "dashboard")
     tables = Pages(dataset, work.inputs.read("saved_views", needs=["view_id"])).write_all(store)
     store.report(PAGES_FOLDER, data_mode=best_dataset(work.store, modes), comments=dataset.count())
-    digests = [tables[name].selectExpr("view_id", *sql).toDF("view_id", *_DIGEST_COLUMNS) for name, sql in _DIGESTS.items()]
-    return reduce(DataFrame.union, digests).dropna(subset="panel")
+    digests = [tables[name].selectExpr("view_id", *sql) for name, sql in _DIGESTS.items()]
+    return reduce(DataFrame.union, digests).toDF("view_id", *_DIGEST_COLUMNS).dropna(subset="panel")
 
 
 def _saved(work: Workspace, columns: Iterable[str]) -> Pages:

@@ -75,8 +75,9 @@ class Inputs:
         return require_columns(self.spark.read.parquet(self.path(name)), needs, name)
 
     def read_or_empty(self, name: str) -> DataFrame:
-        """The named table, or no rows of its declared layout if it is absent."""
-        return self.read(name) if self.has(name) else local_table(self.spark, [], SCHEMAS[name])
+        """The named table, or no rows of its declared layout if no file of it is there."""
+        has_data = any(not child.startswith("_") for child in files.child_names(self.spark, self.path(name)))
+        return self.read(name) if has_data else local_table(self.spark, [], SCHEMAS[name])
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
