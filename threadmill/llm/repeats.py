@@ -40,7 +40,7 @@ _SLICE_WINDOWS = 1 << 15
 _POSITION_BITS = np.uint64(0xFFFF)
 # Groups come out even if each is made of many prefixes, so a prefix is lengthened until it has such a share.
 _PREFIXES_PER_GROUP = 64
-_TASK_BYTES = 128 << 20
+_TASK_BYTES = 40 << 20
 _STRETCHES_AT_ONCE = 200_000
 _HOT_STRETCHES_AT_ONCE = 2_000
 
@@ -93,7 +93,7 @@ def remove_repeats(docs: DataFrame, search: Search, block_bytes: int, group_suff
         indexed = stretches.where("lead IS NOT NULL").withColumn("prefix", F.coalesce("prefix", F.xxhash64("text")))
         group = F.pmod("prefix", group_count(spark, indexed.count(), group_suffixes))
         found = indexed.drop("windows", "twin").groupBy(group).applyInArrow(lambda rows: steps.find(rows), _FINDING)
-        found = materialize(found.coalesce(tasks), "repeats")
+        found = materialize(found.hint("rebalance", "block"), "repeats")
     copies = stretches.where("lead IS NULL").select(*found.columns)
     return with_their_blocks(found.union(copies), steps.remove, _RESULT)
 
