@@ -54,6 +54,16 @@ def test_odd_rows_all_get_a_score(corpus, table):
     assert scores[-1] == scores[-2] and scores[-3] < 0.3 < scores[None]
 
 
+def test_a_corpus_without_junk_loses_nothing(corpus):
+    docs, trusted = corpus
+    assert score_quality(docs.where("doc_id % 4 != 0"), trusted).where("predicted = 0").count() == 0
+
+
+def test_a_handful_of_trusted_documents_rejects_nothing(corpus):
+    docs, trusted = corpus
+    assert score_quality(docs, trusted.limit(5)).select("score").distinct().collect() == [(0.5,)]
+
+
 def test_without_trusted_documents_nothing_is_rejected(table):
     nobody = table("doc_id bigint")
     assert [tuple(row) for row in score_quality(table(DOCUMENTS, (1, "a b")), nobody).collect()] == [(1, 0.5, 1)]

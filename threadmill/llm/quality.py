@@ -28,6 +28,7 @@ from threadmill.llm.text_features import FEATURES, text_features
 from threadmill.sources.scratch import materialize
 
 MAX_TRAINING_ROWS = 20_000
+MIN_TRUSTED = 30
 KEEP_SCORE = 0.3
 
 # Standardised features are cut off here, so that no single odd statistic outvotes all others.
@@ -73,8 +74,8 @@ def fit_quality_model(docs: DataFrame, trusted: DataFrame, max_training_rows: in
     Reads ``doc_id`` and ``text``; only the text enters a score. The sample holds at most
     ``max_training_rows`` trusted rows and as many unlabelled ones; scaling, prior and unlabelled risk cover all rows.
 
-    A null text is empty. A null id is never trusted, and an id listed twice is trusted once. Without any trusted
-    document nothing is known to be bad, and the model scores every text 0.5.
+    A null text is empty. A null id is never trusted, and an id listed twice is trusted once. Fewer than
+    ``MIN_TRUSTED`` different trusted texts cannot show what is bad, and the model then scores every text 0.5.
     """
     return _fit(_described(docs), trusted, max_training_rows)
 
@@ -99,17 +100,27 @@ def _described(docs: DataFrame) -> DataFrame:
 
 def _fit(described: DataFrame, trusted: DataFrame, max_training_rows: int) -> QualityModel:
     trusted = materialize(described.join(trusted.select("doc_id").distinct(), "doc_id", "left_semi"), "trusted")
-    if trusted.isEmpty():
+    if trusted.select("features").distinct().limit(MIN_TRUSTED).count() < MIN_TRUSTED:
         return QualityModel()
     columns = [F.col("features")[place] for place in range(len(FEATURES))]
     moments = [F.array(*map(F.avg, columns)), F.array(*[F.stddev_pop(column) + 0.01 for column in columns])]
     scaling = QualityModel(*map(tuple, np.round(described.agg(*moments).first(), _DECIMALS).tolist()))
     inputs = scaling.inputs(F.col("features")).alias("inputs")
     trusted, corpus = trusted.select("doc_id", inputs), described.select("doc_id", inputs)
-    positive, unlabelled = (_matrix(bounded_sample(rows, max_training_rows)) for rows in (trusted, corpus))
-
-    ranking = _rank_trusted_first(positive, unlabelled)
-    prior = estimate_prior(_score_counts(trusted, ranking), _score_counts(corpus, ranking))
+    unlabelled = _matrix(bounded_sample(corpus, max_training_rows))
+
+    # A ranking flatters the documents that it was fitted on, so each half of them is counted under the other's.
+    is_odd = F.xxhash64("inputs") % 2 != 0
+    halves = [trusted.where(is_odd), trusted.where(~is_odd)]
+    samples = [_matrix(bounded_sample(half, max_training_rows // 2)) for half in halves]
+    rankings = [_rank_trusted_first(sample, unlabelled) for sample in samples]
+    # Choosing the best cut errs on the low side, which would cost good documents; hence the higher estimate.
+    prior = max(
+        estimate_prior(_score_counts(half, ranking), _score_counts(corpus, ranking))
+        for half, ranking in zip(halves, reversed(rankings))
+    )
+
+    positive, ranking = np.concatenate(samples), np.mean(rankings, axis=0)
     # Start with the boundary where it accepts the prior's share of the corpus.
     ranking[-1] -= np.quantile(unlabelled @ ranking, 1 - prior)
     weights = _minimise_risk(positive, unlabelled, np.zeros(len(ranking) + 1), prior, ranking)
