@@ -16,6 +16,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from statistics import fmean
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -114,8 +115,7 @@ def _fit(described: DataFrame, trusted: DataFrame, max_training_rows: int) -> Qu
     halves = [trusted.where(is_odd), trusted.where(~is_odd)]
     samples = [_matrix(bounded_sample(half, max_training_rows // 2)) for half in halves]
     rankings = [_rank_trusted_first(sample, unlabelled) for sample in samples]
-    # Choosing the best cut errs on the low side, which would cost good documents; hence the higher estimate.
-    prior = max(
+    prior = fmean(
         estimate_prior(_score_counts(half, ranking), _score_counts(corpus, ranking))
         for half, ranking in zip(halves, reversed(rankings))
     )
