@@ -68,7 +68,8 @@ def test_components_of_a_chain_and_a_hub_with_salted_joins(table, large_data_pat
 
 def test_groups_and_survivors_among_odd_rows(table):
     article = prose(3_000, 1)
-    rows = [(9, article), (4, article.upper().lower()), (None, f"{article} more"), (20, None), (21, ""), (22, " ")]
+    rows = [(9, article), (4, article.encode().upper().decode()), (None, f"{article} more")]
+    rows += [(20, None), (21, ""), (22, " ")]
     rows += [(30, prose(40, 2)), (30, prose(40, 2)), (30, prose(40, 3)), (None, prose(40, 4)), (None, prose(40, 4))]
     docs = table(DOCUMENTS, *rows).withColumns({name: F.lit(name) for name in ("rank", "root", "fingerprint", "row")})
     groups = sorted(((row.doc_id or -1, row.component_id) for row in near_duplicate_groups(docs).collect()), key=str)
