@@ -19,6 +19,7 @@ from threadmill.llm import arrays
 from threadmill.llm.arrays import Sequences
 
 _PIECE = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
+_SLICE_BYTES = 4 << 20
 _CACHED_WORDS = 500_000
 _CACHED_WORD_BYTES = 40
 _WORDS_PER_STRING = 64
@@ -34,12 +35,15 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id:
     A null or empty text gives one piece that holds only ``end_id``. Null ids are passed on, repeated rows each
     give their pieces, and an empty table gives none.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(tokenizers.Tokenizer.from_file(tokenizer_file).to_str())
+    definition = tokenizers.Tokenizer.from_file(tokenizer_file).to_str()
+    per_worker = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def cut_into_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoder(definition.value)
+        # A worker keeps its copy of a broadcast from task to task, and with it the words that it has encoded.
+        if not (encode := per_worker.value.get("encoder")):
+            encode = per_worker.value["encoder"] = _encoder(per_worker.value["definition"])
         for batch in batches:
-            for rows in arrays.slices_by_size(batch["text"]):
+            for rows in arrays.slices_by_size(batch["text"], _SLICE_BYTES):
                 yield _pieces(batch["doc_id"][rows], encode(batch["text"][rows]), max_tokens, end_id)
 
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
