@@ -40,7 +40,9 @@ def _salted_join(rows: DataFrame, values: DataFrame, keys: list[str], how: str)
     # By the choice of part_rows, fewer than MAX_HOT_KEYS keys can exceed it.
     hot = F.broadcast(sizes.select(*keys, F.ceil(F.col("_rows") / part_rows).alias("_parts")).where("_parts > 1"))
     parts = F.coalesce("_parts", F.lit(1))
-    salt, keyless = F.xxhash64(*rows.columns), F.expr(" OR ".join(f"`{key}` IS NULL" for key in keys))
+    # Spark cannot hash a map, but it can hash its text.
+    contents = [F.col(name).cast("string") if "map<" in kind else name for name, kind in rows.dtypes]
+    salt, keyless = F.xxhash64(*contents), F.expr(" OR ".join(f"`{key}` IS NULL" for key in keys))
     spread = rows.join(hot, keys, "left").withColumn("_part", F.when(keyless, salt).otherwise(F.pmod(salt, parts)))
     repeated = values.join(hot, keys, "left").withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
     return spread.join(repeated, [*keys, "_part"], how)
