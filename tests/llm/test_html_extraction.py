@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import prose
 from threadmill.llm.html_extraction import article_text, extract_main_text, surges_to_dives
+from threadmill.llm.html_lines import FURNITURE_WORDS
 
 FIRST, SECOND, THIRD, CHATTER = (prose(40, seed) for seed in range(4))
 MENU = "".join(f'<li><a href="/{number}">Section {number}</a>' for number in range(6))
@@ -28,6 +29,22 @@ LAYOUTS = {
     "long nameless chatter": f"""<div><h1>Title</h1>{BODY}</div>
         <div>{f"<div><p>Someone</p><p>{CHATTER}</p></div>" * 9}</div>""",
     "paragraphs as boxes": f"<div><h1>Title</h1>{BODY.replace('p>', 'div>')}</div><div>Imprint</div>",
+    "inset box": f"""<div>{MENU}</div><div><h1>Title</h1><p>{FIRST}<p>Short.<p>{SECOND}
+        <div><h2>Part two</h2><p>{THIRD}</div><p>End.</div><div><p>About us<p>We write things.</div>""",
+    "inset box under a lesser heading": f"""<div><h1><a href="/">Site</a></h1><p>Motto</div><div><h2>Title</h2>
+        <p>{FIRST}<div><p>Short.<p>{SECOND}</div><h2>Part two</h2><p>{THIRD}<p>End.</div><div>Imprint</div>""",
+    "text in boxes that look alike": f"""<div><h1>Title</h1><div class=text><p>{FIRST}<p>Short.<p>{SECOND}</div>
+        <div class=text><h2>Part two</h2><p>{THIRD}<p>End.</div><div class=x><p>Weather<p>Fine</div></div>Imprint""",
+    "labelled adverts": f"""<div>{MENU}</div><div><h1>Title</h1><p>Sponsored</p>
+        {BODY.replace("<p>End", "<div><p>Advertisement<p>Buy now</div><p>End")}
+        <div aria-label="Advertisement">Buy more</div></div><div>Imprint</div>""",
+    "comments without a box": f"""<article><h1>Title</h1>{BODY}<h2>Comments</h2><h3>Someone</h3><p>{CHATTER}
+        <h2>Leave a reply</h2><p>Be kind.</article>""",
+    "no boxes at all": f"<ul>{MENU}</ul><h1>Title</h1>{BODY}<h3>3 Comments</h3><p>{CHATTER}<hr>© Nobody",
+    "declared role": f'<div>{CHATTER}</div><div role="main"><header><h1>Title</h1></header>{BODY}</div>{CHATTER}',
+    "headline above the article": f'<p>{CHATTER}<h1>Title</h1><div itemprop="articleBody">{BODY}</div>{CHATTER}',
+    "names written together": f"""<div class="topnav">Home</div><div><h1>Title</h1>{BODY}
+        <div class="commentlist">{CHATTER}</div><div id="sitefooter">{CHATTER}</div></div>""",
 }
 
 
@@ -45,13 +62,22 @@ def test_only_the_article_is_kept(layout):
         (f"<p>&#{'9' * 5_000};<svg><text>drawn</text></svg><script>never closed", "\ufffd"),
         (f"<nav>{MENU}</nav><footer>{CHATTER}</footer>", ""),
         ("plain text", "plain text"),
+        ('<p>a <code><span class="comment">b</span></code><span class="share">Share</span>', "a b"),
+        ('<p>a<script src=/js/>code</script><script src="x"/><p>b', "a\nb"),
+        ("<h1>C</h1><h2>Comments</h2><p>Use them.<h2>Loops</h2><p>Too.", "C\nComments\nUse them.\nLoops\nToo."),
     ],
-    ids=["references", "blocks", "broken", "no article", "no markup"],
+    ids=["references", "blocks", "broken", "no article", "no markup", "code", "slashes", "section about comments"],
 )
 def test_blocks_become_clean_lines(source, text):
     assert article_text(source) == text
 
 
+@pytest.mark.parametrize("shape", ["{}", "top{}", "{}box", "site{}list", "x-{}2"])
+def test_every_telling_word_marks_furniture_within_an_article(shape):
+    boxes = "".join(f'<div class="{shape.format(word)}">{word}</div>' for word in sorted(FURNITURE_WORDS - {"header"}))
+    assert article_text(f"<article><h1>Title</h1>{boxes}{BODY}</article>") == ARTICLE
+
+
 def test_a_range_runs_from_the_foot_of_its_surge_to_its_dive():
     lengths = [9, 0, 0, 0, 2, 80, 0, 70, 3, 0, 0, 0, 20, 0, 0, 0, 90]
     kept = [length for start, end in surges_to_dives(lengths, 3, 0.5) for length in lengths[start:end] if length]

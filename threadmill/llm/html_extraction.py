@@ -4,14 +4,16 @@ With its markup stripped, a page is a column of lines, many of them blank. Summi
 window of lines gives a curve that surges where the article begins and dives to zero where it ends.
 
 Line breaks in the source mean nothing on minified pages, so the column is laid out from the markup instead: a
-block of text is one line, furniture and link lists are blank, and boxes outside the article have blank margins.
+block of text is one line, furniture and link lists are blank, and boxes have blank margins, unless they are
+insets after which the running text goes on.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import accumulate
+from collections import defaultdict
+from collections.abc import Hashable, Iterable, Iterator, Mapping, Sequence
+from itertools import accumulate, chain
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -28,6 +30,9 @@ _FURNITURE_HEADING = re.compile(
     r"|advertisement|sponsored",
     re.IGNORECASE,
 )
+_ADVERT_LABEL = re.compile("advertisement|sponsored", re.IGNORECASE)
+# A longer box that opens with such a label is text which happens to start with an advert.
+_ADVERT_LINES = 3
 
 
 def main_text(html: Column | str, window: int = WINDOW_LINES, surge_share: float = SURGE_SHARE) -> Column:
@@ -84,19 +89,16 @@ def _window_sums(lengths: Sequence[int], window: int) -> list[int]:
 
 def _lay_out(page: Page, margin: int) -> list[Line | None]:
     """The column of lines, with None for a blank one."""
-    lines = page.lines
-    blank = _covered(len(lines), _furniture(page))
-    article = _marked_article(page, blank)
+    lines, owners = page.lines, _owners(page)
+    blank = _covered(len(lines), chain(_furniture(page), _announced_furniture(lines, owners)))
+    article = _marked_article(page, owners, blank)
     for number, line in enumerate(lines):
         if article:
-            blank[number] |= not article.first <= number < article.end
+            blank[number] |= number not in article
         blank[number] |= _is_link(line) and (not article or _has_link_beside(lines, number))
 
-    # Within a marked article nothing is set apart. Elsewhere, a box around a single line is just a paragraph.
-    seams = set()
-    if not article:
-        seams = {edge for box in page.boxes for edge in (box.first, box.end) if _has_margins(box, blank)}
-        seams |= {number for number, line in enumerate(lines) if line.heading == 1 and not blank[number]}
+    # Within a marked article nothing is set apart.
+    seams = set() if article else _seams(page, owners, blank)
     column: list[Line | None] = []
     previous, gap = None, 0
     for number, line in enumerate(lines):
@@ -111,33 +113,91 @@ def _lay_out(page: Page, margin: int) -> list[Line | None]:
     return column
 
 
-def _furniture(page: Page) -> Iterator[Element]:
+def _owners(page: Page) -> dict[int, Element]:
+    """The smallest box around each line that is in any."""
+    owners, unowned, reached = {}, [], 0
+    for box in page.boxes:
+        unowned += range(reached, box.end)
+        reached = box.end
+        while unowned and unowned[-1] >= box.first:
+            owners[unowned.pop()] = box
+    return owners
+
+
+def _seams(page: Page, owners: Mapping[int, Element], blank: Sequence[bool]) -> set[int]:
+    """The lines with a margin above them: the headline, and the edges of boxes outside the running text."""
+    lines = page.lines
+    headlines = [number for number, line in enumerate(lines) if line.heading == 1 and not blank[number]]
+    seams = {edge for box in page.boxes for edge in (box.first, box.end) if _has_margins(box, blank)}.union(headlines)
+    # The stray lines of a box around the whole page are no running text.
+    boxed = {number: box for number, box in owners.items() if not blank[number] and box.end - box.first < len(lines)}
+    seams.difference_update(_running_text(lines, boxed))
+    # In the box that the headline opens, the text may go on through several boxes that look alike.
+    if story := next((box for box in page.boxes if box.first in headlines[:1] and box.end - box.first > 1), None):
+        looks = {number: box.look for number, box in boxed.items() if story.first <= number < story.end}
+        seams.difference_update(_running_text(lines, looks) if story.end - story.first < len(lines) else ())
+    return seams.union(headlines[:1])
+
+
+def _running_text(lines: Sequence[Line], strand_of: Mapping[int, Hashable]) -> range:
+    """The lines after the first and up to the last of the strand that has the most text."""
+    strands = defaultdict(list)
+    for number, strand in strand_of.items():
+        strands[strand].append(number)
+    fullest = max(strands.values(), key=lambda own: sum(len(lines[number].text) for number in own), default=[0])
+    return range(min(fullest) + 1, max(fullest) + 1)
+
+
+def _announced_furniture(lines: Sequence[Line], owners: Mapping[int, Element]) -> Iterator[range]:
+    """Labelled adverts, and the closing sections of a box that have a heading such as "Comments"."""
+    section_end = [len(lines)] * 7
+    for number, line in reversed(list(enumerate(lines))):
+        first, end = (owners[number].first, owners[number].end) if number in owners else (0, len(lines))
+        if _ADVERT_LABEL.fullmatch(line.text):
+            is_own_box = number == first and end <= min(first + _ADVERT_LINES, section_end[1])
+            yield range(number, end if is_own_box else number + 1)
+        elif line.heading > 1 and _FURNITURE_HEADING.fullmatch(line.text) and section_end[line.heading] >= end:
+            yield range(number, end)
+        elif line.heading:
+            section_end[line.heading :] = [number] * (7 - line.heading)
+
+
+def _furniture(page: Page) -> Iterator[range]:
     """The elements marked as furniture, but for a wrapper that holds the headline and most of the page's prose."""
     prose = [0, *accumulate(0 if line.heading else len(line.text) - line.linked for line in page.lines)]
-    openings = {box.first for box in page.boxes if box.name == "main"}
+    openings = {box.first for box in page.boxes if box.role == "main"}
     headlines = [0, *accumulate(line.heading == 1 or number in openings for number, line in enumerate(page.lines))]
     for box in page.boxes:
         has_headline = headlines[box.end] > headlines[box.first] and box.name not in ("header", "aside", "footer")
         opening = page.lines[box.first]
         is_marked = box.is_furniture or (opening.heading > 1 and _FURNITURE_HEADING.fullmatch(opening.text))
         if is_marked and not (has_headline and 2 * (prose[box.end] - prose[box.first]) > prose[-1]):
-            yield box
+            yield range(box.first, box.end)
+
 
+def _marked_article(page: Page, owners: Mapping[int, Element], blank: Sequence[bool]) -> range | None:
+    """The lines of the ``article`` element, or failing that the ``main`` one, if it holds a fair share of the text.
 
-def _marked_article(page: Page, blank: Sequence[bool]) -> Element | None:
-    """The ``article`` element, or failing that the ``main`` one, if it holds a fair share of the text."""
+    One that opens without a heading takes the headline that stands right above it in the same box.
+    """
     text = [0, *accumulate(0 if skip else len(line.text) - line.linked for line, skip in zip(page.lines, blank))]
     headlines = [0, *accumulate(line.heading == 1 and not skip for line, skip in zip(page.lines, blank))]
 
     def claim(box: Element) -> tuple[bool, bool, int]:
-        return headlines[box.end] > headlines[box.first], box.name == "article", text[box.end] - text[box.first]
+        return headlines[box.end] > headlines[box.first], box.role == "article", text[box.end] - text[box.first]
 
-    marked = (box for box in page.boxes if box.name in ("article", "main"))
+    marked = (box for box in page.boxes if box.role in ("article", "main"))
     credible = (box for box in marked if (claim(box)[0] and box.end - box.first > 1) or 3 * claim(box)[2] > text[-1])
-    return max(credible, key=claim, default=None)
+    if not (article := max(credible, key=claim, default=None)):
+        return None
+    above = max(article.first - 1, 0)
+    is_headed_above = headlines[article.first] > headlines[above] and not page.lines[article.first].heading
+    is_in_same_box = above not in owners or owners[above].end >= article.end
+    return range(above if is_headed_above and is_in_same_box else article.first, article.end)
 
 
 def _has_margins(box: Element, blank: Sequence[bool]) -> bool:
+    """A box around a single line is just a paragraph."""
     return box.name != "section" and box.end - box.first > 1 and not (blank[box.first] and blank[box.end - 1])
 
 
@@ -149,10 +209,10 @@ def _has_link_beside(lines: Sequence[Line], number: int) -> bool:
     return any(_is_link(lines[other]) for other in (number - 1, number + 1) if 0 <= other < len(lines))
 
 
-def _covered(count: int, elements: Iterable[Element]) -> list[bool]:
-    """For each line, whether it lies in any of the elements."""
+def _covered(count: int, spans: Iterable[range]) -> list[bool]:
+    """For each line, whether it lies in any of the spans."""
     depth_changes = [0] * (count + 1)
-    for element in elements:
-        depth_changes[element.first] += 1
-        depth_changes[element.end] -= 1
+    for span in spans:
+        depth_changes[span.start] += 1
+        depth_changes[span.stop] -= 1
     return [depth > 0 for depth in accumulate(depth_changes[:count])]

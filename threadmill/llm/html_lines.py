@@ -24,11 +24,13 @@ UNSHOWN = frozenset("audio button canvas datalist object select svg template vid
 # Page furniture, by element and by the words in a class, id or role.
 FURNITURE = frozenset("aside dialog footer form header menu nav".split())
 FURNITURE_WORDS = frozenset(
-    """ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright dialog disclaimer footer header login masthead menu
-    modal nav navbar navigation newsletter notice pagination popup promo related replies reply share sidebar signup
-    social sponsor sponsored subscribe toolbar widget""".split()
+    """ad ads adsbygoogle advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment
+    comments complementary consent contentinfo cookie cookies copyright dialog disclaimer footer header login logo
+    masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies reply share
+    sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
 )
+# Value of a role or itemprop -> the element that it stands for.
+ARTICLE_ROLES = {"article": "article", "articlebody": "article", "main": "main"}
 
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:-->|\Z))
@@ -41,6 +43,12 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+")
 # Class names such as has-sidebar or tag-social describe an element's state or subject, not what it is.
 _DESCRIPTIVE_NAME = re.compile(r"\b(?:has|no|with|tag|category)[-_]\S*")
+# What is written together with a telling word, as in topnav or commentlist.
+_NAME_PREFIX = re.compile("^(?:bottom|main|page|site|sub|top|user)")
+_NAME_SUFFIX = re.compile("(?:area|bar|box|form|links|list|slot|wrap|wrapper)$")
+_HOME_ADDRESS = re.compile(r"/|https?://[^/]+/?")
+# A slash at the end of an unquoted value belongs to the value.
+_SELF_CLOSING = re.compile(r"""(?:^|[\s"'])/$""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _LONG_NUMBER = re.compile(r"&#0*(\d{1,8})\d*")
 
@@ -54,11 +62,17 @@ class Line:
     heading: int
 
 
-@dataclass(slots=True)
+@dataclass(slots=True, eq=False)
 class Element:
-    """An element, which holds the lines from ``first`` up to ``end``."""
+    """An element, which holds the lines from ``first`` up to ``end``.
+
+    Its ``role`` is its name, unless it declares one of the ``ARTICLE_ROLES``. Elements that a template has made
+    alike have the same ``look``: depth, name and class.
+    """
 
     name: str
+    role: str
+    look: tuple[int, str, str]
     is_furniture: bool
     is_hidden: bool
     first: int
@@ -67,7 +81,7 @@ class Element:
 
 @dataclass(slots=True)
 class Page:
-    """A page's lines, and those of its elements that are ``BOXES`` or furniture."""
+    """A page's lines, and those of its elements that are ``BOXES`` or furniture, in the order in which they end."""
 
     lines: list[Line] = field(default_factory=list)
     boxes: list[Element] = field(default_factory=list)
@@ -83,7 +97,7 @@ def strip_markup(source: str) -> Page:
         name = name.lower()
         if closing:
             reader.close(name)
-        elif name in RAW and not attributes.endswith("/"):
+        elif name in RAW and not _SELF_CLOSING.search(attributes[-2:]):
             position = _RAW_END[name].search(source, position).end()
         elif name:
             reader.open(name, attributes)
@@ -98,7 +112,7 @@ class _Reader:
         self.page = Page()
         self.stack: list[Element] = []
         self.open_names: Counter[str] = Counter()
-        self.hidden = self.linked = self.heading = 0
+        self.hidden = self.articles = self.linked = self.heading = 0
         self.parts: list[str] = []
 
     def read(self, text: str) -> None:
@@ -116,17 +130,21 @@ class _Reader:
                 self.close(name)
             self.heading = int(name[1]) if name in HEADINGS else self.heading * (name == "br")
         is_bookmark = name == "a" and "href" not in attributes.lower()
-        if name in VOID or is_bookmark or (attributes.endswith("/") and name != "a"):
+        if name in VOID or is_bookmark or (name != "a" and _SELF_CLOSING.search(attributes[-2:])):
             return
-        words, is_hidden = _read_attributes(attributes) if name not in ("html", "body") else (set(), False)
+        values = _values(attributes) if name not in ("html", "body") else {}
+        words = _naming_words(values)
         # A heading is often named after its own words.
         marks = set() if name in HEADINGS else (words & FURNITURE_WORDS) | ({name} & FURNITURE)
-        if self.open_names["article"] or self.open_names["main"] or words & {"article", "entry", "post"}:
+        if self.articles or words & {"article", "entry", "post"}:
             marks.discard("header")
-        is_hidden = is_hidden or name in UNSHOWN or (bool(marks) and name not in BLOCKS and not self.open_names["pre"])
-        self.stack.append(Element(name, bool(marks), is_hidden, len(self.page.lines)))
+        is_hidden = self._hides_text(name, values, bool(marks))
+        role = ARTICLE_ROLES.get((values.get("role") or values.get("itemprop", "")).lower(), name)
+        look = len(self.stack), name, values.get("class", "")
+        self.stack.append(Element(name, role, look, bool(marks), is_hidden, len(self.page.lines)))
         self.open_names[name] += 1
         self.hidden += is_hidden
+        self.articles += role in ARTICLE_ROLES
 
     def close(self, name: str) -> None:
         if name in BLOCKS:
@@ -142,11 +160,20 @@ class _Reader:
             self._pop()
         return self.page
 
+    def _hides_text(self, name: str, values: dict[str, str], is_furniture: bool) -> bool:
+        """Whether an element is invisible, is furniture within a line, or is the site's name set as a headline."""
+        if name in UNSHOWN or "hidden" in values or _HIDING_STYLE.search(values.get("style", "")):
+            return True
+        if self.heading == 1 and not self.articles and _HOME_ADDRESS.fullmatch(values.get("href", "")):
+            return True
+        return is_furniture and name not in BLOCKS and not (self.open_names["pre"] or self.open_names["code"])
+
     def _pop(self) -> Element:
         element = self.stack.pop()
         element.end = len(self.page.lines)
         self.open_names[element.name] -= 1
         self.hidden -= element.is_hidden
+        self.articles -= element.role in ARTICLE_ROLES
         if element.end > element.first and (element.is_furniture or element.name in BOXES):
             self.page.boxes.append(element)
         return element
@@ -158,11 +185,15 @@ class _Reader:
         self.linked = 0
 
 
-def _read_attributes(attributes: str) -> tuple[set[str], bool]:
-    """The words that name an element, and whether it is hidden."""
-    if not attributes:
-        return set(), False
-    values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
-    names = _DESCRIPTIVE_NAME.sub("", " ".join(values.get(name, "") for name in ("class", "id", "role")))
-    is_hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
-    return {word.lower().rstrip(digits) for word in _NAME_WORD.findall(names)}, is_hidden
+def _values(attributes: str) -> dict[str, str]:
+    return {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+
+
+def _naming_words(values: dict[str, str]) -> set[str]:
+    """The words in an element's class, id and role. A label is free text, so it counts only if it is one word."""
+    names = [values[name] for name in ("class", "id", "role") if name in values]
+    if values.get("aria-label", "").isalpha():
+        names.append(values["aria-label"])
+    words = {word.lower().rstrip(digits) for word in _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", " ".join(names)))}
+    shortened = {_NAME_PREFIX.sub("", word) for word in words}
+    return words | shortened | {_NAME_SUFFIX.sub("", word) for word in words | shortened}
