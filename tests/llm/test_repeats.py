@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import DOCUMENTS, prose, words
+from threadmill.llm.repeats import remove_repeats
 from threadmill.llm.suffix_sort import BASES, remove_repeated_bytes, sort_suffixes
 from threadmill.llm.suffix_trees import build_tree, remove_repeated_passages
 
@@ -89,6 +90,23 @@ def test_dense_chance_repeats_match_brute_force(table, group_suffixes):
     assert bytes_left(found) == brute_force(joined, 13, on_words=False)
 
 
+def test_a_passage_in_every_block_never_fills_one_group(table):
+    class BoundedSearch:
+        """Compares stretches of a single window, and refuses a group far above the 40 that are asked for."""
+
+        window, prefix_lengths, on_words, within_documents = 3, [3], True, False
+
+        def repeated_windows(self, texts, lead, prefix, rank):
+            if len(texts) > 160:
+                raise MemoryError(f"A group of {len(texts)} stretches")
+            earliest = {}
+            return np.array([[earliest.setdefault(text, own) < own] for text, own in zip(texts.to_pylist(), rank)])
+
+    docs = table(DOCUMENTS, *((number // 2, "the same passage") for number in range(400)))
+    result = remove_repeats(docs, BoundedSearch(), block_bytes=1, group_suffixes=40).collect()
+    assert len(result) == 400 and [row.doc_id for row in result if row.kept] == [0, 0]
+
+
 def test_a_very_long_document_is_searched_to_its_end(table):
     rows = [(1, prose(60, 1)), (2, f"{prose(70_000, 2)} {'z' * 250_000} {prose(60, 1)}")]
     docs = table(DOCUMENTS, *rows)

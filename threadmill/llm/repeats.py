@@ -13,6 +13,9 @@ need indexing. The windows that share an anchor form a *stretch*.
 4. The search finds the repeated windows of each group from the text itself.
 5. Its findings go back to the blocks, where the covered symbols are removed.
 
+A hot prefix or window is left with one row per block. Once the corpus has more blocks than a group can hold, even
+those are too many: counts are then summed by aggregation, and the copies of a window are divided among groups.
+
 Hashes only decide what meets in a group. A collision costs work and never changes the result.
 """
 
@@ -29,6 +32,7 @@ from pyspark.sql import functions as F
 
 from threadmill.llm import arrays
 from threadmill.llm.arrays import Runs, Sequences
+from threadmill.operators.joins import join_group_values
 from threadmill.session import group_count
 from threadmill.sources.scratch import materialize, releasing_shuffles
 
@@ -76,7 +80,8 @@ def remove_repeats(docs: DataFrame, search: Search, block_bytes: int, group_suff
     spark, steps = docs.sparkSession, _Steps(search, block_bytes, group_suffixes)
     packed = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(steps.pack, _BLOCK)
     blocks = materialize(packed.withColumn("block", F.monotonically_increasing_id()), "blocks", maxRecordsPerFile=16)
-    text_bytes = blocks.agg(F.sum("size")).first()[0] or 0
+    block_count, text_bytes = blocks.selectExpr("count(*)", "coalesce(sum(size), 0)").first()
+    is_crowded = block_count > group_suffixes
     # A task works through its groups one by one, so larger tasks cost no memory and spare the store small files.
     tasks = max(2 * spark.sparkContext.defaultParallelism, text_bytes // _TASK_BYTES)
 
@@ -85,19 +90,43 @@ def remove_repeats(docs: DataFrame, search: Search, block_bytes: int, group_suff
         return paired.applyInArrow(lambda block, own: step(_Block(block, search.on_words), own), schema).coalesce(tasks)
 
     with releasing_shuffles(spark):
-        shards = group_count(spark, text_bytes, 4 * block_bytes)
+        shards = 1 if is_crowded else group_count(spark, text_bytes, 4 * block_bytes)
         counts = blocks.mapInArrow(lambda batches: steps.count_in_blocks(batches, shards), _COUNTS)
-        totals = counts.groupBy("shard").applyInArrow(_repeated_totals, _COUNTS)
+        totals = _totals_by_join(counts) if is_crowded else counts.groupBy("shard").applyInArrow(_shard_totals, _COUNTS)
         stretches = materialize(with_their_blocks(totals, steps.cut, _STRETCH), "stretches", compression="zstd")
 
-        indexed = stretches.where("lead IS NOT NULL").withColumn("prefix", F.coalesce("prefix", F.xxhash64("text")))
+        indexed = stretches.where("lead IS NOT NULL").drop("windows", "twin")
         group = F.pmod("prefix", group_count(spark, indexed.count(), group_suffixes))
-        found = indexed.drop("windows", "twin").groupBy(group).applyInArrow(lambda rows: steps.find(rows), _FINDING)
+        if is_crowded:
+            windows = _divide_copies(indexed.where("prefix IS NULL"), max(1, group_suffixes // _PREFIXES_PER_GROUP))
+            indexed = indexed.where("prefix IS NOT NULL").unionByName(windows)
+        indexed = indexed.withColumn("prefix", F.coalesce("prefix", F.xxhash64("text")))
+        found = indexed.groupBy(group).applyInArrow(lambda rows: steps.find(rows), _FINDING)
         found = materialize(found.hint("rebalance", "block"), "repeats")
     copies = stretches.where("lead IS NULL").select(*found.columns)
     return with_their_blocks(found.union(copies), steps.remove, _RESULT)
 
 
+def _totals_by_join(counts: DataFrame) -> DataFrame:
+    """What ``_shard_totals`` finds, one prefix to a row, without gathering the blocks of a prefix anywhere."""
+    single = counts.selectExpr("block", "inline(arrays_zip(prefixes, counts)) AS (prefix, occurrences)")
+    single = materialize(single, "prefix-counts")
+    totals = single.groupBy("prefix").agg(F.sum("occurrences").alias("total")).where("total > 1")
+    joined = join_group_values(single, totals, ["prefix"])
+    return joined.selectExpr("block", "array(prefix) AS prefixes", "array(total) AS counts")
+
+
+def _divide_copies(windows: DataFrame, part_rows: int) -> DataFrame:
+    """Give equal windows a ``prefix`` for every ``part_rows`` of them; each part borrows the earliest to compare."""
+    earliest = F.min(F.struct("doc_id", "place", "block", "first", "lead")).alias("earliest")
+    frequent = windows.groupBy("text").agg(earliest, F.ceil(F.count("*") / part_rows).alias("parts"))
+    frequent = materialize(frequent.where("parts > 1"), "frequent-windows")
+    borrowed = frequent.selectExpr("text", "earliest.*", "explode(sequence(0, parts - 1)) AS part")
+    own = join_group_values(windows, frequent.drop("earliest"), ["text"], "left")
+    own = own.withColumn("part", F.pmod(F.xxhash64("block", "first"), "parts")).select(*borrowed.columns)
+    return own.union(borrowed).withColumn("prefix", F.xxhash64("text", "part")).drop("part")
+
+
 class _Stretches(NamedTuple):
     """Runs of ``windows`` windows from position ``first`` of a block, with hashes ``[stretch, prefix length]``."""
 
@@ -257,7 +286,7 @@ class _Steps:
         )
 
 
-def _repeated_totals(shard: pa.Table) -> pa.Table:
+def _shard_totals(shard: pa.Table) -> pa.Table:
     """Each block's prefixes that occur more than once in the corpus, with their totals."""
     prefixes, offsets = _flat(shard["prefixes"])
     kind = pa.array(prefixes).dictionary_encode().indices.to_numpy()
