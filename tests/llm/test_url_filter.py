@@ -59,5 +59,18 @@ def test_the_longest_fitting_rule_wins(table, request, salted):
     assert [(row.host, row.path, row.rule, row.verdict) for row in rows] == 3 * list(expected.values())
 
 
+def test_one_host_may_have_all_rules_and_all_pages(spark, table):
+    numbers = spark.range(60_000)
+    rules = numbers.where("id % 2 = 0").selectExpr("concat('tube.test/v/', id) AS rule", "'block' AS verdict")
+    pages = numbers.selectExpr("id AS page_id", "concat('http://www.tube.test/v/', id) AS url")
+
+    def longest_rule(number):
+        even_prefix = str(number).rstrip("13579")
+        return f"tube.test/v/{even_prefix}" if even_prefix else None
+
+    found = judge_urls(pages, rules, fit_url_model(table(EXAMPLES))).select("page_id", "rule")
+    assert dict(found.collect()) == {number: longest_rule(number) for number in range(60_000)}
+
+
 def test_an_empty_table_gives_no_rows(table):
     assert judged(table, [], [("test/", "allow")], fit_url_model(table(EXAMPLES))) == []

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from threadmill.functions.literals import nested_literal, once_per_row
 from threadmill.llm.fitting import bounded_sample, descend, sigmoid
 from threadmill.operators.joins import join_group_values
+from threadmill.sources.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
 GRAM_LENGTHS = (3, 4, 5)
@@ -88,35 +89,45 @@ def judge_urls(pages: DataFrame, rules: DataFrame, model: UrlModel, block_above:
     Reads ``page_id`` and ``url``. ``rules`` has any number of rows of ``rule``, such as ``example.org/news/``, and
     ``verdict``. A rule fits its host and all subdomains if the path starts with its own. The longest rule wins;
     of equally long ones a block, and then the first in code-point order. Without a rule, the model decides.
-    The rules that can fit one host are held together, so they must fit in memory.
+    Rules are looked up by domain and path prefix, so one host may have most of the rules and most of the pages.
 
     A null or malformed address has an empty host and path, and goes to the model. Rules with a null or an unknown
     verdict are ignored. Null ids and repeated rows are passed on, and an empty table gives no rows.
     """
     host, path = host_and_path("url")
     addresses = pages.select("page_id", host.alias("host"), path.alias("path"))
-    ruled = join_group_values(addresses, _rules_per_host(addresses, rules), ["host"], "left")
-    winner = F.array_min(F.filter("rules", lambda rule: F.startswith("path", rule["path"])))
     probability = model.block_probability(F.col("host"), F.col("path"))
-    judged = ruled.select(*addresses.columns, winner.alias("winner"), probability.alias("block_probability"))
+    judged = _with_winner(addresses, _rule_index(rules)).withColumn("block_probability", probability)
     verdict = F.coalesce("winner.verdict", F.when(F.col("block_probability") > block_above, BLOCK).otherwise(ALLOW))
     return judged.select(*addresses.columns, "winner.rule", verdict.alias("verdict"), "block_probability")
 
 
-def _rules_per_host(addresses: DataFrame, rules: DataFrame) -> DataFrame:
-    """The ``rules`` of each host and its parent domains, as structs of which the smallest wins."""
-    rules = rules.select("rule", "verdict").dropna().where(F.col("verdict").isin(ALLOW, BLOCK)).distinct()
+def _rule_index(rules: DataFrame) -> DataFrame:
+    """The winning ``rule`` of each ``domain`` and path ``prefix``, as a struct that is smaller if it wins."""
+    rules = rules.select("rule", "verdict").dropna().where(F.col("verdict").isin(ALLOW, BLOCK))
     domain = F.substring_index("rule", "/", 1)
+    keys = [_lower(domain).alias("domain"), F.substr("rule", F.length(domain) + 1).alias("prefix")]
     precedence = [(-F.length("rule")).alias("brevity"), (F.col("verdict") == ALLOW).alias("allows")]
-    described = F.struct(*precedence, "rule", "verdict", F.substr("rule", F.length(domain) + 1).alias("path"))
-    rules = rules.select(_lower(domain).alias("domain"), described.alias("rule")).where("domain <> ''")
-
-    most_labels = rules.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
-    parents = F.expr(f"array_distinct(transform(sequence(1, {most_labels}), n -> substring_index(host, '.', -n)))")
-    domains = addresses.select("host").distinct().select("host", F.explode(parents).alias("domain"))
-    per_domain = rules.groupBy("domain").agg(F.collect_list("rule").alias("rules"))
-    fitting = join_group_values(domains, per_domain, ["domain"])
-    return fitting.groupBy("host").agg(F.flatten(F.collect_list("rules")).alias("rules"))
+    winner = F.min(F.struct(*precedence, "rule", "verdict"))
+    return materialize(rules.where(domain != "").groupBy(*keys).agg(winner.alias("rule")), "url-rules")
+
+
+def _with_winner(addresses: DataFrame, index: DataFrame) -> DataFrame:
+    """Add the ``winner`` among the fitting rules, or null.
+
+    It is worked out once per host and ``stem``, which is as much of a path as the longest rule can see. A stem is
+    looked up under each parent domain, at the prefix lengths that the rules of that domain have.
+    """
+    most_labels, longest = index.agg(F.max(F.size(F.split("domain", r"\."))), F.max(F.length("prefix"))).first()
+    addresses = addresses.withColumn("stem", F.substring("path", 1, longest or 0))
+    parents = f"array_distinct(transform(sequence(1, {most_labels or 1}), n -> substring_index(host, '.', -n)))"
+    stems = addresses.select("host", "stem").distinct().selectExpr("*", f"explode({parents}) AS domain")
+    lengths = index.groupBy("domain").agg(F.collect_set(F.length("prefix")).alias("lengths"))
+    prefixes = "transform(filter(lengths, n -> n <= length(stem)), n -> left(stem, n))"
+    probes = join_group_values(stems, lengths, ["domain"]).selectExpr(*stems.columns, f"explode({prefixes}) AS prefix")
+    fitting = join_group_values(probes, index, ["domain", "prefix"])
+    winners = fitting.groupBy("host", "stem").agg(F.min("rule").alias("winner"))
+    return join_group_values(addresses, winners, ["host", "stem"], "left")
 
 
 def _slots(host: Column, path: Column) -> Column:
