@@ -2,8 +2,11 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 from itertools import combinations
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -74,6 +77,19 @@ def test_odd_rows_and_short_items(table):
     assert [(row.doc_id, row.overlaps) for row in kept.collect()] == [(n, "mine") for n in (1, 2, 5, None, None, 6, 7)]
 
 
+def test_further_shards_store_findings_and_no_copy_of_the_corpus(spark, table, large_data_paths):
+    items = [(number, " ".join(words(20, number))) for number in range(3)]
+    rows = [*items, *items, (None, items[0][1]), (None, None), (1, prose(30, 9)), (1, prose(30, 9))]
+    docs = table(DOCUMENTS, *rows).withColumn("digest", F.create_map(F.lit("kind"), F.lit("mine")))
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.rglob("*.parquet"))
+    kept = drop_contaminated(docs, table(ITEMS, *items), shard_bytes=100).collect()
+    assert Counter((row.doc_id, row.text) for row in kept) == Counter(rows[-3:])
+    assert all(row.digest == {"kind": "mine"} for row in kept)
+    written = [str(pq.read_schema(part)) for part in set(scratch.rglob("*.parquet")) - before]
+    assert written and not any("text: string" in schema for schema in written)
+
+
 def test_empty_tables(table):
     assert find_contamination(table(DOCUMENTS), table(ITEMS, (1, prose(20, 1)))).collect() == []
     assert not find_contamination(table(DOCUMENTS, (1, prose(20, 1))), table(ITEMS)).first().contaminated

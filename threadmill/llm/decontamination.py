@@ -4,7 +4,8 @@ A seed is the hash of the words under a mask, which ignores selected positions (
 benchmark's seeds are joined with those of every document, and the words around each hit are compared.
 
 The join happens inside the scan, against a broadcast index, so the corpus is never shuffled. A benchmark too
-large for one index is cut into shards of a measured size, and each shard takes one pass.
+large for one index is cut into shards of a measured size. Each further shard takes a pass that stores only its
+findings, and those are joined to the documents at the end.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -22,6 +24,7 @@ from pyspark.sql import functions as F
 
 from threadmill.llm import arrays
 from threadmill.llm.arrays import Runs, Sequences
+from threadmill.operators.joins import join_group_values
 from threadmill.sources.scratch import materialize
 
 SHARD_BYTES = 8 << 20
@@ -86,13 +89,23 @@ def drop_contaminated(
 
 
 def _with_overlaps(rows: DataFrame, text: str, benchmark: DataFrame, seeding: Seeding, shard_bytes: int) -> DataFrame:
-    rows = rows.withColumn("overlaps", F.array().cast(_OVERLAPS))
-    for number, items in enumerate(_shards(benchmark, shard_bytes)):
-        if number:
-            # Ends the previous pass, so that a task never holds two indexes.
-            rows = materialize(rows, "screened")
-        rows = rows.withColumn("overlaps", F.concat("overlaps", _overlaps_with(_SeedIndex(items, seeding), text)))
-    return rows
+    searches = (_overlaps_with(_SeedIndex(items, seeding), text) for items in _shards(benchmark, shard_bytes))
+    overlaps = next(searches)
+    # Overlaps depend on the text alone, so its digest finds them again whatever the ids are.
+    keyed = rows.withColumn("digest", F.unhex(F.sha2(text, 256)))
+    if stored := [_stored_findings(keyed, search) for search in searches]:
+        further = reduce(DataFrame.union, stored).groupBy("digest")
+        further = further.agg(F.flatten(F.collect_list("found")).alias("further"))
+        rows = join_group_values(keyed, further, ["digest"], "left")
+        overlaps = F.concat(overlaps, F.coalesce("further", F.array()))
+    return rows.withColumn("overlaps", overlaps)
+
+
+def _stored_findings(keyed: DataFrame, overlaps: Column) -> DataFrame:
+    """One row of ``digest`` and the overlaps ``found`` for each different text that has some."""
+    # Exploded rather than filtered, or Spark would search the texts once for the filter and again for the result.
+    found = F.explode(F.filter(F.array(overlaps), lambda own: F.size(own) > 0)).alias("found")
+    return materialize(keyed.select("digest", found).dropDuplicates(["digest"]), "overlaps")
 
 
 def _shards(benchmark: DataFrame, shard_bytes: int) -> Iterator[pa.Table]:
