@@ -62,6 +62,7 @@ def store(spark, tmp_path) -> Store:
 def large_data_paths(spark, monkeypatch):
     """Lowers every size limit, so that a few rows take the routes meant for very large tables."""
     monkeypatch.setattr(ranking, "SLICE_ROWS", 20)
+    monkeypatch.setattr(ranking, "SMALL_SUMMARY_BYTES", 0)
     monkeypatch.setattr(quantiles, "MAX_DISTINCT_IN_MEMORY", 3)
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 5)

@@ -7,8 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadmill.operators.ranking import with_running_sums
-from threadmill.sources.scratch import materialize
+from threadmill.operators.ranking import with_summary_sums
 
 # Cell of a confusion matrix -> its actual and predicted class.
 CELLS = {"true_negatives": (0, 0), "false_positives": (0, 1), "false_negatives": (1, 0), "true_positives": (1, 1)}
@@ -25,7 +24,7 @@ def ranking_quality(rows: DataFrame, group: Sequence[str], score: str, actual: s
         .groupBy(*group, score)
         .agg(F.sum(actual).alias("pos"), F.sum(1 - F.col(actual)).alias("neg"))
     )
-    curve = with_running_sums(materialize(steps, "score-counts"), group, [-F.col(score)], ["pos", "neg"])
+    curve = with_summary_sums(steps, group, [-F.col(score)], ["pos", "neg"])
     return curve.groupBy(*group).agg(
         F.expr("sum(pos + neg) AS comments"),
         F.expr("sum(pos) AS positives"),

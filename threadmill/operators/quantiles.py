@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.operators.ranking import with_running_sums
-from threadmill.sources.scratch import materialize
+from threadmill.sources.scratch import materialize, materialize_with_size
 
 # Spark's percentile keeps a group's distinct values in one task's memory; beyond this many, it is not used.
 MAX_DISTINCT_IN_MEMORY = 200_000
@@ -39,8 +39,9 @@ def exact_quantile(rows: DataFrame, value: str, fraction: float) -> float | None
 
 def group_quantiles(rows: DataFrame, group: Sequence[str], value: str, fraction: float, name: str) -> DataFrame:
     """One row per group that has non-null values: its keys, and its quantile in the column ``name``."""
-    counts = materialize(_value_counts(rows, group, value), "value-counts")
-    if counts.count() <= MAX_DISTINCT_IN_MEMORY:
+    counts, size = materialize_with_size(_value_counts(rows, group, value), "value-counts")
+    # Every row stores a count of eight bytes, so a small table need not be counted.
+    if size // 8 <= MAX_DISTINCT_IN_MEMORY or counts.count() <= MAX_DISTINCT_IN_MEMORY:
         return counts.groupBy(*group).agg(F.percentile(value, fraction, F.col("n")).alias(name))
     return _by_rank(counts, group, value, fraction, name)
 

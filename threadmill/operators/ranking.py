@@ -9,12 +9,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from threadmill.sources.scratch import materialize
+from threadmill.sources.scratch import materialize, materialize_with_size
 
 # A window partition holds about this many rows, until that would take more than MAX_SLICES.
 SLICE_ROWS = 10_000
 MAX_SLICES = 20_000
 SAMPLES_PER_SLICE = 10
+# A summary of up to this size, without compression, fits one task whatever its groups are.
+SMALL_SUMMARY_BYTES = 1 << 20
 
 Keys = Sequence[Column | str]
 
@@ -57,8 +59,15 @@ def with_position(
 
 def with_summary_rank(summary: DataFrame, group: Sequence[str], order: Keys, name: str) -> DataFrame:
     """``with_position`` as an int, for an aggregate whose rows grow in number with the data, such as communities."""
-    ranked = with_position(materialize(summary, "summary"), group, order, name)
-    return ranked.withColumn(name, F.col(name).cast("int"))
+    counted = with_summary_sums(summary.withColumn("_rows", F.lit(1)), group, order, ["_rows"])
+    return counted.select(*summary.columns, F.col("_rows_running").cast("int").alias(name))
+
+
+def with_summary_sums(summary: DataFrame, group: Sequence[str], order: Keys, columns: Sequence[str]) -> DataFrame:
+    """``with_running_sums`` for an aggregate. It is stored first, and its groups are counted only if it is large."""
+    stored, size = materialize_with_size(summary, "summary")
+    add_sums = _with_window_sums if size <= SMALL_SUMMARY_BYTES else with_running_sums
+    return add_sums(stored, group, order, columns)
 
 
 def with_running_sums(rows: DataFrame, group: Sequence[str], order: Keys, columns: Sequence[str]) -> DataFrame:

@@ -61,7 +61,9 @@ def write_dashboard(topic_labelled: DataFrame, store: Store) -> DataFrame:
     shown = store.write(DASHBOARD, dashboard.shown_topics(everything))
     possible = [name for name, (_, columns) in SUMMARIES.items() if {*columns, *MEASURED_COLUMNS} <= set(shown.columns)]
     writes = [partial(write_summary, shown, name, store) for name in possible]
-    rows, all_rows, *_ = concurrently(store.spark, [shown.count, everything.count, *writes])
+    is_shown = dashboard.is_shown() if "use_in_dashboard" in everything.columns else F.lit(True)
+    sizes = everything.agg(F.count_if(is_shown), F.count("*"))
+    (rows, all_rows), *_ = concurrently(store.spark, [sizes.first, *writes])
     store.report(DASHBOARD, rows=rows, rows_with_hidden_topics=all_rows, threshold=threshold)
     return shown
 
