@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.ml.classification import (
@@ -19,7 +20,6 @@ from pyspark.sql import functions as F
 from threadmill.functions.numbers import as_flag
 from threadmill.operators.features import TARGET, FeatureSet, Preparation
 from threadmill.operators.sampling import SEED, in_stable_layout
-from threadmill.sources.scratch import materialize
 from threadmill.sources.store import Store
 
 LOGISTIC = "logistic_regression"
@@ -85,7 +85,7 @@ class EngagementModel:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Stored input vectors, weighted so that both classes count the same in total."""
+    """Input vectors in one layout for all learners, weighted so that both classes count the same in total."""
 
     preparation: Preparation
     vectors: DataFrame
@@ -102,22 +102,28 @@ class TrainingSet:
         weight = size / 2 / F.when(F.col(TARGET) == 1, class_sizes[1]).otherwise(class_sizes[0])
         preparation = Preparation.fit(rows, features)
         vectors = preparation.transform(rows).select("comment_id", "features", TARGET, weight.alias("weight"))
-        return cls(preparation, materialize(vectors, "training-vectors"), size, class_sizes[1])
+        # A forest does far more work per row, so even a small table is worth many tasks. Each of
+        # them sends statistics for every node, though, so their number must grow slowly.
+        partitions = max(size / PARTITION_ROWS, math.sqrt(size) / 25)
+        return cls(preparation, in_stable_layout(vectors, partitions).drop("comment_id"), size, class_sizes[1])
+
+    @contextmanager
+    def cached(self) -> Iterator[None]:
+        """Prepare, shuffle and sort the vectors once for all fits in the block."""
+        try:
+            self.vectors.persist().write.format("noop").mode("overwrite").save()
+            yield
+        finally:
+            self.vectors.unpersist()
 
     def fit(self, learner: str) -> EngagementModel:
         """Fit one of the ``LEARNERS``."""
-        partitions = self.size / PARTITION_ROWS
         if learner == LOGISTIC:
             # Spark averages the losses, so 1/n is a penalty of half the squared coefficients on their sum.
             estimator = LogisticRegression(**LOGISTIC_SETTINGS, regParam=1 / self.size)
+            # Each of its many steps is a job, and too cheap to be worth small tasks.
+            vectors = self.vectors.coalesce(math.ceil(self.size / PARTITION_ROWS))
         else:
-            # A forest does far more work per row, so even a small table is worth many tasks. Each of
-            # them sends statistics for every node, though, so their number must grow slowly.
-            estimator = RandomForestClassifier(**FOREST_SETTINGS)
-            partitions = max(partitions, math.sqrt(self.size) / 25)
-        vectors = in_stable_layout(self.vectors, partitions).drop("comment_id").persist()
-        try:
-            classifier = estimator.setLabelCol(TARGET).setWeightCol("weight").fit(vectors)
-        finally:
-            vectors.unpersist()
+            estimator, vectors = RandomForestClassifier(**FOREST_SETTINGS), self.vectors
+        classifier = estimator.setLabelCol(TARGET).setWeightCol("weight").fit(vectors)
         return EngagementModel(learner, self.preparation, classifier)

@@ -95,7 +95,8 @@ def train_models(
         model.save(store, config)
         return model
 
-    return concurrently(store.spark, [partial(train, learner) for learner in learners])
+    with training.cached():
+        return concurrently(store.spark, [partial(train, learner) for learner in learners])
 
 
 def write_predictions(models: Sequence[EngagementModel], table: FeatureTable, store: Store) -> DataFrame:
