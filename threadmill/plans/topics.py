@@ -84,13 +84,17 @@ def write_topic_tables(assigned: DataFrame, stop_words: DataFrame, store: Store,
     """
     members = store.write("comment_topics", assigned)
     in_topics = members.where(F.col("topic_id") != NOISE_TOPIC)
+
+    def write_anchors_and_representatives() -> None:
+        centres = store.write("topic_anchors", topic_tables.topic_centres(in_topics))
+        store.write("representative_comments", topic_tables.representatives(in_topics, centres=centres))
+
     concurrently(
         store.spark,
         [
             lambda: write_topic_info(members, stop_words, store, min_topics),
             lambda: store.write("topic_summary", topic_tables.topic_profiles(members)),
-            lambda: store.write("representative_comments", topic_tables.representatives(in_topics)),
-            lambda: store.write("topic_anchors", topic_tables.topic_centres(in_topics)),
+            write_anchors_and_representatives,
         ],
     )
     return members
