@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from threadmill.functions.numbers import as_flag
 from threadmill.operators.features import TARGET, FeatureSet, Preparation
+from threadmill.operators.forest import Forest
 from threadmill.operators.sampling import SEED, in_stable_layout
 from threadmill.sources.store import Store
 
@@ -30,6 +31,8 @@ LEARNERS = {LOGISTIC: LogisticRegressionModel, FOREST: RandomForestClassificatio
 LOGISTIC_SETTINGS = {"maxIter": 1000, "standardization": False}
 FOREST_SETTINGS = {"numTrees": 300, "maxDepth": 12, "minInstancesPerNode": 10, "seed": SEED, "cacheNodeIds": True}
 PARTITION_ROWS = 100_000
+# Spark ML keeps several numbers per row and tree. Beyond this many rows, ``Forest`` grows trees of the same settings.
+MAX_SPARK_ML_FOREST_ROWS = 100_000
 
 
 @dataclass(frozen=True)
@@ -38,15 +41,19 @@ class EngagementModel:
 
     learner: str
     preparation: Preparation
-    classifier: LogisticRegressionModel | RandomForestClassificationModel
+    classifier: LogisticRegressionModel | RandomForestClassificationModel | Forest
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the predicted class and probability; the target becomes ``actual_high_engagement``."""
-        scored = self.classifier.transform(self.preparation.transform(rows))
-        probability = vector_to_array(F.col("probability"))[1]
+        prepared = self.preparation.transform(rows)
+        if isinstance(self.classifier, Forest):
+            listed = prepared.withColumn("_values", vector_to_array(F.col("features")))
+            scored = self.classifier.with_probability(listed, "_values", "predicted_probability")
+        else:
+            probability = vector_to_array(F.col("probability"))[1]
+            scored = self.classifier.transform(prepared).withColumn("predicted_probability", probability)
         return (
-            scored.withColumn("predicted_probability", probability)
-            .withColumn("predicted_high_engagement", as_flag(F.col("predicted_probability") > 0.5))
+            scored.withColumn("predicted_high_engagement", as_flag(F.col("predicted_probability") > 0.5))
             .selectExpr(*rows.columns, "predicted_high_engagement", "predicted_probability")
             .withColumnRenamed(TARGET, "actual_high_engagement")
         )
@@ -58,7 +65,9 @@ class EngagementModel:
 
     def importances(self) -> list[tuple[str, float]]:
         """Each input's mean share of a forest's impurity decrease, the most important first."""
-        shares = zip(self.preparation.input_names, self.classifier.featureImportances.toArray().tolist(), strict=True)
+        forest = self.classifier
+        values = forest.importances() if isinstance(forest, Forest) else forest.featureImportances.toArray()
+        shares = zip(self.preparation.input_names, values.tolist(), strict=True)
         return sorted(shares, key=lambda share: (-share[1], share[0]))
 
     def save(self, store: Store, config: Mapping[str, object]) -> None:
@@ -66,8 +75,11 @@ class EngagementModel:
         folder = store.folder(self.learner)
         self.retire(store, self.learner)
         self.preparation.save(folder)
-        self.classifier.write().overwrite().save(folder.path("classifier"))
-        folder.write_json("version", {"trained": True, **config})
+        if as_table := isinstance(self.classifier, Forest):
+            self.classifier.save(folder, "trees")
+        else:
+            self.classifier.write().overwrite().save(folder.path("classifier"))
+        folder.write_json("version", {"trained": True, **config, **({"table": "trees"} if as_table else {})})
 
     @staticmethod
     def retire(store: Store, learner: str) -> None:
@@ -78,8 +90,10 @@ class EngagementModel:
     def load(cls, store: Store, learner: str) -> EngagementModel | None:
         """The current model of that learner, or None if there is none."""
         folder = store.folder(learner)
-        if not (folder.has_json("version") and folder.read_json("version")["trained"]):
+        if not (folder.has_json("version") and (version := folder.read_json("version"))["trained"]):
             return None
+        if "table" in version:
+            return cls(learner, Preparation.load(folder), Forest.load(folder, version["table"]))
         return cls(learner, Preparation.load(folder), LEARNERS[learner].load(folder.path("classifier")))
 
 
@@ -105,7 +119,7 @@ class TrainingSet:
         # A forest does far more work per row, so even a small table is worth many tasks. Each of
         # them sends statistics for every node, though, so their number must grow slowly.
         partitions = max(size / PARTITION_ROWS, math.sqrt(size) / 25)
-        return cls(preparation, in_stable_layout(vectors, partitions).drop("comment_id"), size, class_sizes[1])
+        return cls(preparation, in_stable_layout(vectors, partitions), size, class_sizes[1])
 
     @contextmanager
     def cached(self) -> Iterator[None]:
@@ -118,6 +132,8 @@ class TrainingSet:
 
     def fit(self, learner: str) -> EngagementModel:
         """Fit one of the ``LEARNERS``."""
+        if learner == FOREST and self.size > MAX_SPARK_ML_FOREST_ROWS:
+            return EngagementModel(learner, self.preparation, self._large_forest())
         if learner == LOGISTIC:
             # Spark averages the losses, so 1/n is a penalty of half the squared coefficients on their sum.
             estimator = LogisticRegression(**LOGISTIC_SETTINGS, regParam=1 / self.size)
@@ -127,3 +143,9 @@ class TrainingSet:
             estimator, vectors = RandomForestClassifier(**FOREST_SETTINGS), self.vectors
         classifier = estimator.setLabelCol(TARGET).setWeightCol("weight").fit(vectors)
         return EngagementModel(learner, self.preparation, classifier)
+
+    def _large_forest(self) -> Forest:
+        rows = self.vectors.select("comment_id", vector_to_array(F.col("features")), TARGET)
+        weights = [self.size / 2 / count for count in (self.size - self.positives, self.positives)]
+        settings = [FOREST_SETTINGS[name] for name in ("numTrees", "maxDepth", "minInstancesPerNode", "seed")]
+        return Forest.fit(rows.toDF("comment_id", "values", "label"), weights, *settings)
