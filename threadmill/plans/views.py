@@ -20,6 +20,10 @@ from threadmill.sources.scratch import materialize, releasing_scratch
 from threadmill.sources.store import Store
 
 PAGES_FOLDER = "pages"
+# What the pages read of a dataset.
+PAGE_COLUMNS = frozenset(
+    ["comment_id", "post_id", "display_text", *FILTERED_COLUMNS, *TOPIC_KEYS, *EXPLORER_COLUMNS, *SORT_COLUMNS]
+)
 
 _MEASURES = ("comments", "high_engagement_rate", "avg_severity")
 _FIGURES = (*_MEASURES, "string(NULL)")
@@ -180,7 +184,8 @@ def view_filtered_export(spark: SparkSession, data_dir: str, output_dir: str | N
 @releasing_scratch()
 def _write_pages(work: Workspace, modes: Mapping[str, str], store: Store) -> DataFrame:
     # Every page scans the dataset, and a public one would have to be parsed from CSV each time.
-    dataset = materialize(load_dashboard(work.store, modes), "dashboard")
+    dataset = load_dashboard(work.store, modes)
+    dataset = materialize(dataset.select(*[name for name in dataset.columns if name in PAGE_COLUMNS]), "dashboard")
     tables = Pages(dataset, work.inputs.read("saved_views", needs=["view_id"])).write_all(store)
     store.report(PAGES_FOLDER, data_mode=best_dataset(work.store, modes), comments=dataset.count())
     digests = [tables[name].selectExpr("view_id", *sql) for name, sql in _DIGESTS.items()]
