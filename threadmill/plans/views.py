@@ -84,11 +84,7 @@ class Pages:
 
     def export(self, store: Store) -> DataFrame:
         """``search`` without a limit, also written as CSV to ``view_exports/view_id=<id>/``, in order by file name."""
-        columns = self._listed(EXPLORER_COLUMNS)
-        matches = self._rows(["comment_id", "comment_body", *columns, *SORT_COLUMNS], search=True)
-        rows = materialize(matches.select("view_id", "comment_id", *columns, views.sort_key().alias("key")), "matches")
-        in_order = rows.orderBy("view_id", F.asc_nulls_last("key"), "comment_id").select("view_id", *columns)
-        store.write_csv("view_exports", in_order, partition_by=["view_id"])
+        rows, columns = self._write_exports(store), self._listed(EXPLORER_COLUMNS)
         return views.all_comments(rows, F.col("key"), columns)
 
     def write_all(self, store: Store) -> dict[str, DataFrame]:
@@ -104,7 +100,16 @@ class Pages:
             "explorer": self.search,
         }
         writes = [lambda name=name: store.write(name, pages[name]()) for name in pages]
-        return dict(zip(pages, concurrently(store.spark, [*writes, partial(self.export, store)])))
+        return dict(zip(pages, concurrently(store.spark, [*writes, partial(self._write_exports, store)])))
+
+    def _write_exports(self, store: Store) -> DataFrame:
+        """Write each view's CSV export; returns the exported rows, unordered, with their sort ``key``."""
+        columns = self._listed(EXPLORER_COLUMNS)
+        matches = self._rows(["comment_id", "comment_body", *columns, *SORT_COLUMNS], search=True)
+        rows = materialize(matches.select("view_id", "comment_id", *columns, views.sort_key().alias("key")), "matches")
+        in_order = rows.orderBy("view_id", F.asc_nulls_last("key"), "comment_id").select("view_id", *columns)
+        store.write_csv("view_exports", in_order, partition_by=["view_id"])
+        return rows
 
     def _listed(self, columns: Sequence[str]) -> list[str]:
         """A loaded dataset lists its ``display_text``, which for the public sample is the excerpt."""
@@ -183,11 +188,12 @@ def view_filtered_export(spark: SparkSession, data_dir: str, output_dir: str | N
 
 @releasing_scratch()
 def _write_pages(work: Workspace, modes: Mapping[str, str], store: Store) -> DataFrame:
-    # Every page scans the dataset, and a public one would have to be parsed from CSV each time.
-    dataset = load_dashboard(work.store, modes)
-    dataset = materialize(dataset.select(*[name for name in dataset.columns if name in PAGE_COLUMNS]), "dashboard")
+    dataset, mode = load_dashboard(work.store, modes), best_dataset(work.store, modes)
+    if modes[mode].endswith(".csv"):
+        # Every page scans the dataset, which would have to be parsed each time. Columns that none shows never are.
+        dataset = materialize(dataset.select(*[name for name in dataset.columns if name in PAGE_COLUMNS]), "dashboard")
     tables = Pages(dataset, work.inputs.read("saved_views", needs=["view_id"])).write_all(store)
-    store.report(PAGES_FOLDER, data_mode=best_dataset(work.store, modes), comments=dataset.count())
+    store.report(PAGES_FOLDER, data_mode=mode, comments=dataset.count())
     digests = [tables[name].selectExpr("view_id", *sql) for name, sql in _DIGESTS.items()]
     return reduce(DataFrame.union, digests).toDF("view_id", *_DIGEST_COLUMNS).dropna(subset="panel")
 
