@@ -14,7 +14,7 @@ from threadmill.operators.rules import Rules, rule_coverage
 from threadmill.operators.sentiment import SENTIMENT_COLUMNS, with_sentiment
 from threadmill.operators.summaries import CATEGORY, OCCUPATION
 from threadmill.plans.cleaning import complete_clean_rows, write_clean
-from threadmill.plans.combining import latest_combined, update_current_comments
+from threadmill.plans.combining import current_comments, latest_combined, update_current_comments
 from threadmill.plans.workspace import CLEAN, LABELS, SENTIMENT, Workspace
 from threadmill.sources.keyed_table import KeyedTable
 from threadmill.sources.scratch import materialize, releasing_scratch
@@ -143,12 +143,15 @@ def relabel_changed_comments(spark: SparkSession, data_dir: str, output_dir: str
     work, key = Workspace(spark, data_dir, output_dir), list(COMMENT_KEY)
     labels = KeyedTable(work.store, "current_labels", key)
     landed = materialize(landed_copies(latest_combined(work)), "landed-copies")
+    is_first_run = not (labels.exists() or current_comments(work).exists())
     if not labels.exists():
         renew_labels(labels, landed.dropna(subset=key), work.rules)
     merged = update_current_comments(work, landed)
-    renew_labels(labels, merged, work.rules)
+    edited = merged.where("action = 'inserted' OR body_changed OR title_changed")
+    # On a first run all other comments have just been labelled; later, rules or landed rows may have changed too.
+    renew_labels(labels, edited if is_first_run else merged, work.rules)
 
-    changed = merged.where("action = 'inserted' OR body_changed OR title_changed").select(*key, "action")
+    changed = materialize(edited.select(*key, "action"), "changed-comments")
     old, new = (
         rows.selectExpr(*key, f"{CATEGORY} AS {age}_category", f"impact_severity AS {age}_severity")
         for age, rows in {
