@@ -251,7 +251,10 @@ def engagement_logistic_coefficients(spark: SparkSession, data_dir: str, output_
     """Fit the logistic model on all rows and show how each input moves the odds of high engagement."""
     rows = materialize(engagement_feature_table(spark, data_dir, output_dir), "features")
     training = TrainingSet.prepare(rows, ALL_FEATURES.present_in(rows))
-    weights = training.fit(LOGISTIC).coefficients() if training else []
+    weights = []
+    if training:
+        with training.cached():
+            weights = training.fit(LOGISTIC).coefficients()
     odds = [(feature, weight, math.exp(weight)) for feature, weight in weights]
     return local_table(spark, odds, "feature string, coefficient double, odds_ratio double")
 
