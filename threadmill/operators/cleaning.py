@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 from threadmill.functions.numbers import as_flag, parse_number
 from threadmill.functions.text import has_words, is_one_of, word_count
 from threadmill.functions.times import instant, parse_epoch, utc_month
+from threadmill.operators import joins
 from threadmill.operators.combining import LANDING_ORDER, combine_comments
 from threadmill.operators.quantiles import exact_quantile
 from threadmill.operators.ranking import keep_first, rising, with_position
 
 MIN_WORDS = 3
 ENGAGEMENT_QUANTILE = 0.9
+# An id is taken to be hot if a sample, drawn to hold this many of a hot key's rows, has as many of it.
+HOT_ID_SAMPLES = 100
 
 # Bodies that stand in for missing text, and for text the forum took down; case is ignored.
 NO_TEXT = ("", "nan")
@@ -51,6 +54,17 @@ def clean_comments(readable: DataFrame, min_words: int = MIN_WORDS, order: Seque
     return _with_timing(_with_lengths(first))
 
 
+def gathered_by_id(landed: DataFrame) -> DataFrame:
+    """The landed rows that have a comment id, laid out so that combining and cleaning share one shuffle.
+
+    If some id is hot they are left as they are: the two steps then drop its copies before each shuffle of their own.
+    """
+    rows = landed.where(F.col("comment_id").isNotNull())
+    sample = rows.select("comment_id").sample(min(HOT_ID_SAMPLES / joins.HOT_KEY_ROWS, 1.0), seed=0)
+    most = sample.groupBy("comment_id").count().agg(F.max("count")).first()[0] or 0
+    return rows.repartition("comment_id") if most < min(HOT_ID_SAMPLES, joins.HOT_KEY_ROWS) else rows
+
+
 def clean_comments_without_text(landed: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """The rows of ``clean_comments`` straight from the landed ones, for jobs that do not read the body.
 

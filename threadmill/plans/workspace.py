@@ -143,7 +143,10 @@ class Workspace:
         """
         if not text:
             return self.stored(CLEAN) or cleaning.clean_comments_without_text(self.stored(COMBINED) or self.landed())
-        return self.stored(CLEAN) or cleaning.clean_comments(self.readable())
+        if self.stored(CLEAN, MASTER, COMBINED):
+            return self.stored(CLEAN) or cleaning.clean_comments(self.readable())
+        combined = combine_comments(cleaning.gathered_by_id(self.landed()))
+        return cleaning.clean_comments(cleaning.readable_comments(combined))
 
     def labelled(self) -> DataFrame:
         """``clean`` with the weak labels."""

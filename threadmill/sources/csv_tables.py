@@ -21,12 +21,14 @@ DIALECT = {
 MAX_RECORDS_PER_FILE = 500_000
 
 
-def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "errorifexists") -> None:
-    """Write a folder of CSV files. Arrays are written as JSON."""
+def write_csv(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "errorifexists", compression: str = "none"
+) -> None:
+    """Write a folder of CSV files, which ``read_csv`` reads with any ``compression``. Arrays are written as JSON."""
     rows = rows.withColumns({name: F.to_json(name) for name, kind in rows.dtypes if kind.startswith("array")})
     # Without quoteAll a lone carriage return would be written bare and end the record for readers.
     writer = rows.write.mode(mode).options(**DIALECT, quoteAll=True, maxRecordsPerFile=MAX_RECORDS_PER_FILE)
-    (writer.partitionBy(*partition_by) if partition_by else writer).csv(path)
+    (writer.partitionBy(*partition_by) if partition_by else writer).csv(path, compression=compression)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:

@@ -83,9 +83,9 @@ class Store:
             nothing.mode("overwrite").option(_MARK_SUCCESS, False).parquet(self.path(name))
         return rows
 
-    def write_csv(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+    def write_csv(self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), **options: str) -> None:
         """Write a folder of CSV files in place of the previous one."""
-        csv_tables.write_csv(rows, self.path(name), partition_by, mode="overwrite")
+        csv_tables.write_csv(rows, self.path(name), partition_by, mode="overwrite", **options)
 
     def export_csv(self, name: str, rows: DataFrame) -> DataFrame:
         """``write_csv``, returning what a reader of the files gets."""
