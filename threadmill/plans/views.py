@@ -85,7 +85,12 @@ class Pages:
     def export(self, store: Store) -> DataFrame:
         """``search`` without a limit, also written as CSV to ``view_exports/view_id=<id>/``, in order by file name."""
         rows, columns = self._write_exports(store), self._listed(EXPLORER_COLUMNS)
-        return views.all_comments(rows, F.col("key"), columns)
+        if not self.dataset.agg(F.count("*") == F.count_distinct("comment_id")).first()[0]:
+            return views.all_comments(rows, F.col("key"), columns)
+        # Where ids tell the rows apart only they are numbered, so a text is not shuffled again for every view.
+        places = views.all_comments(rows, F.col("key"), [])
+        listed = self.dataset.select("comment_id", *columns).join(places, "comment_id")
+        return listed.select(*places.columns, *columns)
 
     def write_all(self, store: Store) -> dict[str, DataFrame]:
         """Write the filters' choices, every page's table and the exports; returns the tables as stored."""
