@@ -12,9 +12,11 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +28,10 @@ from threadmill.sources.store import Store
 BINS = 32
 QUANTILE_ROWS = 10_000
 TASK_ROWS = 1_000_000
+# A task takes about this many rows through all trees at a time.
+BLOCK_ROWS = 30_000
+# So many levels have so few nodes that it is fastest to test all rows at every node, 64 at a time. At most 7.
+BITWISE_LEVELS = 7
 # Decreases in impurity below this share of a node's own are rounding.
 MIN_GAIN = 1e-12
 
@@ -88,10 +94,10 @@ class Forest:
 
         @F.arrow_udf("double")
         def probability(vectors: pa.Array) -> pa.Array:
-            matrix, total = to_matrix(vectors), np.zeros(len(vectors))
-            starts = np.arange(len(matrix)) * matrix.shape[1]
+            lines, total = to_matrix(vectors).T.ravel(), np.zeros(len(vectors))
+            starts, size = np.arange(len(vectors)), np.int64(len(vectors))
             for inputs, thresholds, shares in zip(*shipped.value):
-                total += shares[_reached(matrix.ravel(), starts, inputs, thresholds, leaves.bit_length() - 1) - leaves]
+                total += shares[_reached(lines, starts, inputs * size, thresholds, leaves.bit_length() - 1) - leaves]
             return pa.array(total / trees)
 
         return rows.withColumn(name, probability(values))
@@ -165,28 +171,124 @@ def _best_splits(
         shipped.destroy()
 
 
+class _Block(NamedTuple):
+    """Binned rows, laid out once for all trees.
+
+    ``values`` has a line per input, with twice each row's bin plus its label. ``marks`` has for each row a bit per
+    input in which it lies above the first bin.
+    Line ``first_line[input] + bin`` of ``above`` has a bit for each row that lies above that bin.
+    """
+
+    keys: np.ndarray
+    labels: np.ndarray
+    values: np.ndarray
+    marks: np.ndarray
+    above: np.ndarray
+    first_line: np.ndarray
+
+    @classmethod
+    def of(cls, rows: pa.Table, bins: np.ndarray) -> _Block:
+        packed = pa.concat_arrays(rows["bins"].chunks).cast(pa.binary(len(bins)))
+        by_row = np.frombuffer(packed.buffers()[1], np.uint8, len(rows) * len(bins)).reshape(len(rows), -1)
+        values = np.ascontiguousarray(by_row.T)
+        above = np.vstack([own > np.arange(count, dtype=np.uint8)[:, None] for own, count in zip(values, bins)])
+        keys, labels = rows["key"].to_numpy().view(np.uint64), rows["label"].to_numpy().astype(np.uint8)
+        return cls(keys, labels, 2 * values + labels, _bits(by_row > 0), _bits(above), np.append(0, bins.cumsum()))
+
+    def reached(self, rows: np.ndarray, inputs: np.ndarray, last_left: np.ndarray, level: int) -> np.ndarray:
+        """The node on ``level`` of one tree for each of ``rows``."""
+        inputs, upper, size = inputs[: 1 << level].astype(np.int64), min(level, BITWISE_LEVELS), len(self.keys)
+        inside, nodes = ~np.zeros_like(self.above[:1]), np.ones(size, np.uint8)
+        for step in range(upper):
+            own = slice(1 << step, 2 << step)
+            lines = np.minimum(self.first_line[inputs[own]] + last_left[own], self.first_line[inputs[own] + 1] - 1)
+            right = self.above.take(lines, axis=0)
+            right &= inside
+            nodes += nodes + np.unpackbits(np.bitwise_or.reduce(right).view(np.uint8), count=size, bitorder="little")
+            if step + 1 < upper:
+                inside = np.stack([inside ^ right, right], axis=1).reshape(2 << step, -1)
+        return _reached(self.values.ravel(), rows, inputs * size, 2 * last_left + 1, level - upper, _at(nodes, rows))
+
+
+class _Tally:
+    """One tree's drawn rows by open node, candidate, bin and class.
+
+    Most inputs are indicators that are 0 in most rows. So a row is counted only for the candidates in which it
+    lies above the first bin, and the first bins get what is left of the node's rows.
+    """
+
+    def __init__(self, nodes: np.ndarray, candidates: np.ndarray, level: int, bins: np.ndarray):
+        # All closed nodes share one further place, which has no candidates.
+        self.places = np.full(2 << level, len(nodes))
+        self.places[nodes] = np.arange(len(nodes))
+        wanted = np.zeros((len(nodes) + 1, len(bins)), bool)
+        np.put_along_axis(wanted[:-1], candidates, True, axis=1)
+        self.candidates, self.wanted = candidates, _bits(wanted)
+        per_word, sizes = np.bitwise_count(self.wanted).ravel().astype(np.int64), 2 * bins[candidates].ravel()
+        self.first_candidate, self.first_count = per_word.cumsum() - per_word, sizes.cumsum() - sizes
+        self.in_nodes, self.in_bins = np.zeros(2 * len(wanted), np.int32), np.zeros(sizes.sum(), np.int32)
+
+    def add(self, block: _Block, rows: np.ndarray, nodes: np.ndarray, times: np.ndarray) -> None:
+        """Count each of the block's ``rows`` so many ``times`` in its node."""
+        place, words = _at(self.places, nodes), self.wanted.shape[1]
+        np.add.at(self.in_nodes, place + place + _at(block.labels, rows), times)
+        marks = _at(block.marks, rows).ravel()
+        marks &= _at(self.wanted, place).ravel()
+        found = np.flatnonzero(marks != 0)
+        owner = found // words
+        word = found + (_at(place, owner) - owner) * words
+        marks, rows, times = _at(marks, found), _at(rows, owner), _at(times, owner)
+        wanted, lines = self.wanted.ravel(), self.candidates.ravel() * np.int64(len(block.keys))
+        while len(marks):
+            # Candidates are sorted, so the lowest mark stands for the one after all that are wanted below it.
+            below = marks - 1
+            marks &= below
+            below ^= marks
+            below &= _at(wanted, word)
+            candidate = _at(self.first_candidate, word) + np.bitwise_count(below)
+            value = _at(block.values.ravel(), _at(lines, candidate) + rows)
+            np.add.at(self.in_bins, _at(self.first_count, candidate) + value, times)
+            more = np.flatnonzero(marks != 0)
+            marks, word, rows, times = (_at(column, more) for column in (marks, word, rows, times))
+
+    def counts(self) -> np.ndarray:
+        """All counts, with a line per class."""
+        counts, first_bins = self.in_bins.reshape(-1, 2).T.copy(), self.first_count // 2
+        for own, in_nodes in zip(counts, self.in_nodes.reshape(-1, 2)[:-1].T):
+            own[first_bins] = in_nodes.repeat(self.candidates.shape[1]) - np.add.reduceat(own, first_bins)
+        return counts
+
+
 def _count(
     batches: Iterator[pa.RecordBatch], growing: dict[int, tuple], level: int, bins: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
     """Per tree, the drawn rows by class, open node, candidate and bin, in that order."""
-    totals, first_cells = {}, {}
-    for tree, (*_, candidates) in growing.items():
-        sizes = np.tile(bins[candidates], (2, 1))
-        totals[tree], first_cells[tree] = np.zeros(sizes.sum(), np.int32), sizes.cumsum().reshape(sizes.shape) - sizes
+    tallies = {tree: _Tally(nodes, candidates, level, bins) for tree, (*_, nodes, candidates) in growing.items()}
+    for block in _blocks(batches, bins):
+        for tree, (salt, inputs, last_left, *_) in growing.items():
+            times = _at(_TIMES_DRAWN, (block.keys * salt >> 48).view(np.int64))
+            rows = np.flatnonzero(times > 0)
+            nodes = block.reached(rows, inputs, last_left, level)
+            tallies[tree].add(block, rows, nodes, _at(times, rows).astype(np.int32))
+    for tree, tally in tallies.items():
+        yield pa.record_batch({"tree": pa.array([tree], pa.int32()), "counts": [tally.counts().tobytes()]})
+
+
+def _blocks(batches: Iterator[pa.RecordBatch], bins: np.ndarray) -> Iterator[_Block]:
+    gathered = []
     for batch in filter(len, batches):
-        values = np.frombuffer(b"".join(batch["bins"].to_pylist()), np.uint8)
-        keys, labels = batch["key"].to_numpy().view(np.uint64), batch["label"].to_numpy()
-        for tree, (salt, inputs, last_left, nodes, candidates) in growing.items():
-            times = _TIMES_DRAWN.take((keys * salt >> 48).view(np.int64))
-            rows, places = np.flatnonzero(times > 0), np.full(2 << level, -1)
-            places[nodes] = np.arange(len(nodes))
-            place = places.take(_reached(values, rows * len(bins), inputs, last_left, level))
-            rows, place = rows[place >= 0], place[place >= 0]
-            cells = first_cells[tree].take(labels.take(rows) * len(nodes) + place, axis=0)
-            cells += values.take(candidates.take(place, axis=0) + (rows * len(bins))[:, None])
-            np.add.at(totals[tree], cells.ravel(), times.take(rows).astype(np.int32).repeat(cells.shape[1]))
-    for tree, counts in totals.items():
-        yield pa.record_batch({"tree": pa.array([tree], pa.int32()), "counts": [counts.tobytes()]})
+        gathered.append(batch)
+        if sum(map(len, gathered)) >= BLOCK_ROWS:
+            yield _Block.of(pa.Table.from_batches(gathered), bins)
+            gathered = []
+    if gathered:
+        yield _Block.of(pa.Table.from_batches(gathered), bins)
+
+
+def _bits(flags: np.ndarray) -> np.ndarray:
+    """Each line of a boolean matrix as 64-bit words, lowest bit first."""
+    packed = np.packbits(flags, axis=1, bitorder="little")
+    return np.pad(packed, [(0, 0), (0, -packed.shape[1] % 8)]).view("<u8")
 
 
 def _choose(
@@ -217,13 +319,20 @@ def _choose(
     }
 
 
-def _reached(values: np.ndarray, starts: np.ndarray, inputs: np.ndarray, limits: np.ndarray, level: int) -> np.ndarray:
-    """The node on ``level`` of one tree for each row, given where the row starts in the flat ``values``."""
-    nodes = np.ones(len(starts), np.int64)
-    for _ in range(level):
-        nodes += nodes + (values.take(starts + inputs.take(nodes)) > limits.take(nodes))
+def _reached(
+    values: np.ndarray, starts: np.ndarray, inputs: np.ndarray, limits: np.ndarray, steps: int, top: ArrayLike = 1
+) -> np.ndarray:
+    """The node ``steps`` below ``top`` in one tree for each row, given where the row starts in the flat ``values``."""
+    nodes = np.full(len(starts), top, np.int64)
+    for _ in range(steps):
+        nodes += nodes + (_at(values, starts + _at(inputs, nodes)) > _at(limits, nodes))
     return nodes
 
 
+def _at(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """``values[places]`` for places that are known to exist, at half the cost of checking each."""
+    return values.take(places, axis=0, mode="wrap")
+
+
 def _share(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
     return part / np.where(whole > 0, whole, 1)
