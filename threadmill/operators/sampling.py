@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,8 @@ from threadmill.operators.ranking import with_position
 
 SEED = 42
 MAX_PARTITIONS = 20_000
+# Hashed ids that share this many leading bits form a band.
+BAND_BITS = 10
 
 
 def repeatable_sample(comments: DataFrame, size: int, seed: int = SEED) -> DataFrame:
@@ -30,17 +33,23 @@ def repeatable_sample(comments: DataFrame, size: int, seed: int = SEED) -> DataF
 def with_split(comments: DataFrame, label: str, test_share: float = 0.2, seed: int = SEED) -> DataFrame:
     """Add ``split``: ``test`` for exactly ``test_share`` of the rows, rounded up, else ``train``.
 
-    Both classes of the 0/1 column ``label`` get their proportional part of the test rows. Only the
-    ids are ranked, to find each class's last test row; the rows themselves are not shuffled.
+    Both classes of the 0/1 column ``label`` get their proportional part of the test rows. Counts show in
+    which band each class's last test row lies. Only that band's ids are ranked; the rows are not shuffled.
     """
-    sizes = dict(comments.groupBy(label).count().collect())
-    total = sum(sizes.values())
+    draw = F.xxhash64(F.lit(seed), "comment_id")
+    band = F.shiftright(draw, 64 - BAND_BITS)
+    bands = sorted(comments.groupBy(band, label).count().collect(), key=lambda row: row[0])
+    total = sum(size for *_, size in bands)
     test_rows = math.ceil(round(total * test_share, 6))
-    positives = round(test_rows * sizes.get(1, 0) / max(total, 1))
-    quota = F.when(F.col(label) == 1, positives).otherwise(test_rows - positives)
+    positives = round(test_rows * sum(size for _, value, size in bands if value == 1) / max(total, 1))
 
-    draw = F.xxhash64(F.lit(seed), "comment_id")
-    draws = comments.select(label, "comment_id", draw.alias("draw"))
+    quota, passed = F.lit(None).cast("long"), Counter()
+    for number, value, size in bands:
+        wanted = (positives if value == 1 else test_rows - positives) - passed[value]
+        if 0 < wanted <= size:
+            quota = F.when((F.col(label) == value) & (band == number), wanted).otherwise(quota)
+        passed[value] += size
+    draws = comments.where(quota.isNotNull()).select(label, "comment_id", draw.alias("draw"))
     ranked = with_position(draws, [label], ["draw", "comment_id"], "rank")
     is_test = F.lit(False)
     for last in ranked.where(F.col("rank") == quota).collect():
