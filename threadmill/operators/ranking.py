@@ -74,20 +74,24 @@ def with_running_sums(rows: DataFrame, group: Sequence[str], order: Keys, column
     """Add ``<column>_running``, the sum up to and including the row, and ``<column>_total`` per group.
 
     A plain window gives each group to one task, so it is used only if all groups are measured to be
-    small. Otherwise the sorted table is cut into slices of about equal size, wherever the cuts fall;
+    small. Otherwise the large groups are cut into slices of about equal size, wherever the cuts fall;
     sums run within a slice, and a group that was cut gets the sums of its other slices added.
 
     ``order`` holds rising keys (see ``rising``) that tell all rows of a group apart. The key
     columns are scanned several times, so ``rows`` should come from a stored table.
     """
-    count, largest = rows.groupBy(*group).count().agg(F.sum("count"), F.max("count")).first()
-    if not count or largest <= max(SLICE_ROWS, count / MAX_SLICES):
+    sizes = rows.groupBy(*group).count()
+    count, largest = sizes.agg(F.sum("count"), F.max("count")).first()
+    if not count or largest <= (small := max(SLICE_ROWS, count / MAX_SLICES)):
         return _with_window_sums(rows, group, order, columns)
 
     slices = min(math.ceil(count / SLICE_ROWS), MAX_SLICES)
     parts = [*group, "_slice"]
-    sliced = _with_slice(rows, count, [*group, *order], slices)
-    sums = sliced.groupBy(*parts).agg(*[F.sum(column).alias(column) for column in columns])
+    # Only large groups need cuts, and there are fewer than MAX_SLICES of them.
+    mark = F.xxhash64(F.lit(0), *group)
+    is_large = mark.isin([row[0] for row in sizes.where(F.col("count") > small).select(mark).collect()])
+    sliced = _with_slice(rows, count, [*group, *order], slices, is_large)
+    sums = sliced.where(is_large).groupBy(*parts).agg(*[F.sum(column).alias(column) for column in columns])
     cut_groups = (
         _with_window_sums(sums, group, ["_slice"], columns)
         .withColumn("_slices", F.count("*").over(Window.partitionBy(*group)))
@@ -119,11 +123,11 @@ def _with_window_sums(rows: DataFrame, group: Sequence[str], order: Keys, column
     )
 
 
-def _with_slice(rows: DataFrame, count: int, keys: Keys, slices: int) -> DataFrame:
+def _with_slice(rows: DataFrame, count: int, keys: Keys, slices: int, to_cut: Column) -> DataFrame:
     """Add ``_slice``, a number that never falls as the keys rise: a binary search among sampled cut points.
 
     The cuts are constants of the plan, so a retried task puts every row in the same slice again.
-    They only balance the work; the sums are exact for any cuts.
+    They only balance the work; the sums are exact for any cuts. Rows that are not ``to_cut`` get 0.
     """
     columns = {f"_key{place}": F.col(key) if isinstance(key, str) else key for place, key in enumerate(keys)}
     keyed, wanted = rows.withColumns(columns), slices * SAMPLES_PER_SLICE
@@ -142,4 +146,5 @@ def _with_slice(rows: DataFrame, count: int, keys: Keys, slices: int) -> DataFra
         return F.when(is_behind.otherwise(True), passed + step).otherwise(passed)
 
     steps = [1 << power for power in reversed(range((2 * slices).bit_length()))]
-    return keyed.withColumn("_slice", F.aggregate(F.lit(steps), F.lit(0), advance)).drop(*columns)
+    found = F.aggregate(F.lit(steps), F.lit(0), advance)
+    return keyed.withColumn("_slice", F.when(to_cut, found).otherwise(0)).drop(*columns)
