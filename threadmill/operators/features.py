@@ -112,10 +112,11 @@ class NumericScaler:
         values = _long_form(rows, features, "double")
         medians = dict.fromkeys(features, 0.0)
         medians.update(group_quantiles(values, ["feature"], "value", 0.5, "median").collect())
-        filled = F.coalesce("value", look_up(medians, "double", F.col("feature")))
-        spread = F.when(F.min(filled) < F.max(filled), F.stddev_pop(filled)).otherwise(0.0)
-        moments = {row.feature: row[1:] for row in values.groupBy("feature").agg(F.avg(filled), spread).collect()}
-        return cls({name: Scale(medians[name], *moments.get(name, (0.0, 0.0))) for name in features})
+        filled = [F.coalesce(F.col(name).cast("double"), F.lit(medians[name])) for name in features]
+        spreads = [F.when(F.min(own) < F.max(own), F.stddev_pop(own)).otherwise(0.0) for own in filled]
+        means = [F.coalesce(F.avg(own), F.lit(0.0)) for own in filled]
+        moments = rows.agg(F.array(*means), F.array(*spreads)).first()
+        return cls({name: Scale(medians[name], mean, spread) for name, mean, spread in zip(features, *moments)})
 
     def columns(self, prefix: str = "") -> dict[str, Column]:
         """The scaled features by name, for ``withColumns``."""
