@@ -14,7 +14,10 @@ EMPTY_SLUG = "forum_post"
 
 def word_count(text: Column) -> Column:
     """The number of runs of characters that are not white space."""
-    return F.regexp_count(text, F.lit(r"(?U)\S+"))
+    # Most texts are ASCII words with one space between them, and counting those spaces is far cheaper.
+    is_plain = text.rlike(r"\A[!-~][ -~]*+\z") & ~text.contains("  ") & ~text.endswith(" ")
+    spaces = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
+    return F.when(is_plain, spaces + 1).otherwise(F.regexp_count(text, F.lit(r"(?U)\S+")))
 
 
 def has_words(text: Column, minimum: int) -> Column:
