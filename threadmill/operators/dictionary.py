@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import Any
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,15 +14,19 @@ from threadmill.operators.joins import join_group_values
 MAX_INLINE_WORDS = 20_000
 
 
+def inline_entries(dictionary: DataFrame) -> dict[str, Any] | None:
+    """Each ``word``'s ``entry``, or None if the dictionary is too large to travel with the plan."""
+    words = dictionary.select("word", "entry").limit(MAX_INLINE_WORDS + 1).collect()
+    return {row.word: row.asDict(recursive=True)["entry"] for row in words} if len(words) <= MAX_INLINE_WORDS else None
+
+
 def with_entries(comments: DataFrame, tokens: str, dictionary: DataFrame, entries: str) -> DataFrame:
     """Add the array ``entries``: for each of the ``tokens`` its dictionary value, or null.
 
     ``dictionary`` has a unique ``word`` and an ``entry`` of any type. One too large to inline is
     joined instead, which needs ``comment_id`` to be unique.
     """
-    words = dictionary.select("word", "entry").limit(MAX_INLINE_WORDS + 1).collect()
-    if len(words) <= MAX_INLINE_WORDS:
-        table = {row.word: row.asDict(recursive=True)["entry"] for row in words}
+    if (table := inline_entries(dictionary)) is not None:
         entry_type = dictionary.schema["entry"].dataType.simpleString()
         return comments.withColumn(entries, F.transform(tokens, lambda token: look_up(table, entry_type, token)))
 

@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadmill.operators.dictionary import with_entries
+from threadmill.functions.tokens import split_tokens, splittable
+from threadmill.functions.vectors import to_vectors
+from threadmill.operators.dictionary import inline_entries, with_entries
 
 SENTIMENT_COLUMNS = ("sentiment_neg", "sentiment_neu", "sentiment_pos", "sentiment_compound", "sentiment_label")
 
-TOKEN = r"[\p{L}\p{N}']+"
+TOKEN_SIGNS = "'"
+TOKEN = rf"[\p{{L}}\p{{N}}{TOKEN_SIGNS}]+"
 # The method's constants: what negation does to a valence and how many words back it reaches, the
 # term that squashes the sum into (-1, 1), and the half-width of the neutral band.
 NEGATION_FACTOR = -0.74
@@ -25,24 +31,11 @@ def with_sentiment(comments: DataFrame, lexicon: DataFrame) -> DataFrame:
     """
     dictionary = lexicon.selectExpr(
         "word",
-        """struct(if(kind = 'valence', weight, 0) AS valence,
-                  if(kind = 'booster', weight, 0) AS boost,
+        """struct(if(kind = 'valence', double(weight), 0) AS valence,
+                  if(kind = 'booster', double(weight), 0) AS boost,
                   kind = 'negator' AS negates) AS entry""",
     )
-    tokens = F.regexp_extract_all(F.lower(F.coalesce("comment_body", F.lit(""))), F.lit(TOKEN), 0)
-    negated = " OR ".join(f"get(_words, i - {back}).negates" for back in range(1, NEGATION_REACH + 1))
-    values = f"""
-        filter(
-            transform(_words, (word, i) -> CASE WHEN word.valence != 0 THEN
-                (word.valence + coalesce(get(_words, i - 1).boost, 0) * signum(word.valence))
-                * if({negated}, {NEGATION_FACTOR}D, 1D) END),
-            value -> value != 0)"""
-    sums = {
-        "_sum": "aggregate(_values, 0D, (total, value) -> total + value)",
-        "_neg": "aggregate(_values, 0D, (total, value) -> total + if(value < 0, 1 - value, 0))",
-        "_neu": "size(_words) - size(_values)",
-        "_pos": "aggregate(_values, 0D, (total, value) -> total + if(value > 0, value + 1, 0))",
-    }
+    sums = {name: F.col("_sums")[place] for place, name in enumerate(("_sum", "_neg", "_neu", "_pos"))}
     scores = {
         "sentiment_neg": "coalesce(try_divide(_neg, _neg + _neu + _pos), 0)",
         "sentiment_neu": "coalesce(try_divide(_neu, _neg + _neu + _pos), 0)",
@@ -54,10 +47,48 @@ def with_sentiment(comments: DataFrame, lexicon: DataFrame) -> DataFrame:
              WHEN sentiment_compound <= -{NEUTRAL_BAND}D THEN 'negative'
              ELSE 'neutral' END"""
     return (
-        with_entries(comments.withColumn("_tokens", tokens), "_tokens", dictionary, "_words")
-        .withColumn("_values", F.expr(values))
-        .withColumns({name: F.expr(sql) for name, sql in sums.items()})
+        _with_sums(comments, dictionary)
+        .withColumns(sums)
         .withColumns({name: F.expr(sql) for name, sql in scores.items()})
         .withColumn("sentiment_label", F.expr(label))
-        .drop("_tokens", "_words", "_values", *sums)
+        .drop("_sums", *sums)
     )
+
+
+def _with_sums(comments: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Add the array ``_sums``. The tasks look words up themselves, unless the dictionary has to be joined."""
+    if (known := inline_entries(dictionary)) is None:
+
+        @F.arrow_udf("array<double>")
+        def sums_of_entries(lists: pa.Array) -> pa.Array:
+            return _sums(lists.flatten(), lists.value_parent_indices().to_numpy(), len(lists))
+
+        tokens = F.regexp_extract_all(F.lower(F.coalesce("comment_body", F.lit(""))), F.lit(TOKEN), 0)
+        joined = with_entries(comments.withColumn("_tokens", tokens), "_tokens", dictionary, "_words")
+        return joined.withColumn("_sums", sums_of_entries("_words")).drop("_tokens", "_words")
+
+    layout = pa.struct({"valence": pa.float64(), "boost": pa.float64(), "negates": pa.bool_()})
+    words, entries = pa.array(list(known), pa.string()), pa.array(list(known.values()), layout)
+
+    @F.arrow_udf("array<double>")
+    def sums_of_texts(texts: pa.Array) -> pa.Array:
+        found, rows = split_tokens(texts, TOKEN_SIGNS)
+        return _sums(entries.take(pc.index_in(found, words)), rows, len(texts))
+
+    return comments.withColumn("_sums", sums_of_texts(splittable(F.col("comment_body"), TOKEN)))
+
+
+def _sums(entries: pa.StructArray, rows: np.ndarray, count: int) -> pa.Array:
+    """Per text, the sum of values and its negative, neutral and positive mass, given each token's entry and row."""
+    valence, boost, negates = (field.cast(pa.float64()).fill_null(0).to_numpy() for field in entries.flatten())
+    valued = np.flatnonzero(valence)
+
+    def before(field: np.ndarray, back: int) -> np.ndarray:
+        earlier = np.maximum(valued - back, 0)
+        return np.where((valued >= back) & (rows[earlier] == rows[valued]), field[earlier], 0)
+
+    negated = sum(before(negates, back) for back in range(1, NEGATION_REACH + 1)) > 0
+    values = (valence[valued] + before(boost, 1) * np.sign(valence[valued])) * np.where(negated, NEGATION_FACTOR, 1)
+    parts = values, np.where(values < 0, 1 - values, 0), values != 0, np.where(values <= 0, 0, values + 1)
+    total, negative, felt, positive = (np.bincount(rows[valued], part, count).astype(float) for part in parts)
+    return to_vectors(np.column_stack([total, negative, np.bincount(rows, minlength=count) - felt, positive]))
